@@ -1,0 +1,19 @@
+"""Typed literals for small values that one job computes and the next one uses."""
+
+import datetime
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def date_literal(day: datetime.date | None) -> Column:
+    """A date that keeps its type when it is null."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A constant array, sent to the JVM as one string instead of one call per element."""
+    text = json.dumps([str(value) for value in values])
+    return F.from_json(F.lit(text), "array<string>").cast(f"array<{element_type}>")

@@ -1,0 +1,232 @@
+"""Named measures, evaluated for all cells of a report in one plan and never stored.
+
+A cell is one combination of the grouping columns. Its visible days are the calendar days that pass
+the date slicer and belong to the cell, and the latest of them is its anchor. The current week and
+the trailing period hang on the anchor and reach past the date slicer, while the location slicer
+always applies. Sales never move the anchor: a store that was shut this week has no value.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.dates import trailing_start, week_start
+from tillbook.functions.literals import array_literal, date_literal
+from tillbook.functions.money import prime_cost_ratio, ratio, tally, total
+from tillbook.model import StarModel
+from tillbook.operators.joins import lookup_join, union_all
+
+VISIBLE_DAYS = "is_visible"
+CURRENT_WEEK = "in_current_week"
+TRAILING_PERIOD = "in_trailing_period"
+
+
+@dataclass(frozen=True)
+class BaseMeasure:
+    """An aggregate of one additive fact column over one of the three spans of days."""
+
+    column: str
+    aggregate: Callable[[Column], Column] = total
+    span: str = VISIBLE_DAYS
+
+
+@dataclass(frozen=True)
+class DerivedMeasure:
+    """A formula over other measures, which it names."""
+
+    formula: Callable[..., Column]
+    inputs: tuple[str, ...]
+
+
+Catalog = Mapping[str, BaseMeasure | DerivedMeasure]
+
+
+@dataclass(frozen=True)
+class Slicers:
+    """A report's filters: one on the location dimension's columns, one on the calendar's."""
+
+    locations: Column | str | None = None
+    dates: Column | str | None = None
+
+
+def _weeks_with_value(value: Column) -> Column:
+    return F.count_distinct(F.when(value.isNotNull(), F.col("fact_week"))).cast("int")
+
+
+def _dated_total(value: Column) -> Column:
+    return total(F.when(F.isnotnull("fact_week"), value))
+
+
+MEASURES: Catalog = {
+    "transactions": BaseMeasure("transactions", tally),
+    "net_sales": BaseMeasure("net_sales"),
+    "cogs": BaseMeasure("cogs"),
+    "labor": BaseMeasure("labor"),
+    "prime_cost_pct": DerivedMeasure(prime_cost_ratio, ("cogs", "labor", "net_sales")),
+    "dated_sales": BaseMeasure("net_sales", _dated_total),
+    "trading_weeks": BaseMeasure("net_sales", _weeks_with_value),
+    "avg_weekly_sales": DerivedMeasure(ratio, ("dated_sales", "trading_weeks")),
+    "anchor_date": BaseMeasure("anchor_date", F.max, CURRENT_WEEK),
+    "current_week_start": DerivedMeasure(week_start, ("anchor_date",)),
+    "current_week_transactions": BaseMeasure("transactions", tally, CURRENT_WEEK),
+    "current_week_sales": BaseMeasure("net_sales", total, CURRENT_WEEK),
+    "trailing_sales": BaseMeasure("net_sales", total, TRAILING_PERIOD),
+    "trailing_weeks": BaseMeasure("net_sales", _weeks_with_value, TRAILING_PERIOD),
+    # The 28 days touch five weeks unless the anchor is a Sunday, so steady sales of 100 a day
+    # average 700 on Sundays and 560 on other days.
+    "rolling_4_week_avg": DerivedMeasure(ratio, ("trailing_sales", "trailing_weeks")),
+}
+
+
+def evaluate(
+    model: StarModel,
+    measures: Sequence[str],
+    by: Sequence[str] = (),
+    slicers: Slicers = Slicers(),
+    *,
+    keep_empty: bool = False,
+    catalog: Catalog = MEASURES,
+    calendar: DataFrame | None = None,
+) -> DataFrame:
+    """One row per cell, with the `by` columns and then the named measures.
+
+    `by` mixes columns of the location dimension and of the calendar; pass a richer `calendar` to
+    group or slice by fiscal periods. Undated facts count unless the report does either by date.
+    With `keep_empty`, cells without facts appear too.
+    """
+    base = _base_measures(measures, catalog).values()
+    spans = {measure.span for measure in base}
+    columns = sorted({measure.column for measure in base} - {"anchor_date"}) or ["transactions"]
+    sums = [F.sum(name).alias(name) for name in columns]
+
+    model = _slice_locations(model, slicers)
+    rows = model.sales if set(columns) <= set(model.sales.columns) else model.postings
+    attributes = [name for name in by if name in model.locations.columns]
+    periods = [name for name in by if name not in attributes]
+
+    if periods or slicers.dates is not None:
+        days = _visible_days(model.calendar if calendar is None else calendar, slicers)
+        reach = cell_days(days, periods, past_slicer=spans != {VISIBLE_DAYS})
+        totals = _totals_per_day(model, rows, attributes, sums, reach, keep_empty)
+    else:
+        totals = _totals_per_week(model, rows, attributes, sums, spans, keep_empty)
+    return aggregate_measures(totals, measures, by, catalog)
+
+
+def slice_facts(model: StarModel, rows: DataFrame, slicers: Slicers) -> DataFrame:
+    """The placed feed rows behind a report, for drilling through to single transactions."""
+    if slicers.dates is not None:
+        days = _visible_days(model.calendar, slicers).selectExpr("calendar_date AS business_date")
+        rows = lookup_join(rows, days, ["business_date"], "left_semi")
+    return _slice_locations(model, slicers).place(rows)
+
+
+def cell_days(visible: DataFrame, periods: Sequence[str], past_slicer: bool = True) -> DataFrame:
+    """Each `business_date` that a cell's measures can reach, with `anchor_date` and `is_visible`."""
+    cells = visible.groupBy(*periods).agg(
+        F.collect_set("calendar_date").alias("days"), F.max("calendar_date").alias("anchor_date")
+    )
+    reach = F.col("days")
+    if past_slicer:
+        sunday = F.date_add(week_start("anchor_date"), 6)
+        reach = F.array_union(reach, F.sequence(trailing_start("anchor_date"), sunday))
+    return cells.select(
+        *periods, "anchor_date", F.size("days").alias("visible_days"), F.posexplode(reach)
+    ).selectExpr(
+        *periods, "anchor_date", "col AS business_date", f"pos < visible_days AS {VISIBLE_DAYS}"
+    )
+
+
+def mark_spans(rows: DataFrame) -> DataFrame:
+    """Flag the spans that each row's `business_date` lies in, given its `anchor_date`."""
+    day, anchor = F.col("business_date"), F.col("anchor_date")
+    return rows.withColumns(
+        {
+            "fact_week": week_start(day),
+            CURRENT_WEEK: week_start(day) == week_start(anchor),
+            TRAILING_PERIOD: day.between(trailing_start(anchor), anchor),
+        }
+    )
+
+
+def aggregate_measures(
+    marked: DataFrame, measures: Sequence[str], by: Sequence[str], catalog: Catalog = MEASURES
+) -> DataFrame:
+    """Compute measures from facts or partial totals that went through `mark_spans`."""
+
+    def value_of(name: str) -> Column:
+        measure = catalog[name]
+        if isinstance(measure, DerivedMeasure):
+            return measure.formula(*map(value_of, measure.inputs))
+        return measure.aggregate(F.expr(f"if({measure.span}, {measure.column}, NULL)"))
+
+    return marked.groupBy(*by).agg(*(value_of(name).alias(name) for name in measures))
+
+
+def _base_measures(names: Sequence[str], catalog: Catalog) -> dict[str, BaseMeasure]:
+    base = {}
+    for name in names:
+        if name not in catalog:
+            raise ValueError(f"unknown measure {name!r}; choose from {', '.join(catalog)}")
+        measure = catalog[name]
+        is_base = isinstance(measure, BaseMeasure)
+        base |= {name: measure} if is_base else _base_measures(measure.inputs, catalog)
+    return base
+
+
+def _slice_locations(model: StarModel, slicers: Slicers) -> StarModel:
+    if slicers.locations is None:
+        return model
+    return model.with_locations(model.locations.where(slicers.locations))
+
+
+def _visible_days(calendar: DataFrame, slicers: Slicers) -> DataFrame:
+    return calendar if slicers.dates is None else calendar.where(slicers.dates)
+
+
+def _placeholders(model: StarModel, attributes: list[str], day: Column) -> DataFrame:
+    """Rows without amounts that make a cell exist for every group of locations."""
+    return model.locations.select(*attributes).distinct().withColumn("business_date", day)
+
+
+def _totals_per_week(
+    model: StarModel,
+    rows: DataFrame,
+    attributes: list[str],
+    sums: list[Column],
+    spans: set[str],
+    keep_empty: bool,
+) -> DataFrame:
+    """All cells share the calendar's last day as anchor, so facts reduce to parts of weeks."""
+    anchor = date_literal(None if spans == {VISIBLE_DAYS} else model.span.last)
+    context = {"anchor_date": anchor, VISIBLE_DAYS: F.lit(True)}
+    if VISIBLE_DAYS not in spans:
+        rows = rows.where(F.col("business_date") >= trailing_start(anchor))
+    grain = [*attributes, "fact_week", *sorted(spans - {VISIBLE_DAYS})]
+    totals = model.totals(mark_spans(rows.withColumns(context)), grain, *sums).withColumns(context)
+    if not keep_empty:
+        return totals
+    placeholders = _placeholders(model, attributes, anchor)
+    return union_all([totals, mark_spans(placeholders.withColumns(context))])
+
+
+def _totals_per_day(
+    model: StarModel,
+    rows: DataFrame,
+    attributes: list[str],
+    sums: list[Column],
+    reach: DataFrame,
+    keep_empty: bool,
+) -> DataFrame:
+    """Cells have their own days, so daily totals are handed to each cell that reaches them."""
+    first, last, anchors = reach.selectExpr(
+        "min(business_date)", "max(business_date)", "collect_set(anchor_date)"
+    ).first()
+    rows = rows.where(F.col("business_date").between(date_literal(first), date_literal(last)))
+    daily = model.totals(rows, [*attributes, "business_date"], *sums)
+    if keep_empty:
+        every_anchor = F.explode(array_literal(anchors, "date"))
+        daily = union_all([daily, _placeholders(model, attributes, every_anchor)])
+    return mark_spans(lookup_join(daily, reach, ["business_date"]))

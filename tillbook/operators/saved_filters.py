@@ -1,0 +1,168 @@
+"""Measures for a whole table of saved slicer settings at once.
+
+Filters and locations both grow, so they are never paired. A filter selects one scope: a location, a
+brand and region, a brand, a region or everything. Facts are totalled per scope and day, and every
+distinct question looks up a fixed number of those totals.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.dates import each_day, trailing_start, week_start
+from tillbook.functions.literals import date_literal
+from tillbook.functions.money import MONEY, or_zero, prime_cost_ratio, tallies, totals
+from tillbook.model import AMOUNTS, StarModel
+from tillbook.operators.calendar import DateSpan
+from tillbook.operators.joins import lookup_join, null_safe_join, union_all
+from tillbook.operators.measures import aggregate_measures, mark_spans
+from tillbook.sources.scratch import checkpoint
+
+# A null in a scope means "any". A location's scope has no brand or region.
+_SCOPE = ["location_key", "brand", "region"]
+
+# Day numbers beyond any date. Undated facts sort first, so that every lower bound excludes them.
+_UNDATED = -(2**32)
+_END_OF_TIME = 2**32
+
+
+def measures_per_filter(model: StarModel, filters: DataFrame) -> DataFrame:
+    """Transactions, net sales, COGS, labor and prime cost of the facts that pass each filter."""
+
+    def answer(ranges: DataFrame) -> DataFrame:
+        sums = [*tallies("transactions"), *totals(*AMOUNTS)]
+        return _range_totals(_scope_totals(model, model.postings, "business_date", sums), ranges)
+
+    return _answer_filters(model, filters, ["date_from", "date_to"], answer).select(
+        "filter_id",
+        or_zero("transactions").alias("transactions"),
+        *AMOUNTS,
+        prime_cost_ratio().alias("prime_cost_pct"),
+    )
+
+
+def current_week_per_filter(model: StarModel, filters: DataFrame) -> DataFrame:
+    """Net sales in the whole of the latest week that each filter's dates touch."""
+
+    def answer(weeks: DataFrame) -> DataFrame:
+        weekly = _scope_totals(model, model.dated_sales, "week_start_date", totals("net_sales"))
+        return null_safe_join(weekly, weeks, weeks.columns, "left_semi")
+
+    filters = filters.withColumn("week_start_date", week_start(_anchor(model.span)))
+    return _answer_filters(model, filters, ["week_start_date"], answer).selectExpr(
+        "filter_id", "week_start_date AS current_week_start", "net_sales"
+    )
+
+
+def rolling_average_per_filter(model: StarModel, filters: DataFrame) -> DataFrame:
+    """The rolling four-week average on the latest calendar day within each filter's dates."""
+
+    def answer(anchors: DataFrame) -> DataFrame:
+        daily = _scope_totals(model, model.dated_sales, "business_date", totals("net_sales"))
+        sales = null_safe_join(daily, trailing_period(anchors), [*_SCOPE, "business_date"])
+        measures = ["trailing_weeks", "rolling_4_week_avg"]
+        return aggregate_measures(mark_spans(sales), measures, anchors.columns)
+
+    period_start = F.greatest(trailing_start("anchor_date"), date_literal(model.span.first))
+    filters = filters.withColumn("anchor_date", _anchor(model.span))
+    return _answer_filters(model, filters, ["anchor_date"], answer).select(
+        "filter_id",
+        "anchor_date",
+        or_zero(F.datediff("anchor_date", period_start) + 1).alias("period_days"),
+        or_zero("trailing_weeks").alias("weeks"),
+        "rolling_4_week_avg",
+    )
+
+
+def trailing_period(anchors: DataFrame) -> DataFrame:
+    """Repeat each row for every `business_date` of the 28 days that end on its `anchor_date`."""
+    days = each_day(trailing_start("anchor_date"), "anchor_date")
+    return anchors.withColumn("business_date", days)
+
+
+def _anchor(span: DateSpan) -> Column:
+    if span.last is None:
+        return date_literal(None)
+    latest = F.least("date_to", date_literal(span.last))
+    return F.when(latest >= F.greatest("date_from", date_literal(span.first)), latest)
+
+
+def _answer_filters(
+    model: StarModel,
+    filters: DataFrame,
+    dates: Sequence[str],
+    answer: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Ask `answer` about each distinct scope and dates, and hand the results to all filters."""
+    homes = model.locations.selectExpr("location_key", "brand its_brand", "region its_region")
+    scoped = lookup_join(filters, homes, ["location_key"], "left").selectExpr(
+        "filter_id",
+        "location_key",
+        "if(location_key IS NULL, brand, NULL) AS brand",
+        "if(location_key IS NULL, region, NULL) AS region",
+        *dates,
+        """location_key IS NULL OR (coalesce(brand, its_brand) <=> its_brand
+               AND coalesce(region, its_region) <=> its_region) AS is_consistent""",
+    )
+    question = [*_SCOPE, *dates]
+    answers = answer(scoped.where("is_consistent").select(*question).distinct())
+    answers = checkpoint(answers.withColumn("is_consistent", F.lit(True)))
+    return lookup_join(scoped, answers, [*question, "is_consistent"], "left", null_safe=True)
+
+
+def _scope_totals(model: StarModel, rows: DataFrame, period: str, sums: list[Column]) -> DataFrame:
+    per_location = model.totals(rows, ["location_key", period], *sums)
+    per_pair = (
+        per_location.join(model.locations.select(*_SCOPE), "location_key", "left")
+        .groupBy("brand", "region", period)
+        .agg(*sums)
+    )
+    # A pair without a brand or region falls into fewer distinct scopes, and counts once in each.
+    wider_scopes = """inline(array_distinct(array(
+        struct(brand, region),
+        struct(brand, string(NULL) AS region),
+        struct(string(NULL) AS brand, region),
+        struct(string(NULL) AS brand, string(NULL) AS region))))"""
+    per_group = (
+        per_pair.selectExpr("* EXCEPT (brand, region)", wider_scopes)
+        .groupBy("brand", "region", period)
+        .agg(*sums)
+    )
+    return union_all([per_location, per_group])
+
+
+def _range_totals(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """A range's total is the running total at its end less the one before its start.
+
+    Both ends are sorted in among the scope's days, so one window pass serves all ranges. Counting
+    the days that have a value tells a total of zero from no total.
+    """
+    ends = ranges.where("coalesce(date_from <= date_to, true)").selectExpr(
+        "*",
+        f"""stack(2,
+            1, coalesce(unix_date(date_to), {_END_OF_TIME}),
+            -1, coalesce(unix_date(date_from) - 1, {_UNDATED} - int(date_to IS NULL))
+        ) AS (sign, day)""",
+    )
+    days = daily.withColumn("day", F.expr(f"coalesce(unix_date(business_date), {_UNDATED})"))
+    so_far = (
+        Window.partitionBy(*_SCOPE)
+        .orderBy("day", F.asc_nulls_first("sign"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    running = union_all([days, ends]).select(
+        *ranges.columns,
+        "sign",
+        *(F.sum(name).over(so_far).alias(f"{name}_sum") for name in ["transactions", *AMOUNTS]),
+        *(F.count(name).over(so_far).alias(f"{name}_days") for name in AMOUNTS),
+    )
+    amounts = (
+        f"if(sum(sign * {name}_days) > 0, cast(sum(sign * {name}_sum) AS {MONEY}), NULL) AS {name}"
+        for name in AMOUNTS
+    )
+    return (
+        running.where("sign IS NOT NULL")
+        .groupBy(*ranges.columns)
+        .agg(F.expr("sum(sign * transactions_sum) AS transactions"), *map(F.expr, amounts))
+    )

@@ -1,0 +1,38 @@
+"""Scratch space in the cluster's shared folder, so that losing an executor loses no work."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_local(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tillbook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_run_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/tillbook-{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the frame once, keep it in the shared folder and cut its lineage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
