@@ -77,7 +77,7 @@ def attach_fiscal_calendar(rows: DataFrame, date_column: str, years: DataFrame)
 
 
 def _by_fiscal_week(values: list[int]) -> str:
-    return f"element_at(array{tuple(values)}, if(fiscal_week > 52, 52, fiscal_week))"
+    return f"get(array{tuple(values)}, if(fiscal_week > 52, 52, fiscal_week) - 1)"
 
 
 def find_calendar_gaps(dates: DataFrame) -> DataFrame:

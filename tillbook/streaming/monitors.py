@@ -66,26 +66,36 @@ def stream_latest_transactions(
     warehouse = Warehouse(spark, target)
     versions = KeyedTable(warehouse["current_transactions"], ["transaction_id"])
     days = KeyedTable(warehouse["live_store_days"], _STORE_DAY)
-    sums = [*tallies("transactions"), *totals("net_sales")]
-
-    def signed(sales: DataFrame, sign: int) -> DataFrame:
-        return sales.selectExpr(*_STORE_DAY, f"{sign} transactions", f"{sign} * net_sales net_sales")
+    sums = [*tallies("transactions", "amounts"), *totals("net_sales")]
 
     def revise(rows: DataFrame, batch: str) -> None:
         if batch not in versions.table.batches():
             versions.upsert(_new_versions(rows, versions), batch)
         changes = versions.table.read_batch(batch)
         movements = [
-            signed(rows.where("transaction_id IS NULL"), 1),
-            signed(changes, 1),
-            signed(changes.where("replaced IS NOT NULL").select("replaced.*"), -1),
+            _signed(rows.where("transaction_id IS NULL"), 1),
+            _signed(changes, 1),
+            _signed(changes.where("replaced IS NOT NULL").select("replaced.*"), -1),
         ]
         days.accumulate(union_all(movements).groupBy(*_STORE_DAY).agg(*sums), sums, batch)
 
     feed = stream_table(spark, data_dir, TOAST_TRANSACTIONS, pace.files_per_batch)
     stream = feed.select("transaction_id", *_SALE_PRECEDENCE)
     run_stream("latest_transactions", stream, revise, warehouse, pace)
-    return days.read().where("transactions > 0")
+    trading = days.read().where("transactions > 0")
+    return trading.selectExpr(
+        *_STORE_DAY, "transactions", "if(amounts > 0, net_sales, NULL) AS net_sales"
+    )
+
+
+def _signed(sales: DataFrame, sign: int) -> DataFrame:
+    """Sales as movements. Counting `amounts` tells when a day's last one has been taken back."""
+    return sales.selectExpr(
+        *_STORE_DAY,
+        f"{sign} AS transactions",
+        f"{sign} * int(net_sales IS NOT NULL) AS amounts",
+        f"{sign} * net_sales AS net_sales",
+    )
 
 
 def _new_versions(rows: DataFrame, versions: KeyedTable) -> DataFrame:
