@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tillbook import StarModel
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import fits_broadcast, lookup_join, null_safe_join
+from tillbook.operators.joins import lookup_join, null_safe_join
 from tillbook.operators.ordering import with_row_number, with_running_total
+from tillbook.operators.sizing import fits_broadcast, measure_bytes
 from tillbook.plans.facts.sales import enrich_sales
 from tillbook.plans.reports.movement import prime_cost_ranking
 from tillbook.plans.reports.weeks import rolling_4_week_avg
@@ -53,8 +54,14 @@ def test_hot_keys_stay_spread_over_tasks(skewed):
 
 def test_broadcast_check_weighs_the_text(spark):
     rows = spark.range(100)
-    assert fits_broadcast(rows.selectExpr("string(id) AS code"), limit=10_000)
-    assert not fits_broadcast(rows.selectExpr("repeat(string(id), 100) AS code"), limit=10_000)
+    assert measure_bytes(rows.selectExpr("string(id) AS code")) <= 10_000
+    assert measure_bytes(rows.selectExpr("repeat(string(id), 100) AS code")) > 10_000
+
+
+def test_only_a_lookup_within_the_limit_is_broadcast(spark):
+    rows = spark.range(3_000_000)
+    assert fits_broadcast(rows.where("id % 1000 = 0"))
+    assert not fits_broadcast(rows)
 
 
 def test_numbering_spans_partitions_with_nulls_last(large_spark):

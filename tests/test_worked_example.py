@@ -123,8 +123,8 @@ def test_cost_fact_reports_unplaced_codes(spark, data_dir, target):
 
 
 def test_report_that_does_not_tie_is_not_published(spark, data_dir, target, monkeypatch):
-    whole = pnl.weekly_report
-    monkeypatch.setattr(pnl, "weekly_report", lambda *args: whole(*args).where("location_key != 2"))
+    whole = pnl.with_prime_cost
+    monkeypatch.setattr(pnl, "with_prime_cost", lambda rows: whole(rows).where("location_key != 2"))
     with pytest.raises(IntegrityError):
         pnl.weekly_pnl(spark, data_dir, target)
     assert not Warehouse(spark, target)["weekly_pnl"].exists()

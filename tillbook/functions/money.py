@@ -36,14 +36,24 @@ def tally(count: Column | str) -> Column:
     return or_zero(F.sum(_column(count)))
 
 
+def _sum_of(name: str) -> str:
+    # Spark rewrites a wide decimal sum even to add a null, and stacked facts are mostly nulls.
+    return f"sum({name}) FILTER (WHERE {name} IS NOT NULL)"
+
+
+def partial_sums(*names: str) -> list[Column]:
+    """The sum of each column of any numeric type under its own name, to be summed again."""
+    return [F.expr(f"{_sum_of(name)} AS {name}") for name in names]
+
+
 def totals(*names: str) -> list[Column]:
     """The `total` of each column under its own name, so the result can be summed again."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"cast({_sum_of(name)} AS {MONEY}) AS {name}") for name in names]
 
 
 def tallies(*names: str) -> list[Column]:
     """The `tally` of each column under its own name, so the result can be summed again."""
-    return [tally(name).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

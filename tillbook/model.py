@@ -17,7 +17,8 @@ from tillbook.operators.conform import (
     split_costs,
 )
 from tillbook.operators.dimension import backfill_dimension
-from tillbook.operators.joins import fits_broadcast, lookup_join, union_all
+from tillbook.operators.joins import lookup_join, union_all
+from tillbook.operators.sizing import fits_broadcast
 from tillbook.sources.feeds import LEDGER, SALES_FEEDS, Feed
 from tillbook.sources.schemas import LOCATIONS, QU_CROSSWALK, QU_KEY, TableSchema
 from tillbook.sources.tables import read_table, stream_table
@@ -173,6 +174,9 @@ class StarModel:
             own_columns = [name for name in by if name not in lookup.columns]
             per_code = rows.groupBy(*SOURCE_CODE, *own_columns).agg(*aggregates)
             joined = per_code.join(lookup, SOURCE_CODE, how)
+            if "location_key" in by and how == "inner":
+                # A location has few rows by now, and later steps per location reuse this shuffle.
+                joined = joined.repartition("location_key")
         return joined.groupBy(*by).agg(*aggregates)
 
     def _is_small(self, lookup: DataFrame) -> bool:

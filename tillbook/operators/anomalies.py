@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
+from tillbook.session import run_together
 from tillbook.sources.scratch import checkpoint
 
 _MOMENTS = ("n", "sizes", "squares", "credits")
-_CELL = ["code", "account_code", "month_start"]
+_STORE_ACCOUNT = ["code", "account_code"]
+_ACCOUNT_MONTH = ["account_code", "month_start"]
 
 # A store's own history is the yardstick if it has this many entries; failing that the account's.
 _MIN_STORE_ENTRIES = 8
@@ -43,15 +45,17 @@ def score_entries(ledger: DataFrame) -> DataFrame:
     entry's expected size is the mean of its peers without it, moved by its account's season. The
     score is in standard deviations, and grows further if few peers have the entry's sign.
     """
-    entries = ledger.selectExpr("*", "ln(1 + abs(amount)) AS size", "int(amount > 0) AS is_credit")
-    compared = lookup_join(entries, _yardsticks(entries), _CELL, "left", null_safe=True).selectExpr(
-        *entries.columns,
-        "compared_with",
+    entries = ledger.selectExpr("*", "log1p(abs(amount)) AS size", "int(amount > 0) AS is_credit")
+    cells = _monthly_moments(entries)
+    peers, seasons = run_together(
+        ledger.sparkSession, lambda: checkpoint(_peers(cells)), lambda: checkpoint(_seasons(cells))
+    )
+    with_peers = lookup_join(entries, peers, _STORE_ACCOUNT, null_safe=True)
+    compared = lookup_join(with_peers, seasons, _ACCOUNT_MONTH, null_safe=True).selectExpr(
+        "*",
         "try_divide(sizes - size, n - 1) AS mean",
-        f"greatest(sqrt(abs(try_divide(squares - size * size, n - 1) - mean * mean)), {_MIN_SPREAD})"
-        " AS spread",
-        "mean + season AS expected_size",
-        "(size - expected_size) / spread AS deviation",
+        "try_divide(squares - size * size, n - 1) - mean * mean AS variance",
+        f"(size - mean - season) / sqrt(greatest(variance, {_MIN_SPREAD**2}D)) AS deviation",
         "(credits - is_credit + 0.5D) / greatest(n, 1) AS credit_share",
         "greatest(-2 * ln(2 * if(is_credit = 1, credit_share, 1 - credit_share)), 0) AS odd_sign",
     )
@@ -64,47 +68,45 @@ def score_entries(ledger: DataFrame) -> DataFrame:
     return compared.selectExpr(
         *ledger.columns,
         "compared_with",
-        "round(if(credit_share > 0.5, 1, -1) * expm1(expected_size), 2) AS expected_amount",
+        "rint(if(credit_share > 0.5, 100, -100) * expm1(mean + season)) / 100 AS expected_amount",
         f"{reason} AS reason",
-        "round(sqrt(deviation * deviation + odd_sign), 4) AS anomaly_score",
+        "rint(1e4 * sqrt(deviation * deviation + odd_sign)) / 1e4 AS anomaly_score",
     )
 
 
-def _yardsticks(entries: DataFrame) -> DataFrame:
-    """For each store, account and month: its peers' moments and the account's `season`."""
-    cells = entries.groupBy(*_CELL).agg(
+def _monthly_moments(entries: DataFrame) -> DataFrame:
+    """Moments per store, account and month, with the `own_mean` size over all that store's months."""
+    cells = entries.groupBy(*_STORE_ACCOUNT, "month_start").agg(
         F.count("size").alias("n"),
         F.sum("size").alias("sizes"),
         F.expr("sum(size * size) AS squares"),
         F.sum("is_credit").alias("credits"),
     )
-    history = Window.partitionBy("code", "account_code")
-    store = F.struct(*(F.sum(name).over(history).alias(name) for name in _MOMENTS))
-    cells = checkpoint(cells.withColumn("store", store))
-
-    sums = [F.sum(name).alias(name) for name in _MOMENTS]
-    above_own_mean = F.expr("sum(sizes - n * try_divide(store.sizes, store.n))")
-    season = F.coalesce(above_own_mean / (F.sum("n") + _MIN_ACCOUNT_ENTRIES), F.lit(0))
-    all_months = Window.partitionBy("account_code")
-    account = F.struct(*(F.sum(name).over(all_months).alias(name) for name in _MOMENTS))
-    seasons = (
-        cells.groupBy("account_code", "month_start")
-        .agg(season.alias("season"), *sums)
-        .select("account_code", "month_start", "season", account.alias("account"))
-    )
-    whole = zip(_MOMENTS, cells.agg(*sums).first())
-    ledger = F.struct(*(F.lit(value).alias(name) for name, value in whole))
+    history = Window.partitionBy(*_STORE_ACCOUNT)
+    own_mean = F.try_divide(F.sum("sizes").over(history), F.sum("n").over(history))
+    return checkpoint(cells.withColumn("own_mean", own_mean))
 
-    peers = (
-        F.when(F.col("store.n") >= _MIN_STORE_ENTRIES, _named(F.col("store"), "store"))
-        .when(F.col("account.n") >= _MIN_ACCOUNT_ENTRIES, _named(F.col("account"), "account"))
-        .otherwise(_named(ledger, "ledger"))
-    )
-    with_season = lookup_join(cells, seasons, ["account_code", "month_start"], null_safe=True)
-    return checkpoint(
-        with_season.select(*_CELL, "season", peers.alias("peers")).select(*_CELL, "season", "peers.*")
-    )
 
+def _seasons(cells: DataFrame) -> DataFrame:
+    """How far an account's entries lie above their stores' means in a month; near 0 if few do."""
+    season = f"coalesce(sum(sizes - n * own_mean) / (sum(n) + {_MIN_ACCOUNT_ENTRIES}), 0) AS season"
+    return cells.groupBy(*_ACCOUNT_MONTH).agg(F.expr(season))
 
-def _named(moments: Column, name: str) -> Column:
-    return moments.withField("compared_with", F.lit(name))
+
+def _peers(cells: DataFrame) -> DataFrame:
+    """For each store and account, the moments of the narrowest group that is large enough."""
+
+    def moments(group: str) -> Column:
+        sums = (F.sum(name).cast("double").alias(name) for name in _MOMENTS)
+        return F.struct(*sums, F.lit(group).alias("compared_with")).alias(group)
+
+    stores = cells.groupBy(*_STORE_ACCOUNT).agg(moments("store"))
+    accounts = cells.groupBy("account_code").agg(moments("account"))
+    whole = cells.agg(moments("ledger")).first().ledger.asDict()
+    peers = (
+        F.when(F.col("store.n") >= _MIN_STORE_ENTRIES, F.col("store"))
+        .when(F.col("account.n") >= _MIN_ACCOUNT_ENTRIES, F.col("account"))
+        .otherwise(F.struct(*(F.lit(value).alias(name) for name, value in whole.items())))
+    )
+    with_account = lookup_join(stores, accounts, ["account_code"], null_safe=True)
+    return with_account.withColumn("peers", peers).select(*_STORE_ACCOUNT, "peers.*")

@@ -7,7 +7,8 @@ of passes grows with the logarithm of a chain's length, and the edges never beco
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import fits_broadcast, lookup_join
+from tillbook.operators.joins import lookup_join
+from tillbook.operators.sizing import fits_broadcast
 from tillbook.sources.scratch import checkpoint
 
 

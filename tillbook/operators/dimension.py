@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import fits_broadcast, lookup_join
+from tillbook.operators.joins import lookup_join, union_all
 from tillbook.sources.schemas import Field
 
 
@@ -29,15 +29,19 @@ def backfill_dimension(locations: DataFrame, crosswalk: DataFrame, key: Field) -
     another store's.
     """
     locations = add_source_key(locations, key)
-    chosen = (
-        crosswalk.where(~is_too_long(key))
-        .groupBy("location_key")
-        .agg(F.expr(f"min({key.name}) AS _code"), F.expr("true AS _listed"))
+    offers = crosswalk.where(~is_too_long(key)).selectExpr(
+        "location_key", f"{key.name} AS _code", "true AS _listed"
     )
+    # Stacking shuffles no more than a join would, and unlike a join it leaves Spark a usable size
+    # estimate, from which it can plan to broadcast a small dimension to the facts.
+    stacked = union_all([locations.selectExpr("*", "true AS _known"), offers])
+    values = (F.expr(f"min({name}) AS {name}") for name in stacked.columns if name != "location_key")
+    filled = f"if(_listed, _code, {key.name}) AS {key.name}"
     return (
-        locations.join(chosen, "location_key", "left")
-        .withColumn(key.name, F.expr(f"if(_listed, _code, {key.name})"))
-        .selectExpr(*locations.columns)
+        stacked.groupBy("location_key")
+        .agg(*values)
+        .where("_known")
+        .selectExpr(*(filled if name == key.name else name for name in locations.columns))
     )
 
 
@@ -61,9 +65,8 @@ def audit_crosswalk(repaired: DataFrame, crosswalk: DataFrame, key: Field) -> Da
         .otherwise("applied")
     )
     name_differs = "coalesce(first_name != location_name OR last_name != location_name, false)"
-    is_small = fits_broadcast(held)
-    with_location = lookup_join(mappings, held, ["location_key"], "left", is_small=is_small)
-    return lookup_join(with_location, shared, [key.name], "left", is_small=is_small).select(
+    with_location = lookup_join(mappings, held, ["location_key"], "left")
+    return lookup_join(with_location, shared, [key.name], "left").select(
         "location_key",
         key.name,
         "copies",

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_text import parse_value, split_fields
-from tillbook.operators.joins import fits_broadcast, lookup_join, union_all
+from tillbook.operators.joins import lookup_join, union_all
+from tillbook.operators.sizing import fits_broadcast, spread
+from tillbook.sources.exports import label_lines
 from tillbook.sources.schemas import Field, TableSchema
 from tillbook.sources.scratch import checkpoint
 
@@ -28,23 +30,22 @@ def check_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
 
     The result has the columns of all the tables; `accepted_rows` and `rejected_lines` split it.
     """
-    lines = lines.withColumn("fields", split_fields(F.col("line_text")))
-    headers = checkpoint(_sound_headers(lines, tables))
+    headers = checkpoint(_sound_headers(_split(lines.where("line_no = 1")), tables))
     is_small = fits_broadcast(headers)
+    data = lines.where("line_no != 1 AND line_text != ''")
 
-    def check(table: TableSchema) -> DataFrame:
-        data = lines.where(f"table_name = '{table.name}' AND line_no != 1 AND line_text != ''")
-        layouts = headers.selectExpr(
-            "file_name",
-            "size(names) AS field_count",
-            *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in table.columns),
-        )
-        checked = _parse(lookup_join(data, layouts, ["file_name"], "left", is_small=is_small), table)
-        if table.primary_key:
-            checked = _refuse_bad_keys(checked, table.primary_key)
-        return checked.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+    def check(group_lines: DataFrame, group: Sequence[TableSchema]) -> DataFrame:
+        laid_out = lookup_join(group_lines, headers, ["file_name"], "left", is_small=is_small)
+        return _parse(_split(laid_out), _fields_of(group))
 
-    return union_all(map(check, tables))
+    parts = [
+        _refuse_bad_keys(check(label_lines(data, [table]), [table]), table.primary_key)
+        for table in tables
+        if table.primary_key
+    ]
+    if keyless := [table for table in tables if not table.primary_key]:
+        parts.append(check(spread(label_lines(data, keyless), *_LINE), keyless))
+    return union_all(parts).withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
 
 
 def accepted_rows(checked: DataFrame, table: TableSchema) -> DataFrame:
@@ -79,42 +80,57 @@ def enforce_schema(rows: DataFrame, table: TableSchema) -> DataFrame:
     return rows.select(*map(enforced, table.fields), *others)
 
 
-def _sound_headers(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
+def _once(value: Column) -> Column:
+    """The value from a generator, so that Spark does not copy its work into every later filter."""
+    return F.explode(F.array(value))
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", _once(split_fields(F.col("line_text"))))
+
+
+def _fields_of(tables: Sequence[TableSchema]) -> list[Field]:
+    return list(dict.fromkeys(field for table in tables for field in table.fields))
+
+
+def _sound_headers(headers: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
+    """For each file with a good header: its `field_count`, and where each column stands or -1."""
     declared = " ".join(
         f"WHEN '{table.name}' THEN array({', '.join(map(repr, table.columns))})" for table in tables
     )
     # The intersection has no repeats, so it is shorter if a name is unknown or occurs twice.
     is_sound = f"size(array_intersect(fields, CASE table_name {declared} END)) = size(fields)"
-    headers = lines.where(f"line_no = 1 AND fields IS NOT NULL AND {is_sound}")
-    return headers.selectExpr("file_name", "fields AS names")
+    places = (
+        f"int(array_position(fields, '{field.name}')) - 1 AS {field.name}_at"
+        for field in _fields_of(tables)
+    )
+    return headers.where(f"fields IS NOT NULL AND {is_sound}").selectExpr(
+        "file_name", "size(fields) AS field_count", *places
+    )
 
 
-def _parse(lines: DataFrame, table: TableSchema) -> DataFrame:
+def _parse(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Read the columns of several tables in one pass; those of the others are absent, so null."""
+    names = [field.name for field in fields]
     texts = lines.selectExpr(
-        "*", *(f"nullif(get(fields, {name}_at), '') AS {name}_text" for name in table.columns)
+        "*", *(f"nullif(get(fields, {name}_at), '') AS {name}_text" for name in names)
     )
     typed = texts.withColumns(
-        {
-            field.name: parse_value(F.col(f"{field.name}_text"), field.data_type)
-            for field in table.fields
-        }
+        {field.name: parse_value(F.col(f"{field.name}_text"), field.data_type) for field in fields}
     )
     misspelt = [
         f"{field.name}_text IS NOT NULL AND {field.name} IS NULL"
-        for field in table.fields
+        for field in fields
         if field.data_type != "string"
     ]
-    too_long = [f"length({field.name}) > {field.width}" for field in table.fields if field.width]
+    too_long = [f"length({field.name}) > {field.width}" for field in fields if field.width]
     reason = f"""
         CASE WHEN field_count IS NULL THEN 'header'
              WHEN fields IS NULL OR size(fields) != field_count THEN 'shape'
              WHEN {" OR ".join(misspelt) or "false"} THEN 'type'
              WHEN {" OR ".join(too_long) or "false"} THEN 'width' END"""
-    # Coming out of a generator, the reason is not copied into later filters, where it would
-    # split the line again for every column.
-    return typed.selectExpr(
-        "table_name", *_LINE, f"explode(array({reason})) AS reason", "line_text", *table.columns
-    )
+    judged = typed.withColumn("reason", _once(F.expr(reason)))
+    return judged.selectExpr("table_name", *_LINE, "reason", "line_text", *names)
 
 
 def _refuse_bad_keys(checked: DataFrame, key: str) -> DataFrame:

@@ -3,14 +3,13 @@
 The location dimension grows with the business, so nothing here assumes that a lookup is small.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from tillbook.operators.sizing import fits_broadcast, measure_bytes
 from tillbook.sources.scratch import checkpoint
 
 HOT_KEY_SETTING = "spark.tillbook.hotKeyRows"
@@ -33,32 +32,6 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if it is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
-def fits_broadcast(frame: DataFrame, limit: int | None = None) -> bool:
-    """Measure the frame's rows and tell whether they are within the limit, by default Spark's.
-
-    Spark's own estimate is far too high after a join, and its adaptive planner only learns better
-    once the large side has been shuffled.
-    """
-    limit = broadcast_limit(frame.sparkSession) if limit is None else limit
-    if limit < 0:
-        return False
-    row_bytes = " + ".join(["8L", *map(_field_bytes, frame.schema)])
-    return (frame.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
-
-
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
-        return f"16 + coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
-    return "16"
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -70,7 +43,7 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows to a lookup, whatever the skew of `rows`.
 
-    A lookup that measures small is broadcast and `rows` is not shuffled. Otherwise the rows of the
+    A lookup that `fits_broadcast` is broadcast and `rows` is not shuffled. Otherwise the rows of the
     hot keys meet a broadcast of just their lookup rows, and the evenly spread rest is shuffled.
     Pass `is_small` to reuse a measurement. Both inputs may be read more than once, so checkpoint
     one that is expensive.
@@ -81,12 +54,12 @@ def lookup_join(
         return join(rows, F.broadcast(lookup), keys, how)
 
     hot_keys = _hot_keys(rows, keys)
-    if hot_keys.isEmpty() or not fits_broadcast(hot_keys, _HOT_LOOKUP_BYTES):
+    if hot_keys.isEmpty() or measure_bytes(hot_keys) > _HOT_LOOKUP_BYTES:
         return join(rows, lookup, keys, how)
     hot_keys = F.broadcast(hot_keys)
     hot_lookup = checkpoint(null_safe_join(lookup, hot_keys, keys, "left_semi"))
     # A key that is hot on both sides stays in a shuffle join, which Spark splits adaptively.
-    if fits_broadcast(hot_lookup, _HOT_LOOKUP_BYTES):
+    if measure_bytes(hot_lookup) <= _HOT_LOOKUP_BYTES:
         hot_lookup = F.broadcast(hot_lookup)
     hot = join(null_safe_join(rows, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
     rest = join(null_safe_join(rows, hot_keys, keys, "left_anti"), lookup, keys, how)
@@ -94,7 +67,13 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys. Any other key is light or holds under 1/10,000 of the rows."""
+    """The heaviest keys. Any other key is light or holds under 1/10,000 of the rows.
+
+    They only decide which way a row goes to its match, so counting about a hundred rows of each is
+    precise enough. The checkpoint makes both ways see the same keys.
+    """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    heavy = rows.groupBy(*keys).count().where(F.col("count") > threshold)
+    share = min(1.0, 100 / threshold)
+    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    heavy = counts.where(F.col("count") > threshold * share)
     return checkpoint(heavy.orderBy(F.desc("count")).limit(_HOT_KEY_COUNT).select(*keys))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import trailing_start, week_start
 from tillbook.functions.literals import array_literal, date_literal
-from tillbook.functions.money import prime_cost_ratio, ratio, tally, total
+from tillbook.functions.money import partial_sums, prime_cost_ratio, ratio, tally, total
 from tillbook.model import StarModel
 from tillbook.operators.joins import lookup_join, union_all
 
@@ -99,7 +99,7 @@ def evaluate(
     base = _base_measures(measures, catalog).values()
     spans = {measure.span for measure in base}
     columns = sorted({measure.column for measure in base} - {"anchor_date"}) or ["transactions"]
-    sums = [F.sum(name).alias(name) for name in columns]
+    sums = partial_sums(*columns)
 
     model = _slice_locations(model, slicers)
     rows = model.sales if set(columns) <= set(model.sales.columns) else model.postings

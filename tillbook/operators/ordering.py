@@ -31,7 +31,7 @@ def with_row_number(rows: DataFrame, keys: SortKeys, name: str = "row_no") -> Da
     )
     # The id holds the partition in its upper bits and the row's position in the lower 33.
     position = F.expr("_id - shiftleft(cast(_range AS bigint), 33) + 1")
-    number = position + _before_range(ranged, F.count("*"), "bigint")
+    number = position + array_literal(_offsets(ranged, F.count("*")), "bigint")[F.col("_range")]
     return ranged.select(number.alias(name), *rows.columns)
 
 
@@ -42,11 +42,15 @@ def with_running_total(
     order = sort_order(keys)
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum(amount).over(so_far) + _before_range(ranged, F.sum(amount), MONEY)
-    return ranged.select(*rows.columns, money(running).alias(name))
+    offsets = _offsets(ranged, F.sum(amount))
+    running = F.sum(amount).over(so_far) + array_literal(offsets, MONEY)[F.col("_range")]
+    # Hashing would put several ranges in one task and leave others idle.
+    one_task_each = ranged.repartitionById(len(offsets), "_range")
+    return one_task_each.select(*rows.columns, money(running).alias(name))
 
 
-def _before_range(ranged: DataFrame, size: Column, data_type: str) -> Column:
+def _offsets(ranged: DataFrame, size: Column) -> list:
+    """For each range, the summed size of all ranges before it."""
     sizes = dict(ranged.groupBy("_range").agg(size).collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    return array_literal(accumulate(in_order, initial=0), data_type)[F.col("_range")]
+    return list(accumulate(in_order, initial=0))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import IntegrityError
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import lookup_join, union_all
+from tillbook.sources.scratch import checkpoint
 
 
 def require_empty(offenders: DataFrame, problem: str) -> None:
@@ -17,8 +18,19 @@ def require_empty(offenders: DataFrame, problem: str) -> None:
 
 
 def find_key_violations(rows: DataFrame, key: str, allow_null: bool = False) -> DataFrame:
-    """The repeated or null values of a key, with their `row_count` and `distinct_rows`."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """The repeated or null values of a key, with their `row_count` and `distinct_rows`.
+
+    Nearly all keys are sound. A first pass shuffles only their hashes, and whole rows are compared
+    just where a hash repeats; a chance collision costs a little work and changes nothing.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    weight = F.expr(f"sum(if({key} IS NULL, 2, 1)) AS weight")
+    suspects = checkpoint(hashed.groupBy("_hash").agg(weight).where("weight > 1").select("_hash"))
+    versions = (
+        lookup_join(hashed, suspects, ["_hash"], "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+    )
     per_key = versions.groupBy(key).agg(
         F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )

@@ -14,7 +14,7 @@ from tillbook.operators.ordering import with_running_total
 from tillbook.operators.quality import find_key_violations, profile_columns
 from tillbook.session import run_together
 from tillbook.sources.feeds import FEED_TABLES, FEEDS
-from tillbook.sources.schemas import LOCATIONS, QU_CROSSWALK
+from tillbook.sources.schemas import LOCATIONS, QU_CROSSWALK, TableSchema
 from tillbook.sources.tables import read_table
 
 # The columns that the model treats as keys, and whether each may be null.
@@ -33,18 +33,18 @@ _PERCENTILE_ACCURACY = 2000
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated values in every key column. One distinct row means mere copies."""
-    return union_all(
-        find_key_violations(
-            read_table(spark, data_dir, table).select(*table.columns), key, allow_null
-        ).selectExpr(
+
+    def check(table: TableSchema, key: str, allow_null: bool) -> DataFrame:
+        rows = read_table(spark, data_dir, table).select(*table.columns)
+        return find_key_violations(rows, key, allow_null).selectExpr(
             f"'{table.name}' AS table_name",
             f"'{key}' AS column_name",
             f"string({key}) AS key_value",
             "row_count",
             "distinct_rows",
         )
-        for table, key, allow_null in _KEYS
-    )
+
+    return union_all(run_together(spark, *(partial(check, *key) for key in _KEYS)))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def _sample_dollars(sales: DataFrame, interval: Decimal) -> DataFrame:
         "feed", *order, F.monotonically_increasing_id().alias("scan_position")
     )
     running = with_running_total(population, [*order, "scan_position"], "net_sales")
-    hits = f"running_total div {interval}BD - (running_total - net_sales) div {interval}BD AS hits"
+    through, cents, step = "bigint(running_total * 100)", "bigint(net_sales * 100)", int(interval * 100)
+    hits = f"{through} div {step} - ({through} - {cents}) div {step} AS hits"
     return running.selectExpr(
         "feed", "running_total", "source_id", "code", "business_date", "net_sales", hits
     ).where("hits > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.accounts import COGS_ACCOUNTS, LABOR_ACCOUNTS, in_accounts
 from tillbook.functions.money import money, ratio, tallies, tally, total_or_zero, totals
 from tillbook.model import StarModel
-from tillbook.operators.conform import SOURCE_CODE, count_matches
+from tillbook.operators.conform import SOURCE_CODE
 from tillbook.operators.dimension import add_source_key
 from tillbook.operators.joins import union_all
 from tillbook.sources.feeds import QU, TOAST
@@ -108,9 +108,7 @@ def find_unmapped_codes(model: StarModel, rows: DataFrame) -> DataFrame:
         F.min("business_date").alias("first_date"),
         F.max("business_date").alias("last_date"),
     )
-    # Spark would move an anti join below the aggregate, where one busy store skews it.
-    holders = count_matches(model.codes)
-    return per_code.join(holders, SOURCE_CODE, "left").where("matches IS NULL").drop("matches")
+    return per_code.join(model.codes, SOURCE_CODE, "left_anti")
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:

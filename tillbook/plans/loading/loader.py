@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero
 from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.session import run_together
@@ -89,25 +88,26 @@ class ExportLoader:
         return table.read_batch(batch)
 
     def _verdicts(self, staged: DataFrame, written: Sequence[DataFrame]) -> DataFrame:
-        lines = staged.groupBy(*_FILE).agg(
-            F.count("line_no").alias("data_lines"), F.count("reason").alias("bad_lines")
-        )
-        first_bad = (
-            rejected_lines(staged)
-            .groupBy("file_name")
+        loaded = (rows.selectExpr("file_name", "true AS is_loaded") for rows in written)
+        per_reason = (
+            union_all([staged, *loaded])
+            .groupBy(*_FILE, "reason")
             .agg(
-                F.min("line_no").alias("first_bad_line"),
-                F.min_by("reason", "line_no").alias("first_reason"),
+                F.count("line_no").alias("lines"),
+                F.min("line_no").alias("first_line"),
+                F.count("is_loaded").alias("loaded_rows"),
             )
         )
-        loaded = union_all(rows.select("file_name") for rows in written).groupBy("file_name").count()
-        return (
-            lines.join(first_bad, "file_name", "left")
-            .join(loaded, "file_name", "left")
-            .withColumn("accepted", F.expr("bad_lines = 0") if self.strict else F.lit(True))
-            .withColumn("loaded_rows", or_zero("count"))
-            .drop("count")
+        figures = (
+            "max(table_name) AS table_name",
+            "sum(lines) AS data_lines",
+            "sum(if(reason IS NULL, 0, lines)) AS bad_lines",
+            "min(first_line) FILTER (WHERE reason IS NOT NULL) AS first_bad_line",
+            "min_by(reason, first_line) FILTER (WHERE reason IS NOT NULL) AS first_reason",
+            f"count(reason) = 0 OR NOT {self.strict} AS accepted",
+            "sum(loaded_rows) AS loaded_rows",
         )
+        return per_reason.groupBy("file_name").agg(*map(F.expr, figures))
 
 
 def _table_rows(checked: DataFrame, table: TableSchema) -> DataFrame:

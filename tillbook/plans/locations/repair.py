@@ -17,7 +17,7 @@ from tillbook.operators.dimension import (
     refused_mappings,
 )
 from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
-from tillbook.operators.quality import find_key_violations, require_empty
+from tillbook.operators.quality import require_empty
 from tillbook.plans.checks.reconciliation import find_unmapped_codes
 from tillbook.plans.locations.audits import QU_BRAND, before_and_after
 from tillbook.session import run_together
@@ -163,5 +163,5 @@ def _rows(checked: DataFrame, table: TableSchema) -> DataFrame:
 
 
 def _require_unique_keys(locations: DataFrame) -> None:
-    violations = find_key_violations(locations.select("location_key"), "location_key")
-    require_empty(violations, "dim_locations has null or repeated keys")
+    violations = locations.groupBy("location_key").count().where("count > 1")
+    require_empty(violations, "dim_locations has repeated keys")

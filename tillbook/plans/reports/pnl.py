@@ -1,7 +1,5 @@
 """Profit-and-loss reports: net sales, COGS, labor and prime cost."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,50 +19,38 @@ from tillbook.sources.warehouse import Warehouse
 
 SCORECARD = (*AMOUNTS, "prime_cost_pct", "current_week_sales", "rolling_4_week_avg")
 
+_REPORT_ROW = ["brand", "location_key", "location_name", "week_start_date"]
+
 
 def with_prime_cost(amounts: DataFrame) -> DataFrame:
     """Add `prime_cost_pct` to summed sales and costs."""
     return amounts.withColumn("prime_cost_pct", prime_cost_ratio())
 
 
-def weekly_report(model: StarModel, postings: DataFrame | None = None) -> DataFrame:
+def weekly_report(model: StarModel) -> DataFrame:
     """The P&L of every location and week with a sale or a cost; undated rows form a null week."""
-    postings = model.postings if postings is None else postings
-    weekly = model.totals(postings, LOCATION_WEEK, *totals(*AMOUNTS))
-    named = weekly.join(model.locations, "location_key")
-    return with_prime_cost(
-        named.select("brand", "location_key", "location_name", "week_start_date", *AMOUNTS)
-    )
+    return with_prime_cost(model.totals(model.postings, _REPORT_ROW, *totals(*AMOUNTS)))
 
 
 def weekly_pnl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store net sales, COGS, labor and prime cost by brand, location and week.
 
-    The report is only published if its totals equal those of the two facts. The feeds are read
-    once for both, into totals per store code and week.
+    The report is only published if its totals equal those of the two facts, which are each code's
+    amounts times its number of locations. The feeds are read once for both.
     """
-    model = StarModel.open(spark, data_dir)
-    per_code, locations = run_together(
-        spark,
-        lambda: checkpoint(
-            model.postings.groupBy(*SOURCE_CODE, "week_start_date").agg(*totals(*AMOUNTS))
-        ),
-        lambda: checkpoint(model.locations),
-    )
-    model = model.with_locations(locations)
+    model, sums = StarModel.open(spark, data_dir), totals(*AMOUNTS)
+    per_code = checkpoint(model.postings.groupBy(*SOURCE_CODE, "week_start_date").agg(*sums))
+    report = per_code.join(model.codes, SOURCE_CODE).groupBy(*_REPORT_ROW).agg(*sums)
     fact_totals = per_code.join(count_matches(model.codes), SOURCE_CODE).agg(
         *(total(f"{name} * matches").alias(name) for name in AMOUNTS)
     )
-    return Warehouse(spark, target)["weekly_pnl"].replace(
-        weekly_report(model, per_code), audit=partial(_require_totals, fact_totals)
-    )
 
+    def audit(written: DataFrame) -> None:
+        expected, found = run_together(spark, fact_totals.first, written.agg(*sums).first)
+        if found != expected:
+            raise IntegrityError(f"the report totals {found} differ from the facts' {expected}")
 
-def _require_totals(fact_totals: DataFrame, report: DataFrame) -> None:
-    report_totals = report.agg(*totals(*AMOUNTS))
-    expected, found = run_together(report.sparkSession, fact_totals.first, report_totals.first)
-    if found != expected:
-        raise IntegrityError(f"the report totals {found} differ from the fact totals {expected}")
+    return Warehouse(spark, target)["weekly_pnl"].replace(with_prime_cost(report), audit=audit)
 
 
 def ordered_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

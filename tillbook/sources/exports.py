@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join, union_all
+from tillbook.operators.joins import lookup_join
 from tillbook.sources.files import escape_glob, glob
 from tillbook.sources.schemas import EXPORT_LINES, TableSchema
 from tillbook.sources.scratch import checkpoint
@@ -20,39 +20,33 @@ def read_drop(spark: SparkSession, folder: str, tables: Sequence[TableSchema]) -
     """The lines of the drop that belong to the given tables. Other subfolders are ignored."""
     if has_parquet(spark, folder, EXPORT_LINES):
         return label_lines(read_table(spark, folder, EXPORT_LINES), tables)
-    present = [table for table in tables if glob(spark, folder, table.name)]
-    if not present:
-        raise FileNotFoundError(f"{folder} has no exports for {[table.name for table in tables]}")
-    return union_all(_read_csv_folder(spark, folder, table) for table in present)
-
-
-def _read_csv_folder(spark: SparkSession, folder: str, table: TableSchema) -> DataFrame:
-    text = spark.read.text(escape_glob(f"{folder}/{table.name}"), pathGlobFilter="*.csv")
-    return label_lines(number_lines(_with_origin(text)), [table])
+    pattern = _csv_files(tables)
+    if not glob(spark, folder, pattern.partition("/")[0]):
+        raise FileNotFoundError(f"{folder} has no exports that match {pattern}")
+    text = spark.read.text(f"{escape_glob(folder)}/{pattern}")
+    return label_lines(number_lines(_with_origin(text)), tables)
 
 
 def stream_csv_text(
     spark: SparkSession, folder: str, tables: Sequence[TableSchema], files_per_batch: int | None
 ) -> DataFrame:
     """The tables' CSV files as a stream of lines, for `number_lines` to finish batch by batch."""
-    subfolders = ",".join(table.name for table in tables)
     reader = stream_reader(spark, files_per_batch)
-    return _with_origin(reader.text(f"{escape_glob(folder)}/{{{subfolders}}}/*.csv"))
+    return _with_origin(reader.text(f"{escape_glob(folder)}/{_csv_files(tables)}"))
 
 
 def label_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
-    """Add `table_name` to the lines in the tables' subfolders, and drop the rest.
-
-    The name is a constant in each branch, so a later filter on it skips the other tables' scans.
-    """
-    return union_all(
-        lines.where(f"startswith(file_name, '{table.name}/')").selectExpr(
-            f"'{table.name}' AS table_name", *EXPORT_LINES.columns
-        )
-        for table in tables
+    """Keep the lines in the tables' subfolders, by a filter that reaches the scan, and name them."""
+    in_folders = " OR ".join(f"startswith(file_name, '{table.name}/')" for table in tables)
+    return lines.where(in_folders).selectExpr(
+        "substring_index(file_name, '/', 1) AS table_name", *EXPORT_LINES.columns
     )
 
 
+def _csv_files(tables: Sequence[TableSchema]) -> str:
+    return "{" + ",".join(table.name for table in tables) + "}/*.csv"
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     """The lines of a text scan, each with its file and the offset of its file split."""
     return text.selectExpr(
