@@ -62,6 +62,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument("--interval", help='keep running, with a batch every "5 minutes"')
     elif default is None:
         command.add_argument(flag)
+    elif default is False:
+        command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
         kind = type(default[0])
         command.add_argument(flag, nargs="*", type=kind, default=default, help="%(default)s")

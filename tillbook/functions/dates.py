@@ -24,3 +24,8 @@ def trailing_start(anchor: Column | str, days: int = TRAILING_DAYS) -> Column:
 def each_day(first: Column | str, last: Column | str) -> Column:
     """A generator of every day from `first` to `last`; a reversed or open range gives none."""
     return F.explode(F.when(F.datediff(last, first) >= 0, F.sequence(first, last)))
+
+
+def trailing_days(anchor: Column | str, days: int = TRAILING_DAYS) -> Column:
+    """A generator of every day of the period that ends on the anchor."""
+    return each_day(trailing_start(anchor, days), anchor)

@@ -3,7 +3,7 @@
 import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import each_day, month_start, week_start
@@ -21,6 +21,10 @@ class DateSpan(NamedTuple):
     first: datetime.date | None
     last: datetime.date | None
 
+    def contains(self, date_column: str) -> Column:
+        """A filter for the span that reaches the scan."""
+        return F.col(date_column).between(date_literal(self.first), date_literal(self.last))
+
 
 def date_span(rows: DataFrame, date_column: str) -> DateSpan:
     """The earliest and latest date in the rows. As constants they can prune later scans."""

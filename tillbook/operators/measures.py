@@ -7,7 +7,7 @@ always applies. Sales never move the anchor: a store that was shut this week has
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tillbook.functions.dates import trailing_start, week_start
 from tillbook.functions.literals import array_literal, date_literal
 from tillbook.functions.money import partial_sums, prime_cost_ratio, ratio, tally, total
 from tillbook.model import StarModel
+from tillbook.operators.calendar import DateSpan, date_span
 from tillbook.operators.joins import lookup_join, union_all
 
 VISIBLE_DAYS = "is_visible"
@@ -102,7 +103,7 @@ def evaluate(
     sums = partial_sums(*columns)
 
     model = _slice_locations(model, slicers)
-    rows = model.sales if set(columns) <= set(model.sales.columns) else model.postings
+    rows = _facts_with(model, set(columns))
     attributes = [name for name in by if name in model.locations.columns]
     periods = [name for name in by if name not in attributes]
 
@@ -119,10 +120,17 @@ def slice_facts(model: StarModel, rows: DataFrame, slicers: Slicers) -> DataFram
     """The placed feed rows behind a report, for drilling through to single transactions."""
     if slicers.dates is not None:
         days = _visible_days(model.calendar, slicers).selectExpr("calendar_date AS business_date")
-        rows = lookup_join(rows, days, ["business_date"], "left_semi")
+        in_range = rows.where(date_span(days, "business_date").contains("business_date"))
+        rows = lookup_join(in_range, days, ["business_date"], "left_semi")
     return _slice_locations(model, slicers).place(rows)
 
 
+def current_week_slicers(model: StarModel, slicers: Slicers) -> Slicers:
+    """The slicers with their dates replaced by the whole of the latest week that they touch."""
+    week = date_span(_visible_days(model.calendar, slicers), "week_start_date").last
+    return replace(slicers, dates=F.col("week_start_date") == date_literal(week))
+
+
 def cell_days(visible: DataFrame, periods: Sequence[str], past_slicer: bool = True) -> DataFrame:
     """Each `business_date` that a cell's measures can reach, with `anchor_date` and `is_visible`."""
     cells = visible.groupBy(*periods).agg(
@@ -176,6 +184,13 @@ def _base_measures(names: Sequence[str], catalog: Catalog) -> dict[str, BaseMeas
     return base
 
 
+def _facts_with(model: StarModel, columns: set[str]) -> DataFrame:
+    """The sales, the costs or both, so that no feed is read in vain."""
+    if columns <= set(model.sales.columns):
+        return model.sales
+    return model.costs if columns <= set(model.costs.columns) else model.postings
+
+
 def _slice_locations(model: StarModel, slicers: Slicers) -> StarModel:
     if slicers.locations is None:
         return model
@@ -224,7 +239,7 @@ def _totals_per_day(
     first, last, anchors = reach.selectExpr(
         "min(business_date)", "max(business_date)", "collect_set(anchor_date)"
     ).first()
-    rows = rows.where(F.col("business_date").between(date_literal(first), date_literal(last)))
+    rows = rows.where(DateSpan(first, last).contains("business_date"))
     daily = model.totals(rows, [*attributes, "business_date"], *sums)
     if keep_empty:
         every_anchor = F.explode(array_literal(anchors, "date"))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import each_day, trailing_start, week_start
+from tillbook.functions.dates import trailing_days, trailing_start, week_start
 from tillbook.functions.literals import date_literal
 from tillbook.functions.money import MONEY, or_zero, prime_cost_ratio, tallies, totals
 from tillbook.model import AMOUNTS, StarModel
@@ -60,7 +60,8 @@ def rolling_average_per_filter(model: StarModel, filters: DataFrame) -> DataFram
 
     def answer(anchors: DataFrame) -> DataFrame:
         daily = _scope_totals(model, model.dated_sales, "business_date", totals("net_sales"))
-        sales = null_safe_join(daily, trailing_period(anchors), [*_SCOPE, "business_date"])
+        periods = anchors.withColumn("business_date", trailing_days("anchor_date"))
+        sales = null_safe_join(daily, periods, [*_SCOPE, "business_date"])
         measures = ["trailing_weeks", "rolling_4_week_avg"]
         return aggregate_measures(mark_spans(sales), measures, anchors.columns)
 
@@ -75,12 +76,6 @@ def rolling_average_per_filter(model: StarModel, filters: DataFrame) -> DataFram
     )
 
 
-def trailing_period(anchors: DataFrame) -> DataFrame:
-    """Repeat each row for every `business_date` of the 28 days that end on its `anchor_date`."""
-    days = each_day(trailing_start("anchor_date"), "anchor_date")
-    return anchors.withColumn("business_date", days)
-
-
 def _anchor(span: DateSpan) -> Column:
     if span.last is None:
         return date_literal(None)

@@ -1,5 +1,6 @@
 -- uses: repair_location_dimension
-SELECT location_key, location_name, brand, region, export_date, posting_date AS business_date,
+SELECT 'r365' AS feed, entry_id AS source_id, location_key, location_name, brand, region,
+       export_date, posting_date AS business_date,
        date_trunc('week', posting_date)::DATE AS week_start_date,
        date_trunc('month', posting_date)::DATE AS month_start,
        CASE WHEN account_code < 6000 THEN -amount END AS cogs,

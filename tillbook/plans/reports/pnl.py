@@ -71,18 +71,17 @@ def prime_cost_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_prime_cost(model.totals(model.postings, ["brand", "month_start"], *totals(*AMOUNTS)))
 
 
-def pnl_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The P&L of the whole group, each brand and each location, with the ratio taken per level."""
-    model = StarModel.open(spark, data_dir)
-    locations = model.totals(model.postings, ["brand", "location_key"], *totals(*AMOUNTS))
-    level = "CASE grouping_id() WHEN 0 THEN 'location' WHEN 1 THEN 'brand' ELSE 'total' END"
-    levels = locations.rollup("brand", "location_key").agg(
-        F.expr(level).alias("level"), *totals(*AMOUNTS)
-    )
+def pnl_drilldown(
+    spark: SparkSession, data_dir: str, levels: tuple[str, ...] = ("brand", "location_key")
+) -> DataFrame:
+    """The P&L of the whole group and of each level below it, with the ratio taken per level."""
+    model, sums = StarModel.open(spark, data_dir), totals(*AMOUNTS)
+    deepest_first = F.lit([*(name.removesuffix("_key") for name in reversed(levels)), "total"])
+    level = deepest_first[F.bit_count(F.grouping_id())].alias("level")
+    rolled_up = model.totals(model.postings, levels, *sums).rollup(*levels).agg(level, *sums)
     # A rollup of no rows has no grand total, but the report always shows one.
-    blank_total = spark.sql("SELECT 'total' AS level")
-    cells = union_all([levels, blank_total]).groupBy("level", "brand", "location_key")
-    return with_prime_cost(cells.agg(*totals(*AMOUNTS)))
+    cells = union_all([rolled_up, spark.sql("SELECT 'total' AS level")])
+    return with_prime_cost(cells.groupBy("level", *levels).agg(*sums))
 
 
 def fiscal_period_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
