@@ -23,7 +23,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    """A session that treats small tables as it would huge ones: no lookup fits, busy keys are hot."""
+    """A session that treats small tables like huge ones: no lookup fits, busy keys are hot."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -59,7 +59,7 @@ def target(tmp_path):
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """A context in which the job dies after writing a table's files but before finishing the load."""
+    """A context in which the job dies between writing a load's files and finishing it."""
 
     @contextmanager
     def stopped(table: str, load: int = 1):

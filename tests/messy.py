@@ -160,7 +160,10 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
             ("T-2", 5100, "No rate", None),
             (None, 5100, "No code", "0.1000"),
         ],
-        "report_filters": [*map(saved_filter, range(200)), *((-n, *[None] * 5) for n in range(1, 30))],
+        "report_filters": [
+            *map(saved_filter, range(200)),
+            *((-n, *[None] * 5) for n in range(1, 30)),
+        ],
         "fiscal_years": [("2024-01-01", 2024), ("2025-01-06", 2025)],
         "report_dates": [(date, None) for date in (*dates[:9], *dates[5:7], None, dates[12])],
     }

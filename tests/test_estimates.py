@@ -81,10 +81,12 @@ def test_missing_sales_equal_plain_proportional_fitting(spark, data_dir):
     cells = run_sql(
         data_dir,
         """-- uses: placed_postings
-        SELECT location_key, business_date, sum(net_sales)::DOUBLE AS sales, bool_or(is_sale) AS sold
+        SELECT location_key, business_date, sum(net_sales)::DOUBLE AS sales,
+               bool_or(is_sale) AS sold
         FROM placed_postings WHERE business_date IS NOT NULL GROUP BY ALL""",
     ).to_pandas()
-    table = cells[cells.sales > 0].pivot(index="location_key", columns="business_date", values="sales")
+    observed = cells[cells.sales > 0]
+    table = observed.pivot(index="location_key", columns="business_date", values="sales")
     seen = table.notna().to_numpy(dtype=float)
     by_location, by_date = table.sum(axis=1).to_numpy(), table.sum(axis=0).to_numpy()
     strength, linked = np.ones(len(by_date)), seen
@@ -102,12 +104,13 @@ def test_missing_sales_equal_plain_proportional_fitting(spark, data_dir):
 
 
 def test_estimates_follow_a_chain_but_never_cross_to_an_island(spark, tmp_path):
-    chain = [sale(key, key + step, (key + 1) * (key + step + 1)) for key in range(8) for step in (0, 1)]
+    chain = [sale(key, n, (key + 1) * (n + 1)) for key in range(8) for n in (key, key + 1)]
+    cost_days = [(0, 8), (0, 20), (0, 30), (9, 1)]
     data_dir = write_tables(
         tmp_path,
         dim_locations=stores(10),
         toast_transactions=[*chain, sale(8, 20, 5)],
-        r365_gl_entries=[entry(f"T-{key}", days, -1) for key, days in [(0, 8), (0, 20), (0, 30), (9, 1)]],
+        r365_gl_entries=[entry(f"T-{key}", days, -1) for key, days in cost_days],
     )
     assert rows_of(estimate_missing_sales(spark, data_dir)) == [(0, after(8), pytest.approx(9))]
 
@@ -121,14 +124,15 @@ def test_segments_are_stable_and_tighter_than_weekend_quartiles(spark, data_dir)
     ).to_pandas()
     counts = counts.pivot(index="location_key", columns="weekday", values="n").fillna(0)
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
-    keys, transactions, weekend, segment = map(np.array, zip(*rows_of(location_segments(spark, data_dir))))
+    found = rows_of(location_segments(spark, data_dir))
+    keys, transactions, weekend, segment = map(np.array, zip(*found))
     assert list(keys) == list(counts.index)
     assert list(transactions) == list(counts.sum(axis=1))
     assert weekend == pytest.approx(profiles[:, 5:].sum(axis=1))
     assert list(dict.fromkeys(segment)) == [1, 2, 3, 4]
 
     groups = [profiles[segment == number] for number in (1, 2, 3, 4)]
-    distances = np.array([np.linalg.norm(profiles - group.mean(axis=0), axis=1) for group in groups])
+    distances = np.linalg.norm([profiles - group.mean(axis=0) for group in groups], axis=2)
     assert (np.choose(segment - 1, distances) <= distances.min(axis=0) + 0.005).all()
 
     def spread(parts):
@@ -206,7 +210,7 @@ def test_each_kind_of_clue_finds_its_location(spark, tmp_path):
         tmp_path,
         dim_locations=stores(5),
         qu_location_crosswalk=[(1, None, "QB-TOO-LONG"), (None, " STORE 2", "QC")],
-        qu_transactions=[(None, code, after(n), amount, 0, 1, MONDAY) for code, n, amount in orders],
+        qu_transactions=[(None, code, after(n), gross, 0, 1, MONDAY) for code, n, gross in orders],
         r365_gl_entries=[entry("T-3", days + 6, amount, 4000) for days, amount in takings],
     )
     assert rows_of(propose_store_mappings(spark, data_dir), "location_key", "code", "evidence") == [

@@ -1,5 +1,6 @@
 """CSV rules, loads that stop and start again, and the two sinks."""
 
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
@@ -20,9 +21,11 @@ from tillbook import Warehouse
 from tillbook.operators.ingest import enforce_schema
 from tillbook.plans.facts.sales import brand_summary
 from tillbook.plans.loading import exports, incremental, sinks
+from tillbook.plans.loading.loader import append_drop
 from tillbook.plans.reports.pnl import ordered_report
+from tillbook.plans.steps.tables import append_table, recreate_table
 from tillbook.sources.csv_files import csv_table
-from tillbook.sources.database import open_database
+from tillbook.sources.database import Database, open_database
 from tillbook.sources.exports import read_drop
 from tillbook.sources.schemas import LEDGER_ENTRIES, SOURCE_TABLES
 
@@ -170,7 +173,8 @@ def test_csv_export_reports_its_row_counts(spark, messy_dir, target):
 def test_report_files_read_in_name_order_are_in_row_order(large_spark, sample_dir, target):
     rows = ordered_report(large_spark, sample_dir, target).count()
     (load,) = csv_table(Warehouse(large_spark, target), "ordered_report").current_loads()
-    files = [path.read_text().splitlines() for path in sorted(Path(urlparse(load.path).path).glob("*.csv"))]
+    paths = sorted(Path(urlparse(load.path).path).glob("*.csv"))
+    files = [path.read_text().splitlines() for path in paths]
     assert len(files) > 1
     assert all(lines[0].startswith("row_no,brand,") for lines in files)
     numbers = [int(line.split(",")[0]) for lines in files for line in lines[1:]]
@@ -180,7 +184,37 @@ def test_report_files_read_in_name_order_are_in_row_order(large_spark, sample_di
 def test_loading_the_same_database_twice_doubles_nothing(spark, messy_dir):
     with open_database(spark) as database:
         sinks.jdbc_sink(spark, messy_dir, url=database.url)
-        assert_as_stated(sinks.jdbc_sink(spark, messy_dir, url=database.url), messy_dir, "jdbc_sink")
+        controls = sinks.jdbc_sink(spark, messy_dir, url=database.url)
+    assert_as_stated(controls, messy_dir, "jdbc_sink")
+
+
+def test_rows_inserted_twice_by_a_retried_task_are_loaded_afresh(spark, messy_dir, monkeypatch):
+    overwrite, attempts = Database._overwrite, Counter()
+
+    def double_at_first(database, table, rows):
+        attempts[table] += 1
+        overwrite(database, table, rows.union(rows) if attempts[table] == 1 else rows)
+
+    monkeypatch.setattr(Database, "_overwrite", double_at_first)
+    assert_as_stated(sinks.jdbc_sink(spark, messy_dir), messy_dir, "jdbc_sink")
+
+
+def test_a_stopped_strict_load_stays_strict_whoever_finishes_it(spark, csv_drop, target, stop_at):
+    with stop_at("toast_transactions"):
+        exports.strict_file_load(spark, csv_drop, target)
+    warehouse = Warehouse(spark, target)
+    append_drop(warehouse, read_drop(spark, csv_drop, [LEDGER_ENTRIES]), [LEDGER_ENTRIES])
+    assert warehouse["toast_transactions"].read().count() == 40
+
+
+def test_typed_table_takes_only_newer_exports(spark, tmp_path, target):
+    def entries(*export_dates):
+        return [("G", "A", 5100, "Food", None, 1, date) for date in export_dates]
+
+    data_dir = write_tables(tmp_path, r365_gl_entries=entries("2024-01-01", "2024-01-02"))
+    recreate_table(spark, data_dir, target, strict=True)
+    land(data_dir, "r365_gl_entries", entries("2024-01-03", "2024-01-03"))
+    assert [append_table(spark, data_dir, target).count() for _ in range(2)] == [4, 4]
 
 
 def test_schema_is_enforced_by_name(spark):

@@ -1,7 +1,7 @@
 """What the dimension jobs store and report besides their result."""
 
 from tests.support import assert_as_stated, rows_of
-from tillbook import Warehouse
+from tillbook import StarModel, Warehouse
 from tillbook.plans.locations import repair
 
 
@@ -26,9 +26,10 @@ def test_repair_reports_what_is_left_to_do(spark, messy_dir, target):
 
 def test_changes_build_on_each_other_and_can_be_repeated(spark, messy_dir, target):
     def apply_all():
-        for job in (repair.add_ledger_key, repair.merge_location_snapshot, repair.reapply_crosswalk):
-            job(spark, messy_dir, target)
-        return {row[0]: row[1:] for row in rows_of(Warehouse(spark, target)["dim_locations"].read())}
+        repair.add_ledger_key(spark, messy_dir, target)
+        repair.merge_location_snapshot(spark, messy_dir, target)
+        repair.reapply_crosswalk(spark, messy_dir, target)
+        return {row[0]: row[1:] for row in rows_of(StarModel.open(spark, target).locations)}
 
     stored = apply_all()
     assert stored[1] == ("Busy", "Brand A", "North", "T-1", "T-4", "T-1")

@@ -66,7 +66,8 @@ def test_daily_trend_equals_the_measure_on_every_day(spark, messy_dir):
 
 def test_closed_store_does_not_fall_back_to_its_last_week(steady):
     slicers = Slicers(locations="location_key = 1")
-    found = evaluate(steady, ["current_week_start", "current_week_sales"], [], slicers, keep_empty=True)
+    measures = ["current_week_start", "current_week_sales"]
+    found = evaluate(steady, measures, [], slicers, keep_empty=True)
     assert rows_of(found) == [(day("2024-06-24"), None)]
 
 
@@ -90,7 +91,8 @@ def test_own_measures_build_on_others_by_name(steady):
 
 def test_measures_by_fiscal_period(steady):
     fiscal = attach_fiscal_calendar(steady.calendar, "calendar_date", steady.source(FISCAL_YEARS))
-    found = evaluate(steady, ["net_sales", "current_week_sales"], ["fiscal_period"], calendar=fiscal)
+    measures = ["net_sales", "current_week_sales"]
+    found = evaluate(steady, measures, ["fiscal_period"], calendar=fiscal)
     assert rows_of(found) == [(4, 4900, 1400), (5, 1400, None)]
 
 

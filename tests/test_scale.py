@@ -40,10 +40,9 @@ def skewed(large_spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_split_join_equals_a_plain_join(skewed, how):
     rows, lookup = skewed
-    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
-    assert rows_of(lookup_join(rows, lookup, ["key"], how, null_safe=True)) == rows_of(
-        null_safe_join(rows, lookup, ["key"], how)
-    )
+    plain, null_safe = rows.join(lookup, "key", how), null_safe_join(rows, lookup, ["key"], how)
+    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(plain)
+    assert rows_of(lookup_join(rows, lookup, ["key"], how, null_safe=True)) == rows_of(null_safe)
 
 
 def test_hot_keys_stay_spread_over_tasks(skewed):

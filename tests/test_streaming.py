@@ -87,4 +87,12 @@ def test_csv_files_are_ingested_as_they_land(spark, messy_dir, tmp_path, target,
     write_csv_files(tmp_path / "drop", dict(files[1::2]))
     loaded = ingest.stream_export_ingest(spark, drop, target)
     assert_as_stated(loaded, messy_dir, "stream_export_ingest")
-    assert Warehouse(spark, target)["rejected_export_lines"].read().count() == 9
+    assert Warehouse(spark, target)["quarantined_lines"].read().count() == 9
+
+
+def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path, target):
+    (tmp_path / "toast_transactions.parquet").mkdir()
+    assert monitors.stream_latest_transactions(spark, str(tmp_path), target).isEmpty()
+    land(tmp_path, "toast_transactions", [("T1", "A", None, 5, 0, 1, "2024-01-01")])
+    totals = monitors.stream_latest_transactions(spark, str(tmp_path), target)
+    assert rows_of(totals) == [("A", None, 1, 5)]

@@ -94,7 +94,8 @@ def test_a_doubled_row_does_not_hide_a_dropped_one(spark, tmp_path):
 
 
 def test_brands_come_back_in_order(spark, data_dir):
-    assert brand_summary(spark, data_dir).collect() == [(1, "Brand A", 3, 500), (2, "Brand B", 3, 276)]
+    brands = brand_summary(spark, data_dir).collect()
+    assert brands == [(1, "Brand A", 3, 500), (2, "Brand B", 3, 276)]
 
 
 def test_prime_cost_is_a_ratio_of_sums(spark, data_dir):

@@ -21,7 +21,7 @@ from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.sizing import fits_broadcast
 from tillbook.sources.feeds import LEDGER, SALES_FEEDS, Feed
 from tillbook.sources.schemas import LOCATIONS, QU_CROSSWALK, QU_KEY, TableSchema
-from tillbook.sources.tables import read_table, stream_table
+from tillbook.sources.tables import read_repaired_locations, read_table, stream_table
 
 AMOUNTS = ("net_sales", "cogs", "labor")
 LOCATION_DAY = ["location_key", "business_date"]
@@ -46,8 +46,9 @@ class StarModel:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "StarModel":
-        """The model over the tables in a data folder."""
-        return cls(spark, cache(partial(read_table, spark, data_dir)))
+        """The model over a data folder. A dimension that is repaired already is taken as it is."""
+        source = cache(partial(read_table, spark, data_dir))
+        return cls(spark, source, dimension=read_repaired_locations(spark, data_dir))
 
     @classmethod
     def open_streams(
@@ -60,7 +61,7 @@ class StarModel:
                 return stream_table(spark, data_dir, table, files_per_batch)
             return read_table(spark, data_dir, table)
 
-        return cls(spark, cache(source))
+        return cls(spark, cache(source), dimension=read_repaired_locations(spark, data_dir))
 
     def with_locations(self, locations: DataFrame) -> "StarModel":
         """The same feeds around another dimension, such as a filtered or an older one."""

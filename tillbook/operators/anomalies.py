@@ -75,7 +75,7 @@ def score_entries(ledger: DataFrame) -> DataFrame:
 
 
 def _monthly_moments(entries: DataFrame) -> DataFrame:
-    """Moments per store, account and month, with the `own_mean` size over all that store's months."""
+    """Moments per store, account and month, with the store's `own_mean` size over all months."""
     cells = entries.groupBy(*_STORE_ACCOUNT, "month_start").agg(
         F.count("size").alias("n"),
         F.sum("size").alias("sizes"),

@@ -35,7 +35,7 @@ def backfill_dimension(locations: DataFrame, crosswalk: DataFrame, key: Field) -
     # Stacking shuffles no more than a join would, and unlike a join it leaves Spark a usable size
     # estimate, from which it can plan to broadcast a small dimension to the facts.
     stacked = union_all([locations.selectExpr("*", "true AS _known"), offers])
-    values = (F.expr(f"min({name}) AS {name}") for name in stacked.columns if name != "location_key")
+    values = (F.expr(f"min({name}) AS {name}") for name in stacked.drop("location_key").columns)
     filled = f"if(_listed, _code, {key.name}) AS {key.name}"
     return (
         stacked.groupBy("location_key")

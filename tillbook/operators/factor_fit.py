@@ -74,7 +74,7 @@ def _size(strengths: Column) -> Column:
 
 def _fitted_day_totals(locations: DataFrame, strengths: np.ndarray) -> np.ndarray:
     sized = locations.select("observed", _size(array_literal(strengths, "double")).alias("size"))
-    open_size = sized.select("size", F.explode("observed").alias("slot")).groupBy("slot").sum("size")
+    open_size = sized.selectExpr("size", "explode(observed) AS slot").groupBy("slot").sum("size")
     return strengths * np.array([size for _, size in sorted(open_size.collect())], dtype=float)
 
 
@@ -103,7 +103,7 @@ def _fit_strengths(locations: DataFrame, targets: np.ndarray) -> np.ndarray:
         scaled, misses = [*scaled[-_MEMORY:], guess + miss], [*misses[-_MEMORY:], miss]
         mix = np.linalg.lstsq(np.diff(misses, axis=0).T, miss, rcond=None)[0]
         guess = scaled[-1] - mix @ np.diff(scaled, axis=0)
-    raise ConvergenceError(f"day totals are still off by {best_error:.1e} after {_MAX_PASSES} passes")
+    raise ConvergenceError(f"day totals are off by {best_error:.1e} after {_MAX_PASSES} passes")
 
 
 def _find_islands(locations: DataFrame, days: int) -> np.ndarray:

@@ -29,7 +29,8 @@ def forecast_weeks(weekly: DataFrame, first_week: datetime.date | None, horizon:
     history = weekly.withColumn("age", age).where("age > 0 AND net_sales > 0")
     strength = _week_strength(history)
 
-    by_age = array_literal((strength.get(n, 0.0) for n in range(max(strength, default=0) + 1)), "double")
+    ages = range(max(strength, default=0) + 1)
+    by_age = array_literal((strength.get(age, 0.0) for age in ages), "double")
     weight = F.pow(0.5, F.col("age") / _HALF_LIFE_WEEKS)
     level = ratio(
         F.sum(F.col("net_sales") * weight.cast(_WEIGHT)),

@@ -15,7 +15,7 @@ from tillbook.sources.scratch import checkpoint
 HOT_KEY_SETTING = "spark.tillbook.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 500_000
 _HOT_KEY_COUNT = 10_000
-_HOT_LOOKUP_BYTES = 64 << 20
+_HOT_BROADCAST_BYTES = 64 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,26 +43,31 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows to a lookup, whatever the skew of `rows`.
 
-    A lookup that `fits_broadcast` is broadcast and `rows` is not shuffled. Otherwise the rows of the
-    hot keys meet a broadcast of just their lookup rows, and the evenly spread rest is shuffled.
-    Pass `is_small` to reuse a measurement. Both inputs may be read more than once, so checkpoint
-    one that is expensive.
+    A lookup that passes the size check is broadcast and `rows` is not shuffled. Otherwise the rows
+    of the hot keys meet a broadcast of just their lookup rows, and the evenly spread rest is
+    shuffled. Pass `is_small` to reuse a check. Both inputs may be read more than once, so
+    checkpoint one that is expensive.
     """
     keys = list(keys)
-    join = null_safe_join if null_safe else lambda left, right, *args: left.join(right, *args)
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return null_safe_join(left, right, keys, how) if null_safe else left.join(right, keys, how)
+
     if fits_broadcast(lookup) if is_small is None else is_small:
-        return join(rows, F.broadcast(lookup), keys, how)
+        return join(rows, F.broadcast(lookup))
 
+    # The hint stops Spark from broadcasting after all, on an estimate that is too low.
+    shuffled_lookup = lookup.hint("merge")
     hot_keys = _hot_keys(rows, keys)
-    if hot_keys.isEmpty() or measure_bytes(hot_keys) > _HOT_LOOKUP_BYTES:
-        return join(rows, lookup, keys, how)
+    if not 0 < measure_bytes(hot_keys) <= _HOT_BROADCAST_BYTES:
+        return join(rows, shuffled_lookup)
     hot_keys = F.broadcast(hot_keys)
     hot_lookup = checkpoint(null_safe_join(lookup, hot_keys, keys, "left_semi"))
-    # A key that is hot on both sides stays in a shuffle join, which Spark splits adaptively.
-    if measure_bytes(hot_lookup) <= _HOT_LOOKUP_BYTES:
-        hot_lookup = F.broadcast(hot_lookup)
-    hot = join(null_safe_join(rows, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
-    rest = join(null_safe_join(rows, hot_keys, keys, "left_anti"), lookup, keys, how)
+    if measure_bytes(hot_lookup) > _HOT_BROADCAST_BYTES:
+        # The keys are hot on both sides, and Spark's adaptive skew join splits both.
+        return join(rows, shuffled_lookup)
+    hot = join(null_safe_join(rows, hot_keys, keys, "left_semi"), F.broadcast(hot_lookup))
+    rest = join(null_safe_join(rows, hot_keys, keys, "left_anti"), shuffled_lookup)
     return hot.unionByName(rest)
 
 

@@ -94,8 +94,8 @@ def evaluate(
     """One row per cell, with the `by` columns and then the named measures.
 
     `by` mixes columns of the location dimension and of the calendar; pass a richer `calendar` to
-    group or slice by fiscal periods. Undated facts count unless the report does either by date.
-    With `keep_empty`, cells without facts appear too.
+    group or slice by fiscal periods. Undated facts have null calendar columns and pass no date
+    slicer. With `keep_empty`, cells without facts appear too.
     """
     base = _base_measures(measures, catalog).values()
     spans = {measure.span for measure in base}
@@ -110,6 +110,8 @@ def evaluate(
     if periods or slicers.dates is not None:
         days = _visible_days(model.calendar if calendar is None else calendar, slicers)
         reach = cell_days(days, periods, past_slicer=spans != {VISIBLE_DAYS})
+        if slicers.dates is None:
+            reach = union_all([reach, model.spark.sql(f"SELECT true AS {VISIBLE_DAYS}")])
         totals = _totals_per_day(model, rows, attributes, sums, reach, keep_empty)
     else:
         totals = _totals_per_week(model, rows, attributes, sums, spans, keep_empty)
@@ -132,7 +134,7 @@ def current_week_slicers(model: StarModel, slicers: Slicers) -> Slicers:
 
 
 def cell_days(visible: DataFrame, periods: Sequence[str], past_slicer: bool = True) -> DataFrame:
-    """Each `business_date` that a cell's measures can reach, with `anchor_date` and `is_visible`."""
+    """Each `business_date` within a cell's reach, with `anchor_date` and `is_visible`."""
     cells = visible.groupBy(*periods).agg(
         F.collect_set("calendar_date").alias("days"), F.max("calendar_date").alias("anchor_date")
     )
@@ -239,9 +241,9 @@ def _totals_per_day(
     first, last, anchors = reach.selectExpr(
         "min(business_date)", "max(business_date)", "collect_set(anchor_date)"
     ).first()
-    rows = rows.where(DateSpan(first, last).contains("business_date"))
+    rows = rows.where(DateSpan(first, last).contains("business_date") | F.isnull("business_date"))
     daily = model.totals(rows, [*attributes, "business_date"], *sums)
     if keep_empty:
         every_anchor = F.explode(array_literal(anchors, "date"))
         daily = union_all([daily, _placeholders(model, attributes, every_anchor)])
-    return mark_spans(lookup_join(daily, reach, ["business_date"]))
+    return mark_spans(lookup_join(daily, reach, ["business_date"], null_safe=True))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import tally
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import checkpoint
 
@@ -34,8 +35,8 @@ def classify_names(names: DataFrame, examples: DataFrame, labels: Sequence[str])
 
     `examples` has `name`, `label` and the number of `entries` that each row stands for.
     """
-    counts = [F.sum(F.when(F.col("label") == label, F.col("entries")).otherwise(0)) for label in labels]
-    sizes = [(size or 0) + 1 for size in examples.agg(*counts).first()]
+    counts = [tally(F.when(F.col("label") == label, F.col("entries"))) for label in labels]
+    sizes = [size + 1 for size in examples.agg(*counts).first()]
     priors = [size / sum(sizes) for size in sizes]
     learnt = (
         examples.selectExpr("label", "entries", _FEATURES)
@@ -47,12 +48,10 @@ def classify_names(names: DataFrame, examples: DataFrame, labels: Sequence[str])
 
     def standing(n: int) -> Column:
         prior = f"{priors[n]!r}D"
-        votes = f"sum(if(is_hole, counts[{n}], 0))"
+        votes = f"sum(if(is_hole, counts[{n}], 0)) AS votes"
         lift = f"ln((counts[{n}] + {prior}) / (seen + 1) / {prior})"
-        odds = f"ln({prior}) + sum(if(is_hole, 0, {lift}))"
-        return F.struct(
-            F.expr(votes).alias("votes"), F.expr(odds).alias("odds"), F.lit(labels[n]).alias("label")
-        )
+        odds = f"ln({prior}) + sum(if(is_hole, 0, {lift})) AS odds"
+        return F.struct(F.expr(votes), F.expr(odds), F.lit(labels[n]).alias("label"))
 
     best = F.greatest(*map(standing, range(len(labels))))
     return evidence.groupBy("name").agg(best["label"].alias("predicted"))

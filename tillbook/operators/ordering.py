@@ -40,7 +40,9 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of a non-null money column up to and including each row in key order."""
     order = sort_order(keys)
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = checkpoint(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = _offsets(ranged, F.sum(amount))
     running = F.sum(amount).over(so_far) + array_literal(offsets, MONEY)[F.col("_range")]

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+_ESTIMATE_MARGIN = 32
 # Spark gives a scan no more than one task for this many bytes of files.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -19,12 +20,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is within the session's broadcast limit.
 
-    What Spark estimates to be within it, Spark broadcasts anyway. Anything else is measured: the
-    estimate is far too high after a join or an aggregation, and the adaptive planner only learns
-    better once the large side has been shuffled.
+    It is measured unless Spark's estimate is far below the limit. That estimate counts compressed
+    bytes and is far too high after a join, and the adaptive planner only learns the true size once
+    the other side has been shuffled too.
     """
     limit = broadcast_limit(frame.sparkSession)
-    return limit >= 0 and (_estimated_bytes(frame) <= limit or measure_bytes(frame) <= limit)
+    if limit < 0:
+        return False
+    return _estimated_bytes(frame) * _ESTIMATE_MARGIN <= limit or measure_bytes(frame) <= limit
 
 
 def measure_bytes(frame: DataFrame) -> int:

@@ -28,9 +28,10 @@ def incomplete_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's runs of days without sales. Costs meanwhile suggest an outage, not closure."""
+    """Each location's runs of days without sales. Costs in a run suggest a feed outage."""
     model = StarModel.open(spark, data_dir)
-    return find_sales_gaps(model.totals(model.dated_postings, LOCATION_DAY, *tallies("transactions")))
+    days = model.totals(model.dated_postings, LOCATION_DAY, *tallies("transactions"))
+    return find_sales_gaps(days)
 
 
 def pos_vs_ledger_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,9 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feed_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct ids and store codes per feed and export month; all time has a null month.
+    """Approximate distinct ids and store codes per feed and export month, and over all time.
 
-    The all-time figures merge the monthly sketches, so each row is read and hashed once.
+    The all-time rows have a null month. They merge the monthly sketches, so each row is read once.
     """
     sketched = {"source_id": "distinct_ids", "code": "distinct_codes"}
     monthly = (
@@ -110,7 +110,8 @@ def _sample_dollars(sales: DataFrame, interval: Decimal) -> DataFrame:
         "feed", *order, F.monotonically_increasing_id().alias("scan_position")
     )
     running = with_running_total(population, [*order, "scan_position"], "net_sales")
-    through, cents, step = "bigint(running_total * 100)", "bigint(net_sales * 100)", int(interval * 100)
+    through, cents = "bigint(running_total * 100)", "bigint(net_sales * 100)"
+    step = int(interval * 100)
     hits = f"{through} div {step} - ({through} - {cents}) div {step} AS hits"
     return running.selectExpr(
         "feed", "running_total", "source_id", "code", "business_date", "net_sales", hits

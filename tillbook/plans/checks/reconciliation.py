@@ -48,8 +48,8 @@ def sales_controls(model: StarModel) -> DataFrame:
         *(total_or_zero(of("net_sales", "source", feed)).alias(f"{feed}_net") for feed in feeds),
         total_or_zero(of("net_sales", "conformed")).alias("conformed_net"),
     ).withColumn("difference", money(f"{all_feeds('net')} - conformed_net"))
-    passed = f"{all_feeds('orphans')} = 0 AND {all_feeds('rows')} = conformed_rows AND difference = 0"
-    return controls.withColumn("passed", F.expr(passed))
+    rows_tie = f"{all_feeds('orphans')} = 0 AND {all_feeds('rows')} = conformed_rows"
+    return controls.withColumn("passed", F.expr(f"{rows_tie} AND difference = 0"))
 
 
 def validate_conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,9 @@ def validate_conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sales(model: StarModel, by: Sequence[str]) -> DataFrame:
     """Rows and dollars per group, such that source - orphan + extra = conformed."""
-    matched = model.totals_by_matches(model.sales, by, *tallies("transactions"), *totals("net_sales"))
+    matched = model.totals_by_matches(
+        model.sales, by, *tallies("transactions"), *totals("net_sales")
+    )
     copies = {
         "source": "1",
         "orphan": "int(matches = 0)",
@@ -78,7 +80,7 @@ def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_understatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, the revenue that the dimension repair recovered and what is still unreachable."""
+    """Week by week, the revenue that the repair recovered and what is still unreachable."""
     weekly = reconcile_sales(StarModel.open(spark, data_dir), ["feed", "week_start_date"])
     gap = weekly.groupBy("week_start_date").agg(
         total_or_zero(f"if(feed = '{TOAST.name}', conformed_net, NULL)").alias("net_before"),
@@ -90,7 +92,7 @@ def revenue_understatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The qu feed's revenue by brand before and after the repair; unreachable under a null brand."""
+    """The qu feed's revenue by brand before and after the repair; if unreachable, under null."""
     repaired = StarModel.open(spark, data_dir).with_feeds([QU])
     unrepaired = repaired.with_locations(add_source_key(repaired.source(LOCATIONS), QU_KEY))
     sums = [*tallies("transactions"), *totals("net_sales")]

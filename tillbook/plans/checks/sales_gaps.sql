@@ -1,7 +1,8 @@
 -- uses: placed_sales, placed_costs
 WITH gaps AS (
     SELECT location_key, business_date + 1 AS gap_start,
-           lead(business_date) OVER (PARTITION BY location_key ORDER BY business_date) - 1 AS gap_end
+           lead(business_date) OVER (PARTITION BY location_key ORDER BY business_date) - 1
+               AS gap_end
     FROM (SELECT DISTINCT location_key, business_date FROM placed_sales)
     WHERE business_date IS NOT NULL
 )

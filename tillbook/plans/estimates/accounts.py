@@ -37,9 +37,9 @@ def classify_uncoded_entries(
 
     def report_accuracy() -> None:
         tested = _predict(coded.where("is_held_out"), coded.where("NOT is_held_out"))
-        correct = tally("if(predicted_class = label, entries, 0)")
-        accuracy = tested.agg(*tallies("entries"), ratio(correct, tally("entries")).alias("accuracy"))
-        Warehouse(spark, target)["account_classifier_accuracy"].replace(accuracy)
+        accuracy = ratio(tally("if(predicted_class = label, entries, 0)"), tally("entries"))
+        report = tested.agg(*tallies("entries"), accuracy.alias("accuracy"))
+        Warehouse(spark, target)["account_classifier_accuracy"].replace(report)
 
     predicted, _ = run_together(
         spark, lambda: _predict(spellings.where("label IS NULL"), coded), report_accuracy

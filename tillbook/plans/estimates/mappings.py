@@ -1,7 +1,7 @@
 """Suggesting a location for each store code that reaches none.
 
 Codes and locations each give off clues, and meet by an equi-join on them; they are never compared
-in pairs. Clues attach to a code's plain spelling, so a mistyped code inherits those of the real one.
+in pairs. Clues attach to a code's plain spelling, so a mistyped code inherits the real one's.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,8 +44,9 @@ def propose_store_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     code_clues = _code_clues(model, unmapped.select("spelling").distinct(), takings)
     best = _best_locations(code_clues, _location_clues(model, takings))
     named = best.join(model.source(LOCATIONS), "location_key")
+    proposal = ("location_key", "location_name", "confidence", "evidence")
     return unmapped.join(named, "spelling", "left").select(
-        *SOURCE_CODE, "row_count", "amount", "location_key", "location_name", "confidence", "evidence"
+        *SOURCE_CODE, "row_count", "amount", *proposal
     )
 
 
@@ -59,7 +60,7 @@ def _spelling_clues(codes: DataFrame) -> DataFrame:
 
 
 def _takings_clues(model: StarModel) -> DataFrame:
-    """Two running weeks of sales or booked revenue per code, which no two stores share by chance."""
+    """Two running weeks of a code's sales or booked revenue, which stores hardly ever share."""
     takings = model.feed_rows.where(F.isnotnull("transactions") | in_accounts(REVENUE_ACCOUNTS))
     weekly = takings.groupBy(*SOURCE_CODE, "week_start_date").agg(F.sum("amount").alias("amount"))
     return (

@@ -14,7 +14,7 @@ from tillbook.operators.ordering import with_row_number
 def daily_sales_outliers(
     spark: SparkSession, data_dir: str, min_peers: int = 8, max_deviations: int = 5
 ) -> DataFrame:
-    """Location days far from what is usual for the weekday, such as keying errors or partial feeds."""
+    """Location days far from their weekday's usual sales, as after keying errors or outages."""
     model = StarModel.open(spark, data_dir)
     daily = model.totals(model.dated_sales, LOCATION_DAY, *totals("net_sales"))
     return weekday_outliers(daily, min_peers, max_deviations)

@@ -21,7 +21,7 @@ _WEEKDAY_SHARES = [f"share_{weekday}" for weekday in range(7)]
 
 
 def estimate_missing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales probably lost on days with costs but no sales, from store size and date strength."""
+    """The sales lost on days with costs but no sales, from store size and date strength."""
     model = StarModel.open(spark, data_dir)
     days = model.totals(
         model.dated_postings, LOCATION_DAY, *tallies("transactions"), *totals("net_sales")
@@ -54,9 +54,8 @@ def forecast_weekly_sales(
     """
     model = StarModel.open(spark, data_dir)
     sales = model.sales.withColumn("last_sale", F.col("business_date"))
-    weekly = checkpoint(
-        model.totals(sales, LOCATION_WEEK, *totals("net_sales"), F.max("last_sale").alias("last_sale"))
-    )
+    sums = [*totals("net_sales"), F.max("last_sale").alias("last_sale")]
+    weekly = checkpoint(model.totals(sales, LOCATION_WEEK, *sums))
     first_week = _first_test_week(date_span(weekly, "last_sale").last)
     start = date_literal(first_week)
 
@@ -96,7 +95,7 @@ def _first_test_week(last_sale: datetime.date | None) -> datetime.date | None:
 def location_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
     """Cluster locations by how their transactions spread over the week, as fair peer groups.
 
-    K-means starts from equal groups by weekend share. Segments are numbered by their first location.
+    K-means starts from equal groups by weekend share. Segments are numbered by their lowest key.
     """
     profiles = with_row_number(
         _weekday_profiles(StarModel.open(spark, data_dir)), ["weekend_share", "location_key"]
@@ -107,8 +106,8 @@ def location_segments(spark: SparkSession, data_dir: str, segments: int = 4) ->
     clustered = profiles.withColumn("cluster", cluster)
     first_members = dict(clustered.groupBy("cluster").min("location_key").collect())
     in_order = array_literal(sorted(first_members, key=first_members.get), "int")
-    segment = F.array_position(in_order, F.col("cluster")).cast("int")
-    return clustered.select("location_key", "transactions", "weekend_share", segment.alias("segment"))
+    segment = F.array_position(in_order, F.col("cluster")).cast("int").alias("segment")
+    return clustered.select("location_key", "transactions", "weekend_share", segment)
 
 
 def _weekday_profiles(model: StarModel) -> DataFrame:
@@ -126,7 +125,7 @@ def _weekday_profiles(model: StarModel) -> DataFrame:
 
 
 def _equal_groups(rows: int, groups: int) -> Column:
-    """The group of each `row_no` when the rows are cut into near-equal groups, larger ones first."""
+    """The group of each `row_no` when the rows are cut into near-equal groups, larger first."""
     if not groups:
         return F.lit(0)
     size, larger = divmod(rows, groups)

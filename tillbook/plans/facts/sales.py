@@ -66,7 +66,7 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions and net sales per brand, numbered in brand order, to show that none is absent."""
+    """Transactions and net sales per brand, in brand order, to show that no brand is missing."""
     model = StarModel.open(spark, data_dir)
     brands = model.totals(model.sales, ["brand"], *tallies("transactions"), *totals("net_sales"))
     return with_row_number(brands, ["brand"])

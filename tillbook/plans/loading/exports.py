@@ -13,7 +13,7 @@ from tillbook.operators.measures import evaluate
 from tillbook.plans.checks.reconciliation import sales_controls
 from tillbook.plans.facts.publish import store_facts
 from tillbook.plans.facts.sales import count_sales
-from tillbook.plans.loading.loader import QUARANTINE, ExportLoader
+from tillbook.plans.loading.loader import append_drop, reload_drop
 from tillbook.session import run_together
 from tillbook.sources.exports import read_drop
 from tillbook.sources.feeds import FEED_TABLES
@@ -32,13 +32,12 @@ def rejected_export_lines(
 ) -> DataFrame:
     """Check a drop without loading it, and store every line that could not load with its reason."""
     checked = check_lines(read_drop(spark, data_dir, SOURCE_TABLES), SOURCE_TABLES)
-    return Warehouse(spark, target)[QUARANTINE].replace(rejected_lines(checked))
+    return Warehouse(spark, target)["rejected_export_lines"].replace(rejected_lines(checked))
 
 
 def load_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recreate the five typed source tables from a drop, and count each one's files and rows."""
-    loader = ExportLoader(Warehouse(spark, target), SOURCE_TABLES)
-    files = loader.reload(read_drop(spark, data_dir, SOURCE_TABLES))
+    files = reload_drop(Warehouse(spark, target), read_drop(spark, data_dir, SOURCE_TABLES))
     names = F.explode(F.lit([table.name for table in SOURCE_TABLES])).alias("table_name")
     every_table = spark.range(1, numPartitions=1).select(names)
     return (
@@ -54,8 +53,8 @@ def load_tables(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def strict_file_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append only the files without any bad line, and return the log of every file's verdict."""
-    loader = ExportLoader(Warehouse(spark, target), SOURCE_TABLES, strict=True)
-    return loader.append(read_drop(spark, data_dir, SOURCE_TABLES))
+    lines = read_drop(spark, data_dir, SOURCE_TABLES)
+    return append_drop(Warehouse(spark, target), lines, SOURCE_TABLES, strict=True)
 
 
 def append_new_exports(
@@ -81,7 +80,7 @@ def append_new_exports(
         spark, partial(report, "before", before), partial(warehouse.replace_all, copies)
     )
     lines = read_drop(spark, exports_dir or data_dir, FEED_TABLES)
-    ExportLoader(warehouse, FEED_TABLES).append(lines)
+    append_drop(warehouse, lines, FEED_TABLES)
     after = StarModel.open(spark, warehouse.root).with_locations(before.locations)
     return first_report.unionByName(report("after", after))
 
@@ -94,7 +93,7 @@ def full_refresh_from_exports(
     Every stage replaces its tables, so after a stop the run is simply started again.
     """
     warehouse = Warehouse(spark, target)
-    ExportLoader(warehouse, SOURCE_TABLES).reload(read_drop(spark, data_dir, SOURCE_TABLES))
+    reload_drop(warehouse, read_drop(spark, data_dir, SOURCE_TABLES))
     loaded = StarModel.open(spark, warehouse.root)
     model = loaded.with_locations(warehouse[LOCATIONS.name].replace(loaded.locations))
     (sales, _), _ = run_together(

@@ -55,7 +55,8 @@ def upsert_ledger_entries(
             current.merge(winners(rows), winners, batch)
 
     def quarantine_entries() -> None:
-        for batch, rows in pending_batches(entries.where("entry_id IS NULL"), quarantine, cuts[-1:]):
+        without_id = entries.where("entry_id IS NULL")
+        for batch, rows in pending_batches(without_id, quarantine, cuts[-1:]):
             quarantine.append(rows, batch)
 
     run_together(spark, merge_entries, quarantine_entries)

@@ -1,8 +1,8 @@
 -- uses: judged_export_lines
 SELECT table_name, file_name,
        coalesce(cell['location_id'], cell['store_code'], cell['location_code']) AS code,
-       try_cast(coalesce(cell['transaction_date'], cell['order_date'], cell['posting_date']) AS DATE)
-           AS business_date,
+       try_cast(coalesce(cell['transaction_date'], cell['order_date'], cell['posting_date'])
+                AS DATE) AS business_date,
        try_cast(coalesce(cell['net_sales'], cell['gross_sales'], cell['amount']) AS DECIMAL(12,2))
            AS amount,
        amount - if(table_name = 'qu_transactions',

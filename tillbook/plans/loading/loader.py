@@ -1,12 +1,14 @@
-"""Moving a CSV drop into typed warehouse tables, each file exactly once.
+"""Moving a CSV drop into the typed source tables, each file exactly once.
 
-A drop is checked once and staged. From there its good rows, its quarantine and lastly its entries in
-the file log are written under one batch name. A run that stopped half way is finished from the
+A drop is checked once and staged. From there its good rows, its quarantine and lastly its entries
+in the file log are written under one batch name. A run that stopped half way is finished from the
 staged copy before the next one starts, and a file that is in the log is never taken again.
+
+Loaded rows keep their `file_name`. Feed rows also get an `export_date`: the date in that name, or
+else the day of loading.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,101 +17,97 @@ from pyspark.sql import functions as F
 from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.session import run_together
-from tillbook.sources.schemas import TableSchema
-from tillbook.sources.warehouse import Table, Warehouse
+from tillbook.sources.schemas import SOURCE_TABLES, TableSchema
+from tillbook.sources.warehouse import Warehouse
 
-FILE_LOG = "export_files"
-QUARANTINE = "rejected_export_lines"
+_STAGING = "staged_export_lines"
+_QUARANTINE = "quarantined_lines"
+_FILE_LOG = "export_files"
 
 _FILE = ["file_name", "table_name"]
 _ARRIVAL_DATE = """coalesce(
     try_cast(regexp_extract(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}', 0) AS date), current_date())"""
 
 
-@dataclass(frozen=True)
-class ExportLoader:
-    """Loads the given tables. If `strict`, one bad line keeps its whole file out.
+def reload_drop(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Recreate all source tables, the quarantine and the log from this drop; return the log."""
+    return _load(warehouse, lines, SOURCE_TABLES, "reload")
 
-    Loaded rows keep their `file_name`. Feed rows also get an `export_date`: the date in that name,
-    or else the day of loading.
-    """
 
-    warehouse: Warehouse
-    tables: Sequence[TableSchema]
-    strict: bool = False
-
-    def reload(self, lines: DataFrame) -> DataFrame:
-        """Recreate the tables, the quarantine and the log from this drop alone; return the log."""
-        self._stage(lines, "reload")
-        self._finish_staged()
-        return self.warehouse[FILE_LOG].read()
-
-    def append(self, lines: DataFrame) -> DataFrame:
-        """Add the files that have not been seen before; return the whole log."""
-        self._finish_staged()
-        log = self.warehouse[FILE_LOG]
-        if log.exists():
-            lines = lookup_join(lines, log.read().select("file_name"), ["file_name"], "left_anti")
-        self._stage(lines, "append")
-        self._finish_staged()
-        return log.read()
-
-    @property
-    def _staging(self) -> Table:
-        return self.warehouse["staged_export_lines"]
-
-    def _stage(self, lines: DataFrame, action: str) -> None:
-        # A row without a line number stands for each file, so that empty files are logged too.
-        rows = union_all([check_lines(lines, self.tables), lines.select(*_FILE).distinct()])
-        number = 1 + max((load.number for load in self._staging.loads()), default=0)
-        self._staging.replace(rows, batch=f"{action}-{number}")
-
-    def _finish_staged(self) -> None:
-        loads = self._staging.loads()
-        if not loads or (batch := loads[-1].batch) in self.warehouse[FILE_LOG].batches():
-            return
-        staged = self._staging.read()
-        loadable = staged.where("line_no IS NOT NULL")
-        if self.strict:
-            failed = rejected_lines(staged).select("file_name").distinct()
-            loadable = lookup_join(loadable, failed, ["file_name"], "left_anti")
-
-        outputs = {table.name: _table_rows(loadable, table) for table in self.tables}
-        outputs[QUARANTINE] = rejected_lines(staged)
-        writes = (partial(self._write, name, rows, batch) for name, rows in outputs.items())
-        *written, _ = run_together(self.warehouse.spark, *writes)
-        self._write(FILE_LOG, self._verdicts(staged, written), batch)
-
-    def _write(self, name: str, rows: DataFrame, batch: str) -> DataFrame:
-        table = self.warehouse[name]
-        if batch.startswith("reload"):
-            return table.replace(rows, batch=batch)
-        table.append(rows, batch)
-        return table.read_batch(batch)
-
-    def _verdicts(self, staged: DataFrame, written: Sequence[DataFrame]) -> DataFrame:
-        loaded = (rows.selectExpr("file_name", "true AS is_loaded") for rows in written)
-        per_reason = (
-            union_all([staged, *loaded])
-            .groupBy(*_FILE, "reason")
-            .agg(
-                F.count("line_no").alias("lines"),
-                F.min("line_no").alias("first_line"),
-                F.count("is_loaded").alias("loaded_rows"),
-            )
-        )
-        figures = (
-            "max(table_name) AS table_name",
-            "sum(lines) AS data_lines",
-            "sum(if(reason IS NULL, 0, lines)) AS bad_lines",
-            "min(first_line) FILTER (WHERE reason IS NOT NULL) AS first_bad_line",
-            "min_by(reason, first_line) FILTER (WHERE reason IS NOT NULL) AS first_reason",
-            f"count(reason) = 0 OR NOT {self.strict} AS accepted",
-            "sum(loaded_rows) AS loaded_rows",
-        )
-        return per_reason.groupBy("file_name").agg(*map(F.expr, figures))
+def append_drop(
+    warehouse: Warehouse, lines: DataFrame, tables: Sequence[TableSchema], strict: bool = False
+) -> DataFrame:
+    """Add the files that have not been seen before; return the whole log.
+
+    If `strict`, one bad line keeps its whole file out. Its corrected copy needs a new name.
+    """
+    _finish_staged(warehouse)
+    if (log := warehouse[_FILE_LOG]).exists():
+        lines = lookup_join(lines, log.read().select("file_name"), ["file_name"], "left_anti")
+    return _load(warehouse, lines, tables, "strict" if strict else "append")
+
+
+def _load(
+    warehouse: Warehouse, lines: DataFrame, tables: Sequence[TableSchema], mode: str
+) -> DataFrame:
+    # A row without a line number stands for each file, so that empty files are logged too.
+    rows = union_all([check_lines(lines, tables), lines.select(*_FILE).distinct()])
+    staging = warehouse[_STAGING]
+    number = 1 + max((load.number for load in staging.loads()), default=0)
+    staging.replace(rows, batch=f"{mode}-{number}")
+    _finish_staged(warehouse)
+    return warehouse[_FILE_LOG].read()
+
+
+def _finish_staged(warehouse: Warehouse) -> None:
+    """The staged copy alone says what to do: its batch name the mode, its columns the tables."""
+    loads = warehouse[_STAGING].loads()
+    if not loads or (batch := loads[-1].batch) in warehouse[_FILE_LOG].batches():
+        return
+    mode, staged = batch.partition("-")[0], warehouse[_STAGING].read()
+    tables = [table for table in SOURCE_TABLES if set(table.columns) <= set(staged.columns)]
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        if mode == "reload":
+            return warehouse[name].replace(rows, batch=batch)
+        warehouse[name].append(rows, batch)
+        return warehouse[name].read_batch(batch)
+
+    loadable, rejected = staged.where("line_no IS NOT NULL"), rejected_lines(staged)
+    if mode == "strict":
+        failed_files = rejected.select("file_name").distinct()
+        loadable = lookup_join(loadable, failed_files, ["file_name"], "left_anti")
+    *written, _ = run_together(
+        warehouse.spark,
+        *(partial(write, table.name, _table_rows(loadable, table)) for table in tables),
+        partial(write, _QUARANTINE, rejected),
+    )
+    write(_FILE_LOG, _verdicts(staged, written, mode == "strict"))
 
 
 def _table_rows(checked: DataFrame, table: TableSchema) -> DataFrame:
     stamp = [f"{_ARRIVAL_DATE} AS export_date"] if table.stamped else []
     return accepted_rows(checked, table).selectExpr(*table.columns, *stamp, "file_name")
+
+
+def _verdicts(staged: DataFrame, written: Sequence[DataFrame], strict: bool) -> DataFrame:
+    loaded = (rows.selectExpr("file_name", "true AS is_loaded") for rows in written)
+    per_reason = (
+        union_all([staged.select(*_FILE, "line_no", "reason"), *loaded])
+        .groupBy(*_FILE, "reason")
+        .agg(
+            F.count("line_no").alias("lines"),
+            F.min("line_no").alias("first_line"),
+            F.count("is_loaded").alias("loaded_rows"),
+        )
+    )
+    figures = (
+        "max(table_name) AS table_name",
+        "sum(lines) AS data_lines",
+        "sum(if(reason IS NULL, 0, lines)) AS bad_lines",
+        "min(first_line) FILTER (WHERE reason IS NOT NULL) AS first_bad_line",
+        "min_by(reason, first_line) FILTER (WHERE reason IS NOT NULL) AS first_reason",
+        "count(reason) = 0 AS accepted" if strict else "true AS accepted",
+        "sum(loaded_rows) AS loaded_rows",
+    )
+    return per_reason.groupBy("file_name").agg(*map(F.expr, figures))

@@ -18,7 +18,7 @@ QU_BRAND = "Brand B"
 
 
 def before_and_after(repaired: DataFrame) -> DataFrame:
-    """Each repaired location twice: in `stage` 'before' without its qu code, and 'after' with it."""
+    """Each location twice: in `stage` 'before' without its qu code, and 'after' with it."""
     stages = f"stack(2, 'before', NULL, 'after', {QU_KEY.name}) AS (stage, {QU_KEY.name})"
     both = repaired.selectExpr(f"* EXCEPT ({QU_KEY.name})", stages)
     return both.select("stage", *repaired.columns)

@@ -32,6 +32,7 @@ from tillbook.sources.schemas import (
     TableSchema,
 )
 from tillbook.sources.scratch import checkpoint
+from tillbook.sources.tables import read_repaired_locations
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -65,12 +66,13 @@ def repair_location_dimension(
 def merge_location_snapshot(
     spark: SparkSession, data_dir: str, target: str | None = None, exports_dir: str | None = None
 ) -> DataFrame:
-    """Upsert a newer CSV copy of the location list, keeping backfilled codes and deleting nothing."""
+    """Upsert a newer CSV copy of the location list; backfilled codes and absent locations stay."""
     model, warehouse = _open_stored(spark, data_dir, target)
     checked = _checked_drop(spark, exports_dir or data_dir, LOCATIONS)
+    snapshot = accepted_rows(checked, LOCATIONS).select(*LOCATIONS.columns)
     merged = warehouse.replace_all(
         {
-            "location_changes": merge_snapshot(model.locations, _rows(checked, LOCATIONS)),
+            "location_changes": merge_snapshot(model.locations, snapshot),
             "rejected_location_lines": rejected_lines(checked),
         }
     )["location_changes"]
@@ -148,20 +150,14 @@ def _open_stored(
 ) -> tuple[StarModel, Warehouse]:
     """The model around the warehouse's dimension if that has been repaired, so changes add up."""
     model, warehouse = StarModel.open(spark, data_dir), Warehouse(spark, target)
-    dimension = warehouse[LOCATIONS.name]
-    if dimension.exists() and QU_KEY.name in (stored := dimension.read()).columns:
-        model = model.with_locations(stored)
-    return model, warehouse
+    stored = read_repaired_locations(spark, warehouse.root)
+    return model if stored is None else model.with_locations(stored), warehouse
 
 
 def _checked_drop(spark: SparkSession, folder: str, table: TableSchema) -> DataFrame:
     return checkpoint(check_lines(read_drop(spark, folder, [table]), [table]))
 
 
-def _rows(checked: DataFrame, table: TableSchema) -> DataFrame:
-    return accepted_rows(checked, table).select(*table.columns)
-
-
 def _require_unique_keys(locations: DataFrame) -> None:
     violations = locations.groupBy("location_key").count().where("count > 1")
     require_empty(violations, "dim_locations has repeated keys")

@@ -45,12 +45,13 @@ def prime_cost_ranking(spark: SparkSession, data_dir: str, top: int = 5) -> Data
     """The locations with the worst prime cost in each brand and week."""
     weekly = weekly_report(StarModel.open(spark, data_dir)).withColumn("cost", prime_cost())
     worst_first = [key.desc() for key in exact_ratio_order("cost", "net_sales")]
-    rank = F.row_number().over(Window.partitionBy(*_BRAND_WEEK).orderBy(*worst_first, "location_key"))
+    ranking = Window.partitionBy(*_BRAND_WEEK).orderBy(*worst_first, "location_key")
     # Spark applies the rank limit before the shuffle too, so a large brand sends few rows.
     return (
         weekly.where("week_start_date IS NOT NULL AND net_sales > 0 AND cost IS NOT NULL")
-        .select(*_BRAND_WEEK, rank.alias("cost_rank"), "location_key", "net_sales", "prime_cost_pct")
+        .withColumn("cost_rank", F.row_number().over(ranking))
         .where(F.col("cost_rank") <= top)
+        .select(*_BRAND_WEEK, "cost_rank", "location_key", "net_sales", "prime_cost_pct")
     )
 
 

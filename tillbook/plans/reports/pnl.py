@@ -68,7 +68,8 @@ def ordered_report(spark: SparkSession, data_dir: str, target: str | None = None
 def prime_cost_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """COGS plus labor as a share of point-of-sale net sales, per brand and month."""
     model = StarModel.open(spark, data_dir)
-    return with_prime_cost(model.totals(model.postings, ["brand", "month_start"], *totals(*AMOUNTS)))
+    monthly = model.totals(model.postings, ["brand", "month_start"], *totals(*AMOUNTS))
+    return with_prime_cost(monthly)
 
 
 def pnl_drilldown(

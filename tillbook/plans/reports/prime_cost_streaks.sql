@@ -2,7 +2,8 @@
 WITH high AS (
     SELECT *, coalesce(cogs, 0) + coalesce(labor, 0) AS cost,
            week_start_date - 7 * (
-               row_number() OVER (PARTITION BY location_key ORDER BY week_start_date))::INT AS streak
+               row_number() OVER (PARTITION BY location_key ORDER BY week_start_date))::INT
+               AS streak
     FROM weekly_pnl
     WHERE week_start_date IS NOT NULL AND net_sales > 0
       AND coalesce(cogs, 0) + coalesce(labor, 0) > 0.64 * net_sales

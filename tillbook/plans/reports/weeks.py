@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import totals
 from tillbook.model import StarModel
-from tillbook.operators.measures import evaluate
+from tillbook.operators.measures import Slicers, evaluate
 from tillbook.operators.trends import rolling_trend
 
 
@@ -49,5 +49,6 @@ def rolling_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
         StarModel.open(spark, data_dir),
         ["anchor_date", "net_sales", "rolling_4_week_avg"],
         ["brand", "region", "week_start_date"],
+        Slicers(dates="calendar_date IS NOT NULL"),
         keep_empty=True,
     )

@@ -1,5 +1,4 @@
 -- uses: placed_costs
 SELECT brand, week_start_date, sum(cogs)::DECIMAL(23,2) AS cogs
 FROM placed_costs
-WHERE business_date IS NOT NULL
 GROUP BY ALL

@@ -43,7 +43,7 @@ def normalize_gross_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flip_cost_sign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ledger entry with its amount as a cost: positive for a charge, negative for a credit."""
+    """Every ledger entry with its cost: positive for a charge and negative for a credit."""
     entries = read_table(spark, data_dir, LEDGER_ENTRIES)
     return entries.withColumn("cost_amount", accounts.flip_cost_sign())
 
@@ -76,7 +76,8 @@ def attach_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the two sales feeds beside that of the sales fact."""
-    return validate_conformed_sales(spark, data_dir).select("toast_rows", "qu_rows", "conformed_rows")
+    controls = validate_conformed_sales(spark, data_dir)
+    return controls.select("toast_rows", "qu_rows", "conformed_rows")
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
 -- uses: placed_costs
 SELECT brand, week_start_date, sum(labor)::DECIMAL(23,2) AS labor
 FROM placed_costs
-WHERE business_date IS NOT NULL
 GROUP BY ALL

@@ -37,7 +37,7 @@ def slice_facts(
     locations: str = "brand = 'Brand B'",
     dates: str = "weekday >= 5",
 ) -> DataFrame:
-    """Drill through to the sales and costs that pass both slicers, by default Brand B's weekends."""
+    """Drill through to the facts that pass both slicers, by default Brand B's weekends."""
     model = StarModel.open(spark, data_dir)
     return measures.slice_facts(model, model.postings, Slicers(locations, dates)).select(*_FACT_ROW)
 
@@ -48,7 +48,7 @@ def override_date_filter(
     locations: str = "brand = 'Brand B'",
     dates: str = "weekday >= 5",
 ) -> DataFrame:
-    """Drill through to the current week: the whole of the latest one that the date slicer touches."""
+    """Drill through to the current week: all of the latest one that the date slicer touches."""
     model = StarModel.open(spark, data_dir)
     slicers = measures.current_week_slicers(model, Slicers(locations, dates))
     return measures.slice_facts(model, model.postings, slicers).select(*_FACT_ROW)
@@ -62,7 +62,9 @@ def trailing_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(calendar, "calendar_date").select(*days.columns, "week_start_date")
 
 
-def rolling_trend(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ("brand",)) -> DataFrame:
+def rolling_trend(
+    spark: SparkSession, data_dir: str, by: tuple[str, ...] = ("brand",)
+) -> DataFrame:
     """The rolling four-week average as a daily trend line per brand, or other location columns."""
     model = StarModel.open(spark, data_dir)
     daily = model.totals(model.dated_sales, [*by, "business_date"], *totals("net_sales"))

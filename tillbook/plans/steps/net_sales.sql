@@ -1,5 +1,4 @@
 -- uses: placed_sales
 SELECT brand, week_start_date, sum(net_sales)::DECIMAL(23,2) AS net_sales
 FROM placed_sales
-WHERE business_date IS NOT NULL
 GROUP BY ALL

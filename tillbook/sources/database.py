@@ -8,12 +8,14 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.errors import IntegrityError
 from tillbook.sources.schemas import TableSchema
 from tillbook.sources.scratch import is_local
 
 URL_SETTING = "spark.tillbook.jdbc.url"
 CONNECTIONS_SETTING = "spark.tillbook.jdbc.connections"
 
+_LOAD_ATTEMPTS = 3
 _DERBY_DATABASE_DROPPED = "08006"
 
 
@@ -26,18 +28,31 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def recreate_table(self, table: TableSchema, rows: DataFrame) -> None:
-        """Drop the table, create it with its declared types and insert the rows by column name."""
+        """Drop the table, create it with its declared types and insert the rows by column name.
+
+        A task whose executor is lost just after its commit inserts its rows again. So the table is
+        loaded afresh until it holds as many rows as it was given.
+        """
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._overwrite(table, rows)
+            found = self.query(f"SELECT count(*) AS row_count FROM {table.name}").first()[0]
+            if found == expected:
+                return
+        raise IntegrityError(f"{table.name} holds {found} rows in the database, not {expected}")
+
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query that runs inside the database."""
+        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self.options)
+
+    def _overwrite(self, table: TableSchema, rows: DataFrame) -> None:
         writer = rows.write.format("jdbc").options(url=self.url, dbtable=table.name, **self.options)
-        widths = [f"{field.name} varchar({field.width})" for field in table.fields if field.width]
+        widths = [f"{text.name} varchar({text.width})" for text in table.fields if text.width]
         # Spark sends Derby its null strings as CLOBs, which a VARCHAR column refuses.
         if widths and not self.url.startswith("jdbc:derby:"):
             writer = writer.option("createTableColumnTypes", ", ".join(widths))
         writer.save(mode="overwrite")
 
-    def query(self, sql: str) -> DataFrame:
-        """The result of a query that runs inside the database."""
-        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self.options)
-
 
 @contextmanager
 def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:

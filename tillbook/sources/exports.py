@@ -36,7 +36,7 @@ def stream_csv_text(
 
 
 def label_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
-    """Keep the lines in the tables' subfolders, by a filter that reaches the scan, and name them."""
+    """Keep the lines in the tables' subfolders, and add `table_name`."""
     in_folders = " OR ".join(f"startswith(file_name, '{table.name}/')" for table in tables)
     return lines.where(in_folders).selectExpr(
         "substring_index(file_name, '/', 1) AS table_name", *EXPORT_LINES.columns

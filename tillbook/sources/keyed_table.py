@@ -22,7 +22,7 @@ class KeyedTable:
         self.max_loads = max_loads
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are sorted; the bulk is just filtered by their keys."""
+        """The current rows. Only the changes are sorted; the bulk is filtered by their keys."""
         bulk, *changes = self._versions()
         if not changes:
             return bulk.drop("_load")
@@ -31,7 +31,7 @@ class KeyedTable:
         return unchanged.drop("_load").unionByName(changed)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in `wanted`. A new table has none, in that frame's shape."""
+        """The current rows for the keys in `wanted`. An unwritten table has its columns."""
         versions = self._versions()
         if not versions:
             return wanted.limit(0)
@@ -59,7 +59,7 @@ class KeyedTable:
         self.upsert(rows, batch)
 
     def accumulate(self, totals: DataFrame, aggregates: Sequence[Column], batch: str) -> None:
-        """Fold a batch's totals per key into the stored ones, with the aggregates that made them."""
+        """Fold a batch's totals into the stored ones, with the aggregates that made them."""
         self.merge(totals, lambda rows: rows.groupBy(*self.keys).agg(*aggregates), batch)
 
     def _versions(self) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.sources.files import escape_glob, glob
-from tillbook.sources.schemas import TableSchema
+from tillbook.sources.schemas import LOCATIONS, QU_KEY, TableSchema
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -25,6 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, table: TableSchema) -> DataFr
     return Warehouse(spark, data_dir)[table.name].read(table.stored_ddl)
 
 
+def read_repaired_locations(spark: SparkSession, folder: str) -> DataFrame | None:
+    """A warehouse's location dimension with all its added keys, if it has been repaired."""
+    table = Warehouse(spark, folder)[LOCATIONS.name]
+    if table.exists() and QU_KEY.name in (locations := table.read()).columns:
+        return locations
+    return None
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: TableSchema, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -36,5 +44,6 @@ def stream_table(
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A file stream reader that takes so many files at a time, or all that have landed."""
-    reader = spark.readStream
+    # By default a file is skipped if it lands with a timestamp a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -1,7 +1,7 @@
 """The SQL statements that lie beside the jobs.
 
-Each says in plain DuckDB SQL what a job returns, with no regard for scale, and the tests hold the job
-to it. A statement that builds on others names them in a `-- uses:` line.
+Each says in plain DuckDB SQL what a job returns, with no regard for scale, and the tests hold the
+job to it. A statement that builds on others names them in a `-- uses:` line.
 """
 
 import re

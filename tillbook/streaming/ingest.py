@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import total
 from tillbook.model import StarModel
 from tillbook.operators.joins import union_all
-from tillbook.plans.loading.loader import ExportLoader
+from tillbook.plans.loading.loader import append_drop
 from tillbook.session import run_together
 from tillbook.sources.exports import label_lines, number_lines, stream_csv_text
 from tillbook.sources.feeds import FEED_TABLES, FEEDS
@@ -26,7 +26,6 @@ def stream_export_ingest(
     Files must land whole. Bad lines go to the quarantine with their reason.
     """
     warehouse = Warehouse(spark, target)
-    loader = ExportLoader(warehouse, FEED_TABLES)
     is_unpacked = has_parquet(spark, data_dir, EXPORT_LINES)
     if is_unpacked:
         stream = stream_table(spark, data_dir, EXPORT_LINES, pace.files_per_batch)
@@ -34,7 +33,8 @@ def stream_export_ingest(
         stream = stream_csv_text(spark, data_dir, FEED_TABLES, pace.files_per_batch)
 
     def load(rows: DataFrame, _batch: str) -> None:
-        loader.append(label_lines(rows if is_unpacked else number_lines(rows), FEED_TABLES))
+        lines = label_lines(rows if is_unpacked else number_lines(rows), FEED_TABLES)
+        append_drop(warehouse, lines, FEED_TABLES)
 
     run_stream("export_ingest", stream, load, warehouse, pace)
     loaded = union_all(

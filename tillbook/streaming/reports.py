@@ -50,7 +50,9 @@ def stream_store_day_close(
     warehouse = Warehouse(spark, target)
     arrivals = KeyedTable(warehouse["store_day_arrivals"], LOCATION_DAY)
     closed = KeyedTable(warehouse["closed_store_days"], LOCATION_DAY)
-    arrived = {f"{kind}_arrived": F.when(F.isnotnull(kind), F.col("export_date")) for kind in AMOUNTS}
+    arrived = {
+        f"{kind}_arrived": F.when(F.isnotnull(kind), F.col("export_date")) for kind in AMOUNTS
+    }
     sums = [*totals(*AMOUNTS), *(F.min(name).alias(name) for name in arrived)]
 
     def close(rows: DataFrame, batch: str) -> None:
@@ -76,15 +78,16 @@ def stream_week_measures(
     model = StarModel.open_streams(spark, data_dir, pace.files_per_batch)
     warehouse = Warehouse(spark, target)
     recent, tiles = warehouse["recent_daily_sales"], warehouse["week_tiles"]
+    sums = totals("net_sales")
 
     def advance(rows: DataFrame, batch: str) -> None:
         kept = [recent.read()] if recent.exists() else []
         anchor = date_literal(date_span(union_all([rows, *kept]), "business_date").last)
         if batch not in recent.batches():
             in_period = F.col("business_date") >= trailing_start(anchor)
-            new = model.totals(rows.where(in_period), LOCATION_DAY, *totals("net_sales"), how="left")
+            new = model.totals(rows.where(in_period), LOCATION_DAY, *sums, how="left")
             days = union_all([new, *kept]).where(in_period).groupBy(*LOCATION_DAY)
-            recent.replace(days.agg(*totals("net_sales")), batch=batch)
+            recent.replace(days.agg(*sums), batch=batch)
         sales = mark_spans(recent.read().dropna().withColumn("anchor_date", anchor))
         measures = ["current_week_sales", "rolling_4_week_avg"]
         tiles.replace(aggregate_measures(sales, measures, ["location_key", "anchor_date"]))

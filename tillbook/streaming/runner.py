@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillbook.sources.files import glob
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -32,10 +33,11 @@ def run_stream(
     output_mode: str = "append",
 ) -> None:
     """Call `handle(rows, batch name)` for every micro-batch, keeping progress in the warehouse."""
+    spark, progress = warehouse.spark, f"{warehouse.root}/_streams/{name}"
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", progress)
         .foreachBatch(lambda rows, batch_id: handle(rows, f"{name}-{batch_id}"))
         .trigger(**trigger)
         .start()
@@ -44,3 +46,6 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not glob(spark, progress, "commits/[0-9]*"):
+        # Nothing has landed yet, but readers should find the tables.
+        handle(spark.createDataFrame([], stream.schema), f"{name}-empty")
