@@ -206,23 +206,39 @@ def test_each_kind_of_clue_finds_its_location(spark, tmp_path):
     takings = [(7 * week, 100 + week) for week in range(3)]
     orders = [("Q-RENAMED", days, amount) for days, amount in takings]
     orders += [(code, 0, 5) for code in ("t-0 ", "QB-TOO-LONG", "QC", "Z4", "NOTHING", None)]
+    orders.append(("Q-TAKES-OVER", 101, 5))
     data_dir = write_tables(
         tmp_path,
-        dim_locations=stores(5),
+        dim_locations=stores(6),
+        toast_transactions=[sale(5, 100, 5)],
         qu_location_crosswalk=[(1, None, "QB-TOO-LONG"), (None, " STORE 2", "QC")],
         qu_transactions=[(None, code, after(n), gross, 0, 1, MONDAY) for code, n, gross in orders],
         r365_gl_entries=[entry("T-3", days + 6, amount, 4000) for days, amount in takings],
     )
     assert rows_of(propose_store_mappings(spark, data_dir), "location_key", "code", "evidence") == [
-        (0, "t-0 ", "digits,spelling"),
+        (0, "t-0 ", "spelling"),
         (1, "QB-TOO-LONG", "spelling"),
         (2, "QC", "name"),
         (3, "Q-RENAMED", "revenue"),
         (4, "Z4", "digits"),
+        (5, "Q-TAKES-OVER", "handover"),
         (None, "NOTHING", None),
     ]
 
 
+def test_mistyped_sample_codes_lead_to_the_real_code_s_location(spark, sample_root):
+    data_dir = str(sample_root / "sf0.01")
+    truth = sql_rows(
+        data_dir,
+        """-- uses: unmapped_codes
+        SELECT feed, code, min(location_key) FROM unmapped_codes
+        JOIN dim_locations ON upper(trim(code)) = trim(toast_loc_id) GROUP BY ALL""",
+    )
+    proposed = rows_of(propose_store_mappings(spark, data_dir), "feed", "code", "location_key")
+    assert len(truth) > 20
+    assert set(truth) <= set(proposed)
+
+
 def test_planted_ledger_errors_rank_first(spark, tmp_path):
     rng = random.Random(2)
 

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.accounts import REVENUE_ACCOUNTS, in_accounts
+from tillbook.functions.money import tallies, totals
 from tillbook.model import StarModel
 from tillbook.operators.conform import SOURCE_CODE
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.trends import weeks_earlier
-from tillbook.plans.checks.reconciliation import find_unmapped_codes
 from tillbook.plans.locations.audits import held_codes
-from tillbook.session import run_together
 from tillbook.sources.schemas import LEDGER_CROSSWALK, LEDGER_KEY, LOCATIONS, QU_CROSSWALK, QU_KEY
 from tillbook.sources.scratch import checkpoint
 
@@ -24,26 +23,28 @@ _TRUST = {
     "revenue": 0.9,  # two weeks of its takings equal those under one of the location's codes
     "name": 0.7,  # a crosswalk lists the code beside the location's name
     "digits": 0.4,  # one of the location's codes has the same digits
+    "handover": 0.4,  # its sales begin just as those of such a code end, or the reverse
 }
 
 
-def propose_store_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+def propose_store_mappings(
+    spark: SparkSession, data_dir: str, min_confidence: float = 0.1
+) -> DataFrame:
     """The likeliest location for every unmapped store code, for a person to confirm.
 
     `evidence` lists the kinds of clue and `confidence` combines them. A clue that fits several
-    locations speaks for the first, with its trust divided by their number. A code without any clue
-    is listed without a location.
+    locations speaks for the first, with its trust divided by their number. A code without enough
+    evidence is listed without a location.
     """
     model = StarModel.open(spark, data_dir)
-    unmapped, takings = run_together(
-        spark,
-        lambda: checkpoint(find_unmapped_codes(model, model.feed_rows.where("code IS NOT NULL"))),
-        lambda: checkpoint(_takings_clues(model)),
+    weekly = checkpoint(_weekly_activity(model))
+    unmapped = (
+        weekly.groupBy(*SOURCE_CODE, "spelling")
+        .agg(*tallies("row_count"), *totals("amount"))
+        .join(model.codes, SOURCE_CODE, "left_anti")
     )
-    unmapped = unmapped.withColumn("spelling", _plain("code"))
-    code_clues = _code_clues(model, unmapped.select("spelling").distinct(), takings)
-    best = _best_locations(code_clues, _location_clues(model, takings))
-    named = best.join(model.source(LOCATIONS), "location_key")
+    best = _best_locations(*_gather_clues(model, weekly))
+    named = best.where(F.col("confidence") >= min_confidence).join(model.locations, "location_key")
     proposal = ("location_key", "location_name", "confidence", "evidence")
     return unmapped.join(named, "spelling", "left").select(
         *SOURCE_CODE, "row_count", "amount", *proposal
@@ -54,50 +55,78 @@ def _plain(text: str) -> Column:
     return F.nullif(F.upper(F.regexp_replace(text, r"[^\p{L}\p{N}]", "")), F.lit(""))
 
 
-def _spelling_clues(codes: DataFrame) -> DataFrame:
-    digits = "nullif(regexp_replace(spelling, '[^0-9]', ''), '')"
-    return codes.selectExpr("*", f"stack(2, 'spelling', spelling, 'digits', {digits}) (kind, clue)")
+def _clue(kind: str, value: Column) -> list[Column]:
+    return [F.lit(kind).alias("kind"), value.alias("clue")]
 
 
-def _takings_clues(model: StarModel) -> DataFrame:
-    """Two running weeks of a code's sales or booked revenue, which stores hardly ever share."""
-    takings = model.feed_rows.where(F.isnotnull("transactions") | in_accounts(REVENUE_ACCOUNTS))
-    weekly = takings.groupBy(*SOURCE_CODE, "week_start_date").agg(F.sum("amount").alias("amount"))
+def _weekly_activity(model: StarModel) -> DataFrame:
+    is_sale = F.isnotnull("transactions")
+    sale_date = F.when(is_sale, F.col("business_date"))
+    takings = F.when(is_sale | in_accounts(REVENUE_ACCOUNTS), F.col("amount"))
     return (
-        weekly.withColumn("week_before", weeks_earlier("amount", 1, SOURCE_CODE))
-        .where("week_start_date IS NOT NULL AND amount > 0 AND week_before > 0")
-        .select(
-            _plain("code").alias("spelling"),
-            F.lit("revenue").alias("kind"),
-            F.concat_ws(" ", "week_start_date", "week_before", "amount").alias("clue"),
+        model.feed_rows.where("code IS NOT NULL")
+        .groupBy(*SOURCE_CODE, "week_start_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            *totals("amount"),
+            F.sum(takings).alias("takings"),
+            F.min(sale_date).alias("first_sale"),
+            F.max(sale_date).alias("last_sale"),
         )
+        .withColumn("spelling", _plain("code"))
     )
 
 
-def _code_clues(model: StarModel, spellings: DataFrame, takings: DataFrame) -> DataFrame:
-    names = [
-        model.source(crosswalk).select(
-            _plain(key.name).alias("spelling"),
-            F.lit("name").alias("kind"),
-            _plain("location_name").alias("clue"),
-        )
-        for crosswalk, key in ((QU_CROSSWALK, QU_KEY), (LEDGER_CROSSWALK, LEDGER_KEY))
-    ]
-    inherited = union_all([*names, takings]).distinct().join(spellings, "spelling")
-    return union_all([_spelling_clues(spellings), inherited])
+def _trading_clues(weekly: DataFrame) -> DataFrame:
+    """What each spelling's history says: its takings in running weeks, its first and last day.
+
+    `clue` is what a known code offers and `sought` what an unknown one looks for. They differ for a
+    handover, where one's end must be the other's start.
+    """
+    fortnight = F.concat_ws(" ", "week_start_date", "week_before", "takings")
+    fortnights = (
+        weekly.withColumn("week_before", weeks_earlier("takings", 1, SOURCE_CODE))
+        .where("week_start_date IS NOT NULL AND takings > 0 AND week_before > 0")
+        .select("spelling", *_clue("revenue", fortnight), fortnight.alias("sought"))
+    )
+    spans = weekly.groupBy("spelling").agg(
+        F.min("first_sale").alias("opens"), F.date_add(F.max("last_sale"), 1).alias("shuts")
+    )
+    handovers = spans.selectExpr(
+        "spelling",
+        "'handover' AS kind",
+        """stack(2, 'opens ' || opens, 'shuts ' || opens,
+                    'shuts ' || shuts, 'opens ' || shuts) AS (clue, sought)""",
+    )
+    return union_all([fortnights, handovers]).dropna()
 
 
-def _location_clues(model: StarModel, takings: DataFrame) -> DataFrame:
+def _gather_clues(model: StarModel, weekly: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clues of every `spelling` in the feeds, and those of every `location_key`."""
     held = held_codes(model).select("location_key", _plain("code").alias("spelling"))
-    # A shared code says nothing about whose takings they are.
-    owned = held.groupBy("spelling").agg(
-        F.expr("if(min(location_key) = max(location_key), min(location_key), NULL) AS location_key")
-    )
-    names = model.source(LOCATIONS).select(
-        "location_key", F.lit("name").alias("kind"), _plain("location_name").alias("clue")
+    sole_holder = "if(min(location_key) = max(location_key), min(location_key), NULL) location_key"
+    known = held.groupBy("spelling").agg(F.expr(sole_holder))
+    trading, spellings = checkpoint(_trading_clues(weekly)), weekly.select("spelling").distinct()
+
+    spelling, name = _clue("spelling", F.col("spelling")), _clue("name", _plain("location_name"))
+    digits = _clue("digits", F.expr("nullif(regexp_replace(spelling, '[^0-9]', ''), '')"))
+    of_locations = [
+        held.select("location_key", *spelling),
+        held.select("location_key", *digits),
+        model.source(LOCATIONS).select("location_key", *name),
+        trading.join(known, "spelling").select("location_key", "kind", "clue"),
+    ]
+    # The digits and history of a known spelling would only match itself, which proves nothing more.
+    circumstantial = spellings.select("spelling", *digits).unionByName(
+        trading.selectExpr("spelling", "kind", "sought AS clue")
     )
-    clues = union_all([_spelling_clues(held), takings.join(owned, "spelling"), names])
-    return clues.select("kind", "clue", "location_key").dropna()
+    of_codes = [
+        spellings.select("spelling", *spelling),
+        model.source(QU_CROSSWALK).select(_plain(QU_KEY.name).alias("spelling"), *name),
+        model.source(LEDGER_CROSSWALK).select(_plain(LEDGER_KEY.name).alias("spelling"), *name),
+        circumstantial.join(known, "spelling", "left_anti"),
+    ]
+    return union_all(of_codes).dropna(), union_all(of_locations).dropna()
 
 
 def _best_locations(code_clues: DataFrame, location_clues: DataFrame) -> DataFrame:

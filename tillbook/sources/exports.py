@@ -20,10 +20,10 @@ def read_drop(spark: SparkSession, folder: str, tables: Sequence[TableSchema]) -
     """The lines of the drop that belong to the given tables. Other subfolders are ignored."""
     if has_parquet(spark, folder, EXPORT_LINES):
         return label_lines(read_table(spark, folder, EXPORT_LINES), tables)
-    pattern = _csv_files(tables)
-    if not glob(spark, folder, pattern.partition("/")[0]):
-        raise FileNotFoundError(f"{folder} has no exports that match {pattern}")
-    text = spark.read.text(f"{escape_glob(folder)}/{pattern}")
+    subfolders = glob(spark, folder, _any_subfolder(tables))
+    if not subfolders:
+        raise FileNotFoundError(f"{folder} has no exports in {_any_subfolder(tables)}")
+    text = spark.read.text([*map(escape_glob, subfolders)], pathGlobFilter="*.csv")
     return label_lines(number_lines(_with_origin(text)), tables)
 
 
@@ -31,8 +31,8 @@ def stream_csv_text(
     spark: SparkSession, folder: str, tables: Sequence[TableSchema], files_per_batch: int | None
 ) -> DataFrame:
     """The tables' CSV files as a stream of lines, for `number_lines` to finish batch by batch."""
-    reader = stream_reader(spark, files_per_batch)
-    return _with_origin(reader.text(f"{escape_glob(folder)}/{_csv_files(tables)}"))
+    reader = stream_reader(spark, files_per_batch).option("pathGlobFilter", "*.csv")
+    return _with_origin(reader.text(f"{escape_glob(folder)}/{_any_subfolder(tables)}"))
 
 
 def label_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
@@ -43,8 +43,8 @@ def label_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
     )
 
 
-def _csv_files(tables: Sequence[TableSchema]) -> str:
-    return "{" + ",".join(table.name for table in tables) + "}/*.csv"
+def _any_subfolder(tables: Sequence[TableSchema]) -> str:
+    return "{" + ",".join(table.name for table in tables) + "}"
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
