@@ -143,6 +143,12 @@ def test_publishing_again_after_a_stop_serves_sql_users(spark, data_dir, target,
     assert Warehouse(spark, target)["fct_gl"].read().count() == 6
 
 
+def test_views_in_a_database_serve_other_sessions(spark, data_dir, target):
+    spark.sql("CREATE DATABASE finance")
+    publish.publish_star_model(spark, data_dir, target, database="finance")
+    assert spark.newSession().table("finance.fct_sales").count() == 6
+
+
 def test_fact_outside_its_calendar_is_not_published(spark, data_dir, target, monkeypatch):
     whole = publish.store_calendar
     monkeypatch.setattr(publish, "store_calendar", lambda *args: whole(*args).where("weekday != 6"))

@@ -32,10 +32,13 @@ def store_facts(
     return run_together(model.spark, store_sales, store_costs)
 
 
-def publish_star_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def publish_star_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Store both dimensions and both facts, name them as SQL views and return control totals.
 
-    A fact is only published if all its locations and dates are in the stored dimensions.
+    A fact is only published if all its locations and dates are in the stored dimensions. The views
+    last for the session, unless `database` names a catalog database to keep them in.
     """
     model, warehouse = StarModel.open(spark, data_dir), Warehouse(spark, target)
     locations, days = run_together(
@@ -49,9 +52,8 @@ def publish_star_model(spark: SparkSession, data_dir: str, target: str | None =
         partial(_require_dimensions, locations, days, "transaction_date"),
         partial(_require_dimensions, locations, days, "posting_date"),
     )
-    tables = {"dim_locations": locations, "dim_date": days, "fct_sales": sales, "fct_gl": costs}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    for name in ("dim_locations", "dim_date", "fct_sales", "fct_gl"):
+        warehouse.create_view(name, database)
 
     cost = prime_cost("cogs_amount", "labor_amount")
     return union_all(

@@ -67,7 +67,7 @@ def incremental_weekly_pnl(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    days_back: tuple[int, ...] = (14, 7),
+    days_back: tuple[int, ...] = (15, 7),
 ) -> DataFrame:
     """Keep the stored weekly report current, revising only the weeks that new exports touch.
 

@@ -173,3 +173,14 @@ class Warehouse:
         """Replace several tables side by side, and return each as read back."""
         writes = [partial(self[name].replace, rows) for name, rows in frames.items()]
         return dict(zip(frames, run_together(self.spark, *writes)))
+
+    def create_view(self, name: str, database: str | None = None) -> None:
+        """Point a SQL view at a table that was just replaced: in a database, or for the session."""
+        if database is None:
+            self[name].read().createOrReplaceTempView(name)
+            return
+        (load,) = self[name].current_loads()
+        files = escape_glob(load.path).replace("`", "``")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`"
+        )
