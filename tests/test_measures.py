@@ -107,6 +107,11 @@ def test_reversed_span_has_no_days(spark):
     assert build_calendar(spark, DateSpan(day("2024-01-02"), day("2024-01-01"))).isEmpty()
 
 
+def test_equal_ratios_have_equal_sort_keys(spark):
+    ratios = spark.sql("VALUES (2.00, 3.00), (0.14, 0.21), (2e15BD, 3e15BD) AS r (cost, sales)")
+    assert ratios.select(*exact_ratio_order("cost", "sales")).distinct().count() == 1
+
+
 def test_ratios_too_close_for_doubles_are_ordered_exactly(spark):
     big = 10**20
     ascending = [(-3, 2), (-1, 2), (-1, 3), (0, 1), (big - 2, big - 1), (big - 1, big), (1, 1)]

@@ -13,6 +13,7 @@ from tillbook.plans.facts.ledger import conform_gl
 from tillbook.plans.facts.sales import brand_summary
 from tillbook.plans.locations.audits import mapping_coverage
 from tillbook.plans.reports import pnl
+from tillbook.plans.reports.movement import prime_cost_bridge
 from tillbook.sources.feeds import QU, TOAST
 
 EXPORTED = "2024-04-10"
@@ -155,3 +156,22 @@ def test_fact_outside_its_calendar_is_not_published(spark, data_dir, target, mon
     with pytest.raises(IntegrityError, match="outside its dimensions"):
         publish.publish_star_model(spark, data_dir, target)
     assert not Warehouse(spark, target)["fct_sales"].exists()
+
+
+def test_bridge_tells_dearer_stores_from_shifted_sales(spark, tmp_path):
+    months = [("A", "01", 100, 50), ("B", "01", 100, 70)]
+    months += [("A", "02", 100, 60), ("B", "02", 300, 210)]
+    data_dir = write_tables(
+        tmp_path,
+        dim_locations=[(1, None, "Brand A", None, "A"), (2, None, "Brand A", None, "B")],
+        toast_transactions=[
+            (None, code, f"2024-{month}-15", sales, 0, 1, EXPORTED)
+            for code, month, sales, _ in months
+        ],
+        r365_gl_entries=[
+            (None, code, 5100, None, f"2024-{month}-15", -cost, EXPORTED)
+            for code, month, _, cost in months
+        ],
+    )
+    (february,) = prime_cost_bridge(spark, data_dir).collect()
+    assert february[2:] == pytest.approx((0.6, 0.025, 0.05, 0.675))

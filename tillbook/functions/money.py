@@ -80,12 +80,12 @@ def exact_ratio_order(numerator: str, denominator: str) -> list[Column]:
     """Sort keys that order ratios of two money columns exactly; the denominator must be positive.
 
     Doubles can tie where the ratios differ. Two different ratios of 23-digit amounts differ within
-    46 decimal places, so the keys are the steps of a long division carried past that point.
+    46 decimal places, so the keys are the steps of a long division: 14, 14 and 20 places.
     """
-    divisor = f"cast({denominator} * 100 as decimal(23,0))"
-    dividend = f"cast({numerator} * 100 as decimal(38,0))"
+    divisor, shift = f"cast({denominator} * 100 AS decimal(23,0))", f"{10**14}BD"
+    dividend = f"(cast({numerator} * 100 AS decimal(24,0)) * {shift})"
     keys = []
-    for _ in range(5):
-        keys.append(F.expr(f"{dividend} div {divisor}"))
-        dividend = f"(cast({dividend} % {divisor} as decimal(23,0)) * 1000000000000BD)"
-    return keys
+    for _ in range(2):
+        keys.append(f"cast({dividend} / {divisor} AS decimal(38,0))")
+        dividend = f"(({dividend} - {keys[-1]} * {divisor}) * {shift})"
+    return [F.expr(key) for key in (*keys, f"{dividend} / {divisor}")]

@@ -13,8 +13,7 @@ from tillbook.operators.sizing import fits_broadcast, measure_bytes
 from tillbook.sources.scratch import checkpoint
 
 HOT_KEY_SETTING = "spark.tillbook.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 500_000
-_HOT_KEY_COUNT = 10_000
+_DEFAULT_HOT_KEY_ROWS = 20_000
 _HOT_BROADCAST_BYTES = 64 << 20
 
 
@@ -72,13 +71,16 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys. Any other key is light or holds under 1/10,000 of the rows.
+    """The keys that would fill over half of a shuffle task alone, so at most two per task.
 
     They only decide which way a row goes to its match, so counting about a hundred rows of each is
-    precise enough. The checkpoint makes both ways see the same keys.
+    precise enough. The checkpoints make both ways see the same keys.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, 100 / threshold)
-    counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    heavy = counts.where(F.col("count") > threshold * share)
-    return checkpoint(heavy.orderBy(F.desc("count")).limit(_HOT_KEY_COUNT).select(*keys))
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, 100 / min_rows)
+    counts = checkpoint(rows.select(*keys).sample(share, seed=0).groupBy(*keys).count())
+    half_a_task = (counts.agg(F.sum("count")).first()[0] or 0) / tasks / 2
+    hot = counts.where(F.col("count") > max(half_a_task, min_rows * share))
+    return checkpoint(hot.select(*keys))

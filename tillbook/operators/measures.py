@@ -26,11 +26,15 @@ TRAILING_PERIOD = "in_trailing_period"
 
 @dataclass(frozen=True)
 class BaseMeasure:
-    """An aggregate of one additive fact column over one of the three spans of days."""
+    """An aggregate of one additive fact column over one of the three spans of days.
+
+    The aggregate sees partial sums. If it is `by_week`, they are kept apart by `fact_week`.
+    """
 
     column: str
     aggregate: Callable[[Column], Column] = total
     span: str = VISIBLE_DAYS
+    by_week: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,15 +70,15 @@ MEASURES: Catalog = {
     "cogs": BaseMeasure("cogs"),
     "labor": BaseMeasure("labor"),
     "prime_cost_pct": DerivedMeasure(prime_cost_ratio, ("cogs", "labor", "net_sales")),
-    "dated_sales": BaseMeasure("net_sales", _dated_total),
-    "trading_weeks": BaseMeasure("net_sales", _weeks_with_value),
+    "dated_sales": BaseMeasure("net_sales", _dated_total, by_week=True),
+    "trading_weeks": BaseMeasure("net_sales", _weeks_with_value, by_week=True),
     "avg_weekly_sales": DerivedMeasure(ratio, ("dated_sales", "trading_weeks")),
     "anchor_date": BaseMeasure("anchor_date", F.max, CURRENT_WEEK),
     "current_week_start": DerivedMeasure(week_start, ("anchor_date",)),
     "current_week_transactions": BaseMeasure("transactions", tally, CURRENT_WEEK),
     "current_week_sales": BaseMeasure("net_sales", total, CURRENT_WEEK),
     "trailing_sales": BaseMeasure("net_sales", total, TRAILING_PERIOD),
-    "trailing_weeks": BaseMeasure("net_sales", _weeks_with_value, TRAILING_PERIOD),
+    "trailing_weeks": BaseMeasure("net_sales", _weeks_with_value, TRAILING_PERIOD, by_week=True),
     # The 28 days touch five weeks unless the anchor is a Sunday, so steady sales of 100 a day
     # average 700 on Sundays and 560 on other days.
     "rolling_4_week_avg": DerivedMeasure(ratio, ("trailing_sales", "trailing_weeks")),
@@ -97,7 +101,7 @@ def evaluate(
     group or slice by fiscal periods. Undated facts have null calendar columns and pass no date
     slicer. With `keep_empty`, cells without facts appear too.
     """
-    base = _base_measures(measures, catalog).values()
+    base = _base_measures(measures, catalog)
     spans = {measure.span for measure in base}
     columns = sorted({measure.column for measure in base} - {"anchor_date"}) or ["transactions"]
     sums = partial_sums(*columns)
@@ -114,7 +118,7 @@ def evaluate(
             reach = union_all([reach, model.spark.sql(f"SELECT true AS {VISIBLE_DAYS}")])
         totals = _totals_per_day(model, rows, attributes, sums, reach, keep_empty)
     else:
-        totals = _totals_per_week(model, rows, attributes, sums, spans, keep_empty)
+        totals = _totals_per_span(model, rows, attributes, sums, base, keep_empty)
     return aggregate_measures(totals, measures, by, catalog)
 
 
@@ -175,14 +179,14 @@ def aggregate_measures(
     return marked.groupBy(*by).agg(*(value_of(name).alias(name) for name in measures))
 
 
-def _base_measures(names: Sequence[str], catalog: Catalog) -> dict[str, BaseMeasure]:
-    base = {}
+def _base_measures(names: Sequence[str], catalog: Catalog) -> set[BaseMeasure]:
+    base = set()
     for name in names:
         if name not in catalog:
             raise ValueError(f"unknown measure {name!r}; choose from {', '.join(catalog)}")
         measure = catalog[name]
         is_base = isinstance(measure, BaseMeasure)
-        base |= {name: measure} if is_base else _base_measures(measure.inputs, catalog)
+        base |= {measure} if is_base else _base_measures(measure.inputs, catalog)
     return base
 
 
@@ -208,21 +212,26 @@ def _placeholders(model: StarModel, attributes: list[str], day: Column) -> DataF
     return model.locations.select(*attributes).distinct().withColumn("business_date", day)
 
 
-def _totals_per_week(
+def _totals_per_span(
     model: StarModel,
     rows: DataFrame,
     attributes: list[str],
     sums: list[Column],
-    spans: set[str],
+    base: set[BaseMeasure],
     keep_empty: bool,
 ) -> DataFrame:
-    """All cells share the calendar's last day as anchor, so facts reduce to parts of weeks."""
+    """All cells share the calendar's last day as anchor, so facts reduce to a few spans."""
+    spans = {measure.span for measure in base}
     anchor = date_literal(None if spans == {VISIBLE_DAYS} else model.span.last)
     context = {"anchor_date": anchor, VISIBLE_DAYS: F.lit(True)}
     if VISIBLE_DAYS not in spans:
         rows = rows.where(F.col("business_date") >= trailing_start(anchor))
+    needs_week = " OR ".join(sorted(measure.span for measure in base if measure.by_week))
+    marked = mark_spans(rows.withColumns(context)).withColumn(
+        "fact_week", F.expr(f"if({needs_week or 'false'}, fact_week, NULL)")
+    )
     grain = [*attributes, "fact_week", *sorted(spans - {VISIBLE_DAYS})]
-    totals = model.totals(mark_spans(rows.withColumns(context)), grain, *sums).withColumns(context)
+    totals = model.totals(marked, grain, *sums).withColumns(context)
     if not keep_empty:
         return totals
     placeholders = _placeholders(model, attributes, anchor)

@@ -70,6 +70,12 @@ def weeks_earlier(value: str, weeks: int, by: Sequence[str] = ("location_key",))
     return F.max(value).over(by_day.rangeBetween(-7 * weeks, -7 * weeks))
 
 
+def month_earlier(value: Column | str, by: Sequence[str] = ("location_key",)) -> Column:
+    """The value in the month before `month_start`; null without such a row."""
+    by_month = Window.partitionBy(*by).orderBy(F.year("month_start") * 12 + F.month("month_start"))
+    return F.max(value).over(by_month.rangeBetween(-1, -1))
+
+
 def week_run() -> Column:
     """A value that a location's weekly rows share exactly while no week is missing between them."""
     position = F.row_number().over(Window.partitionBy("location_key").orderBy("week_start_date"))

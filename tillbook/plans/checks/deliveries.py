@@ -1,13 +1,16 @@
 """What late and repeated deliveries do to the figures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
-from tillbook.functions.money import prime_cost, tallies, tally, total_or_zero, totals
-from tillbook.model import StarModel
+from tillbook.functions.money import prime_cost, ratio, tallies, tally, total_or_zero, totals
+from tillbook.model import LOCATION_WEEK, StarModel
+from tillbook.operators.calendar import attach_calendar
+from tillbook.operators.conform import split_costs
 from tillbook.operators.joins import union_all
 from tillbook.operators.versions import latest_versions
+from tillbook.plans.reports.pnl import weekly_report
 
 
 def late_row_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +28,7 @@ def late_row_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     weekly = model.totals(
         postings,
-        ["location_key", "week_start_date"],
+        LOCATION_WEEK,
         *tallies("late_rows"),
         F.max("last_export_date").alias("last_export_date"),
         *totals("first_net_sales", "final_net_sales", "first_cost", "final_cost"),
@@ -66,3 +69,31 @@ def repeated_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             total_or_zero("surplus_net").alias("surplus_net"),
         )
     )
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each feed's rows that has arrived after so many days: when a week can close."""
+    lags = (
+        StarModel.open(spark, data_dir)
+        .feed_rows.where("business_date IS NOT NULL")
+        .groupBy("feed", F.datediff("export_date", "business_date").alias("lag_days"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    rows, feed = F.sum("row_count"), Window.partitionBy("feed")
+    arrived_share = ratio(rows.over(feed.orderBy("lag_days")), rows.over(feed))
+    return lags.withColumn("arrived_share", arrived_share)
+
+
+def deduplicated_weekly_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly report as it would be if only the latest delivery of each id counted."""
+    model = StarModel.open(spark, data_dir)
+    sales = _current(model.sales, "net_sales", "business_date", "code")
+    entries = _current(model.ledger, "amount", "business_date", "account_code", "code")
+    postings = union_all([sales, split_costs(entries)])
+    return weekly_report(model, attach_calendar(postings, "business_date"))
+
+
+def _current(rows: DataFrame, *tiebreaks: str) -> DataFrame:
+    precedence = ["export_date", *tiebreaks]
+    latest = latest_versions(rows.where("source_id IS NOT NULL"), ["source_id", "feed"], precedence)
+    return latest.unionByName(rows.where("source_id IS NULL").select(*latest.columns))

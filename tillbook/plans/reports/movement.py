@@ -5,10 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import exact_ratio_order, prime_cost, ratio, totals
+from tillbook.functions.money import exact_ratio_order, or_zero, prime_cost, ratio, totals
 from tillbook.model import AMOUNTS, LOCATION_WEEK, StarModel
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.trends import week_run, weeks_earlier
+from tillbook.operators.trends import month_earlier, week_run, weeks_earlier
 from tillbook.plans.reports.pnl import weekly_report
 from tillbook.sources.scratch import checkpoint
 
@@ -43,7 +43,8 @@ def same_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prime_cost_ranking(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The locations with the worst prime cost in each brand and week."""
-    weekly = weekly_report(StarModel.open(spark, data_dir)).withColumn("cost", prime_cost())
+    model = StarModel.open(spark, data_dir)
+    weekly = weekly_report(model, model.postings).withColumn("cost", prime_cost())
     worst_first = [key.desc() for key in exact_ratio_order("cost", "net_sales")]
     ranking = Window.partitionBy(*_BRAND_WEEK).orderBy(*worst_first, "location_key")
     # Spark applies the rank limit before the shuffle too, so a large brand sends few rows.
@@ -80,5 +81,33 @@ def prime_cost_streaks(
     return long_enough.withColumn("prime_cost_pct", ratio("prime_cost", "net_sales"))
 
 
+def prime_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each brand's prime cost moved from the month before: store performance, or store mix.
+
+    `rate_effect` comes from stores that sold in both months and changed their own cost ratio.
+    `mix_effect` is the rest: sales shifting between dear and cheap stores, openings and closures.
+    """
+    model = StarModel.open(spark, data_dir)
+    by = ["brand", "location_key", "month_start"]
+    own_ratio = month_earlier(F.when(F.col("net_sales") > 0, ratio("cost", "net_sales")))
+    overspend = F.when(F.col("net_sales") > 0, F.col("cost") - F.col("net_sales") * own_ratio)
+    brands = (
+        model.totals(model.dated_postings, by, *totals(*AMOUNTS))
+        .withColumn("cost", or_zero(prime_cost()))
+        .withColumn("overspend", or_zero(overspend))
+        .groupBy("brand", "month_start")
+        .agg(
+            ratio("sum(cost)", "sum(net_sales)").alias("prime_cost_pct"),
+            ratio("sum(overspend)", "sum(net_sales)").alias("rate_effect"),
+        )
+    )
+    return (
+        brands.withColumn("prior_pct", month_earlier("prime_cost_pct", ["brand"]))
+        .withColumn("mix_effect", F.expr("prime_cost_pct - prior_pct - rate_effect"))
+        .where("mix_effect IS NOT NULL")
+        .select("brand", "month_start", "prior_pct", "rate_effect", "mix_effect", "prime_cost_pct")
+    )
+
+
 def _weekly_sales(model: StarModel) -> DataFrame:
     return model.totals(model.dated_sales, [*LOCATION_WEEK, "brand"], *totals("net_sales"))

@@ -27,9 +27,9 @@ def with_prime_cost(amounts: DataFrame) -> DataFrame:
     return amounts.withColumn("prime_cost_pct", prime_cost_ratio())
 
 
-def weekly_report(model: StarModel) -> DataFrame:
+def weekly_report(model: StarModel, postings: DataFrame) -> DataFrame:
     """The P&L of every location and week with a sale or a cost; undated rows form a null week."""
-    return with_prime_cost(model.totals(model.postings, _REPORT_ROW, *totals(*AMOUNTS)))
+    return with_prime_cost(model.totals(postings, _REPORT_ROW, *totals(*AMOUNTS)))
 
 
 def weekly_pnl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -58,8 +58,8 @@ def ordered_report(spark: SparkSession, data_dir: str, target: str | None = None
 
     Reading the files in name order gives the rows in `row_no` order.
     """
-    order = ["brand", *LOCATION_WEEK]
-    weekly = weekly_report(StarModel.open(spark, data_dir)).select(*order, "net_sales", "cogs")
+    model, order = StarModel.open(spark, data_dir), ["brand", *LOCATION_WEEK]
+    weekly = weekly_report(model, model.postings).select(*order, "net_sales", "cogs")
     numbered = with_row_number(weekly, order)
     csv_table(Warehouse(spark, target), "ordered_report").replace(numbered)
     return numbered

@@ -24,5 +24,5 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def _resolve(spark: SparkSession, text: str):
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(text)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(text)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
