@@ -115,6 +115,18 @@ def test_estimates_follow_a_chain_but_never_cross_to_an_island(spark, tmp_path):
     assert rows_of(estimate_missing_sales(spark, data_dir)) == [(0, after(8), pytest.approx(9))]
 
 
+def test_one_small_sale_is_enough_to_link_two_busy_periods(spark, tmp_path):
+    early = [sale(0, days, 5000) for days in range(5)]
+    late = [sale(1, days, 3000) for days in range(5, 10)]
+    data_dir = write_tables(
+        tmp_path,
+        dim_locations=stores(2),
+        toast_transactions=[*early, sale(0, 5, "0.05"), *late],
+        r365_gl_entries=[entry("T-1", 0, -1)],
+    )
+    assert rows_of(estimate_missing_sales(spark, data_dir)) == [(1, MONDAY, pytest.approx(3e8))]
+
+
 def test_segments_are_stable_and_tighter_than_weekend_quartiles(spark, data_dir):
     counts = run_sql(
         data_dir,

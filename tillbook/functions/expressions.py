@@ -1,4 +1,4 @@
-"""Typed literals for small values that one job computes and the next one uses."""
+"""General expression helpers: typed constants, and a guard against repeated evaluation."""
 
 import datetime
 import json
@@ -17,3 +17,8 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM as one string instead of one call per element."""
     text = json.dumps([str(value) for value in values])
     return F.from_json(F.lit(text), "array<string>").cast(f"array<{element_type}>")
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value from a generator, which Spark cannot copy into later filters or loops."""
+    return F.explode(F.array(value))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import each_day, month_start, week_start
-from tillbook.functions.literals import date_literal
+from tillbook.functions.expressions import date_literal
 from tillbook.functions.money import or_zero
 
 _WEEKS_PER_PERIOD = (4, 4, 5) * 4

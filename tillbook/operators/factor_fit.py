@@ -6,18 +6,22 @@ on the executors however many there are.
 """
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import ConvergenceError
-from tillbook.functions.literals import array_literal
+from tillbook.functions.expressions import array_literal, evaluated_once
 from tillbook.operators.joins import lookup_join
 from tillbook.session import run_together
 from tillbook.sources.scratch import checkpoint
 
 _TOLERANCE = 1e-11
-_MAX_PASSES = 2000
-_MEMORY = 100
+_MAX_NEWTON_STEPS = 500
+# Newton's method collects a matrix of days by days, which eleven years bring to 128 MB.
+_MAX_NEWTON_DAYS = 4096
 
 
 def estimate_unobserved(cells: DataFrame) -> DataFrame:
@@ -81,29 +85,46 @@ def _fitted_day_totals(locations: DataFrame, strengths: np.ndarray) -> np.ndarra
 def _fit_strengths(locations: DataFrame, targets: np.ndarray) -> np.ndarray:
     """Scale the days to their totals until nothing moves.
 
-    Plain scaling crawls when locations overlap little. Anderson mixing (Walker and Ni, 2011)
-    extrapolates from the earlier passes, and starts afresh from the best one if it overshoots.
+    That takes a handful of passes where most locations trade on most days. Where they overlap
+    little it would take millions, so Newton's method takes over as soon as scaling slows down.
     """
-    if not len(targets):
-        return targets
-    guess = np.log(targets / targets.mean())
-    scaled, misses = [], []
-    best_error, best = np.inf, guess
-    for _ in range(_MAX_PASSES):
-        with np.errstate(all="ignore"):
-            miss = np.log(targets / _fitted_day_totals(locations, np.exp(guess)))
-        error = np.abs(miss).max()
+    strengths, last_error = targets, np.inf
+    while True:
+        scale = targets / _fitted_day_totals(locations, strengths)
+        strengths, error = strengths * scale, np.abs(np.log(scale)).max(initial=0)
         if error < _TOLERANCE:
-            return np.exp(guess)
-        if not error < 10 * best_error:
-            guess, scaled, misses = best, [], []
-            continue
-        if error <= best_error or not misses:
-            best_error, best = error, guess + miss
-        scaled, misses = [*scaled[-_MEMORY:], guess + miss], [*misses[-_MEMORY:], miss]
-        mix = np.linalg.lstsq(np.diff(misses, axis=0).T, miss, rcond=None)[0]
-        guess = scaled[-1] - mix @ np.diff(scaled, axis=0)
-    raise ConvergenceError(f"day totals are off by {best_error:.1e} after {_MAX_PASSES} passes")
+            return strengths
+        if error > last_error / 4 and len(targets) <= _MAX_NEWTON_DAYS:
+            return _refine_by_newton(locations, targets, strengths)
+        last_error = error
+
+
+def _refine_by_newton(
+    locations: DataFrame, targets: np.ndarray, strengths: np.ndarray
+) -> np.ndarray:
+    for _ in range(_MAX_NEWTON_STEPS):
+        overlap = _day_overlap(locations, strengths)
+        fitted = overlap.sum(axis=1)
+        miss = targets / fitted - 1
+        curvature = np.eye(len(targets)) - overlap / fitted[:, None]
+        step = np.linalg.lstsq(curvature, miss, rcond=1e-13)[0]
+        # Moving no two linked days more than a factor of e apart ensures that the fit improves.
+        stretch = np.abs(step[:, None] - step)[overlap > 0].max()
+        strengths = strengths * np.exp(step / max(stretch, 1))
+        if np.abs(miss).max() < _TOLERANCE:
+            return strengths
+    raise ConvergenceError(f"the day totals are still off by {np.abs(miss).max():.1e}")
+
+
+def _day_overlap(locations: DataFrame, strengths: np.ndarray) -> np.ndarray:
+    """How strongly locations tie any two days together: a Gram matrix, days by days."""
+    weight = _size(array_literal(strengths, "double")) / F.sqrt("total")
+    slots = f"sequence(0, {len(strengths) - 1})"
+    days = F.expr(f"transform({slots}, slot -> weight * int(array_contains(observed, slot)))")
+    weighted = locations.withColumn("weight", evaluated_once(weight))
+    vectors = weighted.select(array_to_vector(days).alias("days"))
+    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
+    return gram.toArray() * np.outer(strengths, strengths)
 
 
 def _find_islands(locations: DataFrame, days: int) -> np.ndarray:

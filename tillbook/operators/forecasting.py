@@ -12,7 +12,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.literals import array_literal, date_literal
+from tillbook.functions.expressions import array_literal, date_literal
 from tillbook.functions.money import ratio
 
 _HALF_LIFE_WEEKS = 8

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_text import parse_value, split_fields
+from tillbook.functions.expressions import evaluated_once
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.sizing import fits_broadcast, spread
 from tillbook.sources.exports import label_lines
@@ -80,13 +81,8 @@ def enforce_schema(rows: DataFrame, table: TableSchema) -> DataFrame:
     return rows.select(*map(enforced, table.fields), *others)
 
 
-def _once(value: Column) -> Column:
-    """The value from a generator, so that Spark does not copy its work into every later filter."""
-    return F.explode(F.array(value))
-
-
 def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", _once(split_fields(F.col("line_text"))))
+    return lines.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
 
 
 def _fields_of(tables: Sequence[TableSchema]) -> list[Field]:
@@ -129,7 +125,7 @@ def _parse(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
              WHEN fields IS NULL OR size(fields) != field_count THEN 'shape'
              WHEN {" OR ".join(misspelt) or "false"} THEN 'type'
              WHEN {" OR ".join(too_long) or "false"} THEN 'width' END"""
-    judged = typed.withColumn("reason", _once(F.expr(reason)))
+    judged = typed.withColumn("reason", evaluated_once(F.expr(reason)))
     return judged.selectExpr("table_name", *_LINE, "reason", "line_text", *names)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import trailing_start, week_start
-from tillbook.functions.literals import array_literal, date_literal
+from tillbook.functions.expressions import array_literal, date_literal
 from tillbook.functions.money import partial_sums, prime_cost_ratio, ratio, tally, total
 from tillbook.model import StarModel
 from tillbook.operators.calendar import DateSpan, date_span

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.literals import array_literal
+from tillbook.functions.expressions import array_literal
 from tillbook.functions.money import MONEY, money
 from tillbook.sources.scratch import checkpoint
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import trailing_days, trailing_start, week_start
-from tillbook.functions.literals import date_literal
+from tillbook.functions.expressions import date_literal
 from tillbook.functions.money import MONEY, or_zero, prime_cost_ratio, tallies, totals
 from tillbook.model import AMOUNTS, StarModel
 from tillbook.operators.calendar import DateSpan

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.literals import array_literal, date_literal
+from tillbook.functions.expressions import array_literal, date_literal
 from tillbook.functions.money import or_zero, ratio, tallies, tally, totals
 from tillbook.model import LOCATION_DAY, LOCATION_WEEK, StarModel
 from tillbook.operators.calendar import date_span

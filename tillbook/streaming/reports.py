@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import trailing_start
-from tillbook.functions.literals import date_literal
+from tillbook.functions.expressions import date_literal
 from tillbook.functions.money import totals
 from tillbook.model import AMOUNTS, LOCATION_DAY, LOCATION_WEEK, StarModel
 from tillbook.operators.calendar import date_span
