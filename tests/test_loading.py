@@ -24,10 +24,10 @@ from tillbook.plans.loading import exports, incremental, sinks
 from tillbook.plans.loading.loader import append_drop
 from tillbook.plans.reports.pnl import ordered_report
 from tillbook.plans.steps.tables import append_table, recreate_table
+from tillbook.schemas import LEDGER_ENTRIES, SOURCE_TABLES
 from tillbook.sources.csv_files import csv_table
 from tillbook.sources.database import Database, open_database
 from tillbook.sources.exports import read_drop
-from tillbook.sources.schemas import LEDGER_ENTRIES, SOURCE_TABLES
 
 # Deliberately corrupted lines, made up for the test, under the header of `ledger_drop`.
 REASONS = {

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tests.support import day, rows_of, write_tables
 from tillbook import Slicers, StarModel, evaluate
 from tillbook.functions.money import exact_ratio_order, ratio
+from tillbook.measures.definitions import MEASURES, DerivedMeasure
+from tillbook.measures.evaluation import slice_facts
 from tillbook.operators.calendar import DateSpan, attach_fiscal_calendar, build_calendar
-from tillbook.operators.measures import MEASURES, DerivedMeasure, slice_facts
 from tillbook.plans.reports.saved_views import slice_measures
 from tillbook.plans.reports.weeks import rolling_trend_daily
-from tillbook.sources.schemas import FISCAL_YEARS
+from tillbook.schemas import FISCAL_YEARS
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ from tillbook.operators.sizing import fits_broadcast, measure_bytes
 from tillbook.plans.facts.sales import enrich_sales
 from tillbook.plans.reports.movement import prime_cost_ranking
 from tillbook.plans.reports.weeks import rolling_4_week_avg
-from tillbook.sources.scratch import shared_folder
+from tillbook.scratch import shared_folder
 
 
 @pytest.fixture

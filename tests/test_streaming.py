@@ -7,7 +7,7 @@ import pytest
 from tests.messy import EXPORT_FILES, messy_tables
 from tests.support import assert_as_stated, land, rows_of, sql_rows, write_csv_files, write_tables
 from tillbook import Warehouse
-from tillbook.sources.feeds import FEED_TABLES
+from tillbook.feeds import FEED_TABLES
 from tillbook.streaming import ingest, monitors, reports
 from tillbook.streaming.runner import Pace
 

@@ -7,6 +7,7 @@ import pytest
 from tests.support import day, rows_of, write_tables
 from tillbook import Slicers, StarModel, Warehouse, evaluate
 from tillbook.errors import IntegrityError
+from tillbook.feeds import QU, TOAST
 from tillbook.plans.checks.reconciliation import attribute_sales, validate_conformed_sales
 from tillbook.plans.facts import publish
 from tillbook.plans.facts.ledger import conform_gl
@@ -14,7 +15,6 @@ from tillbook.plans.facts.sales import brand_summary
 from tillbook.plans.locations.audits import mapping_coverage
 from tillbook.plans.reports import pnl
 from tillbook.plans.reports.movement import prime_cost_bridge
-from tillbook.sources.feeds import QU, TOAST
 
 EXPORTED = "2024-04-10"
 TABLES = {

@@ -1,9 +1,9 @@
 """One profit-and-loss model from point-of-sale and ledger feeds that share no location key."""
 
+from tillbook.feeds import Feed
+from tillbook.measures.evaluation import Slicers, evaluate
 from tillbook.model import StarModel
-from tillbook.operators.measures import Slicers, evaluate
 from tillbook.session import build_session
-from tillbook.sources.feeds import Feed
 from tillbook.sources.warehouse import Warehouse
 
 __all__ = ["Feed", "Slicers", "StarModel", "Warehouse", "build_session", "evaluate"]

@@ -2,12 +2,7 @@
 
 from dataclasses import dataclass
 
-from tillbook.sources.schemas import (
-    LEDGER_ENTRIES,
-    QU_TRANSACTIONS,
-    TOAST_TRANSACTIONS,
-    TableSchema,
-)
+from tillbook.schemas import LEDGER_ENTRIES, QU_TRANSACTIONS, TOAST_TRANSACTIONS, TableSchema
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Named measures, evaluated for all cells of a report in one plan and never stored.
+"""Evaluating measures for all cells of a report in one plan.
 
 A cell is one combination of the grouping columns. Its visible days are the calendar days that pass
 the date slicer and belong to the cell, and the latest of them is its anchor. The current week and
@@ -6,7 +6,7 @@ the trailing period hang on the anchor and reach past the date slicer, while the
 always applies. Sales never move the anchor: a store that was shut this week has no value.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -14,39 +14,20 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import trailing_start, week_start
 from tillbook.functions.expressions import array_literal, date_literal
-from tillbook.functions.money import partial_sums, prime_cost_ratio, ratio, tally, total
+from tillbook.functions.money import partial_sums
+from tillbook.measures.definitions import (
+    MEASURES,
+    VISIBLE_DAYS,
+    BaseMeasure,
+    Catalog,
+    aggregate_measures,
+    base_measures,
+    mark_spans,
+)
 from tillbook.model import StarModel
 from tillbook.operators.calendar import DateSpan, date_span
 from tillbook.operators.joins import lookup_join, union_all
 
-VISIBLE_DAYS = "is_visible"
-CURRENT_WEEK = "in_current_week"
-TRAILING_PERIOD = "in_trailing_period"
-
-
-@dataclass(frozen=True)
-class BaseMeasure:
-    """An aggregate of one additive fact column over one of the three spans of days.
-
-    The aggregate sees partial sums. If it is `by_week`, they are kept apart by `fact_week`.
-    """
-
-    column: str
-    aggregate: Callable[[Column], Column] = total
-    span: str = VISIBLE_DAYS
-    by_week: bool = False
-
-
-@dataclass(frozen=True)
-class DerivedMeasure:
-    """A formula over other measures, which it names."""
-
-    formula: Callable[..., Column]
-    inputs: tuple[str, ...]
-
-
-Catalog = Mapping[str, BaseMeasure | DerivedMeasure]
-
 
 @dataclass(frozen=True)
 class Slicers:
@@ -56,35 +37,6 @@ class Slicers:
     dates: Column | str | None = None
 
 
-def _weeks_with_value(value: Column) -> Column:
-    return F.count_distinct(F.when(value.isNotNull(), F.col("fact_week"))).cast("int")
-
-
-def _dated_total(value: Column) -> Column:
-    return total(F.when(F.isnotnull("fact_week"), value))
-
-
-MEASURES: Catalog = {
-    "transactions": BaseMeasure("transactions", tally),
-    "net_sales": BaseMeasure("net_sales"),
-    "cogs": BaseMeasure("cogs"),
-    "labor": BaseMeasure("labor"),
-    "prime_cost_pct": DerivedMeasure(prime_cost_ratio, ("cogs", "labor", "net_sales")),
-    "dated_sales": BaseMeasure("net_sales", _dated_total, by_week=True),
-    "trading_weeks": BaseMeasure("net_sales", _weeks_with_value, by_week=True),
-    "avg_weekly_sales": DerivedMeasure(ratio, ("dated_sales", "trading_weeks")),
-    "anchor_date": BaseMeasure("anchor_date", F.max, CURRENT_WEEK),
-    "current_week_start": DerivedMeasure(week_start, ("anchor_date",)),
-    "current_week_transactions": BaseMeasure("transactions", tally, CURRENT_WEEK),
-    "current_week_sales": BaseMeasure("net_sales", total, CURRENT_WEEK),
-    "trailing_sales": BaseMeasure("net_sales", total, TRAILING_PERIOD),
-    "trailing_weeks": BaseMeasure("net_sales", _weeks_with_value, TRAILING_PERIOD, by_week=True),
-    # The 28 days touch five weeks unless the anchor is a Sunday, so steady sales of 100 a day
-    # average 700 on Sundays and 560 on other days.
-    "rolling_4_week_avg": DerivedMeasure(ratio, ("trailing_sales", "trailing_weeks")),
-}
-
-
 def evaluate(
     model: StarModel,
     measures: Sequence[str],
@@ -101,7 +53,7 @@ def evaluate(
     group or slice by fiscal periods. Undated facts have null calendar columns and pass no date
     slicer. With `keep_empty`, cells without facts appear too.
     """
-    base = _base_measures(measures, catalog)
+    base = base_measures(measures, catalog)
     spans = {measure.span for measure in base}
     columns = sorted({measure.column for measure in base} - {"anchor_date"}) or ["transactions"]
     sums = partial_sums(*columns)
@@ -153,43 +105,6 @@ def cell_days(visible: DataFrame, periods: Sequence[str], past_slicer: bool = Tr
     )
 
 
-def mark_spans(rows: DataFrame) -> DataFrame:
-    """Flag the spans that each row's `business_date` lies in, given its `anchor_date`."""
-    day, anchor = F.col("business_date"), F.col("anchor_date")
-    return rows.withColumns(
-        {
-            "fact_week": week_start(day),
-            CURRENT_WEEK: week_start(day) == week_start(anchor),
-            TRAILING_PERIOD: day.between(trailing_start(anchor), anchor),
-        }
-    )
-
-
-def aggregate_measures(
-    marked: DataFrame, measures: Sequence[str], by: Sequence[str], catalog: Catalog = MEASURES
-) -> DataFrame:
-    """Compute measures from facts or partial totals that went through `mark_spans`."""
-
-    def value_of(name: str) -> Column:
-        measure = catalog[name]
-        if isinstance(measure, DerivedMeasure):
-            return measure.formula(*map(value_of, measure.inputs))
-        return measure.aggregate(F.expr(f"if({measure.span}, {measure.column}, NULL)"))
-
-    return marked.groupBy(*by).agg(*(value_of(name).alias(name) for name in measures))
-
-
-def _base_measures(names: Sequence[str], catalog: Catalog) -> set[BaseMeasure]:
-    base = set()
-    for name in names:
-        if name not in catalog:
-            raise ValueError(f"unknown measure {name!r}; choose from {', '.join(catalog)}")
-        measure = catalog[name]
-        is_base = isinstance(measure, BaseMeasure)
-        base |= {measure} if is_base else _base_measures(measure.inputs, catalog)
-    return base
-
-
 def _facts_with(model: StarModel, columns: set[str]) -> DataFrame:
     """The sales, the costs or both, so that no feed is read in vain."""
     if columns <= set(model.sales.columns):

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import trailing_days, trailing_start, week_start
 from tillbook.functions.expressions import date_literal
 from tillbook.functions.money import MONEY, or_zero, prime_cost_ratio, tallies, totals
+from tillbook.measures.definitions import aggregate_measures, mark_spans
 from tillbook.model import AMOUNTS, StarModel
 from tillbook.operators.calendar import DateSpan
 from tillbook.operators.joins import lookup_join, null_safe_join, union_all
-from tillbook.operators.measures import aggregate_measures, mark_spans
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 
 # A null in a scope means "any". A location's scope has no brand or region.
 _SCOPE = ["location_key", "brand", "region"]

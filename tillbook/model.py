@@ -6,6 +6,7 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillbook.feeds import LEDGER, SALES_FEEDS, Feed
 from tillbook.functions.money import or_zero
 from tillbook.operators.calendar import DateSpan, attach_calendar, build_calendar, date_span
 from tillbook.operators.conform import (
@@ -19,8 +20,7 @@ from tillbook.operators.conform import (
 from tillbook.operators.dimension import backfill_dimension
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.sizing import fits_broadcast
-from tillbook.sources.feeds import LEDGER, SALES_FEEDS, Feed
-from tillbook.sources.schemas import LOCATIONS, QU_CROSSWALK, QU_KEY, TableSchema
+from tillbook.schemas import LOCATIONS, QU_CROSSWALK, QU_KEY, TableSchema
 from tillbook.sources.tables import read_repaired_locations, read_table, stream_table
 
 AMOUNTS = ("net_sales", "cogs", "labor")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
+from tillbook.scratch import checkpoint
 from tillbook.session import run_together
-from tillbook.sources.scratch import checkpoint
 
 _MOMENTS = ("n", "sizes", "squares", "credits")
 _STORE_ACCOUNT = ["code", "account_code"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.sizing import fits_broadcast
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

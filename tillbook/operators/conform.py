@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.feeds import Feed
 from tillbook.functions.accounts import COGS_ACCOUNTS, LABOR_ACCOUNTS, flip_cost_sign, in_accounts
 from tillbook.functions.money import SALE_AMOUNT
-from tillbook.sources.feeds import Feed
 
 SOURCE_CODE = ["feed", "code"]
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join, union_all
-from tillbook.sources.schemas import Field
+from tillbook.schemas import Field
 
 
 def add_source_key(locations: DataFrame, key: Field) -> DataFrame:

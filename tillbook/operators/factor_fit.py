@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillbook.errors import ConvergenceError
 from tillbook.functions.expressions import array_literal, evaluated_once
 from tillbook.operators.joins import lookup_join
+from tillbook.scratch import checkpoint
 from tillbook.session import run_together
-from tillbook.sources.scratch import checkpoint
 
 _TOLERANCE = 1e-11
 _MAX_NEWTON_STEPS = 500

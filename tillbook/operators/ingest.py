@@ -19,13 +19,20 @@ from tillbook.functions.csv_text import parse_value, split_fields
 from tillbook.functions.expressions import evaluated_once
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.sizing import fits_broadcast, spread
-from tillbook.sources.exports import label_lines
-from tillbook.sources.schemas import Field, TableSchema
-from tillbook.sources.scratch import checkpoint
+from tillbook.schemas import EXPORT_LINES, Field, TableSchema
+from tillbook.scratch import checkpoint
 
 _LINE = ["file_name", "line_no"]
 
 
+def label_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
+    """Keep the lines in the tables' subfolders, and add `table_name`."""
+    in_folders = " OR ".join(f"startswith(file_name, '{table.name}/')" for table in tables)
+    return lines.where(in_folders).selectExpr(
+        "substring_index(file_name, '/', 1) AS table_name", *EXPORT_LINES.columns
+    )
+
+
 def check_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
     """One row per data line: its typed columns, or else its `reason` and `line_text`.
 

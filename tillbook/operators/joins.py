@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizing import fits_broadcast, measure_bytes
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 
 HOT_KEY_SETTING = "spark.tillbook.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
@@ -25,7 +25,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on shared columns in which null equals null, as it does in a group."""
+    """An inner, left, semi or anti join on shared columns in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

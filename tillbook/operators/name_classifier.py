@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import tally
 from tillbook.operators.joins import lookup_join
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 
 # A hole replaces one character or stands between two. Two names are at most one edit apart
 # exactly if they share the text before and after some hole.

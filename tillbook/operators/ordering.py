@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import array_literal
 from tillbook.functions.money import MONEY, money
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 
 SortKeys = Sequence[str | Column]
 

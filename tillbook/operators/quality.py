@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import IntegrityError
 from tillbook.operators.joins import lookup_join, union_all
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 
 
 def require_empty(offenders: DataFrame, problem: str) -> None:

@@ -9,7 +9,7 @@ from tillbook.model import LOCATION_DAY, StarModel
 from tillbook.operators.calendar import find_calendar_gaps
 from tillbook.operators.joins import union_all
 from tillbook.operators.trends import find_sales_gaps
-from tillbook.sources.schemas import REPORT_DATES
+from tillbook.schemas import REPORT_DATES
 from tillbook.sources.tables import read_table
 
 

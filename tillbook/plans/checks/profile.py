@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import FEED_TABLES, FEEDS
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import tallies
 from tillbook.model import StarModel
 from tillbook.operators.joins import union_all
 from tillbook.operators.ordering import with_running_total
 from tillbook.operators.quality import find_key_violations, profile_columns
+from tillbook.schemas import LOCATIONS, QU_CROSSWALK, TableSchema
 from tillbook.session import run_together
-from tillbook.sources.feeds import FEED_TABLES, FEEDS
-from tillbook.sources.schemas import LOCATIONS, QU_CROSSWALK, TableSchema
 from tillbook.sources.tables import read_table
 
 # The columns that the model treats as keys, and whether each may be null.

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import QU, TOAST
 from tillbook.functions.accounts import COGS_ACCOUNTS, LABOR_ACCOUNTS, in_accounts
 from tillbook.functions.money import money, ratio, tallies, tally, total_or_zero, totals
 from tillbook.model import StarModel
 from tillbook.operators.conform import SOURCE_CODE
 from tillbook.operators.dimension import add_source_key
 from tillbook.operators.joins import union_all
-from tillbook.sources.feeds import QU, TOAST
-from tillbook.sources.schemas import LOCATIONS, QU_KEY
-from tillbook.sources.scratch import checkpoint
+from tillbook.schemas import LOCATIONS, QU_KEY
+from tillbook.scratch import checkpoint
 
 
 def sales_controls(model: StarModel) -> DataFrame:

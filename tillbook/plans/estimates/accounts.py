@@ -7,8 +7,8 @@ from tillbook.functions.accounts import COST_CLASSES, account_class
 from tillbook.functions.money import ratio, tallies, tally, totals
 from tillbook.model import StarModel
 from tillbook.operators.name_classifier import classify_names, normal_name
+from tillbook.scratch import checkpoint
 from tillbook.session import run_together
-from tillbook.sources.scratch import checkpoint
 from tillbook.sources.warehouse import Warehouse
 
 _OTHER = "Other"

@@ -14,8 +14,8 @@ from tillbook.operators.conform import SOURCE_CODE
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.trends import weeks_earlier
 from tillbook.plans.locations.audits import held_codes
-from tillbook.sources.schemas import LEDGER_CROSSWALK, LEDGER_KEY, LOCATIONS, QU_CROSSWALK, QU_KEY
-from tillbook.sources.scratch import checkpoint
+from tillbook.schemas import LEDGER_CROSSWALK, LEDGER_KEY, LOCATIONS, QU_CROSSWALK, QU_KEY
+from tillbook.scratch import checkpoint
 
 # How far each kind of clue is trusted on its own.
 _TRUST = {

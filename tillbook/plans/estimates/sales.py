@@ -13,7 +13,7 @@ from tillbook.operators.clustering import k_means
 from tillbook.operators.factor_fit import estimate_unobserved
 from tillbook.operators.forecasting import forecast_weeks
 from tillbook.operators.ordering import with_row_number
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 from tillbook.sources.warehouse import Warehouse
 
 _TEST_WEEKS = 4

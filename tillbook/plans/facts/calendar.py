@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.model import StarModel
 from tillbook.operators.calendar import attach_fiscal_calendar, find_calendar_gaps
 from tillbook.operators.quality import require_empty
-from tillbook.sources.schemas import FISCAL_YEARS
+from tillbook.schemas import FISCAL_YEARS
 from tillbook.sources.warehouse import Warehouse
 
 

@@ -10,8 +10,8 @@ from tillbook.functions.dates import month_start
 from tillbook.functions.money import money, or_zero, ratio, tallies, total, totals
 from tillbook.model import StarModel
 from tillbook.operators.accruals import accrue, daily_code_sales
+from tillbook.schemas import COST_RATES
 from tillbook.session import run_together
-from tillbook.sources.schemas import COST_RATES
 from tillbook.sources.warehouse import Audit, Warehouse
 
 

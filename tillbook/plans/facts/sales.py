@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import TOAST
 from tillbook.functions.money import money, ratio, tallies, totals
 from tillbook.model import StarModel
 from tillbook.operators.accruals import daily_code_sales
 from tillbook.operators.ordering import with_row_number
-from tillbook.sources.feeds import TOAST
 from tillbook.sources.warehouse import Warehouse
 
 LOCATION_ATTRIBUTES = ("location_name", "brand", "region")

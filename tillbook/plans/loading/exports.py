@@ -5,19 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import FEED_TABLES
 from tillbook.functions.money import tally
+from tillbook.measures.evaluation import evaluate
 from tillbook.model import StarModel
 from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
 from tillbook.operators.joins import union_all
-from tillbook.operators.measures import evaluate
 from tillbook.plans.checks.reconciliation import sales_controls
 from tillbook.plans.facts.publish import store_facts
 from tillbook.plans.facts.sales import count_sales
 from tillbook.plans.loading.loader import append_drop, reload_drop
+from tillbook.schemas import LEDGER_ENTRIES, LOCATIONS, SOURCE_TABLES
 from tillbook.session import run_together
 from tillbook.sources.exports import read_drop
-from tillbook.sources.feeds import FEED_TABLES
-from tillbook.sources.schemas import LEDGER_ENTRIES, LOCATIONS, SOURCE_TABLES
 from tillbook.sources.warehouse import Warehouse
 
 

@@ -15,9 +15,9 @@ from tillbook.functions.money import tallies, totals
 from tillbook.model import AMOUNTS, LOCATION_WEEK, StarModel
 from tillbook.operators.calendar import date_span
 from tillbook.operators.versions import latest_versions
+from tillbook.schemas import LEDGER_ENTRIES
 from tillbook.session import run_together
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.schemas import LEDGER_ENTRIES
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Table, Warehouse
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
 from tillbook.operators.joins import lookup_join, union_all
+from tillbook.schemas import SOURCE_TABLES, TableSchema
 from tillbook.session import run_together
-from tillbook.sources.schemas import SOURCE_TABLES, TableSchema
 from tillbook.sources.warehouse import Warehouse
 
 _STAGING = "staged_export_lines"

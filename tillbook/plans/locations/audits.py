@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import QU
 from tillbook.functions.money import or_zero, tally
 from tillbook.model import StarModel
 from tillbook.operators.components import connected_components
 from tillbook.operators.dimension import audit_crosswalk, key_coverage
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.ordering import with_row_number
-from tillbook.sources.feeds import QU
-from tillbook.sources.schemas import LEDGER_CROSSWALK, LEDGER_KEY, LOCATIONS, QU_CROSSWALK, QU_KEY
-from tillbook.sources.scratch import checkpoint
+from tillbook.schemas import LEDGER_CROSSWALK, LEDGER_KEY, LOCATIONS, QU_CROSSWALK, QU_KEY
+from tillbook.scratch import checkpoint
 
 # The brand that sells through the qu feed, and so depends on the repair.
 QU_BRAND = "Brand B"

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import LEDGER, QU
 from tillbook.functions.accounts import flip_cost_sign
 from tillbook.functions.money import or_zero, tallies, totals
 from tillbook.model import StarModel
@@ -20,10 +21,7 @@ from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
 from tillbook.operators.quality import require_empty
 from tillbook.plans.checks.reconciliation import find_unmapped_codes
 from tillbook.plans.locations.audits import QU_BRAND, before_and_after
-from tillbook.session import run_together
-from tillbook.sources.exports import read_drop
-from tillbook.sources.feeds import LEDGER, QU
-from tillbook.sources.schemas import (
+from tillbook.schemas import (
     LEDGER_CROSSWALK,
     LEDGER_KEY,
     LOCATIONS,
@@ -31,7 +29,9 @@ from tillbook.sources.schemas import (
     QU_KEY,
     TableSchema,
 )
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
+from tillbook.session import run_together
+from tillbook.sources.exports import read_drop
 from tillbook.sources.tables import read_repaired_locations
 from tillbook.sources.warehouse import Warehouse
 

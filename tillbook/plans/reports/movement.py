@@ -10,7 +10,7 @@ from tillbook.model import AMOUNTS, LOCATION_WEEK, StarModel
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.trends import month_earlier, week_run, weeks_earlier
 from tillbook.plans.reports.pnl import weekly_report
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 
 _BRAND_WEEK = ["brand", "week_start_date"]
 

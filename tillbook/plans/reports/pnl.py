@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import IntegrityError
 from tillbook.functions.money import money, prime_cost_ratio, total, totals
+from tillbook.measures.evaluation import Slicers, evaluate
 from tillbook.model import AMOUNTS, LOCATION_WEEK, StarModel
 from tillbook.operators.calendar import attach_fiscal_calendar
 from tillbook.operators.conform import SOURCE_CODE, count_matches
 from tillbook.operators.joins import union_all
-from tillbook.operators.measures import Slicers, evaluate
 from tillbook.operators.ordering import with_row_number
+from tillbook.schemas import FISCAL_YEARS
+from tillbook.scratch import checkpoint
 from tillbook.session import run_together
 from tillbook.sources.csv_files import csv_table
-from tillbook.sources.schemas import FISCAL_YEARS
-from tillbook.sources.scratch import checkpoint
 from tillbook.sources.warehouse import Warehouse
 
 SCORECARD = (*AMOUNTS, "prime_cost_pct", "current_week_sales", "rolling_4_week_avg")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.measures import saved_filters
 from tillbook.model import StarModel
-from tillbook.operators import saved_filters
-from tillbook.sources.schemas import REPORT_FILTERS
+from tillbook.schemas import REPORT_FILTERS
 
 
 def slice_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import totals
+from tillbook.measures.evaluation import Slicers, evaluate
 from tillbook.model import StarModel
-from tillbook.operators.measures import Slicers, evaluate
 from tillbook.operators.trends import rolling_trend
 
 

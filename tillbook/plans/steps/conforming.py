@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.feeds import QU, TOAST
 from tillbook.functions import accounts
 from tillbook.model import AMOUNTS, LOCATION_DAY, StarModel
 from tillbook.operators import dimension
 from tillbook.operators.calendar import attach_fiscal_calendar
 from tillbook.plans.checks.reconciliation import validate_conformed_sales
-from tillbook.sources.feeds import QU, TOAST
-from tillbook.sources.schemas import (
+from tillbook.schemas import (
     FISCAL_YEARS,
     LEDGER_CROSSWALK,
     LEDGER_ENTRIES,

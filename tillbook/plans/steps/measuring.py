@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import trailing_days
 from tillbook.functions.money import totals
+from tillbook.measures import evaluation
+from tillbook.measures.evaluation import Slicers, evaluate
 from tillbook.model import AMOUNTS, LOCATION_DAY, StarModel
-from tillbook.operators import measures, trends
-from tillbook.operators.measures import Slicers, evaluate
+from tillbook.operators import trends
 
 _BRAND_WEEK = ("brand", "week_start_date")
 _FACT_ROW = ("feed", "source_id", *LOCATION_DAY, *AMOUNTS)
@@ -39,7 +40,8 @@ def slice_facts(
 ) -> DataFrame:
     """Drill through to the facts that pass both slicers, by default Brand B's weekends."""
     model = StarModel.open(spark, data_dir)
-    return measures.slice_facts(model, model.postings, Slicers(locations, dates)).select(*_FACT_ROW)
+    slicers = Slicers(locations, dates)
+    return evaluation.slice_facts(model, model.postings, slicers).select(*_FACT_ROW)
 
 
 def override_date_filter(
@@ -50,8 +52,8 @@ def override_date_filter(
 ) -> DataFrame:
     """Drill through to the current week: all of the latest one that the date slicer touches."""
     model = StarModel.open(spark, data_dir)
-    slicers = measures.current_week_slicers(model, Slicers(locations, dates))
-    return measures.slice_facts(model, model.postings, slicers).select(*_FACT_ROW)
+    slicers = evaluation.current_week_slicers(model, Slicers(locations, dates))
+    return evaluation.slice_facts(model, model.postings, slicers).select(*_FACT_ROW)
 
 
 def trailing_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import ingest
 from tillbook.operators.calendar import date_span
 from tillbook.operators.joins import union_all
-from tillbook.sources.schemas import LEDGER_ENTRIES, SOURCE_TABLES, TableSchema
+from tillbook.schemas import LEDGER_ENTRIES, SOURCE_TABLES, TableSchema
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 

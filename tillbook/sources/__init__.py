@@ -1 +1 @@
-"""Where data comes from and goes to: declared schemas, feeds, files, the warehouse and JDBC."""
+"""Where data comes from and goes to: data folders, CSV files, the warehouse and JDBC."""

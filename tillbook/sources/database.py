@@ -9,8 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import IntegrityError
-from tillbook.sources.schemas import TableSchema
-from tillbook.sources.scratch import is_local
+from tillbook.schemas import TableSchema
+from tillbook.scratch import is_local
 
 URL_SETTING = "spark.tillbook.jdbc.url"
 CONNECTIONS_SETTING = "spark.tillbook.jdbc.connections"

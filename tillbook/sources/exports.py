@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.ingest import label_lines
 from tillbook.operators.joins import lookup_join
+from tillbook.schemas import EXPORT_LINES, TableSchema
+from tillbook.scratch import checkpoint
 from tillbook.sources.files import escape_glob, glob
-from tillbook.sources.schemas import EXPORT_LINES, TableSchema
-from tillbook.sources.scratch import checkpoint
 from tillbook.sources.tables import has_parquet, read_table, stream_reader
 
 
@@ -35,14 +36,6 @@ def stream_csv_text(
     return _with_origin(reader.text(f"{escape_glob(folder)}/{_any_subfolder(tables)}"))
 
 
-def label_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
-    """Keep the lines in the tables' subfolders, and add `table_name`."""
-    in_folders = " OR ".join(f"startswith(file_name, '{table.name}/')" for table in tables)
-    return lines.where(in_folders).selectExpr(
-        "substring_index(file_name, '/', 1) AS table_name", *EXPORT_LINES.columns
-    )
-
-
 def _any_subfolder(tables: Sequence[TableSchema]) -> str:
     return "{" + ",".join(table.name for table in tables) + "}"
 

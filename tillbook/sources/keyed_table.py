@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import null_safe_join, union_all
-from tillbook.sources.scratch import checkpoint
+from tillbook.scratch import checkpoint
 from tillbook.sources.warehouse import Table
 
 

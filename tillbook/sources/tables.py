@@ -7,8 +7,8 @@ A table is `<folder>/<name>.parquet`, one file or a folder of them, or else the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillbook.schemas import LOCATIONS, QU_KEY, TableSchema
 from tillbook.sources.files import escape_glob, glob
-from tillbook.sources.schemas import LOCATIONS, QU_KEY, TableSchema
 from tillbook.sources.warehouse import Warehouse
 
 

@@ -20,9 +20,9 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.scratch import new_run_folder
 from tillbook.session import run_together
 from tillbook.sources.files import escape_glob, glob, touch
-from tillbook.sources.scratch import new_run_folder
 
 log = logging.getLogger(__name__)
 

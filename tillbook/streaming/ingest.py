@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import FEED_TABLES, FEEDS
 from tillbook.functions.money import total
 from tillbook.model import StarModel
+from tillbook.operators.ingest import label_lines
 from tillbook.operators.joins import union_all
 from tillbook.plans.loading.loader import append_drop
+from tillbook.schemas import EXPORT_LINES
 from tillbook.session import run_together
-from tillbook.sources.exports import label_lines, number_lines, stream_csv_text
-from tillbook.sources.feeds import FEED_TABLES, FEEDS
-from tillbook.sources.schemas import EXPORT_LINES
+from tillbook.sources.exports import number_lines, stream_csv_text
 from tillbook.sources.tables import has_parquet, stream_table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace, run_stream

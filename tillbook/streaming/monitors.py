@@ -10,10 +10,10 @@ from tillbook.model import StarModel
 from tillbook.operators.conform import SOURCE_CODE
 from tillbook.operators.joins import null_safe_join, union_all
 from tillbook.operators.versions import latest_versions
+from tillbook.schemas import TOAST_TRANSACTIONS
+from tillbook.scratch import checkpoint
 from tillbook.session import run_together
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.schemas import TOAST_TRANSACTIONS
-from tillbook.sources.scratch import checkpoint
 from tillbook.sources.tables import stream_table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace, run_stream

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import trailing_start
 from tillbook.functions.expressions import date_literal
 from tillbook.functions.money import totals
+from tillbook.measures.definitions import aggregate_measures, mark_spans
 from tillbook.model import AMOUNTS, LOCATION_DAY, LOCATION_WEEK, StarModel
 from tillbook.operators.calendar import date_span
 from tillbook.operators.conform import SOURCE_CODE
 from tillbook.operators.joins import union_all
-from tillbook.operators.measures import aggregate_measures, mark_spans
 from tillbook.plans.reports.pnl import with_prime_cost
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.warehouse import Warehouse
