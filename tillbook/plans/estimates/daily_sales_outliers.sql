@@ -10,6 +10,6 @@ WITH days AS (
     WINDOW peers AS (PARTITION BY location_key, weekday)
 )
 SELECT location_key, business_date, net_sales, middle::DOUBLE AS median_sales,
-       deviation::DOUBLE AS mad, (sales - middle) / deviation AS score
+       deviation::DOUBLE AS mad, (sales - middle) * 100 / (deviation * 100) AS score
 FROM spread
 WHERE peers >= 8 AND deviation > 0 AND abs(sales - middle) > 5 * deviation

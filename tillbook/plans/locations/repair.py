@@ -18,6 +18,7 @@ from tillbook.operators.dimension import (
     refused_mappings,
 )
 from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.quality import require_empty
 from tillbook.plans.checks.reconciliation import find_unmapped_codes
 from tillbook.plans.locations.audits import QU_BRAND, before_and_after
@@ -96,11 +97,11 @@ def reapply_crosswalk(
         }
     )[LOCATIONS.name]
 
-    per_code = old.sales.groupBy(F.col("code").alias(QU_KEY.name)).agg(*totals("net_sales"))
+    by_code = old.sales.groupBy(F.col("code").alias(QU_KEY.name))
+    per_code = checkpoint(by_code.agg(*totals("net_sales")))
 
     def history(locations: DataFrame, age: str) -> DataFrame:
-        sales = locations.join(per_code, QU_KEY.name).select("location_key", "net_sales")
-        return locations.join(sales, "location_key", "left").select(
+        return lookup_join(locations, per_code, [QU_KEY.name], "left").select(
             "location_key",
             F.col(QU_KEY.name).alias(f"{age}_code"),
             or_zero("net_sales").alias(f"{age}_net_sales"),
