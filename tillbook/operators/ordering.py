@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import array_literal
-from tillbook.functions.money import MONEY, money
 from tillbook.scratch import checkpoint
 
 SortKeys = Sequence[str | Column]
@@ -38,17 +37,18 @@ def with_row_number(rows: DataFrame, keys: SortKeys, name: str = "row_no") -> Da
 def with_running_total(
     rows: DataFrame, keys: SortKeys, amount: str, name: str = "running_total"
 ) -> DataFrame:
-    """Add the sum of a non-null money column up to and including each row in key order."""
+    """Add the sum of a non-null exact number up to and including each row in key order."""
     order = sort_order(keys)
     ranged = checkpoint(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = _offsets(ranged, F.sum(amount))
-    running = F.sum(amount).over(so_far) + array_literal(offsets, MONEY)[F.col("_range")]
+    ((_, sum_type),) = rows.agg(F.sum(amount)).dtypes
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.sum(amount).over(so_far) + array_literal(offsets, sum_type)[F.col("_range")]
     # Hashing would put several ranges in one task and leave others idle.
     one_task_each = ranged.repartitionById(len(offsets), "_range")
-    return one_task_each.select(*rows.columns, money(running).alias(name))
+    return one_task_each.select(*rows.columns, running.alias(name))
 
 
 def _offsets(ranged: DataFrame, size: Column) -> list:

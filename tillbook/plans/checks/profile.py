@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.feeds import FEED_TABLES, FEEDS
 from tillbook.functions.dates import month_start
-from tillbook.functions.money import tallies
+from tillbook.functions.money import MONEY, SALE_AMOUNT, tallies
 from tillbook.model import StarModel
 from tillbook.operators.joins import union_all
 from tillbook.operators.ordering import with_running_total
@@ -103,16 +103,25 @@ def audit_sample(
 
 
 def _sample_dollars(sales: DataFrame, interval: Decimal) -> DataFrame:
-    order = ["business_date", "code", "source_id", "net_sales"]
     # Equal rows are interchangeable. Ordering them by their place in the scan, which a retry
     # repeats, lets a flood of copies spread over several tasks.
-    population = sales.where("net_sales > 0").select(
-        "feed", *order, F.monotonically_increasing_id().alias("scan_position")
+    population = sales.where("net_sales > 0").selectExpr(
+        "feed",
+        "source_id",
+        "code",
+        "business_date",
+        "bigint(net_sales * 100) AS cents",
+        "monotonically_increasing_id() AS scan_position",
     )
-    running = with_running_total(population, [*order, "scan_position"], "net_sales")
-    through, cents = "bigint(running_total * 100)", "bigint(net_sales * 100)"
+    order = ["business_date", "code", "source_id", "cents", "scan_position"]
     step = int(interval * 100)
-    hits = f"{through} div {step} - ({through} - {cents}) div {step} AS hits"
+    running = with_running_total(population, order, "cents", "running_cents")
     return running.selectExpr(
-        "feed", "running_total", "source_id", "code", "business_date", "net_sales", hits
+        "feed",
+        f"cast(running_cents * 0.01 AS {MONEY}) AS running_total",
+        "source_id",
+        "code",
+        "business_date",
+        f"cast(cents * 0.01 AS {SALE_AMOUNT}) AS net_sales",
+        f"running_cents div {step} - (running_cents - cents) div {step} AS hits",
     ).where("hits > 0")
