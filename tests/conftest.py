@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries: keep their compiled code, but not their history.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tillbook.sources import schemas
+from tillbook import schemas
 from tillbook.statements import standalone
 
 TABLES = {

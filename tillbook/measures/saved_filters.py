@@ -130,8 +130,9 @@ def _scope_totals(model: StarModel, rows: DataFrame, period: str, sums: list[Col
 def _range_totals(daily: DataFrame, ranges: DataFrame) -> DataFrame:
     """A range's total is the running total at its end less the one before its start.
 
-    Both ends are sorted in among the scope's days, so one window pass serves all ranges. Counting
-    the days that have a value tells a total of zero from no total.
+    Both ends are sorted in among the scope's days, so one window pass serves all ranges. The
+    ranges are distinct, so the calendar bounds a window however many filters share its scope.
+    Counting the days that have a value tells a total of zero from no total.
     """
     ends = ranges.where("coalesce(date_from <= date_to, true)").selectExpr(
         "*",
