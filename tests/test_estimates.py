@@ -188,6 +188,14 @@ def test_forecast_never_sees_the_test_weeks(spark, tmp_path):
     assert [row[4] for row in quiet] == [row[4] for row in busy]
 
 
+def test_forecast_shrugs_off_a_flood_of_resends(spark, tmp_path):
+    steady = [sale(key, 7 * week + 6, 100) for key in range(5) for week in range(20)]
+    flood = [sale(0, 7 * 10, 100)] * 5000
+    data_dir = write_tables(tmp_path, dim_locations=stores(5), toast_transactions=steady + flood)
+    forecasts = [row.forecast for row in forecast_weekly_sales(spark, data_dir).collect()]
+    assert forecasts == pytest.approx([100] * 20, rel=0.15)
+
+
 def test_classifier_is_accurate_on_held_out_entries(spark, sample_root, target):
     classify_uncoded_entries(spark, str(sample_root / "sf0.01"), target)
     report = Warehouse(spark, target)["account_classifier_accuracy"].read().first()

@@ -7,15 +7,16 @@ more weeks than a four-week average without being misled by the season they fell
 
 import datetime
 import math
-from statistics import fmean
+from statistics import median
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import array_literal, date_literal
-from tillbook.functions.money import ratio
+from tillbook.functions.money import money, ratio
 
 _HALF_LIFE_WEEKS = 8
+_SPIKE_FACTOR = 3
 _WEIGHT = "decimal(14,9)"
 
 
@@ -26,7 +27,7 @@ def forecast_weeks(weekly: DataFrame, first_week: datetime.date | None, horizon:
     positive sales are learnt from. All sums are decimal, so reruns agree to the last digit.
     """
     age = (F.datediff(date_literal(first_week), "week_start_date") / 7).cast("int")
-    history = weekly.withColumn("age", age).where("age > 0 AND net_sales > 0")
+    history = _without_spikes(weekly.withColumn("age", age).where("age > 0 AND net_sales > 0"))
     strength = _week_strength(history)
 
     ages = range(max(strength, default=0) + 1)
@@ -40,6 +41,12 @@ def forecast_weeks(weekly: DataFrame, first_week: datetime.date | None, horizon:
     return history.groupBy("location_key").agg(forecast.alias("forecast"))
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Hold each week to a multiple of the upper quartile, so a flood of resends teaches nothing."""
+    quartile = F.percentile_approx("net_sales", 0.75).over(Window.partitionBy("location_key"))
+    return history.withColumn("net_sales", money(F.least("net_sales", _SPIKE_FACTOR * quartile)))
+
+
 def _week_strength(history: DataFrame) -> dict[int, float]:
     """One number per week of the calendar, by the week's age."""
     usual = F.avg("net_sales").over(Window.partitionBy("location_key"))
@@ -50,10 +57,11 @@ def _week_strength(history: DataFrame) -> dict[int, float]:
 def _coming_strength(strength: dict[int, float], horizon: int) -> float:
     """The recent strength, moved half as far as it went on to move a year ago."""
 
-    def mean_from(youngest: int) -> float | None:
+    def median_from(youngest: int) -> float | None:
         known = [strength[age] for age in range(youngest, youngest + horizon) if age in strength]
-        return fmean(known) if known else None
+        return median(known) if known else None
 
-    recent, year_ago, year_ago_next = mean_from(1), mean_from(53), mean_from(53 - horizon)
+    recent = median_from(1)
+    year_ago, year_ago_next = median_from(1 + 52), median_from(1 + 52 - horizon)
     seasonal_move = year_ago_next / year_ago if year_ago and year_ago_next else 1.0
     return (recent or 1.0) * math.sqrt(seasonal_move)

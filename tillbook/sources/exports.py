@@ -16,6 +16,8 @@ from tillbook.scratch import checkpoint
 from tillbook.sources.files import escape_glob, glob
 from tillbook.sources.tables import has_parquet, read_table, stream_reader
 
+_CSV_FILES = "*.{csv,CSV,csv.gz}"
+
 
 def read_drop(spark: SparkSession, folder: str, tables: Sequence[TableSchema]) -> DataFrame:
     """The lines of the drop that belong to the given tables. Other subfolders are ignored."""
@@ -24,7 +26,7 @@ def read_drop(spark: SparkSession, folder: str, tables: Sequence[TableSchema]) -
     subfolders = glob(spark, folder, _any_subfolder(tables))
     if not subfolders:
         raise FileNotFoundError(f"{folder} has no exports in {_any_subfolder(tables)}")
-    text = spark.read.text([*map(escape_glob, subfolders)], pathGlobFilter="*.csv")
+    text = spark.read.text([*map(escape_glob, subfolders)], pathGlobFilter=_CSV_FILES)
     return label_lines(number_lines(_with_origin(text)), tables)
 
 
@@ -32,7 +34,7 @@ def stream_csv_text(
     spark: SparkSession, folder: str, tables: Sequence[TableSchema], files_per_batch: int | None
 ) -> DataFrame:
     """The tables' CSV files as a stream of lines, for `number_lines` to finish batch by batch."""
-    reader = stream_reader(spark, files_per_batch).option("pathGlobFilter", "*.csv")
+    reader = stream_reader(spark, files_per_batch).option("pathGlobFilter", _CSV_FILES)
     return _with_origin(reader.text(f"{escape_glob(folder)}/{_any_subfolder(tables)}"))
 
 

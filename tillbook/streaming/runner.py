@@ -48,4 +48,5 @@ def run_stream(
         query.stop()
     if not glob(spark, progress, "commits/[0-9]*"):
         # Nothing has landed yet, but readers should find the tables.
-        handle(spark.createDataFrame([], stream.schema), f"{name}-empty")
+        columns = (f"cast(NULL AS {data_type}) AS {column}" for column, data_type in stream.dtypes)
+        handle(spark.range(0).selectExpr(*columns), f"{name}-empty")
