@@ -205,6 +205,7 @@ def test_classifier_is_accurate_on_held_out_entries(spark, sample_root, target):
 
 def test_a_rare_near_twin_outweighs_common_lookalikes(spark, tmp_path):
     coded = [(5100, "Kitchen food")] * 50 + [(6000, "Shift wages")] * 50 + [(7000, "Kitchen hoods")]
+    # The misspellings are made up for the test.
     expected = {
         "kitchen hoodz": "Other",
         "Kitchen hoodss": "Other",

@@ -48,7 +48,7 @@ REASONS = {
     "a,1,2024-01-01,.5": "type",
     "a,1,2024-01-01,5.": "type",
     "a,1,2024-01-01,1e3": "type",
-    "a,1,2024-01-01,1 ": "type",
+    "a,1,2024-01-01,1\u2028": "type",
     "a,1,2024-01-01," + "9" * 60: "type",
     "a" * 21 + ",x,2024-01-01,1": "type",
     "a" * 21 + ",1,2024-01-01,1": "width",
@@ -156,8 +156,9 @@ def test_entries_without_an_id_are_quarantined(spark, messy_dir, target):
 
 
 def test_awkward_text_survives_the_csv_export(spark, tmp_path):
+    # Deliberately awkward text, made up for the test.
     texts = ["a\nb", "a\r\nb", "a\rb", "\r", "\n", '"', '""', "\\", '\\"', "a\\", " ", "\t a ", ","]
-    texts += ["#a", "entry_id", "null", "﻿a", "a\x00b", "\x00", " ", "𝔘", "", None]
+    texts += ["#a", "entry_id", "null", "\ufeffa", "a\x00b", "\x00", "\u2028", "𝔘", "", None]
     entries = [(text, text, None, text, None, None, "2024-01-01") for text in texts]
     entries.append(("old", None, -1, None, "1582-10-10", "-0.05", "2024-01-01"))
     data_dir = write_tables(tmp_path, r365_gl_entries=entries)

@@ -73,8 +73,8 @@ def incremental_weekly_pnl(
 
     Batches end `days_back` days before the latest export, and at it. No row is too late.
     """
-    model = StarModel.open(spark, data_dir)
-    report = KeyedTable(Warehouse(spark, target)["incremental_weekly_pnl"], LOCATION_WEEK)
+    model, warehouse = StarModel.open(spark, data_dir), Warehouse(spark, target)
+    report = KeyedTable(warehouse["incremental_weekly_pnl"], LOCATION_WEEK, "week_start_date")
     sums = [*totals(*AMOUNTS), F.max("last_export_date").alias("last_export_date")]
     postings = model.postings.withColumn("last_export_date", F.col("export_date"))
     for batch, rows in pending_batches(postings, report.table, _cuts(model.feed_rows, days_back)):

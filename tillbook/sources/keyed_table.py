@@ -1,25 +1,30 @@
 """Upserts on a warehouse table: a batch writes only the rows it changes, and later rows win."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.calendar import date_span
 from tillbook.operators.joins import null_safe_join, union_all
 from tillbook.scratch import checkpoint
 from tillbook.sources.warehouse import Table
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key; null is a key value like any other.
 
-    The table is rewritten whole once in `max_loads` batches, which keeps reads cheap.
+    The table is rewritten whole once in `max_loads` batches, which keeps reads cheap. If one key is
+    a date, name it as `period`: rows are then stored in its order, and a merge reads only the dates
+    that its batch spans.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], max_loads: int = 16):
-        self.table = table
-        self.keys = list(keys)
-        self.max_loads = max_loads
+    table: Table
+    keys: Sequence[str]
+    period: str | None = None
+    max_loads: int = 16
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are sorted; the bulk is filtered by their keys."""
@@ -31,20 +36,23 @@ class KeyedTable:
         return unchanged.drop("_load").unionByName(changed)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in `wanted`. An unwritten table has its columns."""
+        """The current rows for the keys in `wanted`; before the first write, `wanted` emptied."""
         versions = self._versions()
         if not versions:
             return wanted.limit(0)
-        keys = wanted.select(*self.keys)
-        found = null_safe_join(union_all(versions), keys, self.keys, "left_semi")
+        stored = union_all(versions)
+        if self.period is not None:
+            touched = date_span(wanted, self.period).contains(self.period)
+            stored = stored.where(touched | F.isnull(self.period))
+        found = null_safe_join(stored, wanted.select(*self.keys), self.keys, "left_semi")
         return self._newest(found) if len(versions) > 1 else found.drop("_load")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace rows that are unique by key, unless the batch has been applied."""
         loads = self.table.current_loads()
         if len(loads) >= self.max_loads and batch not in self.table.batches():
-            self.table.replace(self.read(), batch=loads[-1].batch)
-        self.table.append(rows, batch)
+            self.table.replace(self._in_order(self.read()), batch=loads[-1].batch)
+        self.table.append(self._in_order(rows), batch)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Upsert rows that are unique by key, folding in the stored rows with the same keys.
@@ -62,6 +70,9 @@ class KeyedTable:
         """Fold a batch's totals into the stored ones, with the aggregates that made them."""
         self.merge(totals, lambda rows: rows.groupBy(*self.keys).agg(*aggregates), batch)
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows if self.period is None else rows.sortWithinPartitions(self.period)
+
     def _versions(self) -> list[DataFrame]:
         return [
             self.table.read_loads([load]).withColumn("_load", F.lit(load.number))

@@ -27,7 +27,7 @@ def stream_weekly_pnl(
     """Keep the weekly report live from three streams, revising a week whenever rows for it come."""
     model = StarModel.open_streams(spark, data_dir, pace.files_per_batch)
     warehouse = Warehouse(spark, target)
-    report = KeyedTable(warehouse["live_weekly_pnl"], LOCATION_WEEK)
+    report = KeyedTable(warehouse["live_weekly_pnl"], LOCATION_WEEK, "week_start_date")
     sums = totals(*AMOUNTS)
 
     def revise(rows: DataFrame, batch: str) -> None:
@@ -48,8 +48,8 @@ def stream_store_day_close(
     """
     model = StarModel.open_streams(spark, data_dir, pace.files_per_batch)
     warehouse = Warehouse(spark, target)
-    arrivals = KeyedTable(warehouse["store_day_arrivals"], LOCATION_DAY)
-    closed = KeyedTable(warehouse["closed_store_days"], LOCATION_DAY)
+    arrivals = KeyedTable(warehouse["store_day_arrivals"], LOCATION_DAY, "business_date")
+    closed = KeyedTable(warehouse["closed_store_days"], LOCATION_DAY, "business_date")
     arrived = {
         f"{kind}_arrived": F.when(F.isnotnull(kind), F.col("export_date")) for kind in AMOUNTS
     }
