@@ -135,6 +135,17 @@ def test_strict_load_keeps_failed_files_out(spark, csv_drop, target):
     assert rows_of(loaded.groupBy("file_name").count()) == [("toast_transactions/b +%20ü.csv", 40)]
 
 
+def test_a_later_drop_cannot_repeat_a_stored_location_key(spark, tmp_path, target):
+    for files in ({"first": ["1", "2"]}, {"again": ["3", "2"], "new": ["4"]}):
+        named = {f"dim_locations/{name}.csv": ["location_key", *files[name]] for name in files}
+        log = exports.strict_file_load(spark, write_csv_files(tmp_path / "drop", named), target)
+    assert rows_of(log.where("NOT accepted"), "file_name", "first_bad_line", "first_reason") == [
+        ("dim_locations/again.csv", 3, "key")
+    ]
+    stored = Warehouse(spark, target)["dim_locations"].read()
+    assert rows_of(stored, "location_key") == [(1,), (2,), (4,)]
+
+
 @pytest.mark.parametrize(
     "job", [incremental.upsert_ledger_entries, incremental.incremental_weekly_pnl]
 )

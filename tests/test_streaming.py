@@ -91,6 +91,8 @@ def test_csv_files_are_ingested_as_they_land(spark, messy_dir, tmp_path, target,
 
 
 def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path, target):
+    with pytest.raises(FileNotFoundError):
+        monitors.stream_latest_transactions(spark, str(tmp_path), target)
     (tmp_path / "toast_transactions.parquet").mkdir()
     assert monitors.stream_latest_transactions(spark, str(tmp_path), target).isEmpty()
     land(tmp_path, "toast_transactions", [("T1", "A", None, 5, 0, 1, "2024-01-01")])

@@ -10,7 +10,7 @@ non-empty line either loads or is refused for the first reason that applies:
     key     the primary key is null, or an earlier accepted line has it
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,13 @@ def label_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
     )
 
 
-def check_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
+def check_lines(
+    lines: DataFrame, tables: Sequence[TableSchema], stored: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """One row per data line: its typed columns, or else its `reason` and `line_text`.
 
     The result has the columns of all the tables; `accepted_rows` and `rejected_lines` split it.
+    `stored` has, by table name, any rows whose primary keys are taken already.
     """
     headers = checkpoint(_sound_headers(_split(lines.where("line_no = 1")), tables))
     is_small = fits_broadcast(headers)
@@ -47,7 +50,7 @@ def check_lines(lines: DataFrame, tables: Sequence[TableSchema]) -> DataFrame:
         return _parse(_split(laid_out), _fields_of(group))
 
     parts = [
-        _refuse_bad_keys(check(label_lines(data, [table]), [table]), table.primary_key)
+        _refuse_bad_keys(check(label_lines(data, [table]), [table]), table, stored or {})
         for table in tables
         if table.primary_key
     ]
@@ -136,13 +139,14 @@ def _parse(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return judged.selectExpr("table_name", *_LINE, "reason", "line_text", *names)
 
 
-def _refuse_bad_keys(checked: DataFrame, key: str) -> DataFrame:
+def _refuse_bad_keys(
+    checked: DataFrame, table: TableSchema, stored: Mapping[str, DataFrame]
+) -> DataFrame:
     """The winners are joined back by line, not by key, so a much repeated key causes no skew."""
-    winners = (
-        checked.where("reason IS NULL")
-        .groupBy(key)
-        .agg(F.min(F.struct(*_LINE)).alias("line"))
-        .selectExpr("line.*", f"{key} AS won_key")
-    )
+    key = table.primary_key
+    first = checked.where("reason IS NULL").groupBy(key).agg(F.min(F.struct(*_LINE)).alias("line"))
+    if table.name in stored:
+        first = first.join(stored[table.name], key, "left_anti")
+    winners = first.selectExpr("line.*", f"{key} AS won_key")
     reason = F.expr("coalesce(reason, if(won_key IS NULL, 'key', NULL))")
     return checked.join(winners, _LINE, "left").withColumn("reason", reason).drop("won_key")

@@ -71,7 +71,8 @@ def incremental_weekly_pnl(
 ) -> DataFrame:
     """Keep the stored weekly report current, revising only the weeks that new exports touch.
 
-    Batches end `days_back` days before the latest export, and at it. No row is too late.
+    Batches end `days_back` days before the latest export, and at it. No row is too late. Weeks
+    already stored do not follow a later change to the dimension; start a new target then.
     """
     model, warehouse = StarModel.open(spark, data_dir), Warehouse(spark, target)
     report = KeyedTable(warehouse["incremental_weekly_pnl"], LOCATION_WEEK, "week_start_date")

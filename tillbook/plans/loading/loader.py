@@ -31,7 +31,7 @@ _ARRIVAL_DATE = """coalesce(
 
 def reload_drop(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Recreate all source tables, the quarantine and the log from this drop; return the log."""
-    return _load(warehouse, lines, SOURCE_TABLES, "reload")
+    return _load(warehouse, lines, check_lines(lines, SOURCE_TABLES), "reload")
 
 
 def append_drop(
@@ -44,14 +44,18 @@ def append_drop(
     _finish_staged(warehouse)
     if (log := warehouse[_FILE_LOG]).exists():
         lines = lookup_join(lines, log.read().select("file_name"), ["file_name"], "left_anti")
-    return _load(warehouse, lines, tables, "strict" if strict else "append")
+    stored = {
+        table.name: warehouse[table.name].read()
+        for table in tables
+        if table.primary_key and warehouse[table.name].exists()
+    }
+    checked = check_lines(lines, tables, stored)
+    return _load(warehouse, lines, checked, "strict" if strict else "append")
 
 
-def _load(
-    warehouse: Warehouse, lines: DataFrame, tables: Sequence[TableSchema], mode: str
-) -> DataFrame:
+def _load(warehouse: Warehouse, lines: DataFrame, checked: DataFrame, mode: str) -> DataFrame:
     # A row without a line number stands for each file, so that empty files are logged too.
-    rows = union_all([check_lines(lines, tables), lines.select(*_FILE).distinct()])
+    rows = union_all([checked, lines.select(*_FILE).distinct()])
     staging = warehouse[_STAGING]
     number = 1 + max((load.number for load in staging.loads()), default=0)
     staging.replace(rows, batch=f"{mode}-{number}")

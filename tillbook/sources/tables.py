@@ -1,7 +1,7 @@
 """Reading source tables from a data folder.
 
 A table is `<folder>/<name>.parquet`, one file or a folder of them, or else the warehouse table
-`<folder>/<name>`. So every job also runs on the output of a load.
+`<folder>/<name>`. So every batch job also runs on the output of a load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,12 @@ def read_repaired_locations(spark: SparkSession, folder: str) -> DataFrame | Non
 def stream_table(
     spark: SparkSession, data_dir: str, table: TableSchema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table's Parquet files as a stream, those that have landed and those still to come."""
+    """The table's Parquet files as a stream, those that have landed and those still to come.
+
+    A warehouse table cannot serve, since the file source would also see its unfinished loads.
+    """
+    if not has_parquet(spark, data_dir, table):
+        raise FileNotFoundError(f"a stream needs {data_dir}/{table.name}.parquet, even if empty")
     reader = stream_reader(spark, files_per_batch).schema(table.stored_ddl)
     # The file source insists on a folder unless the path is a glob, which also matches one file.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{table.name}.parquet}}")
