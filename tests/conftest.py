@@ -10,7 +10,7 @@ from tests.messy import messy_tables
 from tests.support import write_tables
 from tillbook import build_session
 from tillbook.operators.joins import HOT_KEY_SETTING
-from tillbook.sources import warehouse
+from tillbook.sources import stored_table
 
 
 @pytest.fixture(scope="session")
@@ -70,7 +70,7 @@ def stop_at(monkeypatch):
 
     @contextmanager
     def stopped(table: str, load: int = 1):
-        touch = warehouse.touch
+        touch = stored_table.touch
 
         def touch_or_stop(spark, path):
             if f"/{table}/{load:06d}-" in path:
@@ -78,7 +78,7 @@ def stop_at(monkeypatch):
             touch(spark, path)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(warehouse, "touch", touch_or_stop)
+            patch.setattr(stored_table, "touch", touch_or_stop)
             yield
 
     return stopped

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_as_stated
+from tillbook import Warehouse
 from tillbook.catalog import all_jobs
 from tillbook.cli import main
 
@@ -26,3 +27,12 @@ def test_result_is_written_and_replaced_loads_are_listed(spark, messy_dir, targe
     capsys.readouterr()
     main(["obsolete", target])
     assert capsys.readouterr().out.split() == [f"file:{target}/dim_date/000001-full"]
+
+
+def test_an_upserted_table_reads_the_same_before_and_after_compaction(spark, messy_dir, target):
+    name = "incremental_weekly_pnl"
+    job = [name, messy_dir, "--target", target, "--days-back", "60"]
+    for command in (job, ["compact", target], job):
+        main(command)
+        assert_as_stated(Warehouse(spark, target).read(name), messy_dir, name)
+    assert len(Warehouse(spark, target)[name].current_loads()) == 1

@@ -44,10 +44,12 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, option)
         command.set_defaults(run=_run_job, job=job)
 
-    about = "List the folders of a warehouse that no table reads any more."
-    command = commands.add_parser("obsolete", parents=[session], help=about, description=about)
-    command.add_argument("target", help="warehouse root")
-    command.set_defaults(run=_list_obsolete)
+    for name, upkeep in (("compact", _compact), ("obsolete", _list_obsolete)):
+        about = inspect.getdoc(upkeep)
+        command = commands.add_parser(name, parents=[session], help=about, description=about)
+        command.add_argument("target", help="warehouse root")
+        command.add_argument("tables", nargs="*", help="all tables by default")
+        command.set_defaults(run=_run_upkeep, upkeep=upkeep)
     return parser
 
 
@@ -84,8 +86,18 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
-def _list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run_upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.target)
-    for name in warehouse.table_names():
-        for folder in warehouse[name].obsolete_folders():
-            print(folder)
+    for name in args.tables or warehouse.table_names():
+        args.upkeep(warehouse, name)
+
+
+def _compact(warehouse: Warehouse, name: str) -> None:
+    """Rewrite tables that have grown batch by batch as one load each, while their jobs rest."""
+    warehouse.compact(name)
+
+
+def _list_obsolete(warehouse: Warehouse, name: str) -> None:
+    """List the folders of a warehouse that no table reads any more."""
+    for folder in warehouse[name].obsolete_folders():
+        print(folder)

@@ -12,7 +12,8 @@ from tillbook.model import StarModel
 from tillbook.operators.accruals import accrue, daily_code_sales
 from tillbook.schemas import COST_RATES
 from tillbook.session import run_together
-from tillbook.sources.warehouse import Audit, Warehouse
+from tillbook.sources.stored_table import Audit
+from tillbook.sources.warehouse import Warehouse
 
 
 def store_cost_fact(

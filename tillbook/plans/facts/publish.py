@@ -13,7 +13,8 @@ from tillbook.plans.facts.calendar import store_calendar
 from tillbook.plans.facts.ledger import store_cost_fact
 from tillbook.plans.facts.sales import LOCATION_ATTRIBUTES, sales_fact
 from tillbook.session import run_together
-from tillbook.sources.warehouse import Audit, Warehouse
+from tillbook.sources.stored_table import Audit
+from tillbook.sources.warehouse import Warehouse
 
 
 def store_facts(

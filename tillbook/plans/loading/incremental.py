@@ -18,8 +18,9 @@ from tillbook.operators.versions import latest_versions
 from tillbook.schemas import LEDGER_ENTRIES
 from tillbook.session import run_together
 from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.stored_table import Table
 from tillbook.sources.tables import read_table
-from tillbook.sources.warehouse import Table, Warehouse
+from tillbook.sources.warehouse import Warehouse
 
 # The latest export wins. The other columns only break ties, so that arrival order never matters.
 _ENTRY_PRECEDENCE = (

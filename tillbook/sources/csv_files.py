@@ -1,6 +1,7 @@
 """CSV outputs that read back exactly, except that an empty string becomes null."""
 
-from tillbook.sources.warehouse import Table, Warehouse
+from tillbook.sources.stored_table import Table
+from tillbook.sources.warehouse import Warehouse
 
 _CSV_OPTIONS = {
     "header": "true",

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from tillbook.operators.calendar import date_span
 from tillbook.operators.joins import null_safe_join, union_all
 from tillbook.scratch import checkpoint
-from tillbook.sources.warehouse import Table
+from tillbook.sources.files import glob, touch
+from tillbook.sources.stored_table import Table
+
+_KEYS_MARKER = "_keys="
+
+
+def stored_keys(table: Table) -> list[str]:
+    """The keys of a table that takes upserts, as left for its readers; none for other tables."""
+    markers = glob(table.spark, table.path, f"{_KEYS_MARKER}*")
+    return markers[0].rpartition("=")[2].split(",") if markers else []
 
 
 @dataclass(frozen=True)
@@ -50,6 +59,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace rows that are unique by key, unless the batch has been applied."""
         loads = self.table.current_loads()
+        if not loads:
+            touch(self.table.spark, f"{self.table.path}/{_KEYS_MARKER}{','.join(self.keys)}")
         if len(loads) >= self.max_loads and batch not in self.table.batches():
             self.table.replace(self._in_order(self.read()), batch=loads[-1].batch)
         self.table.append(self._in_order(rows), batch)
