@@ -15,6 +15,8 @@ from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace
 
+_DEFAULT = "default: %(default)s"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -67,10 +69,9 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     elif default is False:
         command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
-        kind = type(default[0])
-        command.add_argument(flag, nargs="*", type=kind, default=default, help="%(default)s")
+        command.add_argument(flag, nargs="*", type=type(default[0]), default=default, help=_DEFAULT)
     else:
-        command.add_argument(flag, type=type(default), default=default, help="%(default)s")
+        command.add_argument(flag, type=type(default), default=default, help=_DEFAULT)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
