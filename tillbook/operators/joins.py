@@ -39,13 +39,14 @@ def lookup_join(
     *,
     null_safe: bool = False,
     is_small: bool | None = None,
+    fits_tasks: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of many rows to a lookup, whatever the skew of `rows`.
 
     A lookup that passes the size check is broadcast and `rows` is not shuffled. Otherwise the rows
     of the hot keys meet a broadcast of just their lookup rows, and the evenly spread rest is
-    shuffled. Pass `is_small` to reuse a check. Both inputs may be read more than once, so
-    checkpoint one that is expensive.
+    shuffled. Pass `is_small` to reuse a check, and `fits_tasks` if the lookup passes
+    `fits_hash_join`. Both inputs may be read more than once, so checkpoint one that is expensive.
     """
     keys = list(keys)
 
@@ -55,10 +56,11 @@ def lookup_join(
     if fits_broadcast(lookup) if is_small is None else is_small:
         return join(rows, F.broadcast(lookup))
 
-    # The hint stops Spark from broadcasting after all, on an estimate that is too low.
-    shuffled_lookup = lookup.hint("merge")
+    # Either hint stops Spark from broadcasting after all, on an estimate that is too low. A hash
+    # join spares the rows a sort, but each task must hold its part of the lookup in memory.
+    shuffled_lookup = lookup.hint("shuffle_hash" if fits_tasks else "merge")
     hot_keys = _hot_keys(rows, keys)
-    if not 0 < measure_bytes(hot_keys) <= _HOT_BROADCAST_BYTES:
+    if hot_keys is None or measure_bytes(hot_keys) > _HOT_BROADCAST_BYTES:
         return join(rows, shuffled_lookup)
     hot_keys = F.broadcast(hot_keys)
     hot_lookup = checkpoint(null_safe_join(lookup, hot_keys, keys, "left_semi"))
@@ -70,8 +72,8 @@ def lookup_join(
     return hot.unionByName(rest)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill over half of a shuffle task alone, so at most two per task.
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys, if any, that would fill over half of a shuffle task alone: at most two per task.
 
     They only decide which way a row goes to its match, so counting about a hundred rows of each is
     precise enough. The checkpoints make both ways see the same keys.
@@ -81,6 +83,6 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     share = min(1.0, 100 / min_rows)
     counts = checkpoint(rows.select(*keys).sample(share, seed=0).groupBy(*keys).count())
-    half_a_task = (counts.agg(F.sum("count")).first()[0] or 0) / tasks / 2
-    hot = counts.where(F.col("count") > max(half_a_task, min_rows * share))
-    return checkpoint(hot.select(*keys))
+    total, most = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(total / tasks / 2, min_rows * share)
+    return checkpoint(counts.where(F.col("count") > limit).select(*keys)) if most > limit else None

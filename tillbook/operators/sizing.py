@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 _ESTIMATE_MARGIN = 32
 # Spark gives a scan no more than one task for this many bytes of files.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_HASH_TABLE_BYTES = 32 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,9 +26,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     the other side has been shuffled too.
     """
     limit = broadcast_limit(frame.sparkSession)
-    if limit < 0:
-        return False
-    return _estimated_bytes(frame) * _ESTIMATE_MARGIN <= limit or measure_bytes(frame) <= limit
+    return limit >= 0 and _is_within(frame, limit)
+
+
+def fits_hash_join(frame: DataFrame) -> bool:
+    """Whether an even share of the frame is small enough for each shuffle task to hold."""
+    limit = _HASH_TABLE_BYTES * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _is_within(frame, limit)
 
 
 def measure_bytes(frame: DataFrame) -> int:
@@ -44,6 +49,10 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(cores, *keys)
 
 
+def _is_within(frame: DataFrame, limit: int) -> bool:
+    return _estimated_bytes(frame) * _ESTIMATE_MARGIN <= limit or measure_bytes(frame) <= limit
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

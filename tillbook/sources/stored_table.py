@@ -6,9 +6,11 @@ marker:
 
     <root>/fct_gl/000001-full           replaces everything before it
     <root>/fct_gl/000002-part-<batch>   adds to it, at most once per batch name
+    <root>/fct_gl/000010-level1from2    replaces the loads from number 2 on
 
-Nothing is ever deleted; `Table.obsolete_folders` lists what a retention job may remove. A table
-must have one writer at a time.
+A suffix such as `full.200` gives the number of buckets. Nothing is ever deleted;
+`Table.obsolete_folders` lists what a retention job may remove. A table must have one writer at a
+time.
 """
 
 import logging
@@ -19,32 +21,56 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.sources.bucketed import read_buckets, write_buckets
 from tillbook.sources.files import escape_glob, glob, touch
 
 log = logging.getLogger(__name__)
 
 Audit = Callable[[DataFrame], None]
 
-_LOAD_FOLDER = re.compile(r".*/(?P<number>\d+)-(?P<kind>full|part)(?:-(?P<batch>[^/]+))?")
+_LOAD_FOLDER = re.compile(
+    r".*/(?P<number>\d+)-(?P<kind>full|part|level(?P<level>\d+)from(?P<first>\d+))"
+    r"(?:\.(?P<buckets>\d+))?(?:-(?P<batch>[^/]+))?"
+)
 
 
 @dataclass(frozen=True, order=True)
 class Load:
-    """One write to a table."""
+    """One write to a table. It stands for the loads from number `first` up to itself."""
 
     number: int
     path: str
-    is_full: bool
+    first: int
+    level: int
+    buckets: int
     batch: str | None
 
+    @property
+    def is_full(self) -> bool:
+        """Whether the load replaces everything before it."""
+        return self.first == 0
+
+
+def full_level(loads: Sequence[Load], size: int) -> list[Load]:
+    """The loads of the newest one's level, if they are `size` or more and so due to be merged."""
+    newest = [load for load in loads if load.level == loads[-1].level]
+    return newest if len(newest) >= size else []
+
 
 def _loads_at(paths: Sequence[str]) -> list[Load]:
-    matches = filter(None, map(_LOAD_FOLDER.fullmatch, paths))
-    return sorted(Load(int(m["number"]), m[0], m["kind"] == "full", m["batch"]) for m in matches)
+    def load(name: re.Match) -> Load:
+        first = name["number"] if name["kind"] == "part" else name["first"]
+        numbers = (int(text or 0) for text in (first, name["level"], name["buckets"]))
+        return Load(int(name["number"]), name[0], *numbers, name["batch"])
+
+    return sorted(map(load, filter(None, map(_LOAD_FOLDER.fullmatch, paths))))
 
 
 class Table:
-    """A folder of loads, read and written with Spark's ordinary file sources."""
+    """A folder of loads, read and written with Spark's ordinary file sources.
+
+    The `sole_writer` lists the folder only once, and from then on keeps track of its own loads.
+    """
 
     def __init__(
         self,
@@ -52,22 +78,32 @@ class Table:
         path: str,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        *,
+        sole_writer: bool = False,
     ):
         self.spark = spark
         self.path = path
         self._format = file_format
         self._options = dict(options or {})
         self._schema: StructType | None = None
+        self._sole_writer = sole_writer
+        self._finished: list[Load] | None = None
+        self._last_number: int | None = None
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first."""
-        markers = glob(self.spark, self.path, "*/_SUCCESS")
-        return _loads_at([marker.removesuffix("/_SUCCESS") for marker in markers])
+        if self._finished is None or not self._sole_writer:
+            markers = glob(self.spark, self.path, "*/_SUCCESS")
+            self._finished = _loads_at([marker.removesuffix("/_SUCCESS") for marker in markers])
+        return list(self._finished)
 
     def current_loads(self) -> list[Load]:
-        """The loads that make up the table now: the last full one and all after it."""
-        loads = self.loads()
-        return loads[max((i for i, load in enumerate(loads) if load.is_full), default=0) :]
+        """The loads that make up the table now, because no later one has replaced them."""
+        current = []
+        for load in reversed(self.loads()):
+            if not current or load.number < current[-1].first:
+                current.append(load)
+        return current[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -79,10 +115,11 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Replaced loads and the remains of stopped ones. A running write is never listed."""
-        current = self.current_loads()
-        newest = current[-1].number if current else 0
+        current = {load.number for load in self.current_loads()}
         return [
-            load.path for load in self._attempts() if load.number < newest and load not in current
+            load.path
+            for load in self._attempts()
+            if load.number < max(current, default=0) and load.number not in current
         ]
 
     def read(self, schema: str | None = None) -> DataFrame:
@@ -91,8 +128,8 @@ class Table:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch appended."""
-        appended = [load for load in self.loads() if load.batch == batch and not load.is_full]
-        return self.read_loads(appended)
+        named = (load for load in self.loads() if load.batch == batch)
+        return self.read_loads([load for load in named if load.first == load.number])
 
     def read_loads(self, loads: Sequence[Load], schema: str | None = None) -> DataFrame:
         """The rows of the given loads, matched by column name."""
@@ -102,11 +139,17 @@ class Table:
         paths = [escape_glob(load.path) for load in loads]
         return reader.load(paths, schema=schema or self._schema)
 
+    def read_bucketed(self, load: Load, keys: Sequence[str]) -> DataFrame:
+        """A load that was written with `bucket_by=keys`. A join on them does not shuffle it."""
+        schema = self._schema or self.read_loads([load]).schema
+        return read_buckets(self.spark, load.path, schema, keys, load.buckets)
+
     def replace(
         self,
         rows: DataFrame,
         *,
         partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
         audit: Audit | None = None,
         batch: str | None = None,
     ) -> DataFrame:
@@ -114,34 +157,56 @@ class Table:
 
         `audit` sees the written rows first. If it raises, readers keep the old content.
         """
-        load = self._write(rows, "full", batch, partition_by)
+        load = self._write(rows, "full", batch, bucket_by, partition_by)
         written = self.read_loads([load])
         if audit is not None:
             audit(written)
         self._finish(load)
         return written
 
-    def append(self, rows: DataFrame, batch: str) -> None:
+    def append(self, rows: DataFrame, batch: str, *, bucket_by: Sequence[str] = ()) -> None:
         """Add rows, unless a batch of this name has been applied before."""
         if batch not in self.batches():
-            self._finish(self._write(rows, "part", batch))
+            self._finish(self._write(rows, "part", batch, bucket_by))
+
+    def fold(self, newest: Sequence[Load], rows: DataFrame, *, bucket_by: Sequence[str]) -> None:
+        """Replace the newest loads with one of the next level, which holds their merged rows."""
+        kind = f"level{newest[0].level + 1}from{newest[0].first}"
+        self._finish(self._write(rows, kind, newest[-1].batch, bucket_by))
 
     def _attempts(self) -> list[Load]:
         return _loads_at(glob(self.spark, self.path, "*"))
 
+    def _next_number(self) -> int:
+        if self._last_number is None or not self._sole_writer:
+            self._last_number = max((load.number for load in self._attempts()), default=0)
+        self._last_number += 1
+        return self._last_number
+
     def _write(
-        self, rows: DataFrame, kind: str, batch: str | None, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        kind: str,
+        batch: str | None,
+        bucket_by: Sequence[str],
+        partition_by: str | None = None,
     ) -> Load:
         if batch is not None and not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"batch name {batch!r} cannot be part of a folder name")
-        number = 1 + max((load.number for load in self._attempts()), default=0)
-        path = f"{self.path}/{number:06d}-{kind}" + (f"-{batch}" if batch else "")
-        self._writer(rows).save(path, partitionBy=partition_by)
+        if bucket_by:
+            kind += f".{self.spark.conf.get('spark.sql.shuffle.partitions')}"
+        path = f"{self.path}/{self._next_number():06d}-{kind}" + (f"-{batch}" if batch else "")
+        (load,) = _loads_at([path])
+        if bucket_by:
+            writer = self._writer(rows.repartition(load.buckets, *bucket_by))
+            write_buckets(self.spark, writer, path, bucket_by, load.buckets)
+        else:
+            self._writer(rows).save(path, partitionBy=partition_by)
         if partition_by and not glob(self.spark, path, f"{partition_by}=*"):
             # Without rows there are no partitions, and so no file that holds the schema.
             self._writer(rows.limit(0)).save(path, mode="append")
         self._schema = rows.schema
-        return Load(number, path, kind == "full", batch)
+        return load
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self._format).options(**self._options)
@@ -149,4 +214,6 @@ class Table:
 
     def _finish(self, load: Load) -> None:
         touch(self.spark, f"{load.path}/_SUCCESS")
+        if self._finished is not None:
+            self._finished.append(load)
         log.info("wrote %s", load.path)
