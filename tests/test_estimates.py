@@ -127,6 +127,22 @@ def test_one_small_sale_is_enough_to_link_two_busy_periods(spark, tmp_path):
     assert rows_of(estimate_missing_sales(spark, data_dir)) == [(1, MONDAY, pytest.approx(3e8))]
 
 
+def test_a_weak_link_and_a_long_chain_settle_over_five_thousand_dates(spark, tmp_path):
+    early = [sale(key, n, 50 + (n + key) % 2 * 20) for key in (0, 1) for n in range(2000)]
+    late = [sale(2, days, 30) for days in range(2000, 4001)]
+    chain = [sale(3 + n, 4000 + n + step, 7) for n in range(1000) for step in (0, 1)]
+    data_dir = write_tables(
+        tmp_path,
+        dim_locations=stores(1003),
+        toast_transactions=[*early, sale(0, 2000, "0.05"), *late, *chain, sale(1, 1999, 60)],
+        r365_gl_entries=[entry("T-1002", 0, -1)],
+    )
+    # The link is met exactly, so day 0 is as much stronger as store 0's fitted sales are on it.
+    fitted = 120 * 120_000 / 240_060
+    expected = pytest.approx(7 * fitted / 0.05, rel=1e-4)
+    assert rows_of(estimate_missing_sales(spark, data_dir)) == [(1002, MONDAY, expected)]
+
+
 def test_segments_are_stable_and_tighter_than_weekend_quartiles(spark, data_dir):
     counts = run_sql(
         data_dir,
@@ -163,11 +179,22 @@ def test_equal_profiles_share_a_segment_and_none_is_empty(spark, tmp_path, weekd
     assert [row[-1] for row in rows_of(location_segments(spark, data_dir))] == segments
 
 
-def test_forecast_beats_the_four_week_average(spark, sample_root, target):
-    forecast_weekly_sales(spark, str(sample_root / "sf0.1"), target)
+@pytest.mark.parametrize(
+    "scale, locations, bound", [("sf0.001", 10, 1.25), ("sf0.01", 10, 1.25), ("sf0.1", 100, 1)]
+)
+def test_forecast_holds_up_against_the_average(spark, sample_root, target, scale, locations, bound):
+    forecast_weekly_sales(spark, str(sample_root / scale), target)
     errors = Warehouse(spark, target)["forecast_errors"].read().first()
-    assert errors.location_weeks >= 400
-    assert errors.forecast_error < errors.baseline_error
+    assert errors.location_weeks >= 4 * locations
+    assert errors.forecast_error < bound * errors.baseline_error
+
+
+def test_the_backtest_finds_a_yearly_season(spark, tmp_path):
+    season = [100, 300, 150, 220, 90, 260, 130, 280, 110, 170, 240, 80, 200]
+    sales = [sale(0, 7 * week + 6, season[week % 13]) for week in range(100)]
+    data_dir = write_tables(tmp_path, dim_locations=stores(1), toast_transactions=sales)
+    found = rows_of(forecast_weekly_sales(spark, data_dir), "actual_sales", "forecast")
+    assert [forecast for _, forecast in found] == pytest.approx([110, 130, 260, 280], rel=0.01)
 
 
 def test_forecast_never_sees_the_test_weeks(spark, tmp_path):
@@ -285,3 +312,18 @@ def test_planted_ledger_errors_rank_first(spark, tmp_path):
         "rare account": (None, "larger than usual"),
         "blank": (2, "no amount"),
     }
+
+
+def test_costs_that_follow_a_busy_day_are_not_unusual(spark, tmp_path):
+    takings = [5000 if days == 50 else 500 + days * 37 % 400 for days in range(200)]
+    entries = [entry("T-0", days, Decimal(-3 * x) / 10) for days, x in enumerate(takings)]
+    entries[50] = entry("T-0", 50, -1500, entry_id="busy day")
+    entries[60] = entry("T-0", 60, -1500, entry_id="quiet day")
+    data_dir = write_tables(
+        tmp_path,
+        dim_locations=stores(1),
+        toast_transactions=[sale(0, days, amount) for days, amount in enumerate(takings)],
+        r365_gl_entries=entries,
+    )
+    scores = dict(rows_of(score_ledger_anomalies(spark, data_dir), "entry_id", "anomaly_score"))
+    assert scores["busy day"] < 1 and scores["quiet day"] > 10

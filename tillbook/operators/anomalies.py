@@ -38,14 +38,16 @@ def weekday_outliers(daily: DataFrame, min_peers: int, max_deviations: int) -> D
     )
 
 
-def score_entries(ledger: DataFrame) -> DataFrame:
-    """Add `compared_with`, `expected_amount`, `reason` and `anomaly_score` to ledger entries.
-
-    Sizes are compared as logarithms, so a slipped decimal point weighs the same in every store. An
-    entry's expected size is the mean of its peers without it, moved by its account's season. The
-    score is in standard deviations, and grows further if few peers have the entry's sign.
+def score_entries(ledger: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    """Score ledger entries that have a `location_key`, given each location day's `net_sales`.
+
+    Adds `day_sales`, `compared_with`, `expected_amount`, `reason`, `anomaly_score` and a unique
+    `arrival` number. Sizes are compared as logarithms, so a slipped decimal point weighs the same
+    in every store. An entry's expected size is the mean of its peers without it, moved by how busy
+    the day was and by its account's season. The score is in standard deviations, and grows further
+    if few peers have the entry's sign.
     """
-    entries = ledger.selectExpr("*", "log1p(abs(amount)) AS size", "int(amount > 0) AS is_credit")
+    entries = _net_of_trade(ledger, daily_sales)
     cells = _monthly_moments(entries)
     peers, seasons = run_together(
         ledger.sparkSession, lambda: checkpoint(_peers(cells)), lambda: checkpoint(_seasons(cells))
@@ -67,13 +69,46 @@ def score_entries(ledger: DataFrame) -> DataFrame:
              ELSE 'smaller than usual' END"""
     return compared.selectExpr(
         *ledger.columns,
+        "day_sales",
+        "arrival",
         "compared_with",
-        "rint(if(credit_share > 0.5, 100, -100) * expm1(mean + season)) / 100 AS expected_amount",
+        "rint(if(credit_share > 0.5, 100, -100) * expm1(mean + season + trade)) / 100"
+        " AS expected_amount",
         f"{reason} AS reason",
         "rint(1e4 * sqrt(deviation * deviation + odd_sign)) / 1e4 AS anomaly_score",
     )
 
 
+def _net_of_trade(ledger: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    """Add each entry's `size` less `trade`, the part of it that the day's sales explain.
+
+    How closely an account follows sales is its slope within stores: near 1 for food, 0 for rent.
+    """
+    volume = F.ln("net_sales")
+    busyness = volume - F.avg(volume).over(Window.partitionBy("location_key"))
+    days = daily_sales.where("net_sales > 0").withColumn("busyness", busyness)
+    days = checkpoint(days.withColumnRenamed("net_sales", "day_sales"))
+    entries = checkpoint(
+        lookup_join(ledger, days, ["location_key", "business_date"], "left").selectExpr(
+            "*",
+            "log1p(abs(amount)) AS size",
+            "int(amount > 0) AS is_credit",
+            "monotonically_increasing_id() AS arrival",
+        )
+    )
+    slopes = (
+        entries.groupBy(*_STORE_ACCOUNT)
+        .agg(F.regr_sxy("size", "busyness").alias("xy"), F.regr_sxx("size", "busyness").alias("xx"))
+        .groupBy("account_code")
+        .agg(F.expr("round(least(greatest(try_divide(sum(xy), sum(xx)), 0), 1), 6) AS slope"))
+    )
+    return (
+        lookup_join(entries, checkpoint(slopes), ["account_code"], null_safe=True)
+        .withColumn("trade", F.expr("coalesce(slope * busyness, 0)"))
+        .withColumn("size", F.expr("size - trade"))
+    )
+
+
 def _monthly_moments(entries: DataFrame) -> DataFrame:
     """Moments per store, account and month, with the store's `own_mean` size over all months."""
     cells = entries.groupBy(*_STORE_ACCOUNT, "month_start").agg(

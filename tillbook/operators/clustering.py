@@ -11,8 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.errors import ConvergenceError
+
 Point = Sequence[float]
 
+_MAX_PASSES = 1000
+
 
 def k_means(
     points: DataFrame, features: Sequence[str], first_split: Column, tolerance: float = 0.001
@@ -25,7 +29,7 @@ def k_means(
     centres = [centre for _, centre in sorted(_means(points, features, first_split).items())]
     if len(centres) < 2:
         return F.lit(0)
-    while True:
+    for _ in range(_MAX_PASSES):
         nearest = _nearest(features, centres)
         means = _means(points, features, nearest["cluster"])
         empty = [cluster for cluster in range(len(centres)) if cluster not in means]
@@ -36,6 +40,7 @@ def k_means(
             return nearest["cluster"]
         else:
             centres = [means[cluster] for cluster in range(len(centres))]
+    raise ConvergenceError(f"the centres still move after {_MAX_PASSES} passes")
 
 
 def _nearest(features: Sequence[str], centres: Sequence[Point]) -> Column:

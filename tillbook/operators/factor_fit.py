@@ -1,33 +1,29 @@
-"""Sales as a location's size times a date's strength, by iterative proportional fitting.
+"""Sales as a location's size times a date's strength, fitted to both sets of totals.
 
-Given the strengths, each size follows from the location's own row. So the only state between passes
-is one number per calendar day, which is collected and sent back as a constant; the locations stay
-on the executors however many there are.
+Given the strengths, each size follows from the location's own row. The strengths are found by
+Newton's method, whose steps are solved by conjugate gradients. Every pass is one aggregation that
+returns a number per calendar day, so the locations stay on the executors however many there are.
 """
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.errors import ConvergenceError
-from tillbook.functions.expressions import array_literal, evaluated_once
+from tillbook.functions.expressions import array_literal
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.linear_solve import LinearMap, conjugate_gradients, tree_solver
 from tillbook.scratch import checkpoint
 from tillbook.session import run_together
 
 _TOLERANCE = 1e-11
-_MAX_NEWTON_STEPS = 500
-# Newton's method collects a matrix of days by days, which eleven years bring to 128 MB.
-_MAX_NEWTON_DAYS = 4096
+_MAX_STEPS = 200
 
 
 def estimate_unobserved(cells: DataFrame) -> DataFrame:
     """`estimated_sales` for the cells whose `net_sales` is null, from those where it is positive.
 
-    `cells` has one row per `location_key` and `business_date`, and is read twice. The factors
+    `cells` has one row per `location_key` and `business_date`, and is read three times. The factors
     reproduce every location's and every date's observed total. A cell gets no estimate unless a
     chain of observed cells links its location to its date, since the product is arbitrary then.
     """
@@ -36,22 +32,25 @@ def estimate_unobserved(cells: DataFrame) -> DataFrame:
     slots = cells.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(dates).alias("slot", "business_date")
     )
+    slotted = lookup_join(cells, slots, ["business_date"])
     locations = checkpoint(
-        lookup_join(cells, slots, ["business_date"])
-        .groupBy("location_key")
+        slotted.groupBy("location_key")
         .agg(
             F.expr("double(sum(net_sales)) AS total"),
             F.expr("collect_list(slot) FILTER (WHERE net_sales IS NOT NULL) AS observed"),
             F.expr("collect_list(slot) FILTER (WHERE net_sales IS NULL) AS wanted"),
         )
         .where("total IS NOT NULL")
+        .withColumn("observed", F.sort_array("observed"))
     )
     targets = np.array([float(total) for _, total in day_totals])
-    strengths, islands = run_together(
+    chain, islands = run_together(
         cells.sparkSession,
-        lambda: array_literal(_fit_strengths(locations, targets), "double"),
-        lambda: array_literal(_find_islands(locations, len(targets)), "int"),
+        lambda: _chain_days(slotted.dropna(), targets),
+        lambda: _find_islands(locations, len(targets)),
     )
+    strengths = array_literal(_fit_strengths(locations, targets, islands, *chain), "double")
+    islands = array_literal(islands, "int")
 
     slot = F.col("slot")
     sized = locations.select(
@@ -71,60 +70,102 @@ def estimate_unobserved(cells: DataFrame) -> DataFrame:
     )
 
 
+def _over_observed(per_day: Column) -> Column:
+    return F.aggregate("observed", F.lit(0.0), lambda so_far, slot: so_far + per_day[slot])
+
+
 def _size(strengths: Column) -> Column:
-    exposure = F.aggregate("observed", F.lit(0.0), lambda so_far, slot: so_far + strengths[slot])
-    return F.try_divide("total", exposure)
+    return F.try_divide("total", _over_observed(strengths))
 
 
-def _fitted_day_totals(locations: DataFrame, strengths: np.ndarray) -> np.ndarray:
-    sized = locations.select("observed", _size(array_literal(strengths, "double")).alias("size"))
-    open_size = sized.selectExpr("size", "explode(observed) AS slot").groupBy("slot").sum("size")
-    return strengths * np.array([size for _, size in sorted(open_size.collect())], dtype=float)
+def _per_day(locations: DataFrame, value: Column, *sums: Column) -> np.ndarray:
+    """Sums for each day over a `value` of the locations that were observed on it."""
+    days = locations.select("observed", value.alias("value")).selectExpr(
+        "value", "inline(arrays_zip(observed, array_prepend(observed, -1))) AS (slot, earlier)"
+    )
+    rows = days.where("slot IS NOT NULL").groupBy("slot").agg(*sums).collect()
+    return np.array(sorted(rows), dtype=float).reshape(-1, 1 + len(sums)).T[1:]
 
 
-def _fit_strengths(locations: DataFrame, targets: np.ndarray) -> np.ndarray:
-    """Scale the days to their totals until nothing moves.
+def _chain_days(observed: DataFrame, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each day's parent, the nearest earlier one on which its locations sold, and a first guess.
 
-    That takes a handful of passes where most locations trade on most days. Where they overlap
-    little it would take millions, so Newton's method takes over as soon as scaling slows down.
+    The guess follows their growth from parent to day, so it is close even across a weak link.
     """
-    strengths, last_error = targets, np.inf
-    while True:
-        scale = targets / _fitted_day_totals(locations, strengths)
-        strengths, error = strengths * scale, np.abs(np.log(scale)).max(initial=0)
+    in_order = Window.partitionBy("location_key").orderBy("slot")
+    earlier = {"earlier": F.lag("slot"), "earlier_sales": F.lag("net_sales")}
+    links = (
+        observed.withColumns({name: value.over(in_order) for name, value in earlier.items()})
+        .dropna()
+        .groupBy("slot", "earlier")
+        .agg(F.expr("double(sum(net_sales)) / double(sum(earlier_sales)) AS growth"))
+        .groupBy("slot")
+        .agg(F.max(F.struct("earlier", "growth")))
+    )
+    parents, strengths = np.arange(len(targets)), targets.copy()
+    for slot, (parent, growth) in sorted(links.collect()):
+        parents[slot], strengths[slot] = parent, strengths[parent] * growth
+    return parents, strengths
+
+
+def _fit_strengths(
+    locations: DataFrame,
+    targets: np.ndarray,
+    islands: np.ndarray,
+    parents: np.ndarray,
+    strengths: np.ndarray,
+) -> np.ndarray:
+    for _ in range(_MAX_STEPS):
+        fitted, solve_roughly = _linearize(locations, strengths, parents)
+        # An island's misses add up to zero but for rounding, which no step could remove.
+        drift = np.bincount(islands, fitted)[islands] / np.bincount(islands, targets)[islands]
+        miss = targets * drift - fitted
+        error = np.abs(miss / fitted).max(initial=0)
         if error < _TOLERANCE:
             return strengths
-        if error > last_error / 4 and len(targets) <= _MAX_NEWTON_DAYS:
-            return _refine_by_newton(locations, targets, strengths)
-        last_error = error
+        tolerance = fitted * max(error * min(error, 0.01), _TOLERANCE / 100)
+        response = _curvature(locations, strengths, fitted)
+        step = conjugate_gradients(response, solve_roughly, miss, tolerance)
+        strengths = strengths * np.exp(step * _safe_length(locations, step))
+    raise ConvergenceError(f"the day totals are still off by {error:.1e}")
 
 
-def _refine_by_newton(
-    locations: DataFrame, targets: np.ndarray, strengths: np.ndarray
-) -> np.ndarray:
-    for _ in range(_MAX_NEWTON_STEPS):
-        overlap = _day_overlap(locations, strengths)
-        fitted = overlap.sum(axis=1)
-        miss = targets / fitted - 1
-        curvature = np.eye(len(targets)) - overlap / fitted[:, None]
-        step = np.linalg.lstsq(curvature, miss, rcond=1e-13)[0]
-        # Moving no two linked days more than a factor of e apart ensures that the fit improves.
-        stretch = np.abs(step[:, None] - step)[overlap > 0].max()
-        strengths = strengths * np.exp(step / max(stretch, 1))
-        if np.abs(miss).max() < _TOLERANCE:
-            return strengths
-    raise ConvergenceError(f"the day totals are still off by {np.abs(miss).max():.1e}")
-
-
-def _day_overlap(locations: DataFrame, strengths: np.ndarray) -> np.ndarray:
-    """How strongly locations tie any two days together: a Gram matrix, days by days."""
-    weight = _size(array_literal(strengths, "double")) / F.sqrt("total")
-    slots = f"sequence(0, {len(strengths) - 1})"
-    days = F.expr(f"transform({slots}, slot -> weight * int(array_contains(observed, slot)))")
-    weighted = locations.withColumn("weight", evaluated_once(weight))
-    vectors = weighted.select(array_to_vector(days).alias("days"))
-    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
-    return gram.toArray() * np.outer(strengths, strengths)
+def _linearize(
+    locations: DataFrame, strengths: np.ndarray, parents: np.ndarray
+) -> tuple[np.ndarray, LinearMap]:
+    """The fitted day totals, and the inverse of the curvature between days and their parents.
+
+    Without that inverse, a chain of short-lived locations would take a pass for each of its links.
+    """
+    size = _size(array_literal(strengths, "double"))
+    tie = F.expr("value.size * value.size / value.total")
+    follows_parent = F.col("earlier") == array_literal(parents, "int")[F.col("slot")]
+    sums = (F.sum("value.size"), F.sum(tie), F.sum(tie * follows_parent.cast("int")))
+    sizes, own, shared = _per_day(locations, F.struct(size.alias("size"), "total"), *sums)
+    fitted, links = strengths * sizes, strengths * strengths[parents] * shared
+    return fitted, tree_solver(fitted - (links > 0) * strengths**2 * own, parents, links)
+
+
+def _curvature(locations: DataFrame, strengths: np.ndarray, fitted: np.ndarray) -> LinearMap:
+    """How the fitted day totals respond to a change in the strengths' logarithms."""
+    exposure = _over_observed(array_literal(strengths, "double"))
+
+    def response(change: np.ndarray) -> np.ndarray:
+        moved = _over_observed(array_literal(strengths * change, "double"))
+        shrinking = F.col("total") * moved / F.pow(exposure, 2)
+        return fitted * change - strengths * _per_day(locations, shrinking, F.sum("value"))[0]
+
+    return response
+
+
+def _safe_length(locations: DataFrame, step: np.ndarray) -> float:
+    """The share of a step that surely improves the fit, by how far it moves linked days apart."""
+    if np.ptp(step) <= 1:
+        return 1.0
+    per_day = array_literal(step, "double")
+    moves = F.transform("observed", lambda slot: per_day[slot])
+    (stretch,) = locations.agg(F.max(F.array_max(moves) - F.array_min(moves))).first()
+    return 1.0 if stretch <= 1 else np.log1p(stretch) / stretch
 
 
 def _find_islands(locations: DataFrame, days: int) -> np.ndarray:

@@ -1,67 +1,101 @@
 """Weekly sales forecasts: a location's level times the strength of the season.
 
-The strength of a week is how all trading locations did in it against their own averages. A level is
-the location's sales with that strength taken out, weighted towards recent weeks. This draws on
-more weeks than a four-week average without being misled by the season they fell in.
+The strength of a week is how the typical location did in it against its own median week. A level is
+the median of a location's recent weeks with that strength taken out. Medians need no cap to shrug
+off a keying error or a flood of resends. How many weeks make a level, and how far last year's
+season is followed, is chosen by forecasting earlier stretches of the same history.
 """
 
 import datetime
 import math
+from collections.abc import Sequence
+from itertools import product
 from statistics import median
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import array_literal, date_literal
-from tillbook.functions.money import money, ratio
+from tillbook.functions.money import money
+from tillbook.scratch import checkpoint
 
-_HALF_LIFE_WEEKS = 8
-_SPIKE_FACTOR = 3
-_WEIGHT = "decimal(14,9)"
+# The settings that the backtest chooses among. Without evidence it takes the first of each.
+_LEVEL_WEEKS = (26, 13, 8, 4)
+_SEASON_SHARES = (0.0, 0.5, 1.0)
+_YEAR = 52
 
 
 def forecast_weeks(weekly: DataFrame, first_week: datetime.date | None, horizon: int) -> DataFrame:
-    """Each location's `forecast` of weekly sales for the `horizon` weeks from `first_week` on.
+    """A `forecast` for each of `horizon` weeks from `first_week` on, by `week_start_date`.
 
     `weekly` has `net_sales` per `location_key` and `week_start_date`. Only earlier weeks with
-    positive sales are learnt from. All sums are decimal, so reruns agree to the last digit.
+    positive sales are learnt from, and a location must have had them for the last `horizon` weeks.
+    Medians and decimal sums make reruns agree to the last digit.
     """
-    age = (F.datediff(date_literal(first_week), "week_start_date") / 7).cast("int")
-    history = _without_spikes(weekly.withColumn("age", age).where("age > 0 AND net_sales > 0"))
+    start = date_literal(first_week)
+    age = (F.datediff(start, "week_start_date") / 7).cast("int").alias("age")
+    history = weekly.select("location_key", age, "net_sales").where("age > 0 AND net_sales > 0")
+    usual = F.median("net_sales").over(Window.partitionBy("location_key"))
+    history = checkpoint(history.withColumn("usual", usual))
     strength = _week_strength(history)
 
-    ages = range(max(strength, default=0) + 1)
-    by_age = array_literal((strength.get(age, 0.0) for age in ages), "double")
-    weight = F.pow(0.5, F.col("age") / _HALF_LIFE_WEEKS)
-    level = ratio(
-        F.sum(F.col("net_sales") * weight.cast(_WEIGHT)),
-        F.sum((by_age[F.col("age")] * weight).cast(_WEIGHT)),
+    settings = list(product(_LEVEL_WEEKS, _SEASON_SHARES))
+    backtest = _forecasts(history, strength, range(horizon, _YEAR // 2, horizon), settings, horizon)
+    errors = (
+        backtest.join(history, ["location_key", "age"])
+        .groupBy("weeks", "share")
+        .agg(F.sum(money("abs(forecast - net_sales)")))
+    )
+    error_of = {(weeks, share): error for weeks, share, error in errors.collect()}
+    best = min(settings, key=lambda setting: error_of.get(setting, 0))
+    return _forecasts(history, strength, [0], [best], horizon).select(
+        "location_key", F.date_sub(start, 7 * F.col("age")).alias("week_start_date"), "forecast"
     )
-    forecast = level * _coming_strength(strength, horizon)
-    return history.groupBy("location_key").agg(forecast.alias("forecast"))
-
-
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Hold each week to a multiple of the upper quartile, so a flood of resends teaches nothing."""
-    quartile = F.percentile_approx("net_sales", 0.75).over(Window.partitionBy("location_key"))
-    return history.withColumn("net_sales", money(F.least("net_sales", _SPIKE_FACTOR * quartile)))
 
 
 def _week_strength(history: DataFrame) -> dict[int, float]:
-    """One number per week of the calendar, by the week's age."""
-    usual = F.avg("net_sales").over(Window.partitionBy("location_key"))
-    weeks = history.withColumn("usual", usual).groupBy("age")
-    return dict(weeks.agg(ratio(F.sum("net_sales"), F.sum("usual"))).collect())
+    """One number per week, by its age. Rounding bounds the values that a median must hold."""
+    typical = F.median(F.expr("round(ln(net_sales / usual), 3)"))
+    return {age: math.exp(log) for age, log in history.groupBy("age").agg(typical).collect()}
+
+
+def _forecasts(
+    history: DataFrame,
+    strength: dict[int, float],
+    origins: Sequence[int],
+    settings: Sequence[tuple[int, float]],
+    horizon: int,
+) -> DataFrame:
+    """What each setting forecasts from the weeks older than each origin, for the next ones."""
+    by_age = array_literal((strength.get(age, 1) for age in range(_YEAR + 1)), "double")
+    levels = (
+        history.withColumn("origin", F.explode(array_literal(origins, "int")))
+        .withColumn("weeks", F.explode(array_literal({weeks for weeks, _ in settings}, "int")))
+        .where(f"age > origin AND age <= origin + greatest(weeks, {horizon})")
+        .groupBy("location_key", "origin", "weeks")
+        .agg(
+            F.median(F.col("net_sales") / F.get(by_age, "age")).alias("level"),
+            F.expr(f"count_if(age <= origin + {horizon}) = {horizon} AS is_trading"),
+        )
+        .where("is_trading")
+    )
+    outlooks = ", ".join(
+        f"({origin}, {weeks}, {share}D, {age}, {_outlook(strength, origin, age, share, horizon)}D)"
+        for origin, (weeks, share) in product(origins, settings)
+        for age in range(origin, origin - horizon, -1)
+    )
+    columns = "origin, weeks, share, age, outlook"
+    outlooks = history.sparkSession.sql(f"VALUES {outlooks} AS outlooks ({columns})")
+    forecasts = levels.join(F.broadcast(outlooks), ["origin", "weeks"])
+    return forecasts.withColumn("forecast", F.col("level") * F.col("outlook"))
 
 
-def _coming_strength(strength: dict[int, float], horizon: int) -> float:
-    """The recent strength, moved half as far as it went on to move a year ago."""
+def _outlook(strength: dict[int, float], origin: int, age: int, share: float, span: int) -> float:
+    """The strength before the origin, moved by a share of how it went on to move a year earlier."""
 
-    def median_from(youngest: int) -> float | None:
-        known = [strength[age] for age in range(youngest, youngest + horizon) if age in strength]
+    def before(week: int) -> float | None:
+        known = [strength[age] for age in range(week + 1, week + span + 1) if age in strength]
         return median(known) if known else None
 
-    recent = median_from(1)
-    year_ago, year_ago_next = median_from(1 + 52), median_from(1 + 52 - horizon)
-    seasonal_move = year_ago_next / year_ago if year_ago and year_ago_next else 1.0
-    return (recent or 1.0) * math.sqrt(seasonal_move)
+    then, then_next = before(origin + _YEAR), strength.get(age + _YEAR)
+    return (before(origin) or 1.0) * (then_next / then if then and then_next else 1.0) ** share

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import LEDGER
 from tillbook.functions.money import totals
 from tillbook.model import LOCATION_DAY, StarModel
 from tillbook.operators.anomalies import score_entries, weekday_outliers
-from tillbook.operators.conform import SOURCE_CODE
+from tillbook.operators.conform import SOURCE_CODE, location_codes
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordering import with_row_number
 
@@ -21,25 +22,31 @@ def daily_sales_outliers(
 
 
 def score_ledger_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ledger entry, ranked by how unusual it is for its store, account and season.
+    """Every ledger entry, ranked by how unusual it is for its store, account, season and sales.
 
-    `location_key` is set where exactly one location holds the entry's code. Entries without an
-    amount have no score and come last.
+    `location_key` and that day's `day_sales` are set where exactly one location holds the entry's
+    code. Entries without an amount have no score and come last.
     """
     model = StarModel.open(spark, data_dir)
     sole_holder = F.expr("if(count(*) = 1, min(location_key), NULL) AS location_key")
-    holders = model.codes.groupBy(*SOURCE_CODE).agg(sole_holder)
-    scored = lookup_join(score_entries(model.ledger), holders, SOURCE_CODE, "left").selectExpr(
+    holders = location_codes(model.locations, [LEDGER]).groupBy(*SOURCE_CODE).agg(sole_holder)
+    daily = model.totals(model.dated_sales, LOCATION_DAY, *totals("net_sales"))
+    entries = lookup_join(model.ledger.drop("account_name"), holders, SOURCE_CODE, "left")
+    scored = score_entries(entries, daily).selectExpr(
         "source_id AS entry_id",
         "code AS location_code",
         "location_key",
         "account_code",
         "business_date AS posting_date",
         "amount",
+        "day_sales",
         "expected_amount",
         "compared_with",
         "reason",
         "anomaly_score",
+        "arrival",
     )
-    ties = ["entry_id", "location_code", "account_code", "posting_date", "amount"]
-    return with_row_number(scored, [F.desc_nulls_last("anomaly_score"), *ties], "anomaly_rank")
+    # The last key lets the sort spread a flood of identical entries over many tasks.
+    ties = ["entry_id", "location_code", "account_code", "posting_date", "amount", "arrival"]
+    order = [F.desc_nulls_last("anomaly_score"), *ties]
+    return with_row_number(scored, order, "anomaly_rank").drop("arrival")

@@ -66,10 +66,8 @@ def forecast_weekly_sales(
         .agg(ratio(F.sum("net_sales"), F.count("*")).alias("baseline"), F.count("*").alias("weeks"))
         .where(F.col("weeks") == _TEST_WEEKS)
     )
-    test_weeks = F.explode(F.array(*(F.date_add(start, 7 * n) for n in range(_TEST_WEEKS))))
     tested = (
         baselines.join(forecast_weeks(weekly, first_week, _TEST_WEEKS), "location_key")
-        .withColumn("week_start_date", test_weeks)
         .join(weekly, LOCATION_WEEK, "left")
         .select(*LOCATION_WEEK, or_zero("net_sales").alias("actual_sales"), "baseline", "forecast")
     )
