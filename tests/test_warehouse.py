@@ -5,6 +5,7 @@ import pytest
 from tests.support import rows_of
 from tillbook import Warehouse
 from tillbook.functions.money import tallies
+from tillbook.sources import stored_table
 from tillbook.sources.keyed_table import KeyedTable
 
 
@@ -49,10 +50,37 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, target):
 
 
 def test_accumulating_writes_only_touched_keys_and_survives_compaction(spark, table):
-    counts = KeyedTable(table, ["key"], max_loads=3)
+    counts = KeyedTable(table, ["key"], fan_in=2)
     for batch in (0, 1, 1, 2, 3, 0, 4):
         rows = spark.sql(f"VALUES (NULL, 1L), ({batch}, 1L), ({batch + 1}, 1L) AS rows (key, n)")
         counts.accumulate(rows, tallies("n"), f"batch-{batch}")
     assert rows_of(counts.read()) == [(0, 1), (1, 2), (2, 2), (3, 2), (4, 2), (5, 1), (None, 5)]
     assert rows_of(table.read_batch("batch-4")) == [(4, 2), (5, 1), (None, 5)]
-    assert [load.is_full for load in table.current_loads()] == [True, False, False]
+    assert [load.level for load in table.current_loads()] == [0, 1, 0, 0]
+
+    # By now the changes outweigh the bulk, so the next merge of loads rewrites it.
+    counts.upsert(spark.sql("SELECT 0 AS key, 9L AS n"), "batch-5")
+    assert [load.is_full for load in table.current_loads()] == [True, False]
+    assert rows_of(counts.read()) == [(0, 9), (1, 2), (2, 2), (3, 2), (4, 2), (5, 1), (None, 5)]
+
+
+def test_small_batches_neither_shuffle_nor_rewrite_a_large_base(large_spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "it's [odd] {x} 100%")
+    table = Warehouse(large_spark, root, sole_writer=True)["versions"]
+    versions = KeyedTable(table, ["id"], bucketed=True, fan_in=4)
+    versions.upsert(large_spark.range(100_000).selectExpr("id", "-1 AS batch"), "base")
+    with monkeypatch.context() as patch:
+        patch.setattr(stored_table, "glob", lambda *_: pytest.fail("listed the loads again"))
+        for batch in range(20):
+            rows = large_spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS batch")
+            versions.upsert(rows, f"batch-{batch}")
+    assert [load.level for load in table.current_loads()] == [0, 2, 0, 0, 0, 0]
+    assert table.current_loads()[0].batch == "base"
+
+    found = versions.rows_for(large_spark.range(0, 30, 10))
+    assert rows_of(found) == [(0, 0), (10, 10), (20, 19)]
+    lines = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [number for number, line in enumerate(lines) if "Bucketed: true" in line]
+    assert len(scans) == 2
+    assert not any("Exchange" in line for scan in scans for line in lines[scan - 3 : scan])
+    assert Warehouse(large_spark, root).read("versions").where("batch = -1").count() == 100_000 - 21

@@ -11,13 +11,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+# Spark would otherwise take brackets and braces in a table's location for a pattern.
+_GLOB_OPTION = "__globPaths__"
+
 
 def write_buckets(
     spark: SparkSession, writer: DataFrameWriter, path: str, keys: Sequence[str], buckets: int
 ) -> None:
     """Save rows to a new folder. Partition them by the keys first, to get one file per bucket."""
     with _passing_table(spark) as name:
-        writer.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name)
+        located = writer.option("path", path).option(_GLOB_OPTION, "false")
+        located.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
 
 
 def read_buckets(
@@ -28,6 +32,7 @@ def read_buckets(
     with _passing_table(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+            f"OPTIONS ({_GLOB_OPTION} 'false') "
             f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS "
             f"LOCATION '{location}'"
         )

@@ -1,6 +1,7 @@
 """Paths on whatever file system the cluster uses."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,26 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file at any depth, also of those that Spark's readers hide."""
+    file_system, path = _resolve(spark, folder)
+    for entry in file_system.listStatus(path):
+        name = entry.getPath().toString()
+        yield from walk(spark, name) if entry.isDirectory() else [(name, entry.getLen())]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its scheme."""
+    file_system, path = _resolve(spark, str(path))
+    return file_system.makeQualified(path).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, path = _resolve(spark, path)

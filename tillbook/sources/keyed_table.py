@@ -9,61 +9,69 @@ from pyspark.sql import functions as F
 from tillbook.operators.calendar import date_span
 from tillbook.operators.joins import null_safe_join, union_all
 from tillbook.scratch import checkpoint
-from tillbook.sources.files import glob, touch
-from tillbook.sources.stored_table import Table
+from tillbook.sources.files import folder_bytes, glob, touch
+from tillbook.sources.stored_table import Load, Table, full_level
 
 _KEYS_MARKER = "_keys="
 
 
-def stored_keys(table: Table) -> list[str]:
-    """The keys of a table that takes upserts, as left for its readers; none for other tables."""
-    markers = glob(table.spark, table.path, f"{_KEYS_MARKER}*")
-    return markers[0].rpartition("=")[2].split(",") if markers else []
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key; null is a key value like any other.
 
-    The table is rewritten whole once in `max_loads` batches, which keeps reads cheap. If one key is
-    a date, name it as `period`: rows are then stored in its order, and a merge reads only the dates
-    that its batch spans.
+    The first load is the bulk. Later ones are merged among themselves, `fan_in` at a time, and the
+    bulk is rewritten only once they rival it in size. A batch need not shuffle what is stored:
+
+    - if one key is a date, name it as `period`, and a merge reads only the dates of its batch;
+    - if the keys are never null, make the table `bucketed`, and only the batch is shuffled.
     """
 
     table: Table
     keys: Sequence[str]
     period: str | None = None
-    max_loads: int = 16
+    bucketed: bool = False
+    fan_in: int = 8
+
+    @classmethod
+    def find(cls, table: Table) -> "KeyedTable | None":
+        """The table with the keys that its writer left for readers; None if it takes no upserts."""
+        markers = glob(table.spark, table.path, f"{_KEYS_MARKER}*")
+        if not markers:
+            return None
+        keys = markers[0].rpartition("=")[2].split(",")
+        return cls(table, keys, bucketed=any(load.buckets for load in table.current_loads()))
 
     def read(self) -> DataFrame:
         """The current rows. Only the changes are sorted; the bulk is filtered by their keys."""
-        bulk, *changes = self._versions()
+        bulk, *changes = self.table.current_loads()
         if not changes:
-            return bulk.drop("_load")
-        changed = self._newest(union_all(changes))
-        unchanged = null_safe_join(bulk, changed.select(*self.keys), self.keys, "left_anti")
+            return self.table.read_loads([bulk])
+        changed = self._newest(union_all(map(self._plain, changes)))
+        unchanged = self._filtered(self._joinable(bulk), changed, "left_anti")
         return unchanged.drop("_load").unionByName(changed)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`; before the first write, `wanted` emptied."""
-        versions = self._versions()
-        if not versions:
+        loads = self.table.current_loads()
+        if not loads:
             return wanted.limit(0)
-        stored = union_all(versions)
+        parts = [self._joinable(load) for load in loads if load.buckets]
+        if unbucketed := [self._plain(load) for load in loads if not load.buckets]:
+            parts.append(union_all(unbucketed))
         if self.period is not None:
-            touched = date_span(wanted, self.period).contains(self.period)
-            stored = stored.where(touched | F.isnull(self.period))
-        found = null_safe_join(stored, wanted.select(*self.keys), self.keys, "left_semi")
-        return self._newest(found) if len(versions) > 1 else found.drop("_load")
+            touched = date_span(wanted, self.period).contains(self.period) | F.isnull(self.period)
+            parts = [part.where(touched) for part in parts]
+        found = union_all(self._filtered(part, wanted, "left_semi") for part in parts)
+        return self._newest(found) if len(loads) > 1 else found.drop("_load")
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace rows that are unique by key, unless the batch has been applied."""
-        loads = self.table.current_loads()
-        if not loads:
+        if not self.table.exists():
             touch(self.table.spark, f"{self.table.path}/{_KEYS_MARKER}{','.join(self.keys)}")
-        if len(loads) >= self.max_loads and batch not in self.table.batches():
-            self.table.replace(self._in_order(self.read()), batch=loads[-1].batch)
-        self.table.append(self._in_order(rows), batch)
+            self.table.append(self._in_order(rows), batch, bucket_by=self._bucket_by)
+        elif batch not in self.table.batches():
+            self._merge_changes()
+            self.table.append(self._in_order(rows), batch)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Upsert rows that are unique by key, folding in the stored rows with the same keys.
@@ -81,14 +89,41 @@ class KeyedTable:
         """Fold a batch's totals into the stored ones, with the aggregates that made them."""
         self.merge(totals, lambda rows: rows.groupBy(*self.keys).agg(*aggregates), batch)
 
+    def rewrite(self) -> None:
+        """Store the current rows as one load."""
+        batch = self.table.current_loads()[-1].batch
+        self.table.replace(self._in_order(self.read()), batch=batch, bucket_by=self._bucket_by)
+
+    @property
+    def _bucket_by(self) -> Sequence[str]:
+        return self.keys if self.bucketed else ()
+
+    def _merge_changes(self) -> None:
+        while level := full_level((loads := self.table.current_loads())[1:], self.fan_in):
+            bulk_bytes, *change_bytes = (folder_bytes(self.table.spark, x.path) for x in loads)
+            if sum(change_bytes) >= bulk_bytes:
+                self.rewrite()
+            else:
+                merged = self._in_order(self._newest(union_all(map(self._plain, level))))
+                self.table.fold(level, merged, bucket_by=self._bucket_by)
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows if self.period is None else rows.sortWithinPartitions(self.period)
 
-    def _versions(self) -> list[DataFrame]:
-        return [
-            self.table.read_loads([load]).withColumn("_load", F.lit(load.number))
-            for load in self.table.current_loads()
-        ]
+    def _plain(self, load: Load) -> DataFrame:
+        return self.table.read_loads([load]).withColumn("_load", F.lit(load.number))
+
+    def _joinable(self, load: Load) -> DataFrame:
+        if not load.buckets:
+            return self._plain(load)
+        return self.table.read_bucketed(load, self.keys).withColumn("_load", F.lit(load.number))
+
+    def _filtered(self, stored: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        keys = other.select(*self.keys)
+        if self.bucketed:
+            # Spark uses buckets for plain equality only.
+            return stored.join(keys, list(self.keys), how).select(*stored.columns)
+        return null_safe_join(stored, keys, self.keys, how)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_load")))

@@ -164,6 +164,14 @@ class Table:
         self._finish(load)
         return written
 
+    def replace_by_month(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+        """Replace a fact, with a partition per `month_start`.
+
+        Rebalancing keeps every task from writing every month, and still splits a large month.
+        """
+        spread = rows.hint("rebalance", "month_start")
+        return self.replace(spread, partition_by="month_start", audit=audit)
+
     def append(self, rows: DataFrame, batch: str, *, bucket_by: Sequence[str] = ()) -> None:
         """Add rows, unless a batch of this name has been applied before."""
         if batch not in self.batches():

@@ -1,5 +1,7 @@
 """The jobs' output tables under one root folder."""
 
+import re
+import threading
 from collections.abc import Mapping
 from functools import partial
 
@@ -8,20 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.scratch import new_run_folder
 from tillbook.session import run_together
 from tillbook.sources.files import escape_glob, glob
-from tillbook.sources.keyed_table import KeyedTable, stored_keys
+from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.stored_table import Table
 
+# View names are shared by all threads of a session.
+_VIEW_NAMES = threading.RLock()
+
 
 class Warehouse:
-    """Tables by name. Without a root, it is a new folder in the cluster's shared folder."""
+    """Tables by name. Without a root, it is a new folder in the cluster's shared folder.
+
+    A job that writes many batches says that it is the `sole_writer` of the tables it uses, which
+    spares it listing their folders again and again.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, *, sole_writer: bool = False):
         self.spark = spark
         self.root = str(root or new_run_folder(spark)).rstrip("/")
+        self._sole_writer = sole_writer
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:
-        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
+        table = Table(self.spark, f"{self.root}/{name}", sole_writer=self._sole_writer)
+        return self._tables.setdefault(name, table)
 
     def table_names(self) -> list[str]:
         """The names of the tables that have been written to."""
@@ -29,8 +40,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows, whether its job replaces, appends or upserts them."""
-        keys = stored_keys(self[name])
-        return KeyedTable(self[name], keys).read() if keys else self[name].read()
+        return (KeyedTable.find(self[name]) or self[name]).read()
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return each as read back."""
@@ -40,16 +50,29 @@ class Warehouse:
     def compact(self, name: str) -> None:
         """Rewrite a table of many loads as one. Its job must not be running."""
         loads = self[name].current_loads()
-        if len(loads) > 1:
-            self[name].replace(self.read(name), batch=loads[-1].batch)
+        if len(loads) < 2:
+            return
+        if keyed := KeyedTable.find(self[name]):
+            keyed.rewrite()
+        else:
+            self[name].replace(self[name].read(), batch=loads[-1].batch)
 
     def create_view(self, name: str, database: str | None = None) -> None:
-        """Point a SQL view at a table that was just replaced: in a database, or for the session."""
+        """Point a SQL view at a table's current loads: in a database, or for the session."""
+        rows = self.read(name)
         if database is None:
-            self.read(name).createOrReplaceTempView(name)
+            with _VIEW_NAMES:
+                rows.createOrReplaceTempView(name)
             return
-        (load,) = self[name].current_loads()
-        files = escape_glob(load.path).replace("`", "``")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`"
-        )
+        if KeyedTable.find(self[name]):
+            raise ValueError(f"{name} takes upserts, so it can only be a view of the session")
+        folders = (escape_glob(load.path).replace("`", "``") for load in self[name].current_loads())
+        loads = (f"SELECT {', '.join(rows.columns)} FROM parquet.`{path}`" for path in folders)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {' UNION ALL '.join(loads)}")
+
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL on the tables by name. Those that it mentions become views of the session."""
+        with _VIEW_NAMES:
+            for name in set(self.table_names()) & set(re.findall(r"\w+", query.lower())):
+                self.create_view(name)
+            return self.spark.sql(query)

@@ -31,7 +31,7 @@ def stream_unmapped_codes(
     `unmapped_code_alerts` with the figures at the time the code was first seen.
     """
     model = StarModel.open_streams(spark, data_dir, pace.files_per_batch)
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, sole_writer=True)
     unmapped = KeyedTable(warehouse["live_unmapped_codes"], SOURCE_CODE)
     alerts = warehouse["unmapped_code_alerts"]
 
@@ -63,8 +63,8 @@ def stream_latest_transactions(
     Each new version is stored together with the one it replaced. The totals take that pair as a
     credit and a debit, so they can be brought up to date after a stop between the two writes.
     """
-    warehouse = Warehouse(spark, target)
-    versions = KeyedTable(warehouse["current_transactions"], ["transaction_id"])
+    warehouse = Warehouse(spark, target, sole_writer=True)
+    versions = KeyedTable(warehouse["current_transactions"], ["transaction_id"], bucketed=True)
     days = KeyedTable(warehouse["live_store_days"], _STORE_DAY)
     sums = [*tallies("transactions", "amounts"), *totals("net_sales")]
 

@@ -26,7 +26,7 @@ def stream_weekly_pnl(
 ) -> DataFrame:
     """Keep the weekly report live from three streams, revising a week whenever rows for it come."""
     model = StarModel.open_streams(spark, data_dir, pace.files_per_batch)
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, sole_writer=True)
     report = KeyedTable(warehouse["live_weekly_pnl"], LOCATION_WEEK, "week_start_date")
     sums = totals(*AMOUNTS)
 
@@ -47,7 +47,7 @@ def stream_store_day_close(
     rows still revise them.
     """
     model = StarModel.open_streams(spark, data_dir, pace.files_per_batch)
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, sole_writer=True)
     arrivals = KeyedTable(warehouse["store_day_arrivals"], LOCATION_DAY, "business_date")
     closed = KeyedTable(warehouse["closed_store_days"], LOCATION_DAY, "business_date")
     arrived = {
@@ -76,7 +76,7 @@ def stream_week_measures(
     Unmatched sales stay among them under a null location, since they move the anchor too.
     """
     model = StarModel.open_streams(spark, data_dir, pace.files_per_batch)
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, sole_writer=True)
     recent, tiles = warehouse["recent_daily_sales"], warehouse["week_tiles"]
     sums = totals("net_sales")
 
