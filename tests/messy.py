@@ -139,6 +139,16 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         key = rng.choice([None] * 6 + [1, 1, 3, 4, 6, 9, 404])
         return filter_id, brand, region, key, bound(), bound()
 
+    def tenure() -> tuple:
+        key = rng.choice([None, 404, *(location[0] for location in _LOCATIONS)])
+        feed, codes = rng.choice([("toast", _TOAST_CODES), ("qu", _QU_CODES), ("QU", ["Q-6"])])
+        return key, feed, rng.choice(codes), bound(), bound()
+
+    def budget(budget_id: int) -> tuple:
+        cell = rng.choice([1, 9, 404]), rng.choice([24, 2024, 2025]), rng.choice([0, 1, 2, 12, 13])
+        values = (*cell, amount() * 99, amount(), amount())
+        return budget_id, *(None if rng.random() < 0.1 else value for value in values)
+
     extremes = [
         ("MAX", "OFFICE", 1900, "Suspense", "2024-01-05", sign + "9999999999.99", "2024-01-06")
         for sign in ("", "", "-")
@@ -166,4 +176,6 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "fiscal_years": [("2024-01-01", 2024), ("2025-01-06", 2025)],
         "report_dates": [(date, None) for date in (*dates[:9], *dates[5:7], None, dates[12])],
+        "dated_location_crosswalk": [tenure() for _ in range(90)],
+        "location_budgets": [*map(budget, range(80))],
     }

@@ -1,7 +1,10 @@
 """What the dimension jobs store and report besides their result."""
 
+import pytest
+
 from tests.support import assert_as_stated, rows_of
 from tillbook import StarModel, Warehouse
+from tillbook.plans.facts.publish import publish_star_model
 from tillbook.plans.locations import repair
 
 
@@ -37,6 +40,8 @@ def test_changes_build_on_each_other_and_can_be_repeated(spark, messy_dir, targe
     assert stored[6] == (None, "Brand B", None, None, "Q-6b", None)
     assert stored[50] == (None, "Brand D", None, None, None, None)
     assert apply_all() == stored
+    publish_star_model(spark, messy_dir, target)
+    assert {row[0]: row[1:] for row in rows_of(spark.table("dim_locations"))} == stored
 
     warehouse = Warehouse(spark, target)
     assert rows_of(warehouse["overlong_crosswalk_lines"].read(), "location_key") == [(8,)]
@@ -50,3 +55,12 @@ def test_a_stopped_merge_leaves_the_old_dimension_whole(spark, messy_dir, target
         repair.merge_location_snapshot(spark, messy_dir, target)
     stored = Warehouse(spark, target)["dim_locations"].read()
     assert_as_stated(stored, messy_dir, "repair_location_dimension")
+
+
+@pytest.mark.parametrize("table", ["crosswalk_changes", "dim_locations"])
+def test_a_stopped_backfill_still_delivers_its_report(spark, messy_dir, target, stop_at, table):
+    with stop_at(table):
+        repair.reapply_crosswalk(spark, messy_dir, target)
+    for _ in range(2):
+        report = repair.reapply_crosswalk(spark, messy_dir, target)
+        assert_as_stated(report, messy_dir, "reapply_crosswalk")

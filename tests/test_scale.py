@@ -1,22 +1,30 @@
 """The operators that exist for scale give plain results, and the plans have the intended shape."""
 
+import datetime
 import random
 from itertools import accumulate
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 from tillbook import StarModel
+from tillbook.feeds import FEEDS
+from tillbook.measures import saved_filters
+from tillbook.operators.calendar import date_span
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup_join, null_safe_join
 from tillbook.operators.ordering import with_row_number, with_running_total
 from tillbook.operators.sizing import fits_broadcast, measure_bytes
-from tillbook.plans.facts.sales import enrich_sales
+from tillbook.plans.estimates.outliers import score_ledger_anomalies
+from tillbook.plans.facts.sales import conformed_net_sales, enrich_sales
 from tillbook.plans.reports.movement import prime_cost_ranking
+from tillbook.plans.reports.saved_views import slice_measures
 from tillbook.plans.reports.weeks import rolling_4_week_avg
 from tillbook.scratch import shared_folder
+from tillbook.sources.tables import span_from_footers
 
 
 @pytest.fixture
@@ -96,6 +104,51 @@ def test_sales_are_not_shuffled_to_meet_a_small_dimension(spark, sample_dir, pla
     assert "hashpartitioning(feed" not in plan
 
 
+def test_sales_meet_no_ledger_codes_and_are_not_sorted(large_spark, sample_dir, plan_of):
+    plan = plan_of(enrich_sales(large_spark, sample_dir))
+    assert "ShuffledHashJoin [feed" in plan
+    assert "r365" not in plan and "SortMergeJoin" not in plan
+
+
+def test_a_fact_has_about_one_file_per_month_however_many_tasks(large_spark, sample_dir):
+    fact = conformed_net_sales(large_spark, sample_dir)
+    months = fact.selectExpr("trunc(transaction_date, 'month')").distinct().count()
+    assert len(fact.inputFiles()) == months
+
+
+def test_the_calendar_s_span_comes_from_footers_where_they_have_it(spark, sample_dir, tmp_path):
+    scanned = date_span(StarModel.open(spark, sample_dir).feed_rows, "business_date")
+    assert span_from_footers(spark, sample_dir, FEEDS) == scanned
+    for feed in FEEDS:
+        rows = pq.read_table(f"{sample_dir}/{feed.table.name}.parquet")
+        pq.write_table(rows, tmp_path / f"{feed.table.name}.parquet", write_statistics=False)
+    assert span_from_footers(spark, str(tmp_path), FEEDS) is None
+    assert StarModel.open(spark, str(tmp_path)).span == scanned
+
+
+def test_a_flood_of_equal_entries_is_ranked_by_several_tasks(large_spark, tmp_path):
+    flood = [("G", "A", 5100, "Food", "2024-01-01", -5, "2024-01-02")] * 900
+    ranked = score_ledger_anomalies(large_spark, write_tables(tmp_path, r365_gl_entries=flood))
+    per_task = ranked.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 450
+
+
+def test_many_ranges_of_one_scope_need_no_more_window_rows_than_days(spark, tmp_path, monkeypatch):
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(n) for n in range(40)]
+    filters = [(n, None, None, None, days[n // 40], days[n % 40]) for n in range(1600)]
+    tables = {
+        "dim_locations": [(1, None, None, None, "A")],
+        "toast_transactions": [(None, "A", day, 1, 0, 1, day) for day in days[15:25]],
+        "report_filters": filters,
+    }
+    spy = Mock(wraps=saved_filters._running_totals)
+    monkeypatch.setattr(saved_filters, "_running_totals", spy)
+    answers = slice_measures(spark, write_tables(tmp_path, **tables))
+    found = rows_of(answers, "filter_id", "transactions")
+    assert found == [(n, sum(a <= day <= b for day in days[15:25])) for n, *_, a, b in filters]
+    assert spy.call_args.args[1].count() == 11
+
+
 def test_totals_need_no_broadcast(large_spark, sample_dir, plan_of):
     model = StarModel.open(large_spark, sample_dir)
     sums = F.sum("net_sales").alias("net_sales")

@@ -11,6 +11,7 @@ AccountRange = tuple[int, int]
 REVENUE_ACCOUNTS = (4000, 4999)
 COGS_ACCOUNTS = (5000, 5999)
 LABOR_ACCOUNTS = (6000, 6999)
+OTHER_COST_ACCOUNTS = (7000, 7999)
 
 COST_CLASSES = {"COGS": COGS_ACCOUNTS, "Labor": LABOR_ACCOUNTS}
 

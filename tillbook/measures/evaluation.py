@@ -6,17 +6,19 @@ the trailing period hang on the anchor and reach past the date slicer, while the
 always applies. Sales never move the anchor: a store that was shut this week has no value.
 """
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import trailing_start, week_start
+from tillbook.functions.dates import TRAILING_DAYS, trailing_start, week_start
 from tillbook.functions.expressions import array_literal, date_literal
 from tillbook.functions.money import partial_sums
 from tillbook.measures.definitions import (
     MEASURES,
+    TRAILING_PERIOD,
     VISIBLE_DAYS,
     BaseMeasure,
     Catalog,
@@ -78,7 +80,7 @@ def slice_facts(model: StarModel, rows: DataFrame, slicers: Slicers) -> DataFram
     """The placed feed rows behind a report, for drilling through to single transactions."""
     if slicers.dates is not None:
         days = _visible_days(model.calendar, slicers).selectExpr("calendar_date AS business_date")
-        in_range = rows.where(date_span(days, "business_date").contains("business_date"))
+        in_range = rows.where(date_span(days, "business_date").contains_facts())
         rows = lookup_join(in_range, days, ["business_date"], "left_semi")
     return _slice_locations(model, slicers).place(rows)
 
@@ -127,6 +129,14 @@ def _placeholders(model: StarModel, attributes: list[str], day: Column) -> DataF
     return model.locations.select(*attributes).distinct().withColumn("business_date", day)
 
 
+def _days_up_to(anchor: datetime.date | None, spans: set[str]) -> DateSpan:
+    """The trailing period if a measure needs it, or else just the current week."""
+    if anchor is None:
+        return DateSpan(None, None)
+    days_before = TRAILING_DAYS - 1 if TRAILING_PERIOD in spans else anchor.weekday()
+    return DateSpan(anchor - datetime.timedelta(days_before), anchor)
+
+
 def _totals_per_span(
     model: StarModel,
     rows: DataFrame,
@@ -140,7 +150,7 @@ def _totals_per_span(
     anchor = date_literal(None if spans == {VISIBLE_DAYS} else model.span.last)
     context = {"anchor_date": anchor, VISIBLE_DAYS: F.lit(True)}
     if VISIBLE_DAYS not in spans:
-        rows = rows.where(F.col("business_date") >= trailing_start(anchor))
+        rows = rows.where(_days_up_to(model.span.last, spans).contains_facts())
     needs_week = " OR ".join(sorted(measure.span for measure in base if measure.by_week))
     marked = mark_spans(rows.withColumns(context)).withColumn(
         "fact_week", F.expr(f"if({needs_week or 'false'}, fact_week, NULL)")
@@ -165,7 +175,8 @@ def _totals_per_day(
     first, last, anchors = reach.selectExpr(
         "min(business_date)", "max(business_date)", "collect_set(anchor_date)"
     ).first()
-    rows = rows.where(DateSpan(first, last).contains("business_date") | F.isnull("business_date"))
+    is_undated = F.isnull("business_date") & F.isnull("month_start")
+    rows = rows.where(DateSpan(first, last).contains_facts() | is_undated)
     daily = model.totals(rows, [*attributes, "business_date"], *sums)
     if keep_empty:
         every_anchor = F.explode(array_literal(anchors, "date"))

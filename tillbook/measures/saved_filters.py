@@ -12,34 +12,60 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import trailing_days, trailing_start, week_start
 from tillbook.functions.expressions import date_literal
-from tillbook.functions.money import MONEY, or_zero, prime_cost_ratio, tallies, totals
+from tillbook.functions.money import money, or_zero, prime_cost_ratio, tallies, totals
 from tillbook.measures.definitions import aggregate_measures, mark_spans
 from tillbook.model import AMOUNTS, StarModel
 from tillbook.operators.calendar import DateSpan
 from tillbook.operators.joins import lookup_join, null_safe_join, union_all
+from tillbook.operators.sizing import fits_broadcast
 from tillbook.scratch import checkpoint
 
 # A null in a scope means "any". A location's scope has no brand or region.
 _SCOPE = ["location_key", "brand", "region"]
-
-# Day numbers beyond any date. Undated facts sort first, so that every lower bound excludes them.
-_UNDATED = -(2**32)
-_END_OF_TIME = 2**32
+_FIGURES = ["transactions", *AMOUNTS]
 
 
 def measures_per_filter(model: StarModel, filters: DataFrame) -> DataFrame:
-    """Transactions, net sales, COGS, labor and prime cost of the facts that pass each filter."""
-
-    def answer(ranges: DataFrame) -> DataFrame:
-        sums = [*tallies("transactions"), *totals(*AMOUNTS)]
-        return _range_totals(_scope_totals(model, model.postings, "business_date", sums), ranges)
+    """Transactions, net sales, COGS, labor and prime cost of the facts that pass each filter.
 
-    return _answer_filters(model, filters, ["date_from", "date_to"], answer).select(
-        "filter_id",
-        or_zero("transactions").alias("transactions"),
-        *AMOUNTS,
-        prime_cost_ratio().alias("prime_cost_pct"),
-    )
+    A range's total is the running total at its end less the one before its start. Days are numbered
+    from 1 and held to the calendar, and undated facts stand on day 0, which only a filter without
+    dates includes. So a scope has no more ends than days, however many filters share it.
+    """
+    first, last = map(date_literal, model.span)
+
+    def day_of(date: Column) -> Column:
+        return F.datediff(date, first) + 1
+
+    def clamped(day: Column) -> Column:
+        return F.least(F.greatest(day, F.lit(0)), or_zero(day_of(last)))
+
+    has_dates = F.isnotnull("date_from") | F.isnotnull("date_to")
+    ends = {
+        "before": F.when(has_dates, clamped(day_of(F.col("date_from")) - 1)).otherwise(-1),
+        "through": clamped(day_of(F.coalesce("date_to", last))),
+    }
+    scoped = checkpoint(_scoped(model, filters.withColumns(ends), list(ends)))
+    asked = scoped.where("is_consistent").select(*_SCOPE, F.explode(F.array(*ends)).alias("day"))
+    sums = [*tallies("transactions"), *totals(*AMOUNTS)]
+    daily = _scope_totals(model, model.postings, "business_date", sums)
+    daily = daily.withColumn("day", or_zero(day_of(F.col("business_date"))))
+    running = checkpoint(_running_totals(daily, asked.distinct()))
+
+    is_small = fits_broadcast(running)
+    for end in ends:
+        at_end = running.withColumnsRenamed({"day": end, "so_far": f"up_to_{end}"})
+        keys = [*_SCOPE, end]
+        scoped = lookup_join(scoped, at_end, keys, "left", null_safe=True, is_small=is_small)
+
+    def within(name: str) -> Column:
+        has_value = f"is_consistent AND up_to_through.{name}_days > up_to_before.{name}_days"
+        return F.expr(f"if({has_value}, up_to_through.{name} - up_to_before.{name}, NULL)")
+
+    amounts = (money(within(name)).alias(name) for name in AMOUNTS)
+    transactions = or_zero(within("transactions")).alias("transactions")
+    answers = scoped.select("filter_id", transactions, *amounts)
+    return answers.withColumn("prime_cost_pct", prime_cost_ratio())
 
 
 def current_week_per_filter(model: StarModel, filters: DataFrame) -> DataFrame:
@@ -83,15 +109,10 @@ def _anchor(span: DateSpan) -> Column:
     return F.when(latest >= F.greatest("date_from", date_literal(span.first)), latest)
 
 
-def _answer_filters(
-    model: StarModel,
-    filters: DataFrame,
-    dates: Sequence[str],
-    answer: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Ask `answer` about each distinct scope and dates, and hand the results to all filters."""
+def _scoped(model: StarModel, filters: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Each filter's scope and dates, and whether its slicers agree with each other."""
     homes = model.locations.selectExpr("location_key", "brand its_brand", "region its_region")
-    scoped = lookup_join(filters, homes, ["location_key"], "left").selectExpr(
+    return lookup_join(filters, homes, ["location_key"], "left").selectExpr(
         "filter_id",
         "location_key",
         "if(location_key IS NULL, brand, NULL) AS brand",
@@ -100,6 +121,16 @@ def _answer_filters(
         """location_key IS NULL OR (coalesce(brand, its_brand) <=> its_brand
                AND coalesce(region, its_region) <=> its_region) AS is_consistent""",
     )
+
+
+def _answer_filters(
+    model: StarModel,
+    filters: DataFrame,
+    dates: Sequence[str],
+    answer: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Ask `answer` about each distinct scope and dates, and hand the results to all filters."""
+    scoped = _scoped(model, filters, dates)
     question = [*_SCOPE, *dates]
     answers = answer(scoped.where("is_consistent").select(*question).distinct())
     answers = checkpoint(answers.withColumn("is_consistent", F.lit(True)))
@@ -127,38 +158,16 @@ def _scope_totals(model: StarModel, rows: DataFrame, period: str, sums: list[Col
     return union_all([per_location, per_group])
 
 
-def _range_totals(daily: DataFrame, ranges: DataFrame) -> DataFrame:
-    """A range's total is the running total at its end less the one before its start.
+def _running_totals(daily: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each scope and day that is asked for, the figures `so_far`. Other scopes are dropped.
 
-    Both ends are sorted in among the scope's days, so one window pass serves all ranges. The
-    ranges are distinct, so the calendar bounds a window however many filters share its scope.
     Counting the days that have a value tells a total of zero from no total.
     """
-    ends = ranges.where("coalesce(date_from <= date_to, true)").selectExpr(
-        "*",
-        f"""stack(2,
-            1, coalesce(unix_date(date_to), {_END_OF_TIME}),
-            -1, coalesce(unix_date(date_from) - 1, {_UNDATED} - int(date_to IS NULL))
-        ) AS (sign, day)""",
-    )
-    days = daily.withColumn("day", F.expr(f"coalesce(unix_date(business_date), {_UNDATED})"))
-    so_far = (
-        Window.partitionBy(*_SCOPE)
-        .orderBy("day", F.asc_nulls_first("sign"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    running = union_all([days, ends]).select(
-        *ranges.columns,
-        "sign",
-        *(F.sum(name).over(so_far).alias(f"{name}_sum") for name in ["transactions", *AMOUNTS]),
-        *(F.count(name).over(so_far).alias(f"{name}_days") for name in AMOUNTS),
-    )
-    amounts = (
-        f"if(sum(sign * {name}_days) > 0, cast(sum(sign * {name}_sum) AS {MONEY}), NULL) AS {name}"
-        for name in AMOUNTS
-    )
-    return (
-        running.where("sign IS NOT NULL")
-        .groupBy(*ranges.columns)
-        .agg(F.expr("sum(sign * transactions_sum) AS transactions"), *map(F.expr, amounts))
+    days = null_safe_join(daily, asked.select(*_SCOPE).distinct(), _SCOPE, "left_semi")
+    window = Window.partitionBy(*_SCOPE).orderBy("day")
+    so_far = F.struct(
+        *(or_zero(F.sum(name).over(window)).alias(name) for name in _FIGURES),
+        *(F.count(name).over(window).alias(f"{name}_days") for name in _FIGURES),
     )
+    stacked = union_all([days, asked.withColumn("is_asked", F.lit(True))])
+    return stacked.withColumn("so_far", so_far).where("is_asked").select(*asked.columns, "so_far")

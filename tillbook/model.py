@@ -19,9 +19,14 @@ from tillbook.operators.conform import (
 )
 from tillbook.operators.dimension import backfill_dimension
 from tillbook.operators.joins import lookup_join, union_all
-from tillbook.operators.sizing import fits_broadcast
+from tillbook.operators.sizing import fits_broadcast, fits_hash_join
 from tillbook.schemas import LOCATIONS, QU_CROSSWALK, QU_KEY, TableSchema
-from tillbook.sources.tables import read_repaired_locations, read_table, stream_table
+from tillbook.sources.tables import (
+    read_repaired_locations,
+    read_table,
+    span_from_footers,
+    stream_table,
+)
 
 AMOUNTS = ("net_sales", "cogs", "labor")
 LOCATION_DAY = ["location_key", "business_date"]
@@ -34,7 +39,7 @@ class StarModel:
 
     `sales`, `ledger`, `costs` and `postings` are feed rows in one layout that still carry their raw
     store code. `place` puts each row at its locations; `totals` aggregates them there without ever
-    shuffling single rows.
+    shuffling single rows. `folder` is set if the sources are the whole tables of a data folder.
     """
 
     spark: SparkSession
@@ -42,13 +47,15 @@ class StarModel:
     sales_feeds: Sequence[Feed] = SALES_FEEDS
     ledger_feed: Feed = LEDGER
     dimension: DataFrame | None = None
-    _measured: dict[tuple[str, ...], bool] = field(default_factory=dict, init=False, repr=False)
+    folder: str | None = None
+    _measured: dict[tuple, dict] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "StarModel":
         """The model over a data folder. A dimension that is repaired already is taken as it is."""
         source = cache(partial(read_table, spark, data_dir))
-        return cls(spark, source, dimension=read_repaired_locations(spark, data_dir))
+        dimension = read_repaired_locations(spark, data_dir)
+        return cls(spark, source, dimension=dimension, folder=data_dir)
 
     @classmethod
     def open_streams(
@@ -127,17 +134,25 @@ class StarModel:
     @cached_property
     def span(self) -> DateSpan:
         """The first and last business date in any feed row, placed or not."""
-        return date_span(self.feed_rows, "business_date")
+        feeds = [*self.sales_feeds, self.ledger_feed]
+        known = self.folder and span_from_footers(self.spark, self.folder, feeds)
+        return known or date_span(self.feed_rows, "business_date")
 
     @cached_property
     def calendar(self) -> DataFrame:
         """Every day of the span."""
         return build_calendar(self.spark, self.span)
 
-    def place(self, rows: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
-        """Feed rows with `location_key` and further attributes, once per matching location."""
-        lookup = self.codes.select(*SOURCE_CODE, "location_key", *attributes)
-        return lookup_join(rows, lookup, SOURCE_CODE, how, is_small=self._is_small(lookup))
+    def place(
+        self, rows: DataFrame, *attributes: str, feeds: Sequence[Feed] = (), how: str = "inner"
+    ) -> DataFrame:
+        """Feed rows with `location_key` and further attributes, once per matching location.
+
+        Name the `feeds` that the rows come from, and the lookup holds no other feed's codes.
+        """
+        codes = location_codes(self.locations, feeds) if feeds else self.codes
+        lookup = codes.select(*SOURCE_CODE, "location_key", *attributes)
+        return lookup_join(rows, lookup, SOURCE_CODE, how, **self._size_of(lookup, *feeds))
 
     def totals(
         self, rows: DataFrame, by: Sequence[str], *aggregates: Column, how: str = "inner"
@@ -169,7 +184,7 @@ class StarModel:
     ) -> DataFrame:
         # Reducing per store code first means that the join sees a busy store no more often than a
         # quiet one. Single days reduce little, so there a small lookup saves that extra shuffle.
-        if "business_date" in by and self._is_small(lookup):
+        if "business_date" in by and self._size_of(lookup)["is_small"]:
             joined = lookup_join(rows, lookup, SOURCE_CODE, how, is_small=True)
         else:
             own_columns = [name for name in by if name not in lookup.columns]
@@ -180,8 +195,10 @@ class StarModel:
                 joined = joined.repartition("location_key")
         return joined.groupBy(*by).agg(*aggregates)
 
-    def _is_small(self, lookup: DataFrame) -> bool:
-        columns = tuple(lookup.columns)
-        if columns not in self._measured:
-            self._measured[columns] = fits_broadcast(lookup)
-        return self._measured[columns]
+    def _size_of(self, lookup: DataFrame, *feeds: Feed) -> dict[str, bool]:
+        key = (*lookup.columns, *feeds)
+        if key not in self._measured:
+            is_small = fits_broadcast(lookup)
+            fits_tasks = is_small or fits_hash_join(lookup)
+            self._measured[key] = {"is_small": is_small, "fits_tasks": fits_tasks}
+        return self._measured[key]

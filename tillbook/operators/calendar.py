@@ -1,9 +1,10 @@
 """The daily calendar, with Monday weeks and the optional 4-4-5 fiscal year."""
 
 import datetime
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import each_day, month_start, week_start
@@ -25,6 +26,11 @@ class DateSpan(NamedTuple):
         """A filter for the span that reaches the scan."""
         return F.col(date_column).between(date_literal(self.first), date_literal(self.last))
 
+    def contains_facts(self) -> Column:
+        """A filter on `business_date` that also prunes the partitions of facts stored by month."""
+        months = DateSpan(*(day and day.replace(day=1) for day in self))
+        return self.contains("business_date") & months.contains("month_start")
+
 
 def date_span(rows: DataFrame, date_column: str) -> DateSpan:
     """The earliest and latest date in the rows. As constants they can prune later scans."""
@@ -57,20 +63,11 @@ def attach_fiscal_calendar(rows: DataFrame, date_column: str, years: DataFrame)
     `years` has one `year_start` and `fiscal_year` per year, few enough to become an expression. A
     day belongs to the latest year that has started; weeks past 52 join period 12.
     """
-    newest_first = sorted(years.select("year_start", "fiscal_year").collect(), reverse=True)
-
-    def of_year(value_for) -> str:
-        cases = " ".join(
-            f"WHEN {date_column} >= DATE '{start}' THEN {value_for(start, label)}"
-            for start, label in newest_first
-        )
-        return f"CASE {cases} END" if cases else "cast(NULL AS int)"
-
-    days_into_year = of_year(lambda start, _: f"datediff({date_column}, DATE '{start}')")
+    years = _newest_first(years)
     return rows.selectExpr(
         "*",
-        f"{of_year(lambda _, label: label)} AS fiscal_year",
-        f"cast({days_into_year} div 7 + 1 AS int) AS fiscal_week",
+        f"{_of_year(date_column, years, lambda _, label: label)} AS fiscal_year",
+        f"cast({_days_into_year(date_column, years)} div 7 + 1 AS int) AS fiscal_week",
     ).selectExpr(
         *rows.columns,
         "fiscal_year",
@@ -80,8 +77,32 @@ def attach_fiscal_calendar(rows: DataFrame, date_column: str, years: DataFrame)
     )
 
 
-def _by_fiscal_week(values: list[int]) -> str:
-    return f"get(array{tuple(values)}, if(fiscal_week > 52, 52, fiscal_week) - 1)"
+def fiscal_period_start(date_column: str, years: DataFrame) -> Column:
+    """The first day of the day's period in `attach_fiscal_calendar`."""
+    days = _days_into_year(date_column, _newest_first(years))
+    period_days = [7 * _PERIOD_OF_WEEK.index(period) for period in _PERIOD_OF_WEEK]
+    days_before = _by_fiscal_week(period_days, f"int({days} div 7 + 1)")
+    return F.expr(f"date_sub({date_column}, {days} - {days_before})")
+
+
+def _newest_first(years: DataFrame) -> list[Row]:
+    return sorted(years.select("year_start", "fiscal_year").collect(), reverse=True)
+
+
+def _of_year(date_column: str, years: list[Row], value_for: Callable) -> str:
+    cases = " ".join(
+        f"WHEN {date_column} >= DATE '{start}' THEN {value_for(start, label)}"
+        for start, label in years
+    )
+    return f"CASE {cases} END" if cases else "cast(NULL AS int)"
+
+
+def _days_into_year(date_column: str, years: list[Row]) -> str:
+    return _of_year(date_column, years, lambda start, _: f"datediff({date_column}, DATE '{start}')")
+
+
+def _by_fiscal_week(values: list[int], week: str = "fiscal_week") -> str:
+    return f"get(array{tuple(values)}, if({week} > 52, 52, {week}) - 1)"
 
 
 def find_calendar_gaps(dates: DataFrame) -> DataFrame:

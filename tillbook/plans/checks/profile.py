@@ -82,7 +82,7 @@ def approx_feed_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail check sizes per brand and month."""
     model = StarModel.open(spark, data_dir)
-    sales = model.place(model.sales.where("net_sales IS NOT NULL"), "brand")
+    sales = model.place(model.sales.dropna(subset="net_sales"), "brand", feeds=model.sales_feeds)
     monthly = sales.groupBy("brand", "month_start").agg(
         F.count("*").alias("transactions"),
         F.percentile_approx("net_sales", [0.5, 0.9, 0.99], _PERCENTILE_ACCURACY).alias("at"),

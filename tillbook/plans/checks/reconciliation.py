@@ -16,11 +16,12 @@ from tillbook.schemas import LOCATIONS, QU_KEY
 from tillbook.scratch import checkpoint
 
 
-def sales_controls(model: StarModel) -> DataFrame:
+def sales_controls(model: StarModel, fact: DataFrame | None = None) -> DataFrame:
     """One row with each sales feed's rows, orphans and dollars beside the conformed figures.
 
     The source figures never touch the dimension. Equal row counts alone prove nothing, since
     doubled rows can cancel dropped ones, so `passed` also requires no orphans and tied dollars.
+    Pass the sales `fact` if it has been stored, and the conformed figures are counted in it.
     """
     per_code = checkpoint(
         model.sales.groupBy(*SOURCE_CODE).agg(*tallies("transactions"), *totals("net_sales"))
@@ -31,6 +32,8 @@ def sales_controls(model: StarModel) -> DataFrame:
         "orphan": per_code.join(codes, SOURCE_CODE, "left_anti"),
         "conformed": per_code.join(codes, SOURCE_CODE),
     }
+    if fact is not None:
+        stages["conformed"] = fact.agg(F.count("*").alias("transactions"), *totals("net_sales"))
     stacked = union_all(rows.withColumn("stage", F.lit(name)) for name, rows in stages.items())
     feeds = [feed.name for feed in model.sales_feeds]
 

@@ -20,14 +20,14 @@ def store_cost_fact(
     model: StarModel, warehouse: Warehouse, audit: Audit | None = None
 ) -> DataFrame:
     """Replace `fct_gl`, partitioned by month, with one row per cost entry and location."""
-    fact = model.place(model.costs).selectExpr(
+    fact = model.place(model.costs, feeds=[model.ledger_feed]).selectExpr(
         "location_key",
         "business_date AS posting_date",
         "cogs AS cogs_amount",
         "labor AS labor_amount",
         "month_start",
     )
-    return warehouse["fct_gl"].replace(fact, partition_by="month_start", audit=audit)
+    return warehouse["fct_gl"].replace_by_month(fact, audit)
 
 
 def conform_gl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -6,16 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import prime_cost, total
+from tillbook.measures.evaluation import Slicers, evaluate
 from tillbook.model import StarModel
 from tillbook.operators.joins import union_all
 from tillbook.operators.quality import require_empty
 from tillbook.plans.facts.calendar import store_calendar
 from tillbook.plans.facts.ledger import store_cost_fact
 from tillbook.plans.facts.sales import LOCATION_ATTRIBUTES, sales_fact
+from tillbook.plans.reports.pnl import SCORECARD
+from tillbook.published import PUBLISHED_TABLES, open_for_measures
+from tillbook.schemas import LOCATIONS
 from tillbook.session import run_together
 from tillbook.sources.stored_table import Audit
+from tillbook.sources.tables import read_repaired_locations
 from tillbook.sources.warehouse import Warehouse
 
+_OWN_COPY = "published"
+
 
 def store_facts(
     model: StarModel,
@@ -27,7 +34,7 @@ def store_facts(
 
     def store_sales() -> DataFrame:
         fact = sales_fact(model, *LOCATION_ATTRIBUTES, "month_start")
-        return warehouse["fct_sales"].replace(fact, partition_by="month_start", audit=audit_sales)
+        return warehouse["fct_sales"].replace_by_month(fact, audit_sales)
 
     store_costs = partial(store_cost_fact, model, warehouse, audit_costs)
     return run_together(model.spark, store_sales, store_costs)
@@ -39,12 +46,13 @@ def publish_star_model(
     """Store both dimensions and both facts, name them as SQL views and return control totals.
 
     A fact is only published if all its locations and dates are in the stored dimensions. The views
-    last for the session, unless `database` names a catalog database to keep them in.
+    last for the session, unless `database` names a catalog database to keep them in. A location
+    dimension that the repair jobs keep in the target is published as it is.
     """
     model, warehouse = StarModel.open(spark, data_dir), Warehouse(spark, target)
     locations, days = run_together(
         spark,
-        partial(warehouse["dim_locations"].replace, model.locations),
+        partial(_store_locations, model, warehouse),
         partial(store_calendar, model, warehouse),
     )
     sales, costs = store_facts(
@@ -53,7 +61,7 @@ def publish_star_model(
         partial(_require_dimensions, locations, days, "transaction_date"),
         partial(_require_dimensions, locations, days, "posting_date"),
     )
-    for name in ("dim_locations", "dim_date", "fct_sales", "fct_gl"):
+    for name in PUBLISHED_TABLES:
         warehouse.create_view(name, database)
 
     cost = prime_cost("cogs_amount", "labor_amount")
@@ -67,6 +75,34 @@ def publish_star_model(
     )
 
 
+def published_model_report(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the model, and report all six measures per location and month from it alone.
+
+    Each month is anchored on its last day in `dim_date`. For other measures, groups or slicers, or
+    to report without publishing again, run `evaluate_measures` on the target.
+    """
+    root = Warehouse(spark, target).root
+    publish_star_model(spark, data_dir, root)
+    return evaluate(
+        open_for_measures(spark, root, published=True),
+        ["anchor_date", *SCORECARD],
+        ["location_key", "month_start"],
+        Slicers(dates="calendar_date IS NOT NULL"),
+        keep_empty=True,
+    )
+
+
+def _store_locations(model: StarModel, warehouse: Warehouse) -> DataFrame:
+    """Only an unrepaired dimension, or the copy that publishing itself made, is replaced."""
+    table = warehouse[LOCATIONS.name]
+    maintained = read_repaired_locations(model.spark, warehouse.root)
+    if maintained is not None and table.loads()[-1].batch != _OWN_COPY:
+        return maintained
+    return table.replace(model.locations, batch=_OWN_COPY)
+
+
 def _control_totals(
     name: str, rows: DataFrame, date_column: str | None = None, amount: Column | None = None
 ) -> DataFrame:

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.feeds import TOAST
-from tillbook.functions.money import money, ratio, tallies, totals
+from tillbook.functions.money import money, ratio, tallies, tally, total_or_zero, totals
 from tillbook.model import StarModel
 from tillbook.operators.accruals import daily_code_sales
+from tillbook.operators.conform import SOURCE_CODE
+from tillbook.operators.dated_codes import place_by_date
+from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.ordering import with_row_number
+from tillbook.operators.quality import require_empty
+from tillbook.schemas import DATED_CROSSWALK, LOCATIONS
 from tillbook.sources.warehouse import Warehouse
 
 LOCATION_ATTRIBUTES = ("location_name", "brand", "region")
@@ -16,7 +21,7 @@ LOCATION_ATTRIBUTES = ("location_name", "brand", "region")
 def sales_fact(model: StarModel, *columns: str) -> DataFrame:
     """One row per sale and location, with any further feed, calendar or location columns."""
     attributes = [name for name in columns if name in model.locations.columns]
-    return model.place(model.sales, *attributes).selectExpr(
+    return model.place(model.sales, *attributes, feeds=model.sales_feeds).selectExpr(
         "location_key", "business_date AS transaction_date", "net_sales", *columns
     )
 
@@ -28,14 +33,53 @@ def conformed_net_sales(spark: SparkSession, data_dir: str, target: str | None =
     """
     fact = sales_fact(StarModel.open(spark, data_dir), "month_start")
     table = Warehouse(spark, target)["conformed_net_sales"]
-    return table.replace(fact, partition_by="month_start").drop("month_start")
+    return table.replace_by_month(fact).drop("month_start")
+
+
+def dated_crosswalk_sales(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store each sale at the location that held its code that day, so reused codes move no history.
+
+    The codes with sales that no record covers go to `uncovered_sales_codes`. The fact is only
+    published if its rows and dollars, as stored, add up with those to each feed's own.
+    """
+    model, warehouse = StarModel.open(spark, data_dir), Warehouse(spark, target)
+    records = model.source(DATED_CROSSWALK).withColumnRenamed("store_code", "code")
+    known = model.source(LOCATIONS).select("location_key")
+    records = lookup_join(records, known, ["location_key"], "left_semi")
+    sales = place_by_date(model.sales, records, model.span)
+    uncovered = sales.where("location_key IS NULL").groupBy(*SOURCE_CODE)
+    uncovered = warehouse["uncovered_sales_codes"].replace(
+        uncovered.agg(*tallies("transactions"), *totals("net_sales"))
+    )
+
+    def audit(written: DataFrame) -> None:
+        sides = [
+            written.selectExpr("feed", "1L AS transactions", "net_sales"),
+            uncovered.drop("code"),
+            model.sales.selectExpr("feed", "-1L AS transactions", "-net_sales AS net_sales"),
+        ]
+        gaps = (tally("transactions").alias("rows"), total_or_zero("net_sales").alias("dollars"))
+        untied = union_all(sides).groupBy("feed").agg(*gaps).where("rows != 0 OR dollars != 0")
+        require_empty(untied, "placed and uncovered sales do not add up to the feeds")
+
+    fact = sales.where("location_key IS NOT NULL").selectExpr(
+        "feed",
+        "source_id",
+        "code AS store_code",
+        "location_key",
+        "business_date AS transaction_date",
+        "net_sales",
+        "month_start",
+    )
+    return warehouse["dated_sales"].replace_by_month(fact, audit).drop("month_start")
 
 
 def conform_feeds(model: StarModel, warehouse: Warehouse) -> DataFrame:
     """Store the sales fact of a model with any number of feeds; summarize it per feed and brand."""
-    fact = warehouse["conformed_feed_sales"].replace(
-        sales_fact(model, "feed", "month_start"), partition_by="month_start"
-    )
+    fact = sales_fact(model, "feed", "month_start")
+    fact = warehouse["conformed_feed_sales"].replace_by_month(fact)
     return count_sales(fact, model.locations, "feed").drop("last_date")
 
 

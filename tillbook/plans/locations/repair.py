@@ -84,18 +84,16 @@ def merge_location_snapshot(
 def reapply_crosswalk(
     spark: SparkSession, data_dir: str, target: str | None = None, exports_dir: str | None = None
 ) -> DataFrame:
-    """Backfill again from a corrected crosswalk, and show the sales history that moves with it."""
+    """Backfill again from a corrected crosswalk, and show the sales history that moves with it.
+
+    The report is stored as `crosswalk_changes` before the dimension changes. A run that finds
+    nothing left to change returns that report again, so no stop can lose it.
+    """
     old, warehouse = _open_stored(spark, data_dir, target)
     old = old.with_feeds([QU])
     checked = _checked_drop(spark, exports_dir or data_dir, QU_CROSSWALK)
     crosswalk = accepted_rows(checked, QU_CROSSWALK)
-    updated = warehouse.replace_all(
-        {
-            LOCATIONS.name: backfill_dimension(old.locations, crosswalk, QU_KEY),
-            "rejected_crosswalk_lines": rejected_lines(checked),
-            "overlong_crosswalk_lines": crosswalk.where(is_too_long(QU_KEY)),
-        }
-    )[LOCATIONS.name]
+    updated = checkpoint(backfill_dimension(old.locations, crosswalk, QU_KEY))
 
     by_code = old.sales.groupBy(F.col("code").alias(QU_KEY.name))
     per_code = checkpoint(by_code.agg(*totals("net_sales")))
@@ -109,9 +107,18 @@ def reapply_crosswalk(
 
     moved = history(old.locations, "old").join(history(updated, "new"), "location_key")
     changed = "NOT old_code <=> new_code AS changed"
-    return moved.selectExpr(
+    report = moved.selectExpr(
         "location_key", "old_code", "new_code", changed, "old_net_sales", "new_net_sales"
     )
+    outputs = {
+        "rejected_crosswalk_lines": rejected_lines(checked),
+        "overlong_crosswalk_lines": crosswalk.where(is_too_long(QU_KEY)),
+    }
+    if not (warehouse["crosswalk_changes"].exists() and report.where("changed").isEmpty()):
+        outputs["crosswalk_changes"] = report
+    warehouse.replace_all(outputs)
+    warehouse[LOCATIONS.name].replace(updated)
+    return warehouse["crosswalk_changes"].read()
 
 
 def add_ledger_key(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

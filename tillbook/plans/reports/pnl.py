@@ -11,6 +11,7 @@ from tillbook.operators.calendar import attach_fiscal_calendar
 from tillbook.operators.conform import SOURCE_CODE, count_matches
 from tillbook.operators.joins import union_all
 from tillbook.operators.ordering import with_row_number
+from tillbook.published import open_for_measures
 from tillbook.schemas import FISCAL_YEARS
 from tillbook.scratch import checkpoint
 from tillbook.session import run_together
@@ -18,6 +19,7 @@ from tillbook.sources.csv_files import csv_table
 from tillbook.sources.warehouse import Warehouse
 
 SCORECARD = (*AMOUNTS, "prime_cost_pct", "current_week_sales", "rolling_4_week_avg")
+FISCAL_ROW = ["location_key", "fiscal_year", "fiscal_period"]
 
 _REPORT_ROW = ["brand", "location_key", "location_name", "week_start_date"]
 
@@ -85,18 +87,18 @@ def pnl_drilldown(
     return with_prime_cost(cells.groupBy("level", *levels).agg(*sums))
 
 
+def fiscal_report(model: StarModel) -> DataFrame:
+    """The P&L of every location and fiscal period with a sale or a cost."""
+    postings = attach_fiscal_calendar(model.postings, "business_date", model.source(FISCAL_YEARS))
+    dated = postings.where("fiscal_year IS NOT NULL")
+    return with_prime_cost(model.totals(dated, FISCAL_ROW, *totals(*AMOUNTS)))
+
+
 def fiscal_period_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period close: each location's P&L per 4-4-5 period, with sales for the year to date."""
-    model = StarModel.open(spark, data_dir)
-    postings = attach_fiscal_calendar(model.postings, "business_date", model.source(FISCAL_YEARS))
-    periods = model.totals(
-        postings.where("fiscal_year IS NOT NULL"),
-        ["location_key", "fiscal_year", "fiscal_period"],
-        *totals(*AMOUNTS),
-    )
     year_so_far = Window.partitionBy("location_key", "fiscal_year").orderBy("fiscal_period")
     year_to_date = money(F.sum("net_sales").over(year_so_far))
-    return with_prime_cost(periods).withColumn("ytd_net_sales", year_to_date)
+    return fiscal_report(StarModel.open(spark, data_dir)).withColumn("ytd_net_sales", year_to_date)
 
 
 def evaluate_measures(
@@ -106,10 +108,18 @@ def evaluate_measures(
     by: tuple[str, ...] = ("brand", "region"),
     locations: str | None = None,
     dates: str | None = None,
+    fiscal: bool = False,
+    published: bool = False,
 ) -> DataFrame:
     """The scorecard: named measures side by side, by default for each brand and region.
 
-    `locations` and `dates` are optional SQL conditions on the two dimensions.
+    `locations` and `dates` are optional SQL conditions on the two dimensions. With `fiscal`, the
+    calendar also has the fiscal year, quarter, period and week. A folder that holds a published
+    model is read instead of the feeds if it has none, or if `published` is set.
     """
-    model = StarModel.open(spark, data_dir)
-    return evaluate(model, measures, by, Slicers(locations, dates), keep_empty=True)
+    model, calendar = open_for_measures(spark, data_dir, published), None
+    if fiscal:
+        years = model.source(FISCAL_YEARS)
+        calendar = attach_fiscal_calendar(model.calendar, "calendar_date", years)
+    slicers = Slicers(locations, dates)
+    return evaluate(model, measures, by, slicers, keep_empty=True, calendar=calendar)

@@ -1,17 +1,17 @@
-"""The current week, weekly averages and rolling trends."""
+"""The current week, weekly averages and rolling trends, from the feeds or the published model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import totals
 from tillbook.measures.evaluation import Slicers, evaluate
-from tillbook.model import StarModel
 from tillbook.operators.trends import rolling_trend
+from tillbook.published import open_for_measures
 
 
-def current_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_week_sales(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Each location's net sales in the calendar's latest week, whether or not it is complete."""
     measures = ["current_week_start", "current_week_transactions", "current_week_sales"]
-    model = StarModel.open(spark, data_dir)
+    model = open_for_measures(spark, data_dir, published)
     return evaluate(model, measures, ["location_key", "brand"], keep_empty=True).withColumnsRenamed(
         {"current_week_transactions": "transactions", "current_week_sales": "net_sales"}
     )
@@ -21,16 +21,16 @@ def average_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's mean weekly net sales over the weeks in which it traded."""
     measures = ["trading_weeks", "dated_sales", "avg_weekly_sales"]
     return (
-        evaluate(StarModel.open(spark, data_dir), measures, ["location_key", "brand"])
+        evaluate(open_for_measures(spark, data_dir), measures, ["location_key", "brand"])
         .withColumnsRenamed({"trading_weeks": "weeks", "dated_sales": "net_sales"})
         .where("weeks > 0")
     )
 
 
-def rolling_4_week_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_4_week_avg(spark: SparkSession, data_dir: str, published: bool = False) -> DataFrame:
     """Each location's average weekly net sales over the calendar's last 28 days."""
     measures = ["anchor_date", "trailing_sales", "trailing_weeks", "rolling_4_week_avg"]
-    model = StarModel.open(spark, data_dir)
+    model = open_for_measures(spark, data_dir, published)
     return evaluate(model, measures, ["location_key"], keep_empty=True).withColumnsRenamed(
         {"trailing_sales": "net_sales", "trailing_weeks": "weeks"}
     )
@@ -38,7 +38,7 @@ def rolling_4_week_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling four-week average as a daily trend line for every location."""
-    model = StarModel.open(spark, data_dir)
+    model = open_for_measures(spark, data_dir)
     daily = model.totals(model.dated_sales, ["location_key", "business_date"], *totals("net_sales"))
     return rolling_trend(daily, ["location_key"], model.span.last)
 
@@ -46,7 +46,7 @@ def rolling_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales beside their rolling four-week average, without gaps, per brand and region."""
     return evaluate(
-        StarModel.open(spark, data_dir),
+        open_for_measures(spark, data_dir),
         ["anchor_date", "net_sales", "rolling_4_week_avg"],
         ["brand", "region", "week_start_date"],
         Slicers(dates="calendar_date IS NOT NULL"),

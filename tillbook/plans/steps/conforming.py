@@ -51,13 +51,15 @@ def flip_cost_sign(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_location_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale that reaches a location, with its raw store code beside the location's key."""
     model = StarModel.open(spark, data_dir)
-    return model.place(model.sales).select(*_FEED_ROW, "net_sales", "location_key")
+    placed = model.place(model.sales, feeds=model.sales_feeds)
+    return placed.select(*_FEED_ROW, "net_sales", "location_key")
 
 
 def resolve_any_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger entries of all accounts, placed at their location by either system's store code."""
     model = StarModel.open(spark, data_dir)
-    return model.place(model.ledger).select(*_FEED_ROW, "account_code", "amount", "location_key")
+    placed = model.place(model.ledger, feeds=[model.ledger_feed])
+    return placed.select(*_FEED_ROW, "account_code", "amount", "location_key")
 
 
 def week_start(spark: SparkSession, data_dir: str) -> DataFrame:

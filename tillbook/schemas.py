@@ -29,6 +29,11 @@ class TableSchema:
         """The exported column names, in order."""
         return [field.name for field in self.fields]
 
+    @property
+    def stored_columns(self) -> list[str]:
+        """The stored column names, in order."""
+        return [*self.columns, "export_date"] if self.stamped else self.columns
+
     @property
     def ddl(self) -> str:
         """The exported columns as a schema string."""
@@ -154,3 +159,28 @@ FISCAL_YEARS = TableSchema(
 REPORT_DATES = TableSchema(
     "report_dates", (Field("calendar_date", "date"), Field("day_note", "string"))
 )
+
+DATED_CROSSWALK = TableSchema(
+    "dated_location_crosswalk",
+    (
+        Field("location_key", "bigint"),
+        Field("feed", "string"),
+        Field("store_code", "string"),
+        Field("valid_from", "date"),
+        Field("valid_to", "date"),
+    ),
+)
+
+LOCATION_BUDGETS = TableSchema(
+    "location_budgets",
+    (
+        Field("budget_id", "bigint"),
+        Field("location_key", "bigint"),
+        Field("fiscal_year", "int"),
+        Field("fiscal_period", "int"),
+        Field("budget_net_sales", _AMOUNT),
+        Field("budget_cogs", _AMOUNT),
+        Field("budget_labor", _AMOUNT),
+    ),
+    primary_key="budget_id",
+)

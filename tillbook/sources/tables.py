@@ -1,28 +1,80 @@
 """Reading source tables from a data folder.
 
 A table is `<folder>/<name>.parquet`, one file or a folder of them, or else the warehouse table
-`<folder>/<name>`. So every batch job also runs on the output of a load.
+`<folder>/<name>`. A table that the folder lacks is sought in the one that the session's
+`spark.tillbook.keptTables` names. With the hand-kept tables there, such as the fiscal years, every
+batch job also runs on the output of a load.
 """
 
+import logging
+from collections.abc import Sequence
+from functools import lru_cache
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillbook.feeds import Feed
+from tillbook.operators.calendar import DateSpan
+from tillbook.operators.joins import union_all
 from tillbook.schemas import LOCATIONS, QU_KEY, TableSchema
 from tillbook.sources.files import escape_glob, glob
 from tillbook.sources.warehouse import Warehouse
 
+KEPT_TABLES_SETTING = "spark.tillbook.keptTables"
+
+log = logging.getLogger(__name__)
+
 
 def has_parquet(spark: SparkSession, data_dir: str, table: TableSchema) -> bool:
     """Whether the folder holds the table as plain Parquet."""
     return bool(glob(spark, data_dir, f"{table.name}.parquet"))
 
 
-def read_table(spark: SparkSession, data_dir: str, table: TableSchema) -> DataFrame:
-    """The whole table under its declared schema."""
+def has_table(spark: SparkSession, data_dir: str, table: TableSchema) -> bool:
+    """Whether the folder holds the table in either form."""
+    return has_parquet(spark, data_dir, table) or Warehouse(spark, data_dir)[table.name].exists()
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, table: TableSchema, *, as_declared: bool = True
+) -> DataFrame:
+    """The whole table under its declared schema, or else with the types that its files have."""
+    schema = table.stored_ddl if as_declared else None
+    kept = spark.conf.get(KEPT_TABLES_SETTING, None)
+    if kept and not table.stamped and not has_table(spark, data_dir, table):
+        data_dir = kept
     if has_parquet(spark, data_dir, table):
-        path = escape_glob(f"{data_dir}/{table.name}.parquet")
-        return spark.read.schema(table.stored_ddl).parquet(path)
-    return Warehouse(spark, data_dir)[table.name].read(table.stored_ddl)
+        return spark.read.load(escape_glob(f"{data_dir}/{table.name}.parquet"), "parquet", schema)
+    return Warehouse(spark, data_dir)[table.name].read(schema)
+
+
+def span_from_footers(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DateSpan | None:
+    """The feeds' first and last business date by the files' statistics; None if some lack them."""
+    session = _footer_session(spark)
+    try:
+        spans = union_all(
+            read_table(session, data_dir, feed.table).selectExpr(
+                f"min({feed.date_column}) AS first", f"max({feed.date_column}) AS last"
+            )
+            for feed in feeds
+        )
+        days = [day for span in spans.collect() for day in span if day]
+    except (Py4JJavaError, PySparkException):
+        log.info("%s has files without date statistics, so its feeds are scanned", data_dir)
+        return None
+    return DateSpan(min(days, default=None), max(days, default=None))
+
+
+@lru_cache(maxsize=4)
+def _footer_session(spark: SparkSession) -> SparkSession:
+    """A session that answers minima and maxima from Parquet footers, and leaves the caller's be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
 
 
 def read_repaired_locations(spark: SparkSession, folder: str) -> DataFrame | None:

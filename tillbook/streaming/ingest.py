@@ -26,7 +26,7 @@ def stream_export_ingest(
 
     Files must land whole. Bad lines go to the quarantine with their reason.
     """
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, sole_writer=True)
     is_unpacked = has_parquet(spark, data_dir, EXPORT_LINES)
     if is_unpacked:
         stream = stream_table(spark, data_dir, EXPORT_LINES, pace.files_per_batch)
@@ -61,16 +61,17 @@ def stream_conformed_sales(
 ) -> DataFrame:
     """Conform both sales feeds into a stored fact, setting aside rows that reach no location."""
     model = StarModel.open_streams(spark, data_dir, pace.files_per_batch)
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, sole_writer=True)
     fact, quarantine = warehouse["live_sales"], warehouse["unplaced_sales"]
     sale = ("business_date AS transaction_date", "net_sales", "export_date")
 
     def conform(rows: DataFrame, batch: str) -> None:
-        placed = model.place(rows).selectExpr("feed", "source_id", "location_key", *sale)
+        place = partial(model.place, rows, feeds=model.sales_feeds)
+        placed = place().selectExpr("feed", "source_id", "location_key", *sale)
         run_together(
             spark,
             partial(fact.append, placed, batch),
-            partial(quarantine.append, model.place(rows, how="left_anti"), batch),
+            partial(quarantine.append, place(how="left_anti"), batch),
         )
 
     stream = model.sales.select(
