@@ -36,3 +36,9 @@ def test_an_upserted_table_reads_the_same_before_and_after_compaction(spark, mes
         main(command)
         assert_as_stated(Warehouse(spark, target).read(name), messy_dir, name)
     assert len(Warehouse(spark, target)[name].current_loads()) == 1
+
+
+def test_sql_runs_on_a_warehouse_by_table_name(spark, target, capsys):
+    Warehouse(spark, target)["numbers"].replace(spark.range(4))
+    main(["sql", target, "SELECT sum(id) AS total FROM numbers"])
+    assert "|6 " in capsys.readouterr().out

@@ -3,8 +3,11 @@
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.messy import EXPORT_FILES, messy_tables
@@ -18,11 +21,13 @@ from tests.support import (
     write_tables,
 )
 from tillbook import Warehouse
+from tillbook.errors import IntegrityError
 from tillbook.operators.ingest import enforce_schema
 from tillbook.plans.facts.sales import brand_summary
-from tillbook.plans.loading import exports, incremental, sinks
+from tillbook.plans.loading import exports, incremental, loader, sinks
 from tillbook.plans.loading.loader import append_drop
 from tillbook.plans.reports.pnl import ordered_report
+from tillbook.plans.steps import tables as table_jobs
 from tillbook.plans.steps.tables import append_table, recreate_table
 from tillbook.schemas import LEDGER_ENTRIES, SOURCE_TABLES
 from tillbook.sources.csv_files import csv_table
@@ -118,6 +123,7 @@ def test_reports_run_on_a_loaded_csv_folder(spark, csv_drop, target, stop_at):
         (exports.full_refresh_from_exports, "fct_gl", 1),
         (incremental.upsert_ledger_entries, "current_ledger_entries", 2),
         (incremental.incremental_weekly_pnl, "incremental_weekly_pnl", 3),
+        (append_table, "r365_gl_entries", 2),
         (sinks.csv_sink, "toast_transactions_csv", 1),
     ],
 )
@@ -219,7 +225,89 @@ def test_a_stopped_strict_load_stays_strict_whoever_finishes_it(spark, csv_drop,
     assert warehouse["toast_transactions"].read().count() == 40
 
 
-def test_typed_table_takes_only_newer_exports(spark, tmp_path, target):
+@pytest.mark.parametrize(
+    "job", [incremental.upsert_ledger_entries, incremental.incremental_weekly_pnl, append_table]
+)
+def test_rows_that_land_late_with_old_export_dates_count_once(spark, tmp_path, target, job):
+    tables = messy_tables()
+    feeds = {name: tables.pop(name) for name in ("toast_transactions", "r365_gl_entries")}
+    data_dir = write_tables(tmp_path / "tables", **tables)
+    for half in (0, 1):
+        for name, rows in feeds.items():
+            land(data_dir, name, rows[half::2])
+        job(spark, data_dir, target, days_back=())
+    assert_as_stated(job(spark, data_dir, target), data_dir, job.__name__)
+
+
+def test_a_source_that_was_rewritten_is_refused_and_not_counted_again(spark, tmp_path, target):
+    entry = ("G", "A", 5100, "Food", None, 1, "2024-01-01")
+    data_dir = write_tables(tmp_path / "tables", r365_gl_entries=[entry])
+    append_table(spark, data_dir, target, days_back=())
+    path = f"{data_dir}/r365_gl_entries.parquet/part-0.parquet"
+    pq.write_table(pq.read_table(path).take([0] * 1000), path, use_dictionary=False)
+    with pytest.raises(IntegrityError, match="rewritten"):
+        append_table(spark, data_dir, target)
+
+
+@pytest.mark.parametrize("table", SOURCE_TABLES, ids=lambda table: table.name)
+def test_rows_are_appended_by_name_to_a_filled_table(spark, messy_dir, tmp_path, target, table):
+    before = rows_of(recreate_table(spark, messy_dir, target, table.name))
+    rows = pq.read_table(f"{messy_dir}/{table.name}.parquet").slice(0, 2)
+    if table.primary_key:
+        rows = rows.set_column(0, table.primary_key, [[1, 77]])
+    pq.write_table(rows.select(rows.column_names[::-1]), tmp_path / f"{table.name}.parquet")
+    for folder in (tmp_path, tmp_path, messy_dir):
+        after = append_table(spark, str(folder), target, table.name, days_back=())
+    added = [tuple(row.values()) for row in rows.to_pylist()][bool(table.primary_key) :]
+    assert Counter(rows_of(after)) == Counter(before + added)
+
+
+def test_a_source_of_text_columns_is_cast_and_its_misfits_set_aside(spark, tmp_path, target):
+    # The impossible date is made up for the test.
+    texts = pa.table({"amount": ["1.5", "2"], "posting_date": ["2024-01-02", "2024-02-30"]})
+    pq.write_table(texts, tmp_path / "r365_gl_entries.parquet")
+    typed = table_jobs.enforce_schema(spark, str(tmp_path), target)
+    assert rows_of(typed) == [(None, None, None, None, day("2024-01-02"), Decimal("1.50"))]
+    assert rows_of(Warehouse(spark, target).read("r365_gl_entries_misfits")) == [
+        ("2", "2024-02-30", "r365_gl_entries.posting_date cannot hold 2024-02-30")
+    ]
+
+
+def test_every_file_of_a_drop_is_loaded_or_reported(spark, tmp_path, target):
+    names = ("a.csv", "2025/b.csv", "c.Csv", "_d.csv", "f.txt")
+    files = dict.fromkeys(names, ["covers", "1"]) | {"e.csv": [], "_SUCCESS": []}
+    files = {f"toast_transactions/{name}": lines for name, lines in files.items()}
+    counts = exports.load_tables(spark, write_csv_files(tmp_path / "a drop", files), target)
+    assert rows_of(counts.where("files > 0")) == [("toast_transactions", 6, 3, 2)]
+    assert rows_of(Warehouse(spark, target).read("quarantined_lines"), "file_name", "reason") == [
+        ("toast_transactions/_d.csv", "file"),
+        ("toast_transactions/f.txt", "file"),
+    ]
+
+
+def test_a_reload_on_a_later_day_keeps_the_export_dates(spark, tmp_path, target, monkeypatch):
+    drop = write_csv_files(tmp_path / "drop", {"toast_transactions/a.csv": ["covers", "1"]})
+    for today in ("2025-01-01", "2025-01-02"):
+        monkeypatch.setattr(loader, "datetime", Mock(**{"date.today.return_value": day(today)}))
+        exports.load_tables(spark, drop, target)
+    dates = Warehouse(spark, target).sql("SELECT export_date FROM toast_transactions")
+    assert rows_of(dates) == [(day("2025-01-01"),)]
+
+
+def test_a_corrected_file_loads_but_a_changed_loaded_one_is_reported(spark, tmp_path, target):
+    for failed, loaded in ((["1", "x"], ["7"]), (["1", "2"], ["7", "8"])):
+        files = {"failed": failed, "loaded": loaded}
+        named = {f"toast_transactions/{name}.csv": ["covers", *files[name]] for name in files}
+        log = exports.strict_file_load(spark, write_csv_files(tmp_path / "drop", named), target)
+    assert rows_of(log, "file_name", "accepted", "first_reason", "loaded_rows") == [
+        ("toast_transactions/failed.csv", True, None, 2),
+        ("toast_transactions/loaded.csv", False, "file", 1),
+    ]
+    stored = Warehouse(spark, target).read("toast_transactions")
+    assert rows_of(stored, "covers") == [(1,), (2,), (7,)]
+
+
+def test_a_recreated_table_takes_only_files_that_landed_since(spark, tmp_path, target):
     def entries(*export_dates):
         return [("G", "A", 5100, "Food", None, 1, date) for date in export_dates]
 

@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,17 @@ Job = Callable[..., DataFrame]
 
 @cache
 def all_jobs() -> dict[str, Job]:
-    """The public functions in `plans` and `streaming` that take a session and a data folder."""
+    """The jobs in `plans` and `streaming`."""
     modules = (
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that take a session and a data folder."""
     return {
         name: function
         for module in modules

@@ -6,46 +6,57 @@ A job's options are the parameters of its function, so the two cannot drift apar
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import Job, all_jobs
 from tillbook.session import build_session
+from tillbook.sources.tables import KEPT_TABLES_SETTING
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace
 
 _DEFAULT = "default: %(default)s"
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    args = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one command, with the jobs of the model unless others are given."""
+    args = _parser(jobs or all_jobs()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf)
+    if args.kept_tables:
+        settings[KEPT_TABLES_SETTING] = args.kept_tables
     args.run(build_session(args.master, settings), args)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; spark-submit's by default")
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    session.add_argument("--kept-tables", help="folder with hand-kept tables that the data lacks")
+    result = argparse.ArgumentParser(add_help=False, parents=[session])
+    result.add_argument("--output", help="write the result as Parquet to this new folder")
+    result.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="tillbook", description="Conformed P&L jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
-            name, parents=[session], help=about.splitlines()[0], description=about
+            name, parents=[result], help=about.splitlines()[0], description=about
         )
         command.add_argument("data_dir", help="folder with the source tables or the CSV drop")
-        command.add_argument("--output", help="write the result as Parquet to this new folder")
-        command.add_argument("--show", type=int, default=20, help="rows to print otherwise")
         for option in _options(job):
             _add_option(command, option)
         command.set_defaults(run=_run_job, job=job)
 
+    about = inspect.getdoc(_run_sql)
+    command = commands.add_parser("sql", parents=[result], help=about, description=about)
+    command.add_argument("target", help="warehouse root")
+    command.add_argument("query")
+    command.set_defaults(run=_run_sql)
+
     for name, upkeep in (("compact", _compact), ("obsolete", _list_obsolete)):
         about = inspect.getdoc(upkeep)
         command = commands.add_parser(name, parents=[session], help=about, description=about)
@@ -80,7 +91,15 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
             return Pace(args.files_per_batch, args.interval)
         return getattr(args, option.name)
 
-    result = args.job(spark, args.data_dir, *map(value, _options(args.job)))
+    _deliver(args.job(spark, args.data_dir, *map(value, _options(args.job))), args)
+
+
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL on the tables of a warehouse, by their names."""
+    _deliver(Warehouse(spark, args.target).sql(args.query), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

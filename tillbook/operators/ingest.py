@@ -3,6 +3,7 @@
 Line 1 of a file is its header and may list the columns in any order or leave some out. Every other
 non-empty line either loads or is refused for the first reason that applies:
 
+    file    the whole file was not read, and this line 0 says why
     header  line 1 is missing or broken, or has an unknown or repeated name
     shape   broken quoting, or another number of fields than the header has
     type    a date or number is misspelt or out of range
@@ -22,6 +23,8 @@ from tillbook.operators.sizing import fits_broadcast, spread
 from tillbook.schemas import EXPORT_LINES, Field, TableSchema
 from tillbook.scratch import checkpoint
 
+IS_DATA_LINE = "line_no != 1 AND line_text != ''"
+
 _LINE = ["file_name", "line_no"]
 
 
@@ -43,7 +46,7 @@ def check_lines(
     """
     headers = checkpoint(_sound_headers(_split(lines.where("line_no = 1")), tables))
     is_small = fits_broadcast(headers)
-    data = lines.where("line_no != 1 AND line_text != ''")
+    data = lines.where(IS_DATA_LINE)
 
     def check(group_lines: DataFrame, group: Sequence[TableSchema]) -> DataFrame:
         laid_out = lookup_join(group_lines, headers, ["file_name"], "left", is_small=is_small)
@@ -70,25 +73,33 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(*_LINE, "table_name", "reason", "line_text")
 
 
+def first_misfit(rows: DataFrame, table: TableSchema) -> Column:
+    """What is wrong with a row's first value that its declared column cannot hold, or null."""
+
+    def misfit(field: Field) -> Column:
+        value = f"try_cast({field.name} AS {field.data_type})"
+        too_long = f"length({value}) > {field.width}" if field.width else "false"
+        problem = f"'{table.name}.{field.name} cannot hold ' || string({field.name})"
+        return F.expr(f"if({value} IS NULL OR {too_long}, {problem}, NULL)")
+
+    present = (field for field in table.fields if field.name in rows.columns)
+    return F.coalesce(*map(misfit, present), F.lit(None).cast("string"))
+
+
 def enforce_schema(rows: DataFrame, table: TableSchema) -> DataFrame:
     """Cast the declared columns by name, failing the job on a value that does not fit.
 
     A declared column that the rows lack is null. Further columns follow unchanged.
     """
 
-    def enforced(field: Field) -> Column:
-        if field.name not in rows.columns:
-            return F.lit(None).cast(field.data_type).alias(field.name)
-        value = f"try_cast({field.name} AS {field.data_type})"
-        too_long = f"length({value}) > {field.width}" if field.width else "false"
-        return F.expr(
-            f"""if({field.name} IS NOT NULL AND ({value} IS NULL OR {too_long}),
-                raise_error('{table.name}.{field.name} cannot hold ' || string({field.name})),
-                {value}) AS {field.name}"""
-        )
+    def typed(field: Field) -> Column:
+        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        return value.try_cast(field.data_type).alias(field.name)
 
+    problem = first_misfit(rows, table)
+    checked = rows.where(F.isnull(F.assert_true(problem.isNull(), problem)))
     others = [name for name in rows.columns if name not in table.columns]
-    return rows.select(*map(enforced, table.fields), *others)
+    return checked.select(*map(typed, table.fields), *others)
 
 
 def _split(lines: DataFrame) -> DataFrame:
@@ -131,7 +142,8 @@ def _parse(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ]
     too_long = [f"length({field.name}) > {field.width}" for field in fields if field.width]
     reason = f"""
-        CASE WHEN field_count IS NULL THEN 'header'
+        CASE WHEN line_no = 0 THEN 'file'
+             WHEN field_count IS NULL THEN 'header'
              WHEN fields IS NULL OR size(fields) != field_count THEN 'shape'
              WHEN {" OR ".join(misspelt) or "false"} THEN 'type'
              WHEN {" OR ".join(too_long) or "false"} THEN 'width' END"""

@@ -1,12 +1,13 @@
 """Jobs that read a drop of CSV exports: a folder of CSV subfolders, or an `export_lines` table."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.feeds import FEED_TABLES
-from tillbook.functions.money import tally
+from tillbook.feeds import FEED_TABLES, FEEDS
+from tillbook.functions.money import MONEY, tally
 from tillbook.measures.evaluation import evaluate
 from tillbook.model import StarModel
 from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
@@ -15,9 +16,10 @@ from tillbook.plans.checks.reconciliation import sales_controls
 from tillbook.plans.facts.publish import store_facts
 from tillbook.plans.facts.sales import count_sales
 from tillbook.plans.loading.loader import append_drop, reload_drop
-from tillbook.schemas import LEDGER_ENTRIES, LOCATIONS, SOURCE_TABLES
+from tillbook.schemas import LEDGER_ENTRIES, LOCATIONS, QU_CROSSWALK, SOURCE_TABLES, TableSchema
 from tillbook.session import run_together
 from tillbook.sources.exports import read_drop
+from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -35,9 +37,18 @@ def rejected_export_lines(
     return Warehouse(spark, target)["rejected_export_lines"].replace(rejected_lines(checked))
 
 
-def load_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Recreate the five typed source tables from a drop, and count each one's files and rows."""
-    files = reload_drop(Warehouse(spark, target), read_drop(spark, data_dir, SOURCE_TABLES))
+def load_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Recreate the five typed source tables from a drop, and count each one's files and rows.
+
+    A file that cannot be read counts as one rejected row. `Warehouse.sql` queries the tables by
+    name, and with `database` they also become views in that catalog database.
+    """
+    warehouse = Warehouse(spark, target)
+    files = reload_drop(warehouse, read_drop(spark, data_dir, SOURCE_TABLES))
+    for table in SOURCE_TABLES if database else ():
+        warehouse.create_view(table.name, database)
     names = F.explode(F.lit([table.name for table in SOURCE_TABLES])).alias("table_name")
     every_table = spark.range(1, numPartitions=1).select(names)
     return (
@@ -71,34 +82,64 @@ def append_new_exports(
         cells = evaluate(model, measures, ["brand"], keep_empty=True)
         return cells.selectExpr(f"'{stage}' AS stage", "*")
 
-    copies = {
-        table.name: before.source(table).selectExpr("*", "string(NULL) AS file_name")
-        for table in FEED_TABLES
-        if not warehouse[table.name].exists()
-    }
-    first_report, _ = run_together(
-        spark, partial(report, "before", before), partial(warehouse.replace_all, copies)
-    )
+    copy_feeds = partial(_copy_absent_tables, warehouse, data_dir, FEED_TABLES)
+    first_report, _ = run_together(spark, partial(report, "before", before), copy_feeds)
     lines = read_drop(spark, exports_dir or data_dir, FEED_TABLES)
     append_drop(warehouse, lines, FEED_TABLES)
     after = StarModel.open(spark, warehouse.root).with_locations(before.locations)
     return first_report.unionByName(report("after", after))
 
 
+def query_loaded_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None, exports_dir: str | None = None
+) -> DataFrame:
+    """Append a drop to all five stored tables, and total by store code what SQL then sees in them.
+
+    A target that does not hold the tables yet starts from copies of those in the data folder, whose
+    rows are the `rows_before`. A location whose key is already stored is refused.
+    """
+    warehouse = Warehouse(spark, target)
+    _copy_absent_tables(warehouse, data_dir, SOURCE_TABLES)
+    append_drop(warehouse, read_drop(spark, exports_dir or data_dir, SOURCE_TABLES), SOURCE_TABLES)
+    layouts = [
+        (LOCATIONS.name, "toast_loc_id", "NULL", "NULL"),
+        (QU_CROSSWALK.name, "qu_store_code", "NULL", "NULL"),
+        *((x.table.name, x.code_column, x.amount_column, x.date_column) for x in FEEDS),
+    ]
+    per_table = (
+        f"""SELECT '{table}' AS table_name, {code} AS code,
+                   count_if(file_name IS NULL) AS rows_before, count(*) AS rows_after,
+                   cast(sum({amount}) AS {MONEY}) AS amount_total, date(max({date})) AS last_date
+            FROM {table} GROUP BY {code}"""
+        for table, code, amount, date in layouts
+    )
+    return warehouse.sql(" UNION ALL ".join(per_table))
+
+
 def full_refresh_from_exports(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The whole run, from a drop to validated sales by brand: load, repair, conform and check.
 
-    Every stage replaces its tables, so after a stop the run is simply started again.
+    Every stage replaces its tables, so after a stop the run is simply started again. The checks in
+    `sales_controls` compare the feeds with the sales fact as it was stored.
     """
     warehouse = Warehouse(spark, target)
     reload_drop(warehouse, read_drop(spark, data_dir, SOURCE_TABLES))
     loaded = StarModel.open(spark, warehouse.root)
     model = loaded.with_locations(warehouse[LOCATIONS.name].replace(loaded.locations))
-    (sales, _), _ = run_together(
-        spark,
-        partial(store_facts, model, warehouse),
-        lambda: warehouse["sales_controls"].replace(sales_controls(model)),
-    )
+    sales, _ = store_facts(model, warehouse)
+    warehouse["sales_controls"].replace(sales_controls(model, sales))
     return count_sales(sales, model.locations)
+
+
+def _copy_absent_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[TableSchema]) -> None:
+    warehouse.replace_all(
+        {
+            table.name: read_table(warehouse.spark, data_dir, table).selectExpr(
+                "*", "string(NULL) AS file_name"
+            )
+            for table in tables
+            if not warehouse[table.name].exists()
+        }
+    )

@@ -1,25 +1,23 @@
 """Keeping stored tables current as exports arrive, without a full reload.
 
-A batch is a range of export dates and is named after its last one. The table itself records those
-names, so a run takes only the rows exported after the last batch that finished. An export date must
-be complete before it is applied.
+A run takes the source files that earlier runs have not taken, so a row counts once however late it
+lands. The new rows are applied in export order, in batches that end `days_back` days before their
+latest export, and at it.
 """
 
-import datetime
-from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.feeds import FEED_TABLES
 from tillbook.functions.money import tallies, totals
 from tillbook.model import AMOUNTS, LOCATION_WEEK, StarModel
-from tillbook.operators.calendar import date_span
 from tillbook.operators.versions import latest_versions
 from tillbook.schemas import LEDGER_ENTRIES
 from tillbook.session import run_together
+from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.stored_table import Table
-from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
 # The latest export wins. The other columns only break ties, so that arrival order never matters.
@@ -38,29 +36,24 @@ def upsert_ledger_entries(
 ) -> DataFrame:
     """Keep one current version of each ledger entry as corrections and repeats arrive.
 
-    Batches end `days_back` days before the latest export, and at it. Entries without an id cannot
-    be versioned and go to `ledger_entries_without_id`.
+    Entries without an id cannot be versioned and go to `ledger_entries_without_id`.
     """
-    entries, warehouse = read_table(spark, data_dir, LEDGER_ENTRIES), Warehouse(spark, target)
-    current = KeyedTable(warehouse["current_ledger_entries"], ["entry_id"])
+    warehouse = Warehouse(spark, target, sole_writer=True)
+    current = KeyedTable(warehouse["current_ledger_entries"], ["entry_id"], bucketed=True)
     quarantine = warehouse["ledger_entries_without_id"]
-    cuts = _cuts(entries, days_back)
 
     def winners(rows: DataFrame) -> DataFrame:
         best = latest_versions(rows, ["entry_id"], _ENTRY_PRECEDENCE, *tallies("deliveries"))
-        return best.select(*entries.columns, "deliveries")
+        return best.select(*LEDGER_ENTRIES.columns, "export_date", "deliveries")
 
-    def merge_entries() -> None:
+    for batch in Deliveries(current.table, data_dir, [LEDGER_ENTRIES]).pending(days_back):
+        entries = batch.read(LEDGER_ENTRIES)
         delivered = entries.where("entry_id IS NOT NULL").withColumn("deliveries", F.lit(1))
-        for batch, rows in pending_batches(delivered, current.table, cuts):
-            current.merge(winners(rows), winners, batch)
-
-    def quarantine_entries() -> None:
-        without_id = entries.where("entry_id IS NULL")
-        for batch, rows in pending_batches(without_id, quarantine, cuts[-1:]):
-            quarantine.append(rows, batch)
-
-    run_together(spark, merge_entries, quarantine_entries)
+        run_together(
+            spark,
+            partial(current.merge, winners(delivered), winners, batch.name),
+            partial(quarantine.append, entries.where("entry_id IS NULL"), batch.name),
+        )
     return current.read()
 
 
@@ -72,32 +65,15 @@ def incremental_weekly_pnl(
 ) -> DataFrame:
     """Keep the stored weekly report current, revising only the weeks that new exports touch.
 
-    Batches end `days_back` days before the latest export, and at it. No row is too late. Weeks
-    already stored do not follow a later change to the dimension; start a new target then.
+    No row is too late. Weeks already stored do not follow a later change to the dimension; start a
+    new target then.
     """
-    model, warehouse = StarModel.open(spark, data_dir), Warehouse(spark, target)
-    report = KeyedTable(warehouse["incremental_weekly_pnl"], LOCATION_WEEK, "week_start_date")
+    locations = StarModel.open(spark, data_dir).locations
+    table = Warehouse(spark, target, sole_writer=True)["incremental_weekly_pnl"]
+    report = KeyedTable(table, LOCATION_WEEK, "week_start_date")
     sums = [*totals(*AMOUNTS), F.max("last_export_date").alias("last_export_date")]
-    postings = model.postings.withColumn("last_export_date", F.col("export_date"))
-    for batch, rows in pending_batches(postings, report.table, _cuts(model.feed_rows, days_back)):
-        report.accumulate(model.totals(rows, LOCATION_WEEK, *sums), sums, batch)
+    for batch in Deliveries(table, data_dir, FEED_TABLES).pending(days_back):
+        model = StarModel(spark, batch.read, dimension=locations)
+        postings = model.postings.withColumn("last_export_date", F.col("export_date"))
+        report.accumulate(model.totals(postings, LOCATION_WEEK, *sums), sums, batch.name)
     return report.read()
-
-
-def pending_batches(
-    rows: DataFrame, table: Table, cuts: Sequence[datetime.date]
-) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each batch that ends at one of the cuts and is not in the table yet."""
-    applied = max(table.batches(), default=None)
-    for cut in sorted(day.isoformat() for day in cuts):
-        if applied is None or cut > applied:
-            is_new = f"export_date > DATE '{applied}'" if applied else "true"
-            yield cut, rows.where(f"{is_new} AND export_date <= DATE '{cut}'")
-            applied = cut
-
-
-def _cuts(rows: DataFrame, days_back: Sequence[int]) -> list[datetime.date]:
-    latest = date_span(rows, "export_date").last
-    if latest is None:
-        return [datetime.date.min]
-    return sorted(latest - datetime.timedelta(days) for days in (*days_back, 0))

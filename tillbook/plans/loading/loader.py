@@ -1,22 +1,25 @@
 """Moving a CSV drop into the typed source tables, each file exactly once.
 
-A drop is checked once and staged. From there its good rows, its quarantine and lastly its entries
-in the file log are written under one batch name. A run that stopped half way is finished from the
-staged copy before the next one starts, and a file that is in the log is never taken again.
+A drop is checked once and staged, in one partition for each table that will read it. From there its
+good rows, its quarantine and lastly its entries in the file log are written under one batch name. A
+run that stopped half way is finished from the staged copy before the next one starts.
 
 Loaded rows keep their `file_name`. Feed rows also get an `export_date`: the date in that name, or
-else the day of loading.
+else the day on which the file was first loaded.
 """
 
+import datetime
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.ingest import accepted_rows, check_lines, rejected_lines
+from tillbook.functions.expressions import date_literal
+from tillbook.operators.ingest import IS_DATA_LINE, check_lines, rejected_lines
 from tillbook.operators.joins import lookup_join, union_all
 from tillbook.schemas import SOURCE_TABLES, TableSchema
+from tillbook.scratch import checkpoint
 from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse
 
@@ -25,42 +28,79 @@ _QUARANTINE = "quarantined_lines"
 _FILE_LOG = "export_files"
 
 _FILE = ["file_name", "table_name"]
-_ARRIVAL_DATE = """coalesce(
-    try_cast(regexp_extract(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}', 0) AS date), current_date())"""
+_VERDICT = ("data_lines", "bad_lines", "first_bad_line", "first_reason", "accepted")
+_DATE_IN_NAME = "try_cast(regexp_extract(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}', 0) AS date)"
+_RETURNED = "not read: a file of this name was loaded before, with other content"
 
 
 def reload_drop(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Recreate all source tables, the quarantine and the log from this drop; return the log."""
-    return _load(warehouse, lines, check_lines(lines, SOURCE_TABLES), "reload")
+    rows = _dated(union_all([check_lines(lines, SOURCE_TABLES), _files(lines)]))
+    if (log := warehouse[_FILE_LOG]).exists():
+        earlier = log.read().groupBy("file_name").agg(F.min("export_date").alias("first_date"))
+        rows = lookup_join(rows, earlier, ["file_name"], "left")
+        rows = rows.withColumn("export_date", F.coalesce("first_date", "export_date"))
+    _load(warehouse, rows.drop("first_date"), "reload")
+    return log.read()
 
 
 def append_drop(
     warehouse: Warehouse, lines: DataFrame, tables: Sequence[TableSchema], strict: bool = False
 ) -> DataFrame:
-    """Add the files that have not been seen before; return the whole log.
+    """Add the files that have not been seen before; return the latest verdict on every file.
 
-    If `strict`, one bad line keeps its whole file out. Its corrected copy needs a new name.
+    If `strict`, one bad line keeps its whole file out. A file that comes back with other content is
+    judged again if none of it was loaded, and is otherwise refused for the reason `file`.
     """
     _finish_staged(warehouse)
+    files = _files(lines)
     if (log := warehouse[_FILE_LOG]).exists():
-        lines = lookup_join(lines, log.read().select("file_name"), ["file_name"], "left_anti")
+        files, lines = _unseen(files, lines, log.read())
     stored = {
         table.name: warehouse[table.name].read()
         for table in tables
         if table.primary_key and warehouse[table.name].exists()
     }
-    checked = check_lines(lines, tables, stored)
-    return _load(warehouse, lines, checked, "strict" if strict else "append")
+    rows = _dated(union_all([check_lines(lines, tables, stored), files]))
+    _load(warehouse, rows, "strict" if strict else "append")
+    latest = (F.max_by(name, "load_no").alias(name) for name in _VERDICT)
+    return log.read().groupBy(*_FILE).agg(*latest, F.sum("loaded_rows").alias("loaded_rows"))
+
+
+def _files(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*_FILE).agg(
+        F.expr(f"count_if({IS_DATA_LINE}) AS data_lines"),
+        F.expr("bit_xor(xxhash64(line_no, line_text)) AS fingerprint"),
+    )
+
+
+def _unseen(files: DataFrame, lines: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files whose content is new under their name, and the lines that are to be judged."""
+    loaded = log.groupBy("file_name").agg((F.sum("loaded_rows") > 0).alias("was_loaded"))
+    unseen = files.join(log, ["file_name", "fingerprint"], "left_anti")
+    unseen = checkpoint(unseen.join(loaded, "file_name", "left").fillna(False, "was_loaded"))
+    new = unseen.where("NOT was_loaded").select("file_name")
+    returned = unseen.where("was_loaded").selectExpr(
+        *_FILE, "0L AS line_no", f"'{_RETURNED}' AS line_text"
+    )
+    lines = lookup_join(lines, new, ["file_name"], "left_semi").unionByName(returned)
+    return unseen.drop("was_loaded"), lines
+
 
+def _dated(rows: DataFrame) -> DataFrame:
+    today = date_literal(datetime.date.today())
+    return rows.withColumn("export_date", F.coalesce(F.expr(_DATE_IN_NAME), today))
 
-def _load(warehouse: Warehouse, lines: DataFrame, checked: DataFrame, mode: str) -> DataFrame:
-    # A row without a line number stands for each file, so that empty files are logged too.
-    rows = union_all([checked, lines.select(*_FILE).distinct()])
+
+def _load(warehouse: Warehouse, rows: DataFrame, mode: str) -> None:
+    destination = f"""
+        CASE WHEN line_no IS NULL THEN '{_FILE_LOG}'
+             WHEN reason IS NOT NULL THEN '{_QUARANTINE}'
+             ELSE table_name END AS destination"""
     staging = warehouse[_STAGING]
-    number = 1 + max((load.number for load in staging.loads()), default=0)
-    staging.replace(rows, batch=f"{mode}-{number}")
+    batch = f"{mode}-{1 + max((load.number for load in staging.loads()), default=0)}"
+    staging.replace(rows.selectExpr("*", destination), partition_by="destination", batch=batch)
     _finish_staged(warehouse)
-    return warehouse[_FILE_LOG].read()
 
 
 def _finish_staged(warehouse: Warehouse) -> None:
@@ -71,47 +111,47 @@ def _finish_staged(warehouse: Warehouse) -> None:
     mode, staged = batch.partition("-")[0], warehouse[_STAGING].read()
     tables = [table for table in SOURCE_TABLES if set(table.columns) <= set(staged.columns)]
 
+    def bound_for(name: str) -> DataFrame:
+        return staged.where(f"destination = '{name}'")
+
     def write(name: str, rows: DataFrame) -> DataFrame:
         if mode == "reload":
             return warehouse[name].replace(rows, batch=batch)
         warehouse[name].append(rows, batch)
         return warehouse[name].read_batch(batch)
 
-    loadable, rejected = staged.where("line_no IS NOT NULL"), rejected_lines(staged)
-    if mode == "strict":
-        failed_files = rejected.select("file_name").distinct()
-        loadable = lookup_join(loadable, failed_files, ["file_name"], "left_anti")
+    def load(table: TableSchema) -> DataFrame:
+        rows = bound_for(table.name)
+        if mode == "strict":
+            failed_files = rejected.select("file_name").distinct()
+            rows = lookup_join(rows, failed_files, ["file_name"], "left_anti")
+        return write(table.name, rows.select(*table.stored_columns, "file_name"))
+
+    rejected = rejected_lines(bound_for(_QUARANTINE))
     *written, _ = run_together(
         warehouse.spark,
-        *(partial(write, table.name, _table_rows(loadable, table)) for table in tables),
+        *(partial(load, table) for table in tables),
         partial(write, _QUARANTINE, rejected),
     )
-    write(_FILE_LOG, _verdicts(staged, written, mode == "strict"))
-
+    verdicts = _verdicts(bound_for(_FILE_LOG), rejected, written, mode == "strict")
+    write(_FILE_LOG, verdicts.withColumn("load_no", F.lit(loads[-1].number)))
 
-def _table_rows(checked: DataFrame, table: TableSchema) -> DataFrame:
-    stamp = [f"{_ARRIVAL_DATE} AS export_date"] if table.stamped else []
-    return accepted_rows(checked, table).selectExpr(*table.columns, *stamp, "file_name")
 
-
-def _verdicts(staged: DataFrame, written: Sequence[DataFrame], strict: bool) -> DataFrame:
-    loaded = (rows.selectExpr("file_name", "true AS is_loaded") for rows in written)
-    per_reason = (
-        union_all([staged.select(*_FILE, "line_no", "reason"), *loaded])
-        .groupBy(*_FILE, "reason")
-        .agg(
-            F.count("line_no").alias("lines"),
-            F.min("line_no").alias("first_line"),
-            F.count("is_loaded").alias("loaded_rows"),
-        )
-    )
+def _verdicts(
+    files: DataFrame, rejected: DataFrame, written: Sequence[DataFrame], strict: bool
+) -> DataFrame:
+    known = ("table_name", "data_lines", "fingerprint", "export_date")
+    evidence = [
+        files.select("file_name", *known),
+        rejected.select("file_name", "line_no", "reason"),
+        *(rows.selectExpr("file_name", "true AS is_loaded") for rows in written),
+    ]
     figures = (
-        "max(table_name) AS table_name",
-        "sum(lines) AS data_lines",
-        "sum(if(reason IS NULL, 0, lines)) AS bad_lines",
-        "min(first_line) FILTER (WHERE reason IS NOT NULL) AS first_bad_line",
-        "min_by(reason, first_line) FILTER (WHERE reason IS NOT NULL) AS first_reason",
-        "count(reason) = 0 AS accepted" if strict else "true AS accepted",
-        "sum(loaded_rows) AS loaded_rows",
+        *(f"max({name}) AS {name}" for name in known),
+        "count(reason) AS bad_lines",
+        "min(line_no) AS first_bad_line",
+        "min_by(reason, line_no) AS first_reason",
+        "count(reason) = 0 AS accepted" if strict else "count_if(line_no = 0) = 0 AS accepted",
+        "count(is_loaded) AS loaded_rows",
     )
-    return per_reason.groupBy("file_name").agg(*map(F.expr, figures))
+    return union_all(evidence).groupBy("file_name").agg(*map(F.expr, figures))

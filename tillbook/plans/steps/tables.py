@@ -1,12 +1,14 @@
 """Typed warehouse tables from sources that arrive as Parquet instead of CSV."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.operators import ingest
-from tillbook.operators.calendar import date_span
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import lookup_join, union_all
 from tillbook.schemas import LEDGER_ENTRIES, SOURCE_TABLES, TableSchema
+from tillbook.sources.deliveries import Batch, Deliveries
+from tillbook.sources.stored_table import Table
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
@@ -21,7 +23,9 @@ def recreate_table(
     strict: bool = False,
 ) -> DataFrame:
     """Replace one typed table with the source's rows. If `strict`, overlong text fails the load."""
-    return Warehouse(spark, target)[table].replace(_read(spark, data_dir, table, strict))
+    warehouse = Warehouse(spark, target)
+    batches = Deliveries(warehouse[table], data_dir, [_BY_NAME[table]]).from_scratch()
+    return _apply(warehouse, _BY_NAME[table], batches, strict)
 
 
 def append_table(
@@ -30,16 +34,34 @@ def append_table(
     target: str | None = None,
     table: str = LEDGER_ENTRIES.name,
     strict: bool = False,
+    days_back: tuple[int, ...] = (7,),
 ) -> DataFrame:
-    """Append to one typed feed table the rows exported after the last ones it holds."""
-    rows, stored = _read(spark, data_dir, table, strict), Warehouse(spark, target)[table]
-    if stored.exists() and (held := date_span(stored.read(), "export_date").last):
-        rows = rows.where(F.col("export_date") > held)
-    stored.append(rows, f"through-{date_span(rows, 'export_date').last}")
-    return stored.read()
+    """Append by column name, to any of the five typed tables, the source files it has not had yet.
+
+    A feed is appended in export order, in batches that end `days_back` days before its latest
+    export, and at it. A location whose key is null or not new goes to `dim_locations_refused`.
+    """
+    warehouse, schema = Warehouse(spark, target), _BY_NAME[table]
+    deliveries = Deliveries(warehouse[table], data_dir, [schema])
+    batches = deliveries.pending(days_back if schema.stamped else ())
+    return _apply(warehouse, schema, batches, strict)
 
 
-def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def enforce_schema(
+    spark: SparkSession, data_dir: str, target: str | None = None, table: str = LEDGER_ENTRIES.name
+) -> DataFrame:
+    """Cast a source of any column order and types to its declared schema, setting misfits aside.
+
+    They go to `<table>_misfits` as they came, with their first problem.
+    """
+    rows = read_table(spark, data_dir, _BY_NAME[table], as_declared=False)
+    problem = ingest.first_misfit(rows, _BY_NAME[table])
+    misfits = rows.withColumn("problem", problem).dropna(subset="problem")
+    Warehouse(spark, target)[f"{table}_misfits"].replace(misfits)
+    return ingest.enforce_schema(rows.where(problem.isNull()), _BY_NAME[table])
+
+
+def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text column's declared width beside its longest value and the rows that exceed it.
 
     Any such row fails a strict load, and a load into a database with sized columns.
@@ -59,6 +81,26 @@ def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(widths, SOURCE_TABLES))
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, strict: bool) -> DataFrame:
-    rows = read_table(spark, data_dir, _BY_NAME[name])
-    return ingest.enforce_schema(rows, _BY_NAME[name]) if strict else rows
+def _apply(
+    warehouse: Warehouse, table: TableSchema, batches: Iterable[Batch], strict: bool
+) -> DataFrame:
+    stored = warehouse[table.name]
+    for batch in batches:
+        rows = ingest.enforce_schema(batch.read(table), table) if strict else batch.read(table)
+        if batch.is_full:
+            stored.replace(rows, batch=batch.name)
+            continue
+        if table.primary_key:
+            rows, refused = _split_by_new_key(rows, stored, table.primary_key)
+            warehouse[f"{table.name}_refused"].append(refused, batch.name)
+        if stored.exists():
+            rows = union_all([stored.read().limit(0), rows])
+        stored.append(rows, batch.name)
+    return stored.read()
+
+
+def _split_by_new_key(rows: DataFrame, stored: Table, key: str) -> list[DataFrame]:
+    """The rows whose key is neither null, stored nor repeated, and the others."""
+    keys = union_all([rows, stored.read()] if stored.exists() else [rows]).groupBy(key).count()
+    unique = keys.where("count = 1").select(key)
+    return [lookup_join(rows, unique, [key], how) for how in ("left_semi", "left_anti")]

@@ -1,54 +1,53 @@
 """A drop of CSV exports as numbered lines: `table_name, file_name, line_no, line_text`.
 
 A drop is a folder with one subfolder of CSV files per table, or the same files already unpacked
-into an `export_lines` table.
+into an `export_lines` table. A file that gives no line is represented by a line 0, so that none
+goes unnoticed. Its text is empty for an empty file, and otherwise says why the file was not read.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import array_literal
 from tillbook.operators.ingest import label_lines
 from tillbook.operators.joins import lookup_join
 from tillbook.schemas import EXPORT_LINES, TableSchema
 from tillbook.scratch import checkpoint
-from tillbook.sources.files import escape_glob, glob
+from tillbook.sources.files import escape_glob, glob, qualified, walk
 from tillbook.sources.tables import has_parquet, read_table, stream_reader
 
-_CSV_FILES = "*.{csv,CSV,csv.gz}"
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.gz}", "recursiveFileLookup": "true"}
+_NOT_READ = "not read: a file needs the ending .csv or .csv.gz, and no name that begins with _ or ."
 
 
 def read_drop(spark: SparkSession, folder: str, tables: Sequence[TableSchema]) -> DataFrame:
-    """The lines of the drop that belong to the given tables. Other subfolders are ignored."""
+    """The lines of the files at any depth in the tables' subfolders. Other folders are ignored."""
     if has_parquet(spark, folder, EXPORT_LINES):
         return label_lines(read_table(spark, folder, EXPORT_LINES), tables)
-    subfolders = glob(spark, folder, _any_subfolder(tables))
+    root = qualified(spark, folder)
+    subfolders = glob(spark, root, _any_subfolder(tables))
     if not subfolders:
         raise FileNotFoundError(f"{folder} has no exports in {_any_subfolder(tables)}")
-    text = spark.read.text([*map(escape_glob, subfolders)], pathGlobFilter=_CSV_FILES)
-    return label_lines(number_lines(_with_origin(text)), tables)
+    listed = _listed_files(spark, root, subfolders)
+    text = spark.read.options(**_CSV_FILES).text([*map(escape_glob, subfolders)])
+    lines = number_lines(_with_origin(text, root))
+    without_lines = checkpoint(listed.join(lines.where("line_no = 1"), "file_name", "left_anti"))
+    return label_lines(lines.unionByName(without_lines), tables)
 
 
 def stream_csv_text(
     spark: SparkSession, folder: str, tables: Sequence[TableSchema], files_per_batch: int | None
 ) -> DataFrame:
-    """The tables' CSV files as a stream of lines, for `number_lines` to finish batch by batch."""
-    reader = stream_reader(spark, files_per_batch).option("pathGlobFilter", _CSV_FILES)
-    return _with_origin(reader.text(f"{escape_glob(folder)}/{_any_subfolder(tables)}"))
+    """The tables' CSV files as a stream of lines, for `number_lines` to finish batch by batch.
 
-
-def _any_subfolder(tables: Sequence[TableSchema]) -> str:
-    return "{" + ",".join(table.name for table in tables) + "}"
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    """The lines of a text scan, each with its file and the offset of its file split."""
-    return text.selectExpr(
-        "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B')) file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+    Here a file of any other name is taken to be still on its way, and is left until it is renamed.
+    """
+    root, reader = qualified(spark, folder), stream_reader(spark, files_per_batch)
+    text = reader.options(**_CSV_FILES).text(f"{escape_glob(root)}/{_any_subfolder(tables)}")
+    return _with_origin(text, root)
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -65,3 +64,33 @@ def number_lines(text: DataFrame) -> DataFrame:
     return lookup_join(lines, checkpoint(shifts), split).selectExpr(
         "file_name", "position + shift AS line_no", "line_text"
     )
+
+
+def _any_subfolder(tables: Sequence[TableSchema]) -> str:
+    return "{" + ",".join(table.name for table in tables) + "}"
+
+
+def _listed_files(spark: SparkSession, root: str, subfolders: Sequence[str]) -> DataFrame:
+    """A line 0 for every file but the empty markers, such as `_SUCCESS`, that writers leave."""
+    notes = {
+        path.removeprefix(root).lstrip("/"): _NOT_READ if size else ""
+        for subfolder in subfolders
+        for path, size in walk(spark, subfolder)
+        if size or not re.search(r"/[_.][^/]*$", path)
+    }
+    names = F.posexplode(array_literal(notes, "string")).alias("place", "file_name")
+    note = array_literal(notes.values(), "string")[F.col("place")].alias("line_text")
+    files = spark.range(1, numPartitions=1).select(names)
+    return files.select("file_name", F.lit(0).cast("bigint").alias("line_no"), note)
+
+
+def _with_origin(text: DataFrame, root: str) -> DataFrame:
+    """The lines of a text scan, each with its file below the root and the offset of its split."""
+    scheme = "^[^:]+:(?://[^/]*)?"
+    depth = re.sub(scheme, "", root).rstrip("/").count("/")
+    name = f"regexp_replace(_metadata.file_path, '{scheme}(?:/[^/]+){{{depth}}}/', '')"
+    return text.selectExpr(
+        f"url_decode(replace({name}, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
+    )
