@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_as_stated
+from tillbook import Warehouse
 from tillbook.catalog import all_jobs
+from tillbook.scratch import checkpoint
 from tillbook.statements import statement_files
 
 JOBS = all_jobs()
@@ -18,8 +20,25 @@ SETUPS = {
 }
 
 
+def require_sound_plan(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
+    return frame
+
+
+@pytest.fixture(scope="module")
+def inspected_writes(spark):
+    """Hold every plan that is written or checkpointed to the rule, and not just the last one."""
+    frames = type(spark.range(0))
+    cut, write = frames.checkpoint, frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda frame: cut(require_sound_plan(frame)))
+        patch.setattr(frames, "write", property(lambda frame: write(require_sound_plan(frame))))
+        yield
+
+
 @pytest.fixture(scope="module", params=SETUPS)
-def runs(request):
+def runs(request, inspected_writes):
     """The data folder and the selected jobs' results, which are computed a few at a time."""
     spark, data_dir = map(request.getfixturevalue, SETUPS[request.param])
     names = [
@@ -29,8 +48,7 @@ def runs(request):
     ]
 
     def run(name):
-        result = JOBS[name](spark, data_dir)
-        return result, result.toArrow()
+        return require_sound_plan(JOBS[name](spark, data_dir)).toArrow()
 
     pool = ThreadPoolExecutor(4)
     yield data_dir, {name: pool.submit(run, name) for name in names}
@@ -38,11 +56,14 @@ def runs(request):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_as_stated_without_python_or_pairwise_joins(runs, name, capsys):
+def test_job_runs_as_stated_without_python_or_pairwise_joins(runs, name):
     data_dir, results = runs
-    frame, rows = results[name].result()
+    rows = results[name].result()
     if name in statement_files():
         assert_as_stated(rows, data_dir, name)
-    frame.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
+
+
+def test_a_pairwise_join_is_noticed_behind_a_write_or_a_checkpoint(spark, inspected_writes):
+    for store in (checkpoint, Warehouse(spark)["pairs"].replace):
+        with pytest.raises(AssertionError):
+            store(spark.range(2).crossJoin(spark.range(2).toDF("other")))
