@@ -1,4 +1,4 @@
-"""Cutting a sequence of indivisible groups into contiguous parts whose largest is the least possible.
+"""Cutting a sequence of indivisible groups into parts whose largest is as small as possible.
 
 The groups lie end to end on a line of bytes. The search only ever asks which group holds a given
 byte, so the sequence itself can stay on the cluster.

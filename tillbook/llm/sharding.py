@@ -1,7 +1,7 @@
 """Shards of near-equal bytes that never part equal texts.
 
-Groups of equal texts are ordered by their hash, which also shuffles the corpus, and the order is cut
-where the largest shard is as small as it can be. Spark computes the groups' running totals. The
+Groups of equal texts are ordered by their hash, which also shuffles the corpus, and the order is
+cut where the largest shard is as small as it can be. Spark computes the groups' running totals. The
 search for the cuts then fetches only short stretches around the bytes that it probes.
 """
 
