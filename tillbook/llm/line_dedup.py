@@ -21,7 +21,9 @@ from tillbook.sources.warehouse import Warehouse
 _KEY = ["line_hash"]
 
 
-def dedup_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_documents: int = 10, batches: int = 4, *, with_counts: bool = True
+) -> DataFrame:
     """Drop from every `text` the lines found in `min_documents` or more documents of the corpus.
 
     The corpus is counted in `batches` parts, whose number changes no result. `LineRuns.clean`
@@ -31,7 +33,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> D
     runs = LineRuns(docs.sparkSession, min_documents=min_documents)
     for batch in range(batches):
         runs.add(hashed.where(F.pmod(F.xxhash64("row_key"), F.lit(batches)) == batch), str(batch))
-    return runs.clean(docs, hashed)
+    return runs.clean(docs, hashed, with_counts=with_counts)
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
@@ -93,11 +95,11 @@ class LineRuns:
         found = [run.join(wanted, _KEY, "left_semi") for run in self._runs()]
         return _summed(union_all(found or [wanted.limit(0)])).where(self._is_frequent).select(_KEY)
 
-    def clean(self, docs: DataFrame, hashed: DataFrame) -> DataFrame:
+    def clean(self, docs: DataFrame, hashed: DataFrame, *, with_counts: bool = True) -> DataFrame:
         """Drop the frequent lines from documents whose `hash_lines` are given.
 
-        Adds `n_lines`, counted before, and `n_dropped`. Blank lines always stay. An empty or null
-        text is one blank line and stays as it is, and a text that loses all its lines is empty.
+        `with_counts` adds `n_lines`, counted before, and `n_dropped`. Blank lines always stay. An
+        empty or null text is one blank line and stays as it is. One that loses all lines is empty.
         """
         lines = hashed.select("row_key", F.posexplode("line_hashes").alias("line", "line_hash"))
         survivors = (
@@ -105,7 +107,7 @@ class LineRuns:
             .groupBy("row_key")
             .agg(F.sort_array(F.collect_set("line")).alias("lines"))
         )
-        return with_results(docs, row_key(), survivors, lambda found: _only(found["lines"]))
+        return with_results(docs, row_key(), survivors, lambda found: _only(found, with_counts))
 
     def _runs(self) -> list[DataFrame]:
         loads = self._table.current_loads()
@@ -121,13 +123,10 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(_KEY).agg(F.sum("documents").alias("documents"))
 
 
-def _only(kept_lines: Column) -> dict[str, Column]:
-    kept = F.coalesce(kept_lines, F.array().cast("array<int>"))
+def _only(survivors: Column, with_counts: bool) -> dict[str, Column]:
+    kept = F.coalesce(survivors["lines"], F.array().cast("array<int>"))
     lines = F.split("text", "\n")
     n_lines = F.coalesce(F.array_size(lines), F.lit(1)).cast("long")
     text = bind(lines, lambda bound: F.array_join(F.transform(kept, lambda at: bound[at]), "\n"))
-    return {
-        "text": F.when(F.isnotnull("text"), text),
-        "n_lines": n_lines,
-        "n_dropped": n_lines - F.size(kept),
-    }
+    counts = {"n_lines": n_lines, "n_dropped": n_lines - F.size(kept)} if with_counts else {}
+    return {"text": F.when(F.isnotnull("text"), text), **counts}
