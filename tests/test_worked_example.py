@@ -175,3 +175,9 @@ def test_bridge_tells_dearer_stores_from_shifted_sales(spark, tmp_path):
     )
     (february,) = prime_cost_bridge(spark, data_dir).collect()
     assert february[2:] == pytest.approx((0.6, 0.025, 0.05, 0.675))
+
+
+def test_rereading_the_feeds_catches_rows_lost_before_the_report(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(pnl, "checkpoint", lambda per_code: per_code.where("feed != 'qu'"))
+    with pytest.raises(IntegrityError):
+        pnl.weekly_pnl(spark, data_dir, reread_feeds=True)

@@ -34,16 +34,20 @@ def weekly_report(model: StarModel, postings: DataFrame) -> DataFrame:
     return with_prime_cost(model.totals(postings, _REPORT_ROW, *totals(*AMOUNTS)))
 
 
-def weekly_pnl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def weekly_pnl(
+    spark: SparkSession, data_dir: str, target: str | None = None, reread_feeds: bool = False
+) -> DataFrame:
     """Store net sales, COGS, labor and prime cost by brand, location and week.
 
     The report is only published if its totals equal those of the two facts, which are each code's
-    amounts times its number of locations. The feeds are read once for both.
+    amounts times its number of locations. The feeds are read once for both, unless
+    `reread_feeds` asks for a check that shares no step with the report.
     """
     model, sums = StarModel.open(spark, data_dir), totals(*AMOUNTS)
     per_code = checkpoint(model.postings.groupBy(*SOURCE_CODE, "week_start_date").agg(*sums))
     report = per_code.join(model.codes, SOURCE_CODE).groupBy(*_REPORT_ROW).agg(*sums)
-    fact_totals = per_code.join(count_matches(model.codes), SOURCE_CODE).agg(
+    facts = model.postings.groupBy(*SOURCE_CODE).agg(*sums) if reread_feeds else per_code
+    fact_totals = facts.join(count_matches(model.codes), SOURCE_CODE).agg(
         *(total(f"{name} * matches").alias(name) for name in AMOUNTS)
     )
 

@@ -4,13 +4,14 @@ Spark knows a folder's buckets only through its catalog. The folder is therefore
 external table for a moment. Dropping such a table leaves its files alone.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
 
+_BUCKET_FILE = re.compile(r"_\d{5,}\.[^/]*$")
 # Spark would otherwise take brackets and braces in a table's location for a pattern.
 _GLOB_OPTION = "__globPaths__"
 
@@ -24,10 +25,12 @@ def write_buckets(
         located.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
 
 
-def read_buckets(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int
-) -> DataFrame:
-    """The rows of a folder that was written with these keys and this many buckets."""
+def with_buckets(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """The rows of a folder again, now known to lie in this many buckets by these keys."""
+    if not all(map(_BUCKET_FILE.search, rows.inputFiles())):
+        # A folder without rows has only a file for its schema.
+        return rows
+    spark, schema = rows.sparkSession, rows.schema
     columns, location = ", ".join(keys), path.replace("\\", "\\\\").replace("'", "\\'")
     with _passing_table(spark) as name:
         spark.sql(

@@ -17,6 +17,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds anything besides hidden markers."""
+    file_system, path = _resolve(spark, f"{escape_glob(folder)}/[!_.]*")
+    return len(file_system.globStatus(path) or ()) > 0
+
+
 def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     """The path and size of every file at any depth, also of those that Spark's readers hide."""
     file_system, path = _resolve(spark, folder)

@@ -21,8 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.bucketed import read_buckets, write_buckets
-from tillbook.sources.files import escape_glob, glob, touch
+from tillbook.sources.bucketed import with_buckets, write_buckets
+from tillbook.sources.files import escape_glob, glob, has_data, touch
 
 log = logging.getLogger(__name__)
 
@@ -141,8 +141,7 @@ class Table:
 
     def read_bucketed(self, load: Load, keys: Sequence[str]) -> DataFrame:
         """A load that was written with `bucket_by=keys`. A join on them does not shuffle it."""
-        schema = self._schema or self.read_loads([load]).schema
-        return read_buckets(self.spark, load.path, schema, keys, load.buckets)
+        return with_buckets(self.read_loads([load]), load.path, keys, load.buckets)
 
     def replace(
         self,
@@ -210,8 +209,8 @@ class Table:
             write_buckets(self.spark, writer, path, bucket_by, load.buckets)
         else:
             self._writer(rows).save(path, partitionBy=partition_by)
-        if partition_by and not glob(self.spark, path, f"{partition_by}=*"):
-            # Without rows there are no partitions, and so no file that holds the schema.
+        if (partition_by or bucket_by) and not has_data(self.spark, path):
+            # Without rows there are no partitions or buckets, and so no file that holds the schema.
             self._writer(rows.limit(0)).save(path, mode="append")
         self._schema = rows.schema
         return load
