@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -28,9 +28,9 @@ from tillbook.llm.frames import valid_text, with_fields
 
 # The bytes with which the UTF-8 of a white space character can begin.
 _BLANK_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
-_CHUNKS_PER_CALL = 512
+_SLICE_SIZE, _CHUNKS_PER_CALL = 1 << 20, 512
 # How many words, of what length at most, a worker remembers the ids of.
-_KNOWN_CHUNKS, _KNOWN_CHUNK_BYTES = 500_000, 32
+_KNOWN_CHUNKS, _KNOWN_CHUNK_BYTES = 300_000, 32
 
 
 def byte_characters() -> dict[int, str]:
@@ -62,34 +62,33 @@ def read_ranks(rank_file: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = False) -> DataFrame:
     """Add `token_ids`, and each token's span of code points in `token_starts` and `token_ends`.
 
     The tokens of a split character all span that whole character. Null and empty texts have no
-    tokens. Rows are encoded one by one, without a shuffle.
+    tokens. Rows are encoded one by one, without a shuffle. With `round_trip`, the same pass adds
+    the `decoded_bytes` of `decode`, which would take a second Python worker for every task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     memo = worker_memo(docs.sparkSession)
-    lengths = pc.binary_length(_token_bytes(tokenizer)).to_numpy()
-    names = ("token_ids", "token_starts", "token_ends")
+    token_bytes = _token_bytes(tokenizer)
+    fields = dict.fromkeys(["token_ids", "token_starts", "token_ends"], "array<int>")
+    if round_trip:
+        fields["decoded_bytes"] = "binary"
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in names))
+    @F.arrow_udf(", ".join(map(" ".join, fields.items())))
     def bpe_encode(batches: Batches) -> Batches:
-        for texts in in_slices(batches):
+        lengths = pc.binary_length(token_bytes).to_numpy()
+        for texts in in_slices(batches, _SLICE_SIZE):
             data, text_bounds = joined_bytes(texts)
             ids = _token_ids(_chunks(data, text_bounds), shared.value, lengths, memo.value)
-            token_bounds = list_offsets(lengths[ids])
-            characters_so_far = np.cumsum(data & 0xC0 != 0x80, dtype=np.int32)
-            offsets = np.searchsorted(token_bounds, text_bounds).astype(np.int32)
-            starts = characters_so_far[token_bounds[:-1]] - 1
-            ends = characters_so_far[token_bounds[1:] - 1]
-            text_start = starts[np.repeat(offsets[:-1], np.diff(offsets))]
-            columns = (ids, starts - text_start, ends - text_start)
-            lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
-            yield pa.StructArray.from_arrays(lists, names)
+            columns = _with_spans(ids, lengths[ids], data, text_bounds)
+            if round_trip:
+                columns.append(_decoded(columns[0], token_bytes))
+            yield pa.StructArray.from_arrays(columns, list(fields))
 
     tokens = bpe_encode(valid_text())
-    return with_fields(docs, tokens, lambda encoded: {name: encoded[name] for name in names})
+    return with_fields(docs, tokens, lambda encoded: {name: encoded[name] for name in fields})
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -99,25 +98,39 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     text has U+FFFD and the bytes keep the fragment, so the windows' bytes still add up to the
     original. An id that is null or unknown becomes U+FFFD in both. A null list decodes as empty.
     """
-    decoded = rows.withColumn("decoded_bytes", _decoded(F.col("token_ids"), tokenizer))
+    token_bytes = _token_bytes(tokenizer)
+
+    @F.arrow_udf("binary")
+    def bpe_decode(batches: Batches) -> Batches:
+        for token_ids in in_slices(batches, _SLICE_SIZE):
+            yield _decoded(token_ids, token_bytes)
+
+    decoded = rows.withColumn("decoded_bytes", bpe_decode("token_ids"))
     text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     return decoded.withColumn("decoded_text", text)
 
 
-def _decoded(token_ids: Column, tokenizer: Tokenizer) -> Column:
-    token_bytes = _token_bytes(tokenizer)
-    unknown = len(token_bytes) - 1
+def _with_spans(
+    ids: np.ndarray, lengths: np.ndarray, data: np.ndarray, text_bounds: np.ndarray
+) -> list[pa.Array]:
+    """The ids, starts and ends of each text's tokens, from the tokens' lengths in bytes."""
+    token_bounds = list_offsets(lengths)
+    characters_so_far = np.cumsum(data & 0xC0 != 0x80, dtype=np.int32)
+    offsets = np.searchsorted(token_bounds, text_bounds).astype(np.int32)
+    starts = characters_so_far[token_bounds[:-1]] - 1
+    ends = characters_so_far[token_bounds[1:] - 1]
+    text_start = starts[np.repeat(offsets[:-1], np.diff(offsets))]
+    columns = (ids, starts - text_start, ends - text_start)
+    return [pa.ListArray.from_arrays(offsets, column) for column in columns]
 
-    @F.arrow_udf("binary")
-    def bpe_decode(batches: Batches) -> Batches:
-        for lists in in_slices(batches, 1 << 20):
-            ids = lists.flatten().fill_null(unknown).to_numpy()
-            tokens = token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            offsets = list_offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
-            data, token_bounds = joined_bytes(tokens)
-            yield cut_bytes(data, token_bounds[offsets])
-
-    return bpe_decode(token_ids)
+
+def _decoded(token_ids: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    unknown = len(token_bytes) - 1
+    ids = token_ids.flatten().fill_null(unknown).to_numpy()
+    tokens = token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    data, token_bounds = joined_bytes(tokens)
+    offsets = list_offsets(pc.list_value_length(token_ids).fill_null(0).to_numpy())
+    return cut_bytes(data, token_bounds[offsets])
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:

@@ -119,15 +119,12 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 def encoded_with_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Token ids per row, with the digests and the span that prove them complete and reversible."""
     tokenizer = byte_bpe.read_ranks(rank_file or _tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(docs, tokenizer).selectExpr(
-        "doc_id", "token_ids", "coalesce(try_element_at(token_ends, -1), 0L) AS n_chars_covered"
-    )
-    return byte_bpe.decode(encoded, tokenizer).selectExpr(
+    return byte_bpe.encode(docs, tokenizer, round_trip=True).selectExpr(
         "doc_id",
         "cast(size(token_ids) AS long) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ' '), 256) AS ids_sha256",
         "sha2(decoded_bytes, 256) AS decoded_sha256",
-        "n_chars_covered",
+        "coalesce(try_element_at(token_ends, -1), 0L) AS n_chars_covered",
         "token_ids",
     )
 
