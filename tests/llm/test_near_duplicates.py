@@ -21,6 +21,13 @@ from tillbook.llm.near_duplicates import drop_near_duplicates, find_near_duplica
 from tillbook.scratch import checkpoint
 
 
+def edited_once(number: int, length: int, spacing: int) -> str:
+    """A text with one word of its own, in one of a few places."""
+    edited = words(length, length)
+    edited[4 + number * spacing % 30] = f"own{number}"
+    return " ".join(edited)
+
+
 def tangled_texts() -> list[str]:
     """Families whose similarities lie around the threshold, so that buckets mix components."""
     draw, texts = random.Random(0), []
@@ -31,6 +38,7 @@ def tangled_texts() -> list[str]:
             edited[draw.randrange(len(edited))] = f"edit{draw.randrange(5)}"
             versions.append(edited[draw.randrange(3) :] + words(draw.random(), draw.randrange(6)))
         texts += map(" ".join, versions)
+    texts += [edited_once(n, 60, spacing=3) for n in range(60)]
     long = words(10, 400)
     texts += [" ".join(long[at : at + 74]) for at in range(0, 300, 10)]
     # 30 of 40 shingles is exactly the threshold, and 30 of 41 is just below it.
@@ -61,11 +69,13 @@ def test_floods_take_linear_work_and_odd_rows_stay_once(large_spark, monkeypatch
     rows += [(n, f"{prose(2)} {prose(n, 16)}") for n in range(600, 900)]
     rows += [(None, prose(0)), (None, prose(4)), (None, prose(4) + " more"), (0, prose(0))]
     rows += [(900, None), (900, None), (901, ""), (5, prose(5))]
+    # Edits in the same place link, and all others miss the threshold narrowly.
+    rows += [(n, edited_once(n, 70, spacing=10)) for n in range(902, 1202)]
     docs = corpus(large_spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "row_key") == [
-        (n, "mine") for n in (0, 5, 300, *range(600, 902), None)
+        (n, "mine") for n in (0, 5, 300, *range(600, 905), None)
     ]
     assert sum(compared) < 5 * len(rows)
 

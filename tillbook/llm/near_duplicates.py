@@ -17,9 +17,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.bridges import across_components, possible_bridges
 from tillbook.llm.frames import row_key, skew_join, spare_name, whole_text
 from tillbook.llm.minhash import CirculantMinHash
 from tillbook.operators.components import connected_components
@@ -90,10 +91,11 @@ def _link_nodes(
     stars = connected_components(_confirmed(spokes, texts, threshold, minhash))
 
     around = checkpoint(_relabelled(around.withColumn("component", F.col("node")), stars))
-    mixed = around.groupBy("bucket").agg(_is_mixed()).where("is_mixed")
+    mixed = across_components(around, "bucket")
     unsettled = skew_join(around, mixed, "bucket").select("node", "component").distinct()
     texts = checkpoint(texts.join(unsettled, "node"))
-    pairs = _possible_bridges(_rarest_passages(texts, threshold, minhash))
+    sets = checkpoint(texts.withColumn("set", minhash.shingles(F.col("text"))).drop("text"))
+    pairs = possible_bridges(sets, threshold)
     bridges = connected_components(_confirmed(pairs, texts, threshold, minhash, "component"))
     return _relabelled(_relabelled(nodes.withColumn("component", F.col("node")), stars), bridges)
 
@@ -117,10 +119,6 @@ def _seats(nodes: DataFrame) -> DataFrame:
     return checkpoint(seated.drop("company"))
 
 
-def _is_mixed() -> Column:
-    return (F.min("component") != F.max("component")).alias("is_mixed")
-
-
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Move each row's `component` on to the one that it has been merged into."""
     moves = components.selectExpr("node AS component", "component AS merged").hint("merge")
@@ -157,52 +155,3 @@ def _confirmed(
         .selectExpr("label AS node", "other_label AS other", "text", "other_text")
         .mapInArrow(keep_links, "node long, other long")
     )
-
-
-def _rarest_passages(texts: DataFrame, threshold: Fraction, minhash: CirculantMinHash) -> DataFrame:
-    """The passages of each node of which a partner in another component must hold one.
-
-    A passage stands for all the shingles that the very same nodes hold. If two nodes share none of
-    the rarer passages, they have at most the shingles from this one on in common. That bounds the
-    partner's size, which is given as `room`. This is the prefix and position filter of Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection" (2008). Nodes that share boilerplate
-    but have enough text of their own are left with no passage at all.
-    """
-    sets = checkpoint(texts.withColumn("set", minhash.shingles(F.col("text"))).drop("text"))
-    held = sets.selectExpr("node", "component", "size(set) AS size", "explode(set) AS shingle")
-    holders = (F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("passage"))
-    shared = held.groupBy("shingle").agg(*holders, _is_mixed()).where("is_mixed")
-    from_here_on = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("passage"))
-    above, below = threshold.as_integer_ratio()
-    return checkpoint(
-        skew_join(held, shared, "shingle")
-        .groupBy("node", "component", "size", "holders", "passage")
-        .count()
-        .withColumn("common", F.sum("count").over(from_here_on))
-        .where(f"common * {below} >= size * {above}L")
-        .withColumn("room", F.expr(f"common * {above + below} DIV {above} - size"))
-        .select("passage", "component", "node", "size", "room")
-    )
-
-
-def _possible_bridges(passages: DataFrame) -> DataFrame:
-    """The pairs `node, other` of two components that share a passage and have room for each other.
-
-    A node first meets one summary per component, so those of one component never meet each other.
-    """
-    smaller = passages.where("size <= room").toDF(
-        "passage", "other_component", "other", "other_size", "other_room"
-    )
-    summaries = smaller.groupBy("passage", "other_component").agg(
-        F.min("other_size").alias("least_size"), F.max("other_room").alias("most_room")
-    )
-    approaches = skew_join(passages, summaries, "passage").where(
-        "component != other_component AND least_size <= least(size, room) AND size <= most_room"
-    )
-    return (
-        approaches.join(smaller.hint("merge"), ["passage", "other_component"])
-        .where("other_size < size OR other_size = size AND other < node")
-        .where("other_size <= room AND size <= other_room")
-        .select("node", "other")
-        .distinct()
-    )
