@@ -249,6 +249,20 @@ def test_a_source_that_was_rewritten_is_refused_and_not_counted_again(spark, tmp
         append_table(spark, data_dir, target)
 
 
+def test_a_file_can_be_corrected_until_a_run_has_begun_to_take_it(spark, tmp_path, target, stop_at):
+    def deliver(*entry_ids):
+        pq.write_table(pa.table({"entry_id": entry_ids}), tmp_path / "r365_gl_entries.parquet")
+        return append_table(spark, str(tmp_path), target, strict=True)
+
+    with pytest.raises(IntegrityError, match="cannot hold"):
+        deliver("x" * 21)
+    with stop_at("r365_gl_entries"):
+        deliver("G1")
+    with pytest.raises(IntegrityError, match="lost files"):
+        deliver("G1", "G2", "G3")
+    assert rows_of(deliver("G1"), "entry_id") == [("G1",)]
+
+
 @pytest.mark.parametrize("table", SOURCE_TABLES, ids=lambda table: table.name)
 def test_rows_are_appended_by_name_to_a_filled_table(spark, messy_dir, tmp_path, target, table):
     before = rows_of(recreate_table(spark, messy_dir, target, table.name))

@@ -163,7 +163,8 @@ def _running_totals(daily: DataFrame, asked: DataFrame) -> DataFrame:
 
     Counting the days that have a value tells a total of zero from no total.
     """
-    days = null_safe_join(daily, asked.select(*_SCOPE).distinct(), _SCOPE, "left_semi")
+    # Spark would push a semi join into each kind of scope, and so scan the facts once for each.
+    days = null_safe_join(daily, asked.select(*_SCOPE).distinct(), _SCOPE)
     window = Window.partitionBy(*_SCOPE).orderBy("day")
     so_far = F.struct(
         *(or_zero(F.sum(name).over(window)).alias(name) for name in _FIGURES),

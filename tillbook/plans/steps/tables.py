@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import ingest
 from tillbook.operators.joins import lookup_join, union_all
+from tillbook.operators.quality import require_empty
 from tillbook.schemas import LEDGER_ENTRIES, SOURCE_TABLES, TableSchema
 from tillbook.sources.deliveries import Batch, Deliveries
 from tillbook.sources.stored_table import Table
@@ -23,9 +24,9 @@ def recreate_table(
     strict: bool = False,
 ) -> DataFrame:
     """Replace one typed table with the source's rows. If `strict`, overlong text fails the load."""
-    warehouse = Warehouse(spark, target)
-    batches = Deliveries(warehouse[table], data_dir, [_BY_NAME[table]]).from_scratch()
-    return _apply(warehouse, _BY_NAME[table], batches, strict)
+    warehouse, schema = Warehouse(spark, target), _BY_NAME[table]
+    deliveries = _deliveries(warehouse, data_dir, schema, strict)
+    return _apply(warehouse, schema, deliveries.from_scratch())
 
 
 def append_table(
@@ -42,9 +43,8 @@ def append_table(
     export, and at it. A location whose key is null or not new goes to `dim_locations_refused`.
     """
     warehouse, schema = Warehouse(spark, target), _BY_NAME[table]
-    deliveries = Deliveries(warehouse[table], data_dir, [schema])
-    batches = deliveries.pending(days_back if schema.stamped else ())
-    return _apply(warehouse, schema, batches, strict)
+    deliveries = _deliveries(warehouse, data_dir, schema, strict)
+    return _apply(warehouse, schema, deliveries.pending(days_back if schema.stamped else ()))
 
 
 def enforce_schema(
@@ -81,12 +81,19 @@ def column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(widths, SOURCE_TABLES))
 
 
-def _apply(
-    warehouse: Warehouse, table: TableSchema, batches: Iterable[Batch], strict: bool
-) -> DataFrame:
+def _deliveries(warehouse: Warehouse, folder: str, table: TableSchema, strict: bool) -> Deliveries:
+    """A strict job fails before it logs any file as taken, so that the file can be corrected."""
+    if strict:
+        rows = read_table(warehouse.spark, folder, table)
+        problems = rows.select(ingest.first_misfit(rows, table).alias("problem")).dropna()
+        require_empty(problems, f"{table.name} does not fit its schema")
+    return Deliveries(warehouse[table.name], folder, [table])
+
+
+def _apply(warehouse: Warehouse, table: TableSchema, batches: Iterable[Batch]) -> DataFrame:
     stored = warehouse[table.name]
     for batch in batches:
-        rows = ingest.enforce_schema(batch.read(table), table) if strict else batch.read(table)
+        rows = batch.read(table)
         if batch.is_full:
             stored.replace(rows, batch=batch.name)
             continue

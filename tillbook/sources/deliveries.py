@@ -52,9 +52,9 @@ class Deliveries:
         A delivery is cut in export order, `days_back` days before its latest export. A batch counts
         as done when the next one is asked for.
         """
-        yield from self._unfinished()
+        yield from self._unfinished(is_resumed=True)
         known = self._log.read().drop("cuts").collect() if self._log.exists() else []
-        new = checkpoint(self._files(~_is_among(known)))
+        new = checkpoint(self._files(self._folder, ~_is_among(known)))
         files = new.collect()
         if files or not self._log.exists():
             self._refuse_rewritten_source(known, files)
@@ -65,11 +65,11 @@ class Deliveries:
 
     def from_scratch(self) -> Iterator[Batch]:
         """Forget what has been taken, and give all files as one full batch."""
-        files = self._files(F.lit(True)).withColumn("cuts", array_literal([], "date"))
+        files = self._files(self._folder, F.lit(True)).withColumn("cuts", array_literal([], "date"))
         self._log.replace(files, batch=self._next_name())
         yield from self._unfinished()
 
-    def _unfinished(self) -> Iterator[Batch]:
+    def _unfinished(self, is_resumed: bool = False) -> Iterator[Batch]:
         if not self._log.exists():
             return
         load = self._log.loads()[-1]
@@ -79,6 +79,8 @@ class Deliveries:
             if glob(self._spark, load.path, f"_done-{index}"):
                 continue
             condition, exported = _is_among(files), F.col("export_date")
+            if is_resumed and self._files(folder, condition).count() < len(files):
+                raise IntegrityError(f"{folder} has lost files that a stopped run had yet to take")
             if after:
                 condition &= exported > date_literal(after)
             if through:
@@ -93,9 +95,9 @@ class Deliveries:
     def _read(self, folder: str, condition: Column, table: TableSchema) -> DataFrame:
         return read_table(self._spark, folder, table).where(condition)
 
-    def _files(self, condition: Column) -> DataFrame:
+    def _files(self, folder: str, condition: Column) -> DataFrame:
         rows = union_all(
-            self._read(self._folder, condition, table).selectExpr(
+            self._read(folder, condition, table).selectExpr(
                 f"{_FILE_ID} AS file_id",
                 "_metadata.file_path AS path",
                 "export_date" if table.stamped else "date(NULL) AS export_date",
@@ -103,7 +105,7 @@ class Deliveries:
             for table in self._tables
         )
         return rows.groupBy("file_id", "path").agg(
-            F.lit(self._folder).alias("folder"),
+            F.lit(folder).alias("folder"),
             F.min("export_date").alias("first_export"),
             F.max("export_date").alias("last_export"),
         )
