@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpora import CLASHING, corpus, held_out_accuracy, odd_rows, prose, words
 from tillbook.llm import jobs
 from tillbook.llm.batches import Words
+from tillbook.llm.lexicon import learn_lexicons, term_weights
 from tillbook.llm.toxicity import describe, fit_toxicity_model
 
 INSULTS = ("snorgle", "blarst", "grimpot")
@@ -28,8 +29,9 @@ def model(spark):
     return fit_toxicity_model(docs, labels, known_terms=["Frabnish"], trees=5)
 
 
-def test_held_out_documents_are_classified(spark, sample_root):
-    folder = sample_root / "sf0.1"
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_held_out_documents_are_classified(spark, sample_root, size):
+    folder = sample_root / size
     assert held_out_accuracy(jobs.toxicity_scores(spark, str(folder)), folder, "toxic") >= 0.93
 
 
@@ -38,6 +40,16 @@ def test_lexicon_holds_the_insults_but_not_the_words_of_a_copied_text(model):
     assert heavy == {*INSULTS, "frabnish"}
 
 
+def test_a_stem_covers_unseen_forms_only_if_several_of_its_forms_are_toxic(spark):
+    rows = [(f"snorgle grümp{ending}", 1, 0) for ending in "a e o en er es ung".split()]
+    rows += [(prose(n), 0, 0) for n in range(63)]
+    examples = spark.createDataFrame(rows, "text string, label int, fold int")
+    without_them, lexicon = learn_lexicons(examples, folds=1, base_rate=0.1, max_terms=100)
+    terms = pa.array(["snorgle", "grümpig", "snorglet", "grümpigkeiten", "grü", ""])
+    assert [weight > 0 for weight in term_weights(terms, lexicon).to_pylist()] == [1, 1, 0, 0, 0, 0]
+    assert term_weights(terms, without_them).to_pylist() == [0] * 6
+
+
 def test_new_toxic_texts_go_even_if_disguised(spark, model):
     rows = [(n, text_of(n)) for n in range(2000, 2050)]
     rows += [(1, f"{prose(1)} You sn0rgl3, you B.L.A.R.S.T!"), (2, f"{prose(2)} You frabnish!")]

@@ -1,4 +1,8 @@
-"""Learning which terms mark a class of documents, in whatever language they are written."""
+"""Learning which terms mark a class of documents, in whatever language they are written.
+
+An entry is a whole term, or a stem with a hyphen for any short ending. Stems cover the inflected
+forms that are each too rare to be learnt, or that no labelled document holds.
+"""
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +16,7 @@ Lexicon = dict[str, float]
 # Characters that are typed in place of letters to get a word past a filter.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _LEAST_WEIGHT = 0.2
+_SHORTEST_STEM, _ENDING_LENGTHS = 4, (1, 2, 3, 4)
 
 
 def as_terms(words: pa.Array) -> pa.Array:
@@ -24,42 +29,76 @@ def as_terms(words: pa.Array) -> pa.Array:
     return pc.replace_with_mask(terms, has_marks, pc.replace_substring_regex(marked, r"\PL+", ""))
 
 
+def term_weights(terms: pa.Array, lexicon: Lexicon) -> pa.Array:
+    """For each term, the weight of the heaviest entry that covers it, or 0."""
+    entries, weights = pa.array(lexicon, pa.string()), pa.array(lexicon.values(), pa.float64())
+    stems = (
+        pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, -ending), "-", "")
+        for ending in _ENDING_LENGTHS
+    )
+    found = (weights.take(pc.index_in(forms, entries)) for forms in (terms, *stems))
+    return pc.max_element_wise(*found, 0.0)
+
+
 def learn_lexicons(
     examples: DataFrame, folds: int, base_rate: float, max_terms: int
 ) -> list[Lexicon]:
     """From examples `text, label, fold`: one lexicon without each fold, and last one from all.
 
-    A term's weight says how surely its documents have label 1: from 0 at the `base_rate` to 1 at
-    certainty, by a lower confidence bound. Each lexicon holds its `max_terms` heaviest terms.
+    An entry's weight says how surely its documents have label 1: from 0 at the `base_rate` to 1 at
+    certainty, by a lower confidence bound. Each lexicon holds its `max_terms` heaviest entries.
     """
-    terms = F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
-    tallies = (
-        F.struct(
-            F.count_if(F.col("fold") != fold).alias("documents"),
-            F.count_if((F.col("fold") != fold) & (F.col("label") == 1)).alias("marked"),
-        )
-        for fold in range(folds + 1)
-    )
+    terms = _term_tallies(examples, folds)
     precision = _wilson_lower_bound(F.col("tally.marked"), F.col("tally.documents"))
-    heaviest_first = Window.partitionBy("lexicon").orderBy(F.desc("weight"), "term")
+    heaviest_first = Window.partitionBy("lexicon").orderBy(F.desc("weight"), "entry")
     weighted = (
-        examples.select("label", "fold", terms)
-        .where("term != ''")
-        .groupBy("term")
-        .agg(F.array(*tallies).alias("tallies"), F.sum("label").alias("marked"))
-        .where("marked > 1")
-        .select("term", F.posexplode("tallies").alias("lexicon", "tally"))
+        terms.union(_stem_tallies(terms, folds))
+        .where(F.col("tallies")[folds]["marked"] > 1)
+        .select("entry", F.posexplode("tallies").alias("lexicon", "tally"))
         .withColumn("weight", (precision - base_rate) / (1 - base_rate))
         .where(F.col("weight") >= _LEAST_WEIGHT)
         .withColumn("place", F.row_number().over(heaviest_first))
         .where(F.col("place") <= max_terms)
     )
     lexicons = [{} for _ in range(folds + 1)]
-    for lexicon, term, weight in weighted.select("lexicon", "term", "weight").collect():
-        lexicons[lexicon][term] = weight
+    for lexicon, entry, weight in weighted.select("lexicon", "entry", "weight").collect():
+        lexicons[lexicon][entry] = weight
     return lexicons
 
 
+def _term_tallies(examples: DataFrame, folds: int) -> DataFrame:
+    """For each term and lexicon, the `documents` that hold it and how many are `marked`."""
+
+    def tally(left_out: int) -> Column:
+        counts = F.col("fold") != left_out
+        marked = F.count_if(counts & (F.col("label") == 1))
+        return F.struct(F.count_if(counts).alias("documents"), marked.alias("marked"))
+
+    terms = F.explode(F.array_distinct(_terms(F.col("text")))).alias("entry")
+    held = examples.select("label", "fold", terms).where("entry != ''")
+    return held.groupBy("entry").agg(F.array(*map(tally, range(folds + 1))).alias("tallies"))
+
+
+def _stem_tallies(terms: DataFrame, folds: int) -> DataFrame:
+    """The terms' tallies summed by stem.
+
+    The marks of a stem's most marked term are left out, or "idiot" alone would condemn "idiom".
+    """
+
+    def pooled(lexicon: int) -> Column:
+        tally = F.col("tallies")[lexicon]
+        most = F.max(tally["marked"])
+        return F.struct(*((F.sum(tally[x]) - most).alias(x) for x in ("documents", "marked")))
+
+    stems = F.array(*(F.left("entry", F.length("entry") - ending) for ending in _ENDING_LENGTHS))
+    return (
+        terms.select(F.explode(stems).alias("stem"), "tallies")
+        .where(F.length("stem") >= _SHORTEST_STEM)
+        .groupBy(F.concat("stem", F.lit("-")).alias("entry"))
+        .agg(F.array(*map(pooled, range(folds + 1))).alias("tallies"))
+    )
+
+
 def _terms(text: Column) -> Column:
     @F.arrow_udf("array<string>")
     def lexicon_terms(batches: Batches) -> Batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Batches, Words, in_slices, matrix_rows
 from tillbook.llm.frames import bounded_sample, spare_name, valid_text
-from tillbook.llm.lexicon import Lexicon, as_terms, learn_lexicons
+from tillbook.llm.lexicon import Lexicon, as_terms, learn_lexicons, term_weights
 from tillbook.llm.minhash import CirculantMinHash
 from tillbook.operators.joins import union_all
 from tillbook.scratch import checkpoint
@@ -44,7 +44,7 @@ _WORD_KINDS = {
 }
 _TIER_WEIGHTS = (0.2, 0.35, 0.5, 0.7)
 _NEAR_WORDS, _PASSAGE_WORDS = 5, 100
-_FOLDS = 4
+_FOLDS, _LEAF_EXAMPLES = 4, 5
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most `sample_rows` documents that `labels` (`doc_id, toxic`) marks 0 or 1.
 
-    The lexicon holds the `known_terms` and up to `max_terms` learnt ones. Every example is
-    described by a lexicon that was learnt without it, and the calibration uses examples that the
+    The lexicon holds the `known_terms` and up to `max_terms` learnt terms and stems. Every example
+    is described by a lexicon that was learnt without it, and the calibration uses examples that the
     trees have not seen. Null ids and labels are ignored, and an id that is labelled both ways is
     toxic. Unless both classes occur, the model gives every text the share of toxic examples, or 0.
     """
@@ -107,8 +107,15 @@ def fit_toxicity_model(
     # With a handful of examples, one of the two parts may lack a class. Then both use them all.
     if len({(fold == 0, label) for fold, label, _ in tally}) == 4:
         for_trees, for_calibration = described.where("fold != 0"), described.where("fold = 0")
+    # Each split sees only some features. Otherwise few examples leave all trees on the same one.
     boosted = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=256, minInstancesPerNode=2, seed=0
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=0.2,
+        maxBins=256,
+        minInstancesPerNode=min(_LEAF_EXAMPLES, 1 + toxic // 2),
+        featureSubsetStrategy="onethird",
+        seed=0,
     ).fit(for_trees)
     votes = _voted(for_calibration, boosted, "features", "vote")
     calibration = IsotonicRegression(featuresCol="vote").fit(votes)
@@ -129,8 +136,7 @@ def text_features(text: Column, lexicon: Lexicon) -> Column:
 def describe(words: Words, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """Each feature by name, with its value for every text."""
     terms = as_terms(words.spellings)
-    entries = pc.index_in(terms, pa.array(lexicon, pa.string()))
-    weights = words.each(pa.array(lexicon.values(), pa.float64()).take(entries).fill_null(0))
+    weights = words.each(term_weights(terms, lexicon))
     is_you = words.each(pc.is_in(terms, pa.array(_SECOND_PERSON)))
     aimed = weights * _is_near(is_you, words.owners)
     evidence = {"lexicon": weights**2, "aimed": aimed}
