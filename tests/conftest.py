@@ -82,3 +82,23 @@ def stop_at(monkeypatch):
             yield
 
     return stopped
+
+
+@pytest.fixture
+def shuffled_rows():
+    """Runs a frame, and gives the number of rows that each of its shuffles wrote."""
+
+    def written(plan) -> list[int]:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return written(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return written(plan.plan())
+        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = [rows for n in range(children.size()) for rows in written(children.apply(n))]
+        return below + ([own.get().value()] if own.isDefined() else [])
+
+    def run(frame) -> list[int]:
+        frame.collect()
+        return written(frame._jdf.queryExecution().executedPlan())
+
+    return run

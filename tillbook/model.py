@@ -155,16 +155,22 @@ class StarModel:
         return lookup_join(rows, lookup, SOURCE_CODE, how, **self._size_of(lookup, *feeds))
 
     def totals(
-        self, rows: DataFrame, by: Sequence[str], *aggregates: Column, how: str = "inner"
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        *aggregates: Column,
+        how: str = "inner",
+        tasks: int | None = None,
     ) -> DataFrame:
         """Aggregate feed rows by any of their own columns and their locations' attributes.
 
         The aggregates may run twice, so they must be sums, minima or maxima that keep their
-        column's name. With `how="left"` unmatched rows count under null attributes.
+        column's name. With `how="left"` unmatched rows count under null attributes. Totals per
+        location are shared out over `tasks` tasks, if given.
         """
         attributes = [name for name in by if name in self.locations.columns]
         lookup = self.codes.select(*SOURCE_CODE, *attributes)
-        return self._aggregate(rows, lookup, how, by, aggregates)
+        return self._aggregate(rows, lookup, how, by, aggregates, tasks)
 
     def totals_by_matches(
         self, rows: DataFrame, by: Sequence[str], *aggregates: Column
@@ -181,6 +187,7 @@ class StarModel:
         how: str,
         by: Sequence[str],
         aggregates: Sequence[Column],
+        tasks: int | None = None,
     ) -> DataFrame:
         # Reducing per store code first means that the join sees a busy store no more often than a
         # quiet one. Single days reduce little, so there a small lookup saves that extra shuffle.
@@ -192,7 +199,8 @@ class StarModel:
             joined = per_code.join(lookup, SOURCE_CODE, how)
             if "location_key" in by and how == "inner":
                 # A location has few rows by now, and later steps per location reuse this shuffle.
-                joined = joined.repartition("location_key")
+                layout = (tasks, "location_key") if tasks else ("location_key",)
+                joined = joined.repartition(*layout)
         return joined.groupBy(*by).agg(*aggregates)
 
     def _size_of(self, lookup: DataFrame, *feeds: Feed) -> dict[str, bool]:

@@ -9,6 +9,9 @@ _ESTIMATE_MARGIN = 32
 # Spark gives a scan no more than one task for this many bytes of files.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _HASH_TABLE_BYTES = 32 << 20
+_TASK_FILE_BYTES = 32 << 20
+# Spark estimates a frame of unknown size at 8 EiB, which no number of tasks would suit.
+_MAX_TASKS = 1 << 24
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -49,6 +52,13 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(cores, *keys)
 
 
+def task_count(*tables: DataFrame) -> int | None:
+    """Shuffle tasks in step with the size of the tables' files; None if the session has enough."""
+    tasks = sum(map(_estimated_bytes, tables)) // _TASK_FILE_BYTES
+    usual = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if usual < tasks <= _MAX_TASKS else None
+
+
 def _is_within(frame: DataFrame, limit: int) -> bool:
     return _estimated_bytes(frame) * _ESTIMATE_MARGIN <= limit or measure_bytes(frame) <= limit
 

@@ -19,8 +19,8 @@ from tillbook.functions.money import money, prime_cost, ratio, total_or_zero, to
 from tillbook.model import AMOUNTS, StarModel
 from tillbook.operators.allocation import allocate
 from tillbook.operators.calendar import fiscal_period_start
-from tillbook.operators.conform import SOURCE_CODE
 from tillbook.operators.joins import lookup_join, null_safe_join, union_all
+from tillbook.operators.sizing import task_count
 from tillbook.operators.versions import latest_versions
 from tillbook.plans.reports.pnl import FISCAL_ROW, fiscal_report, with_prime_cost
 from tillbook.schemas import FISCAL_YEARS, LOCATION_BUDGETS
@@ -66,31 +66,48 @@ def pnl_under_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_scenarios(model: StarModel, scenarios: Mapping[str, Assumptions]) -> DataFrame:
-    """The P&L per scenario, location and period. The feeds are read and reduced once for all."""
-    rows = union_all([model.sales, model.ledger.withColumn("cost", flip_cost_sign())])
+    """The P&L per scenario, location and period. The feeds are read and reduced once for all.
+
+    Each account range is summed in a column of its own, so a store's week is one row whatever the
+    number of accounts and scenarios. Only after the last shuffle does it become one per scenario.
+    """
+    used = (codes for it in scenarios.values() for codes in (it.cogs_accounts, it.labor_accounts))
+    ranges = {codes: f"cost_{n}" for n, codes in enumerate(sorted(set(map(tuple, used))))}
+    costs = model.ledger.where(in_accounts(*ranges)).withColumns(
+        {name: F.when(in_accounts(codes), flip_cost_sign()) for codes, name in ranges.items()}
+        | {f"has_{name}": in_accounts(codes) for codes, name in ranges.items()}
+    )
     restated = F.expr(f"if(feed = '{TOAST.name}', net_sales - discount, net_sales)")
-    grain = [*SOURCE_CODE, "account_code", "week_start_date"]
+    sales = model.sales.withColumns({"restated": restated, "has_sales": F.lit(True)})
+    rows, grain = union_all([sales, costs]), ["brand", "location_key", "week_start_date"]
     if any(chosen.fiscal for chosen in scenarios.values()):
         period = fiscal_period_start("business_date", model.source(FISCAL_YEARS))
-        grain.append(period.alias("fiscal_start"))
-    reduced = rows.withColumn("restated", restated).groupBy(*grain)
+        rows, grain = rows.withColumn("fiscal_start", period), [*grain, "fiscal_start"]
+    feeds = (model.source(feed.table) for feed in (*model.sales_feeds, model.ledger_feed))
+    weeks = model.totals(
+        rows,
+        grain,
+        *totals("net_sales", "restated", *ranges.values()),
+        *(F.expr(f"max(has_{name}) AS has_{name}") for name in ("sales", *ranges.values())),
+        tasks=task_count(*feeds),
+    )
 
     def posting(name: str, chosen: Assumptions) -> Column:
-        is_cogs, is_labor = in_accounts(chosen.cogs_accounts), in_accounts(chosen.labor_accounts)
+        cogs, labor = ranges[tuple(chosen.cogs_accounts)], ranges[tuple(chosen.labor_accounts)]
         return F.struct(
             F.lit(name).alias("scenario"),
             F.col("fiscal_start" if chosen.fiscal else "week_start_date").alias("period_start"),
             F.col("restated" if chosen.toast_gross else "net_sales").alias("net_sales"),
-            F.when(is_cogs, F.col("cost")).alias("cogs"),
-            F.when(is_labor, F.col("cost")).alias("labor"),
-            ((F.col("feed") != model.ledger_feed.name) | is_cogs | is_labor).alias("counts"),
+            F.col(cogs).alias("cogs"),
+            F.col(labor).alias("labor"),
+            F.expr(f"has_sales OR has_{cogs} OR has_{labor}").alias("counts"),
         )
 
-    postings = reduced.agg(*totals("net_sales", "restated", "cost")).select(
-        *SOURCE_CODE, F.inline(F.array(*(posting(*item) for item in scenarios.items())))
+    postings = weeks.select(
+        "brand", "location_key", F.inline(F.array(*(posting(*item) for item in scenarios.items())))
     )
     by = ["scenario", "brand", "location_key", "period_start"]
-    return with_prime_cost(model.totals(postings.where("counts"), by, *totals(*AMOUNTS)))
+    return with_prime_cost(postings.where("counts").groupBy(*by).agg(*totals(*AMOUNTS)))
 
 
 def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
