@@ -2,7 +2,7 @@
 
 The records of who held a code overlap, nest and repeat, and a busy code can have very many. They
 are never paired with sales. Each code's records are first reduced to its tenures, which do not
-overlap and are at most as many as the calendar has days, and a sale then looks up one row.
+overlap and are at most as many as the calendar has days, and a sale then keeps the one it lies in.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from tillbook.operators.calendar import DateSpan
 from tillbook.operators.conform import SOURCE_CODE
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.sizing import broadcast_limit, fits_hash_join, measure_bytes
 from tillbook.scratch import checkpoint
 
+# Sending this much to each executor costs far less than shuffling every sale to its tenure.
+_BROADCAST_BYTES = 64 << 20
+
 
 def place_by_date(sales: DataFrame, records: DataFrame, span: DateSpan) -> DataFrame:
     """Add to feed rows within the span their `location_key`, or null if no record covers them.
@@ -35,42 +39,74 @@ def place_by_date(sales: DataFrame, records: DataFrame, span: DateSpan) -> DataF
         f"if({is_open}, {days}, least({day_of('valid_to')}, {days - 1})) AS last_day",
         "struct(valid_from, ~location_key AS lowest_first, location_key) AS claim",
     )
-    tenures = checkpoint(_tenures(_daily_holders(claims.dropna(subset=SOURCE_CODE), days)))
+    claims = claims.dropna(subset=SOURCE_CODE).where("first_day <= last_day")
+    bounds = checkpoint(_numbered_bounds(claims))
+    tenures = checkpoint(_tenures(bounds, _stretch_holders(bounds, days)))
+
+    limit = broadcast_limit(sales.sparkSession)
+    is_small = limit >= 0 and measure_bytes(tenures) <= max(limit, _BROADCAST_BYTES)
+    size = {"is_small": is_small, "fits_tasks": is_small or fits_hash_join(tenures)}
     day = f"coalesce({day_of('business_date')}, {days})"
-    holder = f"get(filter(tenures, it -> {day} BETWEEN it.first_day AND it.last_day), 0)"
-    looked_up = lookup_join(sales, tenures, SOURCE_CODE, "left")
-    return looked_up.selectExpr(*sales.columns, f"{holder}.location_key AS location_key")
+    return (
+        lookup_join(sales, tenures, SOURCE_CODE, "left", **size)
+        .where(f"({day} BETWEEN first_day AND last_day) IS NOT FALSE")
+        .select(*sales.columns, "location_key")
+    )
 
 
-def _daily_holders(claims: DataFrame, days: int) -> DataFrame:
-    """The winning claim of each code and day.
+def _numbered_bounds(claims: DataFrame) -> DataFrame:
+    """The best claim to each range, once for its first `day` and once for the day after its last.
+
+    A code can only change hands on such days, so each of them begins a numbered `stretch`.
+    """
+    in_order = Window.partitionBy(*SOURCE_CODE).orderBy("day")
+    return (
+        claims.groupBy(*SOURCE_CODE, "first_day", "last_day")
+        .agg(F.max("claim").alias("claim"))
+        .selectExpr("*", "explode(array(first_day, last_day + 1)) AS day")
+        .withColumn("stretch", F.dense_rank().over(in_order) - 1)
+    )
+
+
+def _stretch_holders(bounds: DataFrame, days: int) -> DataFrame:
+    """The winning claim of each code and stretch.
 
     A range is covered by its two outermost aligned blocks of each power of two. Claims compete per
-    block first, so a thousand long ranges do not become a thousand rows for each of their days.
+    block first, so a thousand long ranges do not become a thousand rows for each stretch in them.
     """
     sizes = ", ".join(str(1 << level) for level in range((days + 1).bit_length()))
     return (
-        claims.where("first_day <= last_day")
+        bounds.groupBy(*SOURCE_CODE, "first_day", "last_day", "claim")
+        .agg(F.min("stretch").alias("start"), F.max("stretch").alias("stop"))
         .selectExpr("*", f"explode(array({sizes})) AS size")
-        .selectExpr("*", "(first_day + size - 1) DIV size low", "(last_day + 1) DIV size - 1 high")
+        .selectExpr("*", "(start + size - 1) DIV size low", "stop DIV size - 1 high")
         .where("low <= high")
         .selectExpr("*", "explode(array(low, high)) AS block")
         .groupBy(*SOURCE_CODE, "size", "block")
         .agg(F.max("claim").alias("claim"))
-        .selectExpr("*", "explode(sequence(block * size, block * size + size - 1)) AS day")
-        .groupBy(*SOURCE_CODE, "day")
+        .selectExpr("*", "explode(sequence(block * size, block * size + size - 1)) AS stretch")
+        .groupBy(*SOURCE_CODE, "stretch")
         .agg(F.max("claim")["location_key"].alias("location_key"))
     )
 
 
-def _tenures(holders: DataFrame) -> DataFrame:
-    """Each code's unbroken runs of days with one holder, as an array."""
-    own_days = Window.partitionBy(*SOURCE_CODE, "location_key").orderBy("day")
+def _tenures(bounds: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each code's unbroken runs of days with one holder or none.
+
+    The first and the last run are open, with a null bound, so every day lies in exactly one.
+    """
+    in_order = Window.partitionBy(*SOURCE_CODE).orderBy("day")
+    same_holder = F.col("location_key").eqNullSafe(F.lag("location_key").over(in_order))
+    lead_in = "struct(NULL AS first_day, day - 1 AS last_day, NULL AS location_key)"
+    tenure = "struct(day AS first_day, last_day, location_key)"
     return (
-        holders.repartition(*SOURCE_CODE)
-        .withColumn("run", F.col("day") - F.row_number().over(own_days))
-        .groupBy(*SOURCE_CODE, "location_key", "run")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-        .groupBy(*SOURCE_CODE)
-        .agg(F.collect_list(F.struct("first_day", "last_day", "location_key")).alias("tenures"))
+        bounds.select(*SOURCE_CODE, "stretch", "day")
+        .distinct()
+        .join(holders, [*SOURCE_CODE, "stretch"], "left")
+        .withColumn("same_holder", same_holder)
+        .where("stretch = 0 OR NOT same_holder")
+        .withColumn("last_day", F.lead("day").over(in_order) - 1)
+        .selectExpr(*SOURCE_CODE, "stretch", f"inline(array({lead_in}, {tenure}))")
+        .where("stretch = 0 OR first_day IS NOT NULL")
+        .drop("stretch")
     )

@@ -55,10 +55,12 @@ def dated_crosswalk_sales(
     )
 
     def audit(written: DataFrame) -> None:
+        stored = written.selectExpr("feed", "1L AS transactions", "net_sales")
+        owed = _feed_totals(model, model.sales)
         sides = [
-            written.selectExpr("feed", "1L AS transactions", "net_sales"),
+            _feed_totals(model, stored),
             uncovered.drop("code"),
-            model.sales.selectExpr("feed", "-1L AS transactions", "-net_sales AS net_sales"),
+            owed.selectExpr("feed", "-transactions AS transactions", "-net_sales AS net_sales"),
         ]
         gaps = (tally("transactions").alias("rows"), total_or_zero("net_sales").alias("dollars"))
         untied = union_all(sides).groupBy("feed").agg(*gaps).where("rows != 0 OR dollars != 0")
@@ -76,6 +78,22 @@ def dated_crosswalk_sales(
     return warehouse["dated_sales"].replace_by_month(fact, audit).drop("month_start")
 
 
+def _feed_totals(model: StarModel, sales: DataFrame) -> DataFrame:
+    """Transactions and net sales per feed of the model; any other rows count under a null feed.
+
+    Without grouping keys, Spark need not pack and unpack a wide decimal sum for every row.
+    """
+    names = [feed.name for feed in model.sales_feeds]
+    parts = {f"{name!r}": f"feed = {name!r}" for name in names}
+    parts["NULL"] = f"({' OR '.join(parts.values())}) IS NOT TRUE"
+    sums = ", ".join(
+        f"struct({name} AS feed, sum(transactions) FILTER (WHERE {belongs}) AS transactions,"
+        f" sum(net_sales) FILTER (WHERE {belongs}) AS net_sales)"
+        for name, belongs in parts.items()
+    )
+    return sales.selectExpr(f"array({sums}) AS feeds").selectExpr("inline(feeds)")
+
+
 def conform_feeds(model: StarModel, warehouse: Warehouse) -> DataFrame:
     """Store the sales fact of a model with any number of feeds; summarize it per feed and brand."""
     fact = sales_fact(model, "feed", "month_start")
