@@ -3,13 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
+from tillbook.functions.dates import month_start
+from tillbook.operators.joins import JoinTo, lookup_join
 from tillbook.scratch import checkpoint
 from tillbook.session import run_together
 
 _MOMENTS = ("n", "sizes", "squares", "credits")
 _STORE_ACCOUNT = ["code", "account_code"]
 _ACCOUNT_MONTH = ["account_code", "month_start"]
+# A map takes no null key, so entries without an account use a number that no account can have.
+_ACCOUNT_KEY = f"coalesce(bigint(account_code), {1 << 32})"
+_TRADING_DAYS = ("sales_by_day", "usual_volume")
+_PEER_GROUPS = ("store", "account", "ledger")
+_REASONS = ("no amount", "no peers", "unusual sign", "larger than usual", "smaller than usual")
 
 # A store's own history is the yardstick if it has this many entries; failing that the account's.
 _MIN_STORE_ENTRIES = 8
@@ -38,22 +44,36 @@ def weekday_outliers(daily: DataFrame, min_peers: int, max_deviations: int) -> D
     )
 
 
-def score_entries(ledger: DataFrame, daily_sales: DataFrame) -> DataFrame:
-    """Score ledger entries that have a `location_key`, given each location day's `net_sales`.
+def score_entries(ledger_with: JoinTo, holders: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    """Score ledger entries, given each code's `location_key` and each location day's `net_sales`.
 
-    Adds `day_sales`, `compared_with`, `expected_amount`, `reason`, `anomaly_score` and a unique
-    `arrival` number. Sizes are compared as logarithms, so a slipped decimal point weighs the same
+    Adds `location_key`, `day_sales`, `compared_with`, `expected_amount`, `reason` and
+    `anomaly_score`. Sizes are compared as logarithms, so a slipped decimal point weighs the same
     in every store. An entry's expected size is the mean of its peers without it, moved by how busy
     the day was and by its account's season. The score is in standard deviations, and grows further
     if few peers have the entry's sign.
+
+    `ledger_with` joins to the ledger as `shuffled_once` by `code`. A store's days and peers travel
+    to its entries as one row, whose size is bounded by the calendar and the chart of accounts.
     """
-    entries = _net_of_trade(ledger, daily_sales)
-    cells = _monthly_moments(entries)
+    # Spark takes every map for a small one, and without the hint might broadcast them all.
+    days = _trading_days(daily_sales).hint("merge")
+    stores = checkpoint(holders.join(days, "location_key", "left"))
+    ledger = ledger_with(stores)
+    slopes = checkpoint(_slopes(_with_sizes(ledger)))
+    cells = _monthly_moments(_net_of_trade(ledger, slopes))
     peers, seasons = run_together(
         ledger.sparkSession, lambda: checkpoint(_peers(cells)), lambda: checkpoint(_seasons(cells))
     )
-    with_peers = lookup_join(entries, peers, _STORE_ACCOUNT, null_safe=True)
-    compared = lookup_join(with_peers, seasons, _ACCOUNT_MONTH, null_safe=True).selectExpr(
+    # A map that is still there at the next join would be copied for every entry.
+    with_peers = (
+        ledger_with(peers)
+        .withColumn("peers", F.expr(f"try_element_at(peers, {_ACCOUNT_KEY})"))
+        .select("*", "peers.*")
+        .drop("peers")
+    )
+    entries = _net_of_trade(ledger_with(stores, with_peers), slopes)
+    compared = lookup_join(entries, seasons, _ACCOUNT_MONTH, null_safe=True).selectExpr(
         "*",
         "try_divide(sizes - size, n - 1) AS mean",
         "try_divide(squares - size * size, n - 1) - mean * mean AS variance",
@@ -68,9 +88,8 @@ def score_entries(ledger: DataFrame, daily_sales: DataFrame) -> DataFrame:
              WHEN deviation > 0 THEN 'larger than usual'
              ELSE 'smaller than usual' END"""
     return compared.selectExpr(
-        *ledger.columns,
+        *ledger.drop(*_TRADING_DAYS).columns,
         "day_sales",
-        "arrival",
         "compared_with",
         "rint(if(credit_share > 0.5, 100, -100) * expm1(mean + season + trade)) / 100"
         " AS expected_amount",
@@ -79,32 +98,66 @@ def score_entries(ledger: DataFrame, daily_sales: DataFrame) -> DataFrame:
     )
 
 
-def _net_of_trade(ledger: DataFrame, daily_sales: DataFrame) -> DataFrame:
-    """Add each entry's `size` less `trade`, the part of it that the day's sales explain.
+def pack_scores(scored: DataFrame) -> DataFrame:
+    """Scored entries in a form that takes less room in a sort, and orders by score as before.
 
-    How closely an account follows sales is its slope within stores: near 1 for food, 0 for rent.
+    The two labels become one small number, and the rounded figures whole ones, which compress well.
     """
-    volume = F.ln("net_sales")
-    busyness = volume - F.avg(volume).over(Window.partitionBy("location_key"))
-    days = daily_sales.where("net_sales > 0").withColumn("busyness", busyness)
-    days = checkpoint(days.withColumnRenamed("net_sales", "day_sales"))
-    entries = checkpoint(
-        lookup_join(ledger, days, ["location_key", "business_date"], "left").selectExpr(
-            "*",
-            "log1p(abs(amount)) AS size",
-            "int(amount > 0) AS is_credit",
-            "monotonically_increasing_id() AS arrival",
-        )
+    group = f"array_position(array{_PEER_GROUPS}, compared_with) - 1"
+    reason = f"array_position(array{_REASONS}, reason) - 1"
+    return scored.selectExpr(
+        "* EXCEPT (expected_amount, compared_with, reason, anomaly_score)",
+        "rint(expected_amount * 100) AS expected_cents",
+        f"({group}) * {len(_REASONS)} + {reason} AS labels",
+        "rint(anomaly_score * 1e4) AS score_points",
+    )
+
+
+def unpack_scores(packed: DataFrame) -> DataFrame:
+    """Undo `pack_scores`."""
+    return packed.selectExpr(
+        "* EXCEPT (expected_cents, labels, score_points)",
+        "expected_cents / 100 AS expected_amount",
+        f"get(array{_PEER_GROUPS}, int(labels DIV {len(_REASONS)})) AS compared_with",
+        f"get(array{_REASONS}, int(labels % {len(_REASONS)})) AS reason",
+        "score_points / 1e4 AS anomaly_score",
+    )
+
+
+def _trading_days(daily_sales: DataFrame) -> DataFrame:
+    """Each location's positive `sales_by_day`, and their mean logarithm as `usual_volume`."""
+    locations = daily_sales.where("net_sales > 0").groupBy("location_key")
+    return locations.agg(
+        F.expr("map_from_entries(collect_list(struct(business_date, net_sales))) AS sales_by_day"),
+        F.avg(F.ln("net_sales")).alias("usual_volume"),
     )
-    slopes = (
+
+
+def _with_sizes(ledger: DataFrame) -> DataFrame:
+    """Add `size`, `day_sales`, and `busyness`: how far those lie above the location's usual."""
+    return (
+        ledger.withColumn("day_sales", F.try_element_at("sales_by_day", "business_date"))
+        .selectExpr("*", "log1p(abs(amount)) AS size", "ln(day_sales) - usual_volume AS busyness")
+        .drop(*_TRADING_DAYS)
+    )
+
+
+def _slopes(entries: DataFrame) -> DataFrame:
+    """How closely each account follows sales within stores: near 1 for food, 0 for rent."""
+    return (
         entries.groupBy(*_STORE_ACCOUNT)
         .agg(F.regr_sxy("size", "busyness").alias("xy"), F.regr_sxx("size", "busyness").alias("xx"))
         .groupBy("account_code")
         .agg(F.expr("round(least(greatest(try_divide(sum(xy), sum(xx)), 0), 1), 6) AS slope"))
     )
+
+
+def _net_of_trade(ledger: DataFrame, slopes: DataFrame) -> DataFrame:
+    """Add each entry's month, sign, and `size` less `trade`, the part that its day explains."""
     return (
-        lookup_join(entries, checkpoint(slopes), ["account_code"], null_safe=True)
-        .withColumn("trade", F.expr("coalesce(slope * busyness, 0)"))
+        lookup_join(_with_sizes(ledger), slopes, ["account_code"], null_safe=True)
+        .withColumn("month_start", month_start("business_date"))
+        .selectExpr("*", "int(amount > 0) AS is_credit", "coalesce(slope * busyness, 0) AS trade")
         .withColumn("size", F.expr("size - trade"))
     )
 
@@ -129,7 +182,7 @@ def _seasons(cells: DataFrame) -> DataFrame:
 
 
 def _peers(cells: DataFrame) -> DataFrame:
-    """For each store and account, the moments of the narrowest group that is large enough."""
+    """Each store's `peers`: by account, the moments of the narrowest group that is large enough."""
 
     def moments(group: str) -> Column:
         sums = (F.sum(name).cast("double").alias(name) for name in _MOMENTS)
@@ -144,4 +197,5 @@ def _peers(cells: DataFrame) -> DataFrame:
         .otherwise(F.struct(*(F.lit(value).alias(name) for name, value in whole.items())))
     )
     with_account = lookup_join(stores, accounts, ["account_code"], null_safe=True)
-    return with_account.withColumn("peers", peers).select(*_STORE_ACCOUNT, "peers.*")
+    by_account = F.map_from_entries(F.collect_list(F.struct(F.expr(_ACCOUNT_KEY), peers)))
+    return with_account.groupBy("code").agg(by_account.alias("peers"))

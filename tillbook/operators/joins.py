@@ -3,7 +3,8 @@
 The location dimension grows with the business, so nothing here assumes that a lookup is small.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from tillbook.scratch import checkpoint
 HOT_KEY_SETTING = "spark.tillbook.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
 _HOT_BROADCAST_BYTES = 64 << 20
+_MIN_LANES = 64
+
+JoinTo = Callable[..., DataFrame]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -72,6 +76,38 @@ def lookup_join(
     return hot.unionByName(rest)
 
 
+@contextmanager
+def shuffled_once(rows: DataFrame, key: str, tasks: int | None = None) -> Iterator[JoinTo]:
+    """Shuffle rows by a text key for several null-safe left joins that then move only the lookup.
+
+    The block gets a function that joins a lookup to the rows, or to an earlier result of it. The
+    rows are cached until the block ends. They gain a `lane`, which spreads a hot key over the tasks
+    and is 0 for other keys. Lanes go by position, so the rows must be read in a fixed order, as
+    from files or a checkpoint.
+    """
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = _hot_keys(rows, [key])
+    hot = [] if hot_keys is None else [value for (value,) in hot_keys.collect()]
+    is_hot = F.col(key).isin(hot) | (F.isnull(key) & F.lit(None in hot))
+    lanes = F.when(is_hot, max(tasks, _MIN_LANES)).otherwise(1)
+    slot = F.concat_ws(":", "lane", key)
+    dealt = rows.withColumn("lane", (F.monotonically_increasing_id() % lanes).cast("int"))
+    # Rows of one key side by side compress better, and find their lookup row in the CPU's cache.
+    dealt = dealt.repartition(tasks, slot).sortWithinPartitions(F.hash(slot)).persist()
+
+    def join_to(lookup: DataFrame, left: DataFrame = dealt) -> DataFrame:
+        copies = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        copies = copies.withColumn("_slot", slot).drop(key, "lane").repartition(tasks, "_slot")
+        return left.join(copies.hint("shuffle_hash"), slot == F.col("_slot"), "left").drop("_slot")
+
+    try:
+        # Spark only relies on the partitioning of a cache that has been filled.
+        dealt.count()
+        yield join_to
+    finally:
+        dealt.unpersist()
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys, if any, that would fill over half of a shuffle task alone: at most two per task.
 

@@ -21,10 +21,25 @@ def sort_order(keys: SortKeys) -> list[Column]:
     return [F.asc_nulls_last(key) if isinstance(key, str) else key for key in keys]
 
 
-def with_row_number(rows: DataFrame, keys: SortKeys, name: str = "row_no") -> DataFrame:
-    """Sort the rows and number them from 1 in a new first column. Partitions stay in order."""
+def with_row_number(
+    rows: DataFrame,
+    keys: SortKeys,
+    name: str = "row_no",
+    *,
+    drop: Sequence[str] = (),
+    tasks: int | None = None,
+) -> DataFrame:
+    """Sort the rows and number them from 1 in a new first column. Partitions stay in order.
+
+    `drop` names columns that only serve the sort, and `tasks` sets the number of ranges.
+    """
+    order = sort_order(keys)
+    if tasks:
+        rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop(*drop)
+    else:
+        rows = rows.orderBy(*order).drop(*drop)
     ranged = checkpoint(
-        rows.orderBy(*sort_order(keys)).selectExpr(
+        rows.selectExpr(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
         )
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.feeds import LEDGER
+from tillbook.feeds import FEED_TABLES, LEDGER
 from tillbook.functions.money import totals
 from tillbook.model import LOCATION_DAY, StarModel
-from tillbook.operators.anomalies import score_entries, weekday_outliers
+from tillbook.operators.anomalies import pack_scores, score_entries, unpack_scores, weekday_outliers
 from tillbook.operators.conform import SOURCE_CODE, location_codes
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import shuffled_once
 from tillbook.operators.ordering import with_row_number
+from tillbook.operators.sizing import task_count
 
 
 def daily_sales_outliers(
@@ -31,22 +32,26 @@ def score_ledger_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     sole_holder = F.expr("if(count(*) = 1, min(location_key), NULL) AS location_key")
     holders = location_codes(model.locations, [LEDGER]).groupBy(*SOURCE_CODE).agg(sole_holder)
     daily = model.totals(model.dated_sales, LOCATION_DAY, *totals("net_sales"))
-    entries = lookup_join(model.ledger.drop("account_name"), holders, SOURCE_CODE, "left")
-    scored = score_entries(entries, daily).selectExpr(
-        "source_id AS entry_id",
-        "code AS location_code",
-        "location_key",
-        "account_code",
-        "business_date AS posting_date",
-        "amount",
-        "day_sales",
-        "expected_amount",
-        "compared_with",
-        "reason",
-        "anomaly_score",
-        "arrival",
-    )
-    # The last key lets the sort spread a flood of identical entries over many tasks.
-    ties = ["entry_id", "location_code", "account_code", "posting_date", "amount", "arrival"]
-    order = [F.desc_nulls_last("anomaly_score"), *ties]
-    return with_row_number(scored, order, "anomaly_rank").drop("arrival")
+    ledger = model.ledger.select("source_id", "code", "account_code", "business_date", "amount")
+    tasks = task_count(*map(model.source, FEED_TABLES))
+    with shuffled_once(ledger, "code", tasks) as ledger_with:
+        scored = score_entries(ledger_with, holders.drop("feed"), daily).selectExpr(
+            "source_id AS entry_id",
+            "code AS location_code",
+            "location_key",
+            "account_code",
+            "business_date AS posting_date",
+            "amount",
+            "day_sales",
+            "expected_amount",
+            "compared_with",
+            "reason",
+            "anomaly_score",
+            "lane",
+        )
+        # The last key lets the sort spread a flood of identical entries over many tasks.
+        ties = ["entry_id", "location_code", "account_code", "posting_date", "amount", "lane"]
+        order = [F.desc_nulls_last("score_points"), *ties]
+        packed = pack_scores(scored)
+        ranked = with_row_number(packed, order, "anomaly_rank", drop=["lane"], tasks=tasks)
+    return unpack_scores(ranked)
