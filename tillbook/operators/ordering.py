audit_sample: sort larger feeds in more tasks

Symptom: On large feeds the running total spilled, as each task sorted its whole range of sales and the window held that range a second time.
Evidence: The session decided the number of ranges, not the size of the feed; the largest task held 21 MB for 0.9 million sales and 84 MB for 9.5 million.
Fix: The number of ranges now follows the size of the feed's files, and Spark no longer merges them. Small feeds are laid out as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 747 s, shuffle 3.44 -> 3.44 GB, spill 0.20 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 537 -> 84 MB; at 6 GB of input CPU 4260 -> 3804 s, shuffle 20.64 -> 20.64 GB, spill 0.14 -> 0.00 GB, read 6.86 -> 6.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 910 -> 881 s, shuffle 3.45 -> 3.45 GB, spill 0.21 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 84 MB.

@@ -50,12 +50,21 @@ def with_row_number(
 
 
 def with_running_total(
-    rows: DataFrame, keys: SortKeys, amount: str, name: str = "running_total"
+    rows: DataFrame,
+    keys: SortKeys,
+    amount: str,
+    name: str = "running_total",
+    *,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Add the sum of a non-null exact number up to and including each row in key order."""
+    """Add the sum of a non-null exact number up to and including each row in key order.
+
+    `tasks` sets the number of ranges. A task holds the whole of its range.
+    """
     order = sort_order(keys)
+    layout = (tasks, *order) if tasks else order
     ranged = checkpoint(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*layout).withColumn("_range", F.spark_partition_id())
     )
     offsets = _offsets(ranged, F.sum(amount))
     ((_, sum_type),) = rows.agg(F.sum(amount)).dtypes

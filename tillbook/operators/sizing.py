@@ -10,6 +10,9 @@ _ESTIMATE_MARGIN = 32
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _HASH_TABLE_BYTES = 32 << 20
 _TASK_FILE_BYTES = 32 << 20
+# Rows in a sort can take twenty times their size in files, and a window holds a second copy.
+_SORT_FILE_BYTES = 2 << 20
+_MAX_SORT_FILE_BYTES = 8 << 20
 # Spark estimates a frame of unknown size at 8 EiB, which no number of tasks would suit.
 _MAX_TASKS = 1 << 24
 
@@ -59,6 +62,20 @@ def task_count(*tables: DataFrame) -> int | None:
     return tasks if usual < tasks <= _MAX_TASKS else None
 
 
+def sort_task_count(scan: DataFrame) -> int | None:
+    """Tasks that each sort a bounded share of a scan; None if it is too small to need more.
+
+    Left to itself, Spark merges tasks by the compressed size of their rows, which then spill.
+    """
+    spark, size = scan.sparkSession, _estimated_bytes(scan)
+    # A shuffle into more tasks sorts the rows itself, so the shares first grow to their limit.
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = max(min(size // _SORT_FILE_BYTES, unsorted), size // _MAX_SORT_FILE_BYTES)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_large = tasks > min(usual, spark.sparkContext.defaultParallelism)
+    return max(tasks, usual) if is_large and tasks <= _MAX_TASKS else None
+
+
 def _is_within(frame: DataFrame, limit: int) -> bool:
     return _estimated_bytes(frame) * _ESTIMATE_MARGIN <= limit or measure_bytes(frame) <= limit
 

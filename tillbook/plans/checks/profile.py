@@ -13,6 +13,7 @@ from tillbook.model import StarModel
 from tillbook.operators.joins import union_all
 from tillbook.operators.ordering import with_running_total
 from tillbook.operators.quality import find_key_violations, profile_columns
+from tillbook.operators.sizing import sort_task_count
 from tillbook.schemas import LOCATIONS, QU_CROSSWALK, TableSchema
 from tillbook.session import run_together
 from tillbook.sources.tables import read_table
@@ -115,7 +116,8 @@ def _sample_dollars(sales: DataFrame, interval: Decimal) -> DataFrame:
     )
     order = ["business_date", "code", "source_id", "cents", "scan_position"]
     step = int(interval * 100)
-    running = with_running_total(population, order, "cents", "running_cents")
+    tasks = sort_task_count(population)
+    running = with_running_total(population, order, "cents", "running_cents", tasks=tasks)
     return running.selectExpr(
         "feed",
         f"cast(running_cents * 0.01 AS {MONEY}) AS running_total",
