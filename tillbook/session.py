publish_star_model: write the facts without sorting them

Symptom: Writing large facts spilled, as each task held all its rows to sort them by month before it opened the first file.
Evidence: For 13.6 million feed rows that sort held 117 MB in a task writing fct_sales and 67 MB in one writing fct_gl; the sales join held 34 MB.
Fix: A task now keeps a file open for each of its few months and writes rows as they arrive. This holds for every fact stored by month, and leaves the caller's session settings alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 747 -> 682 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 839 -> 36 MB; at 6 GB of input CPU 3690 -> 3376 s, shuffle 18.75 -> 18.75 GB, spill 0.84 -> 0.00 GB, read 7.91 -> 7.89 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 872 -> 67 MB; with hot keys, at 1 GB of input CPU 737 -> 608 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 36 MB.

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +25,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The frame, run in a copy of its session so that the settings reach no job beside it."""
+    spark = frame.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    for name, value in settings.items():
+        session.conf().set(name, value)
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(session, frame._jdf.logicalPlan()), spark)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run Spark actions at the same time, so that a small one does not leave the cluster idle.
 

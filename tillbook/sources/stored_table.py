@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.session import with_settings
 from tillbook.sources.bucketed import with_buckets, write_buckets
 from tillbook.sources.files import escape_glob, glob, has_data, touch
 
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 
 Audit = Callable[[DataFrame], None]
 
+# A task that meets more months than this sorts the rest of its rows, and opens one file at a time.
+_OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 _LOAD_FOLDER = re.compile(
     r".*/(?P<number>\d+)-(?P<kind>full|part|level(?P<level>\d+)from(?P<first>\d+))"
     r"(?:\.(?P<buckets>\d+))?(?:-(?P<batch>[^/]+))?"
@@ -167,8 +171,9 @@ class Table:
         """Replace a fact, with a partition per `month_start`.
 
         Rebalancing keeps every task from writing every month, and still splits a large month.
+        A task keeps a file open for each of its few months, instead of sorting its rows by month.
         """
-        spread = rows.hint("rebalance", "month_start")
+        spread = with_settings(rows.hint("rebalance", "month_start"), _OPEN_MONTHS)
         return self.replace(spread, partition_by="month_start", audit=audit)
 
     def append(self, rows: DataFrame, batch: str, *, bucket_by: Sequence[str] = ()) -> None:
