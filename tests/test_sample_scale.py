@@ -21,7 +21,12 @@ def small_shares(monkeypatch):
 )
 def test_sort_tasks_follow_the_size_of_the_scan(spark, monkeypatch, megabytes, tasks):
     monkeypatch.setattr(sizing, "_estimated_bytes", Mock(return_value=megabytes << 20))
-    assert sizing.sort_task_count(spark.range(1)) == tasks
+    assert sizing.sort_task_count(spark.range(1000, numPartitions=125)) == tasks
+
+
+def test_a_few_large_scan_tasks_are_not_made_to_sort_for_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "_estimated_bytes", Mock(return_value=3200 << 20))
+    assert sizing.sort_task_count(spark.range(1000, numPartitions=25)) == 200
 
 
 def test_nulls_and_repeats_are_sampled_alike_by_more_tasks(spark, messy_dir, small_shares):

audit_sample: keep large scan tasks from sorting for the shuffle

Symptom: On very large feeds read in few large splits, more ranges could move the memory load from the running total to the scan tasks.
Evidence: Above Spark's bypass threshold, 200 partitions by default, the shuffle writer holds all of a scan task's rows to sort them.
Fix: The number of ranges now passes that threshold only if a scan task then holds less than a range and the window's copy of it would.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 747 s, shuffle 3.44 -> 3.44 GB, spill 0.20 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 537 -> 84 MB; at 6 GB of input CPU 4260 -> 3804 s, shuffle 20.64 -> 20.64 GB, spill 0.14 -> 0.00 GB, read 6.86 -> 6.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 910 -> 881 s, shuffle 3.45 -> 3.45 GB, spill 0.21 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 84 MB.

@@ -72,6 +72,9 @@ def sort_task_count(scan: DataFrame) -> int | None:
     unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     tasks = max(min(size // _SORT_FILE_BYTES, unsorted), size // _MAX_SORT_FILE_BYTES)
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if usual <= unsorted < tasks and 2 * scan.rdd.getNumPartitions() <= unsorted:
+        # Each scan task would hold more for that shuffle than both copies of a share come to.
+        tasks = unsorted
     is_large = tasks > min(usual, spark.sparkContext.defaultParallelism)
     return max(tasks, usual) if is_large and tasks <= _MAX_TASKS else None
 
